@@ -34,7 +34,7 @@ def varies(values: Column) -> Column:
 
 
 def standardised(values: Column) -> Column:
-    """An array that :func:`varies`, centred on its mean and scaled to length 1."""
+    """An array centred on its mean and scaled to length 1; nulls unless it :func:`varies`."""
 
     def centred(numbers: Column) -> Column:
         mean = array_sum(numbers) / F.size(numbers)
@@ -42,7 +42,8 @@ def standardised(values: Column) -> Column:
 
     def scaled(numbers: Column) -> Column:
         length = F.sqrt(array_sum(F.transform(numbers, lambda one: one * one)))
-        return evaluate_once(length, lambda scale: F.transform(numbers, lambda one: one / scale))
+        scale = F.try_divide(F.lit(1.0), length)
+        return evaluate_once(scale, lambda factor: F.transform(numbers, lambda one: one * factor))
 
     # Subtracting the least element first keeps small differences between large decimals.
     lifted = evaluate_once(F.array_min(values), lambda low: F.transform(values, lambda x: x - low))
