@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cubemill.cluster import cut_lineage
 from cubemill.models.baskets import positive_weights, weighted_mean
-from cubemill.operators.joins import join_large, join_lookup
+from cubemill.operators.joins import join_large, join_lookup, unmatched
 from cubemill.operators.series import index_cells, period_column
 from cubemill.schemas import DIMENSIONS, SERIES
 
@@ -41,7 +41,7 @@ def category_closure(catalog: DataFrame) -> DataFrame:
 def roll_up(raw: DataFrame, catalog: DataFrame, weights: DataFrame) -> DataFrame:
     """Each higher category's index as the weighted mean of its leaves, beside the published one."""
     parents = _categories(catalog).select("dataset_id", F.col("parent_code").alias("category_code"))
-    leaves = join_large(ancestor_paths(catalog), parents.distinct(), _CATEGORY, "left_anti").select(
+    leaves = unmatched(ancestor_paths(catalog), parents.distinct(), _CATEGORY).select(
         *_CATEGORY, F.slice("path", 2, F.size("path")).alias("ancestors")
     )
     weighted_leaves = cut_lineage(

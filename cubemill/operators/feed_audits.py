@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cubemill.cluster import cut_lineage
 from cubemill.functions import timecodes
 from cubemill.functions.idsets import id_block, id_count, id_mask
 from cubemill.operators.cells import cell_number, has_codes
-from cubemill.operators.joins import join_large
-from cubemill.schemas import CODES, DIMENSIONS, RUN
+from cubemill.operators.joins import join_large, join_lookup, unmatched
+from cubemill.schemas import CODES, DIMENSIONS, KEY_IN_RUN, RUN
 from cubemill.scope import FULL_LOAD_ROWS, MIN_ROWS
 
 
@@ -23,17 +24,48 @@ def required_columns(feed: DataFrame) -> DataFrame:
     return counts.withColumn("accepted", F.col("bad_cells") == 0)
 
 
+def resent_keys(feed: DataFrame) -> DataFrame:
+    """The cell keys that one run delivers under several ids, each with its ``last_feed_id``."""
+    return cut_lineage(
+        feed.where(has_codes())
+        .groupBy(*KEY_IN_RUN)
+        .agg(F.min("feed_id").alias("first_feed_id"), F.max("feed_id").alias("last_feed_id"))
+        .where(F.col("first_feed_id") < F.col("last_feed_id"))
+        .drop("first_feed_id")
+    )
+
+
 def repeated_keys(feed: DataFrame) -> DataFrame:
-    """The cell keys that one run delivers under several ids, and whether their texts conflict."""
-    deliveries = feed.where(has_codes()).select(*RUN, *CODES, "feed_id", "value_raw").distinct()
+    """How often each of the :func:`resent_keys` was delivered, and whether its texts conflict."""
+    cells = feed.select(*KEY_IN_RUN, "feed_id", "value_raw")
+    deliveries = join_lookup(cells, resent_keys(feed), KEY_IN_RUN, spread_by=["feed_id"]).distinct()
     # Inside a struct a null text is a value like any other.
     text = F.struct("value_raw")
-    keys = deliveries.groupBy(*RUN, *CODES).agg(
+    return deliveries.groupBy(*KEY_IN_RUN).agg(
         F.count("*").alias("occurrences"),
         F.max("feed_id").alias("last_feed_id"),
         (F.min(text) != F.max(text)).alias("conflicting"),
     )
-    return keys.where(F.col("occurrences") > 1)
+
+
+def with_rejection_reason(feed: DataFrame, areas: DataFrame) -> DataFrame:
+    """Add the first ``reason`` to set a delivered cell aside; null if there is none."""
+    known = areas.select("area_code", F.lit(True).alias("is_known"))
+    cells = join_lookup(feed, resent_keys(feed), KEY_IN_RUN, "left", spread_by=["feed_id"])
+    cells = join_lookup(cells, known, ["area_code"], "left", spread_by=["feed_id"])
+    reason = (
+        F.when(~has_codes(), "null_code")
+        .when(~timecodes.is_monthly(), "not_monthly")
+        .when(F.col("is_known").isNull(), "unknown_area")
+        .when(F.col("feed_id") < F.col("last_feed_id"), "superseded")
+    )
+    return cells.select(*feed.columns, reason.alias("reason"))
+
+
+def count_cells(feed: DataFrame) -> int:
+    """The number of delivered cells, with copies counted once."""
+    blocks = feed.groupBy(id_block()).agg(id_mask().alias("cells"))
+    return blocks.agg(id_count("cells")).first()[0] or 0
 
 
 def load_row_counts(
@@ -52,7 +84,7 @@ def load_row_counts(
     )
     keyed = (
         feed.where(has_codes())
-        .groupBy(*RUN, *CODES)
+        .groupBy(*KEY_IN_RUN)
         .agg(F.max_by(cell_number().isNull(), "feed_id").alias("is_missing"))
         .groupBy(*RUN)
         .agg(F.count("*").alias("keyed_rows"), F.count_if("is_missing").alias("missing_values"))
@@ -83,7 +115,7 @@ def orphan_codes(feed: DataFrame, catalog: DataFrame) -> DataFrame:
             F.max("high").alias("last_run_at"),
         )
     )
-    return join_large(used, catalog.select(*member).distinct(), member, "left_anti")
+    return unmatched(used, catalog.select(*member).distinct(), member)
 
 
 def time_code_audit(feed: DataFrame) -> DataFrame:

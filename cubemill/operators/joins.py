@@ -6,11 +6,13 @@ millions of rows. These joins never rely on that estimate.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StringType, StructField
 
 BROADCAST_LIMIT = "spark.cubemill.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+_FIELD_BYTES = 16
 _SALTS = 16
 
 
@@ -21,6 +23,17 @@ def join_large(
     return left.join(right.hint("merge"), list(keys), how)
 
 
+def unmatched(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``left`` whose key is not in ``right``, where both tables grow.
+
+    This is an outer join, because Spark would move an anti join below an aggregate that made
+    ``left``, and so shuffle all the rows that the aggregate was meant to fold away.
+    """
+    marked = right.select(*keys, F.lit(True).alias("is_matched"))
+    joined = join_large(left, marked, keys, "left")
+    return joined.where(F.col("is_matched").isNull()).select(*left.columns)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -30,24 +43,32 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` with a much smaller ``lookup``, such as one row per dataset or run.
 
-    The lookup is measured, which computes it once, and is broadcast only if it fits in
-    ``spark.cubemill.broadcastBytes``. Otherwise both sides are shuffled. Where one key may hold a
-    large share of the rows, name columns that vary within it as ``spread_by``: the key is then
-    salted by them. A salted join shares no partitioning with the steps around it, which also
-    leaves adaptive execution free to split whatever is still too large.
+    The lookup is broadcast only if it :func:`fits_broadcast`. Otherwise both sides are shuffled.
+    Where one key may hold a large share of the rows, name columns that vary within it as
+    ``spread_by``: the key is then salted by them. A salted join shares no partitioning with the
+    steps around it, which also leaves adaptive execution free to split what is still too large.
     """
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if not spread_by:
         return join_large(rows, lookup, keys, how)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return join_large(salted, repeated, [*keys, "salt"], how).drop("salt")
 
 
-def _fits_broadcast(lookup: DataFrame) -> bool:
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure ``rows``, which computes them once, against ``spark.cubemill.broadcastBytes``."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
     if limit <= 0:
         return False
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    size = rows.agg(F.sum(sum(map(_bytes_of, rows.schema)))).first()[0]
     return (size or 0) <= limit
+
+
+def _bytes_of(column: StructField) -> Column:
+    if isinstance(column.dataType, StringType):
+        return F.zeroifnull(F.octet_length(column.name)) + _FIELD_BYTES
+    if isinstance(column.dataType, AtomicType):
+        return F.lit(_FIELD_BYTES)
+    return F.zeroifnull(F.octet_length(F.to_json(column.name))) * 2 + _FIELD_BYTES

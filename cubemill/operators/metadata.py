@@ -15,20 +15,24 @@ def run_metadata(responses: DataFrame) -> DataFrame:
     return answers(first, METADATA_ENDPOINT).select(*RUN, "body")
 
 
+def unnest_dimensions(metadata: DataFrame) -> DataFrame:
+    """Replace each metadata ``body`` by a row per ``dimension``, numbered from 1."""
+    listed = F.posexplode(bodies.dimensions(F.col("body"))).alias("place", "dimension")
+    numbered = metadata.select("*", listed).withColumns(
+        {"dimension_no": F.col("place") + 1, "dimension_id": F.col("dimension")["@id"]}
+    )
+    return numbered.drop("body", "place")
+
+
 def unnest_members(metadata: DataFrame) -> DataFrame:
     """Replace each metadata ``body`` by a row per member of each dimension, numbered from 1."""
-    kept = [name for name in metadata.columns if name != "body"]
-    dimensions = metadata.select(
-        *kept, F.posexplode(bodies.dimensions(F.col("body"))).alias("dimension_place", "dimension")
-    )
-    members = dimensions.select(
-        "*", F.posexplode(bodies.members(F.col("dimension"))).alias("member_place", "member")
-    )
+    listed = F.posexplode(bodies.members(F.col("dimension"))).alias("place", "member")
+    members = unnest_dimensions(metadata).select("*", listed)
     return members.select(
-        *kept,
-        (F.col("dimension_place") + 1).alias("dimension_no"),
-        (F.col("member_place") + 1).alias("member_no"),
-        F.col("dimension")["@id"].alias("dimension_id"),
+        *(name for name in metadata.columns if name != "body"),
+        "dimension_no",
+        (F.col("place") + 1).alias("member_no"),
+        "dimension_id",
         "member.*",
     )
 

@@ -102,6 +102,13 @@ def answers(responses: DataFrame, endpoint: str) -> DataFrame:
     return settle(classified, "body").where(F.col("attempt").isNotNull())
 
 
+def page_summaries(responses: DataFrame) -> DataFrame:
+    """Each page's cursor (0 on a last page), the total that it announces and its own cell count."""
+    page = F.inline(F.array(bodies.page(F.col("body"), ["tab_code"])))
+    pages = answers(responses, protocol.DATA_ENDPOINT).select(*RUN, "start_position", page)
+    return pages.withColumn("cell_count", F.zeroifnull(F.array_size("cells"))).drop("cells")
+
+
 def unnest_cells(pages: DataFrame) -> DataFrame:
     """Replace each page's ``body`` by its cells, with ``cell_no`` counting from 1 in the page."""
     kept = [name for name in pages.columns if name != "body"]

@@ -1,6 +1,6 @@
 """Cheap estimates from mergeable summaries whose size does not depend on the data."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cubemill.functions.timecodes import utc_month
@@ -16,16 +16,16 @@ _QUANTILE_ACCURACY = 1000
 
 def cube_profile(feed: DataFrame) -> DataFrame:
     """Per dataset: rows delivered, and its distinct series and cells to about 0.8%."""
-    series_sketch = _sketch(("tab_code", "area_code", "category_code"), _PER_DATASET_BITS)
-    return (
-        feed.where(has_codes())
-        .groupBy("dataset_id")
-        .agg(
-            F.count("*").alias("delivered_rows"),
-            F.hll_sketch_estimate(series_sketch).alias("series_estimate"),
-            F.hll_sketch_estimate(_sketch(CODES, _PER_DATASET_BITS)).alias("cell_estimate"),
-        )
+    hashes = feed.where(has_codes()).select(
+        "dataset_id",
+        F.xxhash64("tab_code", "area_code", "category_code").alias("series"),
+        F.xxhash64(*CODES).alias("cell"),
+    )
+    estimates = (
+        F.hll_sketch_estimate(F.hll_sketch_agg(name, _PER_DATASET_BITS)).alias(f"{name}_estimate")
+        for name in ("series", "cell")
     )
+    return hashes.groupBy("dataset_id").agg(F.count("*").alias("delivered_rows"), *estimates)
 
 
 def monthly_sketches(feed: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def monthly_sketches(feed: DataFrame) -> DataFrame:
         .groupBy(utc_month("run_at").alias("run_month"))
         .agg(
             F.count("*").alias("delivered_rows"),
-            _sketch(CELL_KEY, _PER_MONTH_BITS).alias("sketch"),
+            F.hll_sketch_agg(F.xxhash64(*CELL_KEY), _PER_MONTH_BITS).alias("sketch"),
         )
     )
 
@@ -61,7 +61,3 @@ def change_quantiles(raw: DataFrame) -> DataFrame:
     )
     named = (F.col("quantiles")[at].alias(name) for at, name in enumerate(["p05", "p50", "p95"]))
     return months.select(series.period_column(), "rates", *named)
-
-
-def _sketch(columns: tuple[str, ...], bits: int) -> Column:
-    return F.hll_sketch_agg(F.xxhash64(*columns), bits)

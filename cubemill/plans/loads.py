@@ -7,13 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cubemill.cluster import cached, cut_lineage
+from cubemill.cluster import cached
 from cubemill.functions.numbers import finite
 from cubemill.functions.timecodes import is_monthly, monthly_code, staged_period, utc_month
 from cubemill.models.views import LABOUR
 from cubemill.operators.cells import as_raw_rows, has_codes, newest_cells
+from cubemill.operators.feed_audits import count_cells, with_rejection_reason
 from cubemill.operators.joins import join_lookup
-from cubemill.schemas import CODE_COLUMNS, CODES, RUN, VALUE_TYPE
+from cubemill.schemas import CODE_COLUMNS, CODES, KEY_IN_RUN, RUN, VALUE_TYPE
 from cubemill.scope import PRICE_INDEX, Scope
 from cubemill.warehouse import Layout, MonthlyTable, Warehouse
 
@@ -40,9 +41,12 @@ class QuarantineReport:
 
 
 def bootstrap(warehouse: Warehouse, existing: DataFrame) -> MonthlyTable:
-    """Create the layers and the raw table where absent, and import ``existing`` raw rows."""
+    """Create the layers and the raw table where absent, and import ``existing`` raw rows.
+
+    Only keys that are not stored yet are imported, so a later run undoes no load.
+    """
     table = warehouse.create_layers().raw_cells()
-    log.info("imported %d rows into %s", table.upsert(existing).rows, table.name)
+    log.info("%s holds all %d existing rows", table.name, table.insert_new(existing).rows)
     return table
 
 
@@ -94,39 +98,20 @@ def quarantine(warehouse: Warehouse) -> MonthlyTable:
     return warehouse.table("raw.quarantine", layout)
 
 
-def with_rejection_reason(feed: DataFrame, areas: DataFrame) -> DataFrame:
-    """Each delivered cell once, with the ``reason`` to set it aside, or null if there is none."""
-    key_in_run = [*RUN, *CODES]
-    resent = (
-        feed.where(has_codes())
-        .groupBy(*key_in_run)
-        .agg(F.min("feed_id").alias("first_id"), F.max("feed_id").alias("last_id"))
-        .where(F.col("first_id") < F.col("last_id"))
-        .drop("first_id")
-    )
-    known = areas.select("area_code", F.lit(True).alias("is_known"))
-    cells = feed.select("feed_id", *key_in_run, "value_raw", "unit").distinct()
-    cells = join_lookup(cells, cut_lineage(resent), key_in_run, "left", spread_by=["feed_id"])
-    cells = join_lookup(cells, known, ["area_code"], "left", spread_by=["feed_id"])
-    reason = (
-        F.when(~has_codes(), "null_code")
-        .when(~is_monthly(), "not_monthly")
-        .when(F.col("is_known").isNull(), "unknown_area")
-        .when(F.col("feed_id") < F.col("last_id"), "superseded")
-    )
-    return cells.withColumn("reason", reason).drop("is_known", "last_id")
+def set_aside(warehouse: Warehouse, rejected: DataFrame) -> int:
+    """Put cells that have a ``reason`` into the quarantine, once each; return their number."""
+    with cached(rejected.select("feed_id", *KEY_IN_RUN, "value_raw", "reason").distinct()) as cells:
+        return quarantine(warehouse).insert_new(cells).rows
 
 
 def load_with_quarantine(
     warehouse: Warehouse, feed: DataFrame, areas: DataFrame
 ) -> QuarantineReport:
     """Load the good cells of a dirty feed and set the others aside, rather than reject runs."""
-    is_rejected = F.col("reason").isNotNull()
-    with cached(with_rejection_reason(feed, areas)) as cells:
-        accepted, rejected = cells.agg(F.count_if(~is_rejected), F.count_if(is_rejected)).first()
-        quarantine(warehouse).insert_new(cells.where(is_rejected))
-        written = load_cells(warehouse, cells.where(~is_rejected))
-    report = QuarantineReport(accepted, rejected, written)
+    cells = with_rejection_reason(feed, areas)
+    rejected = set_aside(warehouse, cells.where(F.col("reason").isNotNull()))
+    written = load_cells(warehouse, cells.where(F.col("reason").isNull()))
+    report = QuarantineReport(count_cells(feed) - rejected, rejected, written)
     log.info("%s", report)
     return report
 

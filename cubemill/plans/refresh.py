@@ -14,7 +14,7 @@ from cubemill.operators import checks
 from cubemill.operators.cells import as_raw_rows, last_per_key
 from cubemill.operators.joins import join_large, join_lookup
 from cubemill.operators.runs import LOADED, audit_runs, cells_to_load, newest_runs, with_headers
-from cubemill.schemas import CELL_KEY, CODES, RUN
+from cubemill.schemas import CELL_KEY, CODES, KEY_IN_RUN, RUN
 from cubemill.scope import MIN_ROWS, PRICE_INDEX, WINDOW_MONTHS, Scope
 from cubemill.warehouse import Layout, MonthlyTable, Warehouse
 
@@ -131,7 +131,7 @@ def work_off_backlog(
     recorded = ledger.read().select(*RUN)
     pending = join_lookup(responses, recorded, RUN, "left_anti", spread_by=["start_position"])
     audit = audit_runs(with_headers(pending, window_months))
-    cells = last_per_key(cells_to_load(pending, audit, scope), [*CELL_KEY, "run_at"], ["cell_no"])
+    cells = last_per_key(cells_to_load(pending, audit, scope), KEY_IN_RUN, ["cell_no"])
 
     with cached(as_raw_rows(cells)) as rows:
         newest = last_per_key(rows, CELL_KEY, ["run_at"])

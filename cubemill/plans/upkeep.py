@@ -67,5 +67,5 @@ def archive_responses(warehouse: Warehouse, responses: DataFrame) -> MonthlyTabl
         options={"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
     )
     archive = warehouse.table("raw.archived_responses", layout)
-    archive.insert_new(responses)
+    archive.insert_new(responses.dropDuplicates(list(RESPONSE)))
     return archive

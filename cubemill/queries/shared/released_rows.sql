@@ -1,11 +1,6 @@
 -- The rows that each good run brings to the raw table.
 SELECT dataset_id, tab_code, area_code, category_code, time_code, value, value_raw, unit,
        run_at AS loaded_at
-FROM chain_cells
-SEMI JOIN (SELECT * FROM run_outcomes WHERE outcome = 'loaded') USING (dataset_id, run_at)
-SEMI JOIN run_windows USING (dataset_id, run_at, time_code)
-SEMI JOIN major_groups USING (category_code)
-SEMI JOIN areas_in_scope USING (area_code)
-WHERE tab_code = '1'
+FROM offered_cells
 QUALIFY cell_no = max(cell_no) OVER (
     PARTITION BY dataset_id, run_at, area_code, category_code, time_code)

@@ -7,6 +7,7 @@ CODES = ("tab_code", "area_code", "category_code", "time_code")
 CELL_KEY = ("dataset_id", *CODES)
 SERIES = ("dataset_id", "area_code", "category_code")
 RUN = ("dataset_id", "run_at")
+KEY_IN_RUN = (*RUN, *CODES)
 REQUEST = (*RUN, "endpoint", "start_position")
 RESPONSE = (*REQUEST, "attempt")
 

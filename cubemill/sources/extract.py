@@ -18,10 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cubemill.cluster import cut_lineage, ship_with_tasks
-from cubemill.functions import bodies
-from cubemill.operators.joins import join_large, join_lookup
+from cubemill.operators.joins import join_large, join_lookup, unmatched
 from cubemill.operators.metadata import metadata_window, run_metadata
-from cubemill.operators.responses import answers
+from cubemill.operators.responses import page_summaries
 from cubemill.protocol import DATA_ENDPOINT, FIRST_POSITION, METADATA_ENDPOINT
 from cubemill.schemas import API_RESPONSES, DIMENSIONS
 from cubemill.scope import WINDOW_MONTHS, Scope
@@ -77,15 +76,13 @@ def extract(
     while not wanted.isEmpty():
         requests = join_lookup(wanted, plan, ["dataset_id"], spread_by=["start_position"])
         announced = _announced_pages(land(requests, DATA_ENDPOINT))
-        wanted = cut_lineage(join_large(announced, read(folder).select(*_PAGE), _PAGE, "left_anti"))
+        wanted = cut_lineage(unmatched(announced, read(folder), _PAGE))
     return read(folder)
 
 
 def _announced_pages(responses: DataFrame) -> DataFrame:
     """The positions that pages point to. A first page's size and total point to all the others."""
-    pages = answers(responses, DATA_ENDPOINT).select(
-        *_PAGE, F.inline(F.array(bodies.page(F.col("body"), ["tab_code"])))
-    )
+    pages = page_summaries(responses)
     position, cursor = F.col("start_position"), F.col("next_key")
     last = F.when(position == FIRST_POSITION, F.greatest(cursor, "total_cells")).otherwise(cursor)
     following = F.explode(F.sequence(cursor, last, cursor - position)).alias("start_position")

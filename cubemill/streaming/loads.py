@@ -13,7 +13,7 @@ from cubemill.operators.cells import as_raw_rows, cell_number, has_codes, last_p
 from cubemill.operators.joins import join_lookup
 from cubemill.operators.runs import audit_runs, cells_to_load, with_headers
 from cubemill.plans.builds import annual_mart
-from cubemill.plans.loads import quarantine
+from cubemill.plans.loads import set_aside
 from cubemill.schemas import CELL_KEY, RESPONSE, RUN, SERIES
 from cubemill.scope import INDEX, PRICE_INDEX, WINDOW_MONTHS, Scope
 from cubemill.streaming.runner import catch_up
@@ -29,13 +29,13 @@ def upsert_cells(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     Cells without a code go to the quarantine. The table is the only state: each row holds the run
     and the id of the cell it came from.
     """
-    table, set_aside = warehouse.raw_cells(), quarantine(warehouse)
+    table = warehouse.raw_cells()
 
     def apply(batch: DataFrame) -> None:
-        set_aside.insert_new(batch.where(~has_codes()).withColumn("reason", F.lit("null_code")))
+        set_aside(warehouse, batch.where(~has_codes()).withColumn("reason", F.lit("null_code")))
         table.upsert(as_raw_rows(newest_cells(batch)), newest_by=["loaded_at", "feed_id"])
 
-    catch_up(feed, warehouse, "cell_upsert", apply)
+    catch_up(feed.drop("footnote", "received_at"), warehouse, "cell_upsert", apply)
     return table.read()
 
 

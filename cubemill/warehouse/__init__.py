@@ -1,6 +1,6 @@
 """A layered warehouse of plain Spark catalog tables and views."""
 
 from cubemill.warehouse.layers import Warehouse
-from cubemill.warehouse.tables import Layout, MonthlyTable, Written
+from cubemill.warehouse.tables import BatchProfile, Layout, MonthlyTable
 
-__all__ = ["Layout", "MonthlyTable", "Warehouse", "Written"]
+__all__ = ["BatchProfile", "Layout", "MonthlyTable", "Warehouse"]

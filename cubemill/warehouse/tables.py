@@ -15,10 +15,11 @@ from pyspark.sql.types import StructType
 
 from cubemill.cluster import cached
 from cubemill.operators.checks import CheckFailed
-from cubemill.operators.joins import join_large
+from cubemill.operators.joins import fits_broadcast, unmatched
 
 MONTH_ID = "month_id"
 UNDATED = 0
+_SMALL_BATCH_WRITERS = 8
 
 
 def month_id(day: Column) -> Column:
@@ -45,8 +46,8 @@ class Layout:
 
 
 @dataclass(frozen=True)
-class Written:
-    """What an upserted batch held: its rows, its months and each column's number of nulls."""
+class BatchProfile:
+    """What a batch holds: its rows, its months and each column's number of nulls."""
 
     rows: int
     months: Sequence[int]
@@ -87,31 +88,64 @@ class MonthlyTable:
         return sorted(row[0] for row in rows.select(self._month_id()).distinct().collect())
 
     def month_versions(self) -> dict[int, int]:
-        """A number per stored month that changes whenever the month is written."""
-        files = self._stored().select(MONTH_ID, "_metadata.file_name").distinct()
-        return dict(files.groupBy(MONTH_ID).agg(F.bit_xor(F.xxhash64("file_name"))).collect())
+        """A number per stored month that changes whenever it is written. No row is read."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        month = F.regexp_extract("path", f"{MONTH_ID}=([0-9]+)/[^/]+$", 1).cast("int")
+        version = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1)))
+        return dict(reader.load(self.location).groupBy(month).agg(version).collect())
+
+    def check(self, batch: DataFrame) -> BatchProfile:
+        """Profile a batch in one pass; raise :class:`CheckFailed` for a null or repeated key."""
+        key, columns = self.layout.key, self._schema.names
+        counts = {
+            "rows": F.count("*"),
+            **{f"null_{name}": F.count_if(F.col(name).isNull()) for name in columns},
+        }
+        months = (
+            self._conform(batch)
+            .groupBy(MONTH_ID, *key)
+            .agg(*(count.alias(name) for name, count in counts.items()))
+            .groupBy(MONTH_ID)
+            .agg(F.count("*").alias("keys"), *(F.sum(name).alias(name) for name in counts))
+            .collect()
+        )
+        total = {name: sum(month[name] for month in months) for name in ("keys", *counts)}
+        nulls = {name: total[f"null_{name}"] for name in columns}
+        faults = {f"a null {name}": nulls[name] for name in (*key, *self.layout.required)}
+        faults["a repeated key"] = total["rows"] - total["keys"]
+        if found := [f"{rows} rows with {fault}" for fault, rows in faults.items() if rows]:
+            raise CheckFailed(f"{self.name} refuses the batch: {', '.join(found)}")
+        return BatchProfile(total["rows"], sorted(month[MONTH_ID] for month in months), nulls)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without any check. Adaptive execution splits large months over many tasks."""
         self._insert(self._conform(rows).hint("rebalance", MONTH_ID), overwrite=False)
 
-    def insert_new(self, rows: DataFrame) -> None:
-        """Add one row for each key that is not stored yet. Repeating it doubles nothing."""
-        key = list(self.layout.key)
-        stored_keys = self._stored(self.months_of(rows)).select(*key)
-        self.append(join_large(rows.dropDuplicates(key), stored_keys, key, "left_anti"))
+    def insert_new(self, batch: DataFrame) -> BatchProfile:
+        """Check the batch and add the rows whose key is not stored yet; a repeat adds nothing.
+
+        The batch is read twice, so cache it if it is costly.
+        """
+        profile = self.check(batch)
+        if profile.rows:
+            stored = self._stored(profile.months)
+            self.append(batch if stored.isEmpty() else unmatched(batch, stored, self.layout.key))
+        return profile
 
-    def upsert(self, batch: DataFrame, newest_by: Sequence[str] = ()) -> Written:
-        """Insert the batch's new keys and replace the stored rows of the others, nulls included.
+    def upsert(self, batch: DataFrame, newest_by: Sequence[str] = ()) -> BatchProfile:
+        """Check the batch, insert its new keys and replace the other stored rows, nulls included.
 
-        With ``newest_by``, a stored row that is greater in those columns stays. A batch with a
-        null or repeated key raises :class:`CheckFailed`. Like an empty one, it writes nothing.
+        With ``newest_by``, a stored row that is greater in those columns stays. A refused batch,
+        like an empty one, writes nothing.
         """
         with cached(self._conform(batch)) as incoming:
-            written = self._check(incoming)
-            if written.rows:
-                self._insert(self._merged(incoming, written.months, newest_by), overwrite=True)
-        return written
+            profile = self.check(incoming)
+            if profile.rows:
+                is_small = fits_broadcast(incoming.select(*self.layout.key, *newest_by))
+                merge = self._merge_by_broadcast if is_small else self._merge_by_range
+                merged = merge(self._stored(profile.months), incoming, newest_by)
+                self._insert(merged, overwrite=True)
+        return profile
 
     def delete(self, condition: Column) -> int:
         """Remove the rows for which ``condition`` is true, and return their number."""
@@ -131,39 +165,36 @@ class MonthlyTable:
         for month in self.months_of(self._stored(emptied)):
             self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({MONTH_ID}={month}) {nothing}")
 
-    def _check(self, incoming: DataFrame) -> Written:
-        key, columns = self.layout.key, self._schema.names
-        null_counts = [F.count_if(F.col(name).isNull()).alias(f"null_{name}") for name in columns]
-        keys = incoming.groupBy(MONTH_ID, *key).agg(F.count("*").alias("rows"), *null_counts)
-        totals = [F.sum(name).alias(name) for name in keys.columns[1 + len(key) :]]
-        months = keys.groupBy(MONTH_ID).agg(F.count("*").alias("keys"), *totals).collect()
-
-        rows = sum(month["rows"] for month in months)
-        nulls = {name: sum(month[f"null_{name}"] for month in months) for name in columns}
-        faults = {f"rows with a null {name}": nulls[name] for name in (*key, *self.layout.required)}
-        faults["rows with a repeated key"] = rows - sum(month["keys"] for month in months)
-        if any(faults.values()):
-            found = ", ".join(f"{count} {fault}" for fault, count in faults.items() if count)
-            raise CheckFailed(f"{self.name} refuses the batch: {found}")
-        return Written(rows, sorted(month[MONTH_ID] for month in months), nulls)
-
-    def _merged(
-        self, incoming: DataFrame, months: Collection[int], newest_by: Sequence[str]
+    def _merge_by_broadcast(
+        self, stored: DataFrame, incoming: DataFrame, newest_by: Sequence[str]
+    ) -> DataFrame:
+        """Each key's winning row, for a batch whose keys fit a broadcast: no stored row is moved."""
+        key = list(self.layout.key)
+        if newest_by:
+            version = F.struct(*newest_by)
+            sent = F.broadcast(incoming.select(*key, version.alias("sent_version")))
+            newer = stored.join(sent, key).where(version > F.col("sent_version"))
+            incoming = incoming.join(F.broadcast(newer.select(*key)), key, "left_anti")
+        kept = stored.join(F.broadcast(incoming.select(*key)), key, "left_anti")
+        by_month = incoming.repartition(_SMALL_BATCH_WRITERS, MONTH_ID)
+        return kept.unionByName(by_month)
+
+    def _merge_by_range(
+        self, stored: DataFrame, incoming: DataFrame, newest_by: Sequence[str]
     ) -> DataFrame:
-        """The winning row of each key in ``months``.
+        """Each key's winning row, for a batch of any size.
 
         One range shuffle pairs the rows up, evens out the tasks however the months are skewed,
         and leaves each file sorted by key, so that scans can skip by Parquet statistics.
         """
         place = [MONTH_ID, *self.layout.key]
-        stored = self._stored(months).withColumn("is_incoming", F.lit(False))
-        both = stored.unionByName(incoming.withColumn("is_incoming", F.lit(True)))
         oldest_first = Window.partitionBy(*place).orderBy(*newest_by, "is_incoming")
         return (
-            both.repartitionByRange(*place)
+            stored.withColumn("is_incoming", F.lit(False))
+            .unionByName(incoming.withColumn("is_incoming", F.lit(True)))
+            .repartitionByRange(*place)
             .withColumn("wins", F.lead("is_incoming").over(oldest_first).isNull())
             .where("wins")
-            .drop("is_incoming", "wins")
         )
 
     def _month_id(self) -> Column:
@@ -174,13 +205,13 @@ class MonthlyTable:
         return table if months is None else table.where(F.col(MONTH_ID).isin(*months))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with exactly the table's columns, in its order."""
+        """``rows`` with exactly the table's columns and types."""
         absent = {name: F.lit(None) for name in self.layout.bookkeeping if name not in rows.columns}
         typed = (F.col(column.name).cast(column.dataType) for column in self._schema)
         return rows.withColumns(absent).select(*typed, self._month_id())
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        rows.write.insertInto(self.name, overwrite=overwrite)
+        rows.select(*self._schema.names, MONTH_ID).write.insertInto(self.name, overwrite=overwrite)
         # A micro-batch writes through a session of its own, whose refresh does not reach ours.
         self.spark.catalog.refreshTable(self.name)
 
