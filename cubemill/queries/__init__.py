@@ -7,3 +7,25 @@ function in :mod:`cubemill.plans` or :mod:`cubemill.streaming` that the query ca
 Beside most queries lies a ``.sql`` file that states the same result plainly; see
 :mod:`cubemill.queries.plain_sql`.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by name: the public functions of this package's sub-packages."""
+    themes = [
+        importlib.import_module(found.name)
+        for found in pkgutil.iter_modules(__path__, prefix=f"{__name__}.")
+        if found.ispkg
+    ]
+    return {
+        name: function
+        for theme in themes
+        for name, function in inspect.getmembers(theme, inspect.isfunction)
+        if function.__module__ == theme.__name__ and not name.startswith("_")
+    }

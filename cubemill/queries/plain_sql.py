@@ -12,8 +12,12 @@ _QUERIES = files("cubemill.queries")
 
 def plain_sql(query: str) -> str:
     """One self-contained statement for the query of that name."""
+    return with_shared_relations(_query_statements()[query])
+
+
+def with_shared_relations(statement: str) -> str:
+    """``statement`` preceded by the shared relations that it reads, directly or not."""
     shared = _statements("shared")
-    statement = _query_statements()[query]
     needed: dict[str, str] = {}
 
     def include_relations_of(text: str) -> None:

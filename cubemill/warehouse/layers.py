@@ -1,6 +1,8 @@
 """The four layers of a warehouse, and publishing models into them."""
 
+import os
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,7 +25,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
-        self.root = root.rstrip("/")
+        # The catalog would resolve a relative path against its own folder, not the working one.
+        self.root = root.rstrip("/") if urlparse(root).scheme else os.path.abspath(root)
         self.prefix = prefix
 
     @classmethod

@@ -1,34 +1,15 @@
 """Comparing a query's result with its plain SQL."""
 
-import importlib
-import inspect
-import pkgutil
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 
-import cubemill.queries
 from cubemill.schemas import INPUT_TABLES
 from cubemill.sources.inputs import input_path
 
 
-def library_queries():
-    """Every ready-made query by name."""
-    themes = [
-        importlib.import_module(f"cubemill.queries.{found.name}")
-        for found in pkgutil.iter_modules(cubemill.queries.__path__)
-        if found.ispkg
-    ]
-    return {
-        name: function
-        for theme in themes
-        for name, function in inspect.getmembers(theme, inspect.isfunction)
-        if function.__module__ == theme.__name__ and not name.startswith("_")
-    }
-
-
 def run_sql(sql, data_dir):
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as database:

@@ -2,12 +2,31 @@
 
 import pytest
 
+from cubemill.queries import all_queries
 from cubemill.queries.plain_sql import plain_sql, queries_with_sql
-from tests.compare import assert_matches_sql, library_queries
+from tests.compare import assert_matches_sql
 
-QUERIES = library_queries()
+QUERIES = all_queries()
 
 
 @pytest.mark.parametrize("name", queries_with_sql())
 def test_on_the_sample_tables(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql(name), data_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "composite_index",
+        "cube_gaps",
+        "keyed_upsert",
+        "labour_asof_join",
+        "quarantine_load",
+        "rolling_refresh",
+        "rolling_window_slice",
+        "stream_revision_alerts",
+        "unique_grain",
+    ],
+)
+def test_when_no_lookup_fits_a_broadcast(spark, data_dir, no_broadcast, name):
+    assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql(name), data_dir)
