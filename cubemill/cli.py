@@ -8,6 +8,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from cubemill import schemas
+from cubemill.cluster import session_builder
 from cubemill.operators.checks import CheckFailed
 from cubemill.operators.rolling import request_code_lists
 from cubemill.plans import builds, loads, refresh, upkeep
@@ -29,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cubemill").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"cubemill {options.command}").getOrCreate()
+    spark = session_builder(f"cubemill {options.command}").getOrCreate()
     try:
         options.run(spark, options)
     except CheckFailed as failure:

@@ -11,6 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# No result depends on these, but they suit jobs of many short stages over very compressible rows.
+_TUNING = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
+def session_builder(name: str) -> SparkSession.Builder:
+    """A session builder with the settings that these jobs run best under."""
+    return SparkSession.builder.appName(name).config(map=_TUNING)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process rather than on a cluster."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
@@ -20,7 +40,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not root:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="cubemill-")
     if not context.getCheckpointDir():
@@ -42,7 +62,10 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block. Spark recomputes what a lost executor held."""
-    rows.persist()
+    # Without this setting even a small batch is kept in as many pieces as a shuffle has.
+    coalesced = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with default_settings(rows.sparkSession, coalesced):
+        rows.persist()
     try:
         yield rows
     finally:

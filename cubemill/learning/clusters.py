@@ -13,6 +13,9 @@ from cubemill.learning.seasons import histories, median_steps
 from cubemill.operators.series import index_cells
 from cubemill.schemas import SERIES
 
+# A centre that moves less than this, among profiles of length 1, has settled.
+_SETTLED = 1e-3
+
 
 @dataclass(frozen=True)
 class SeasonalTypes:
@@ -38,15 +41,21 @@ def seasonal_profiles(raw: DataFrame) -> DataFrame:
     return histories(index_cells(raw)).select(*SERIES, F.inline(shapes))
 
 
-def seasonal_types(raw: DataFrame, types: int = 4, seed: int = 0) -> SeasonalTypes:
-    """Cluster the seasonal profiles with distributed k-means."""
+def seasonal_types(raw: DataFrame, types: int = 4, starts: int = 3) -> SeasonalTypes:
+    """Cluster the seasonal profiles with distributed k-means.
+
+    A single start now and then merges two types and splits a third, so the best of several is kept.
+    """
     profiles = cut_lineage(seasonal_profiles(raw))
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("cluster_id", F.lit(0))
-    else:
+    if profiles.agg(F.min("profile") < F.max("profile")).first()[0]:
         features = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        model = KMeans(k=types, seed=seed, predictionCol="cluster_id").fit(features)
-        assigned = model.transform(features)
+        fits = (
+            KMeans(k=types, seed=seed, tol=_SETTLED, predictionCol="cluster_id").fit(features)
+            for seed in range(starts)
+        )
+        assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(features)
+    else:
+        assigned = profiles.withColumn("cluster_id", F.lit(0))
     mean = F.array(*(F.avg(F.col("profile")[month]) for month in range(12)))
     return SeasonalTypes(
         series=assigned.select(*SERIES, "peak_month", "cluster_id"),

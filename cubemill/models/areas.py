@@ -50,9 +50,8 @@ def rank_cities(raw: DataFrame, top: int = 5) -> DataFrame:
 def regional_rollup(raw: DataFrame, areas: DataFrame) -> DataFrame:
     """The level and spread of city prices per region, and over all cities."""
     regions = areas.select("area_code", "region_code")
-    cities = join_lookup(
-        index_cells(raw).where(is_city()), regions, ["area_code"], "left", spread_by=_ACROSS_AREAS
-    ).fillna("unknown", ["region_code"])
+    cities = join_lookup(index_cells(raw).where(is_city()), regions, ["area_code"], "left")
+    cities = cities.fillna("unknown", ["region_code"])
     by_region = [*_ACROSS_AREAS, "region_code"]
     groups = cities.groupingSets([by_region, list(_ACROSS_AREAS)], *by_region).agg(
         F.count("*").cast("int").alias("cities"),

@@ -15,6 +15,7 @@ from cubemill.operators.series import (
 from cubemill.schemas import SERIES
 
 _BASKET = ("dataset_id", "area_code", "month")
+_UNITS_PER_POINT = 10**8
 
 
 def positive_weights(weights: DataFrame) -> DataFrame:
@@ -23,8 +24,8 @@ def positive_weights(weights: DataFrame) -> DataFrame:
 
 
 def weighted_mean() -> Column:
-    """Aggregate: the mean of ``value`` by ``weight``, summed in decimals."""
-    return F.sum(F.col("weight") * F.col("value")).cast("double") / F.sum("weight")
+    """Aggregate: the mean of ``value`` by ``weight``, from exact sums."""
+    return F.sum(_weighted(F.col("value"))).cast("double") / F.sum("weight") / _UNITS_PER_POINT
 
 
 def composite_index(raw: DataFrame, weights: DataFrame) -> DataFrame:
@@ -47,13 +48,13 @@ def contributions(raw: DataFrame, weights: DataFrame) -> DataFrame:
     groups = _weighted_groups(raw, weights).repartition("dataset_id", "area_code")
     based = groups.withColumn("base", months_earlier(12)).dropna(subset=["base"])
     basket = Window.partitionBy(*_BASKET)
-    rise = F.col("weight") * (F.col("value") - F.col("base"))
-    total = F.sum(F.col("weight") * F.col("base")).over(basket).cast("double")
+    rise = _weighted(F.col("value") - F.col("base"))
+    one_percent = F.sum(_weighted(F.col("base"))).over(basket).cast("double") / 100
     return based.select(
         *SERIES,
         period_column(),
-        F.try_divide(rise.cast("double") * 100, total).alias("contribution_pts"),
-        F.try_divide(F.sum(rise).over(basket).cast("double") * 100, total).alias("headline_yoy_pct"),
+        F.try_divide(rise, one_percent).alias("contribution_pts"),
+        F.try_divide(F.sum(rise).over(basket), one_percent).alias("headline_yoy_pct"),
     )
 
 
@@ -77,9 +78,14 @@ def inflation_breadth(raw: DataFrame, in_task_categories: int = 1_000_000) -> Da
     return _with_period(baskets.withColumnRenamed("median", "median_yoy_pct"))
 
 
+def _weighted(points: Column) -> Column:
+    """``weight * points`` in whole units; as a product of decimals it would keep six places."""
+    return F.col("weight") * (points * _UNITS_PER_POINT).cast("decimal(38,0)")
+
+
 def _weighted_groups(raw: DataFrame, weights: DataFrame) -> DataFrame:
     groups = index_cells(raw).where(is_major_group())
-    return join_lookup(groups, positive_weights(weights.where(is_major_group())), SERIES)
+    return join_lookup(groups, positive_weights(weights.where(is_major_group())), SERIES, salt=False)
 
 
 def _most_categories(raw: DataFrame) -> int:

@@ -49,7 +49,7 @@ def roll_up(raw: DataFrame, catalog: DataFrame, weights: DataFrame) -> DataFrame
     )
     cells = index_cells(raw)
     rolled = (
-        join_lookup(cells, weighted_leaves, SERIES)
+        join_lookup(cells, weighted_leaves, SERIES, salt=False)
         .withColumn("category_code", F.explode("ancestors"))
         .groupBy(*SERIES, "month")
         .agg(

@@ -44,7 +44,7 @@ def with_latest_unemployment(raw: DataFrame, labour: DataFrame) -> DataFrame:
         .withColumn("month", F.explode(F.sequence("month", "until")))
         .drop("until")
     )
-    return join_lookup(cells, carried, ["area_code", "month"], "left", spread_by=SERIES).select(
+    return join_lookup(cells, carried, ["area_code", "month"], "left").select(
         *SERIES,
         period_column(),
         F.col("value").alias("index_value"),
@@ -57,7 +57,7 @@ def lag_correlations(
     raw: DataFrame, labour: DataFrame, lags: Sequence[int] = (0, 3, 6, 12)
 ) -> DataFrame:
     """Per series and lag: the correlation of yearly inflation with earlier unemployment."""
-    correlation = F.when(F.col("rate_varies") & F.col("unemployment_varies"), _correlation())
+    correlation = F.when(_varies("rate") & _varies("unemployment"), _correlation())
     return _moments(raw, labour, lags).select(
         *SERIES, "lag_months", "pairs", correlation.alias("correlation")
     )
@@ -66,25 +66,25 @@ def lag_correlations(
 def price_regressions(raw: DataFrame, labour: DataFrame) -> DataFrame:
     """Per series: the least-squares line of yearly inflation on the same month's unemployment."""
     slope = F.try_divide("covariance", "unemployment_variance")
-    fitted = _moments(raw, labour, [0]).where(F.col("unemployment_variance") > 0)
+    fitted = _moments(raw, labour, [0]).where("min_unemployment < max_unemployment")
     return fitted.select(
         *SERIES,
         "pairs",
         slope.alias("slope"),
         (F.col("mean_rate") - slope * F.col("mean_unemployment")).alias("intercept"),
-        F.when(F.col("rate_varies"), F.pow(_correlation(), 2)).alias("r_squared"),
+        F.when(_varies("rate"), F.pow(_correlation(), 2)).alias("r_squared"),
     )
 
 
 def _moments(raw: DataFrame, labour: DataFrame, lags: Sequence[int]) -> DataFrame:
-    """Means, variances and covariance of each series' pairs of rates, at each lag."""
+    """Means, variances, covariance and ranges of each series' pairs of rates, at each lag."""
     lagged = (
         unemployment_rates(labour)
         .withColumn("lag_months", F.explode(F.lit(list(lags))))
         .withColumn("month", F.col("month") + F.col("lag_months"))
     )
     rates = yearly_rates(index_cells(raw))
-    pairs = join_lookup(rates, lagged, ["area_code", "month"], spread_by=SERIES)
+    pairs = join_lookup(rates, lagged, ["area_code", "month"])
     moments = pairs.groupBy(*SERIES, "lag_months").agg(
         F.count("*").cast("int").alias("pairs"),
         F.avg("rate").alias("mean_rate"),
@@ -92,15 +92,17 @@ def _moments(raw: DataFrame, labour: DataFrame, lags: Sequence[int]) -> DataFram
         F.var_pop("rate").alias("rate_variance"),
         F.var_pop("unemployment_pct").alias("unemployment_variance"),
         F.covar_pop("rate", "unemployment_pct").alias("covariance"),
-        _varies("rate").alias("rate_varies"),
-        _varies("unemployment_pct").alias("unemployment_varies"),
+        F.min("rate").alias("min_rate"),
+        F.max("rate").alias("max_rate"),
+        F.min("unemployment_pct").alias("min_unemployment"),
+        F.max("unemployment_pct").alias("max_unemployment"),
     )
     return moments.where(F.col("pairs") >= MIN_PAIRS)
 
 
-def _varies(column: str) -> Column:
-    """Aggregate: true unless the column is constant to nine decimals."""
-    return F.round(F.min(column), 9) < F.round(F.max(column), 9)
+def _varies(side: str) -> Column:
+    """True unless one side of the pairs is constant to nine decimals."""
+    return F.round(f"min_{side}", 9) < F.round(f"max_{side}", 9)
 
 
 def _correlation() -> Column:

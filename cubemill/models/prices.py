@@ -141,7 +141,7 @@ def series_dimension(raw: DataFrame, catalog: DataFrame, areas: DataFrame) -> Da
         .distinct()
     )
     named = join_large(summaries, names, ["dataset_id", "category_code"], "left")
-    labelled = join_lookup(named, areas, ["area_code"], "left", spread_by=SERIES)
+    labelled = join_lookup(named, areas, ["area_code"], "left")
 
     months = F.col("months")
     gaps = F.transform(months, lambda month, at: F.zeroifnull(F.get(months, at + 1) - month - 1))

@@ -38,7 +38,7 @@ def resent_keys(feed: DataFrame) -> DataFrame:
 def repeated_keys(feed: DataFrame) -> DataFrame:
     """How often each of the :func:`resent_keys` was delivered, and whether its texts conflict."""
     cells = feed.select(*KEY_IN_RUN, "feed_id", "value_raw")
-    deliveries = join_lookup(cells, resent_keys(feed), KEY_IN_RUN, spread_by=["feed_id"]).distinct()
+    deliveries = join_lookup(cells, resent_keys(feed), KEY_IN_RUN).distinct()
     # Inside a struct a null text is a value like any other.
     text = F.struct("value_raw")
     return deliveries.groupBy(*KEY_IN_RUN).agg(
@@ -48,18 +48,23 @@ def repeated_keys(feed: DataFrame) -> DataFrame:
     )
 
 
-def with_rejection_reason(feed: DataFrame, areas: DataFrame) -> DataFrame:
-    """Add the first ``reason`` to set a delivered cell aside; null if there is none."""
+def with_fault(feed: DataFrame, areas: DataFrame) -> DataFrame:
+    """Add the first ``fault`` of a cell's codes: null_code, not_monthly, unknown_area or null."""
     known = areas.select("area_code", F.lit(True).alias("is_known"))
-    cells = join_lookup(feed, resent_keys(feed), KEY_IN_RUN, "left", spread_by=["feed_id"])
-    cells = join_lookup(cells, known, ["area_code"], "left", spread_by=["feed_id"])
-    reason = (
+    fault = (
         F.when(~has_codes(), "null_code")
         .when(~timecodes.is_monthly(), "not_monthly")
         .when(F.col("is_known").isNull(), "unknown_area")
-        .when(F.col("feed_id") < F.col("last_feed_id"), "superseded")
     )
-    return cells.select(*feed.columns, reason.alias("reason"))
+    cells = join_lookup(feed, known, ["area_code"], "left")
+    return cells.select(*feed.columns, fault.alias("fault"))
+
+
+def rejected_cells(cells: DataFrame) -> DataFrame:
+    """The rows of :func:`with_fault` that have a ``reason``: a fault, or being superseded."""
+    superseded = F.when(F.col("feed_id") < F.col("last_feed_id"), "superseded")
+    marked = join_lookup(cells, resent_keys(cells), KEY_IN_RUN, "left")
+    return marked.withColumn("reason", F.coalesce("fault", superseded)).dropna(subset=["reason"])
 
 
 def count_cells(feed: DataFrame) -> int:

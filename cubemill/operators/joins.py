@@ -13,7 +13,7 @@ from pyspark.sql.types import AtomicType, StringType, StructField
 BROADCAST_LIMIT = "spark.cubemill.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 _FIELD_BYTES = 16
-_SALTS = 16
+_SALTS = 8
 
 
 def join_large(
@@ -35,24 +35,21 @@ def unmatched(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    spread_by: Sequence[str] = (),
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", salt: bool = True
 ) -> DataFrame:
     """Join ``rows`` with a much smaller ``lookup``, such as one row per dataset or run.
 
-    The lookup is broadcast only if it :func:`fits_broadcast`. Otherwise both sides are shuffled.
-    Where one key may hold a large share of the rows, name columns that vary within it as
-    ``spread_by``: the key is then salted by them. A salted join shares no partitioning with the
-    steps around it, which also leaves adaptive execution free to split what is still too large.
+    The lookup is broadcast only if it :func:`fits_broadcast`. Otherwise both sides are shuffled,
+    with a salt, since one key may hold a large share of the rows; pass ``salt=False`` for keys
+    that cannot. A salted join shares no partitioning with the steps around it, which leaves
+    adaptive execution free to split whatever is still too large.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if not spread_by:
+    if not salt:
         return join_large(rows, lookup, keys, how)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
+    # Unlike a hash, the input partition parts exact copies; unlike rand(), a retry repeats it.
+    salted = rows.withColumn("salt", F.spark_partition_id() % _SALTS)
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return join_large(salted, repeated, [*keys, "salt"], how).drop("salt")
 

@@ -78,7 +78,7 @@ def window_slice(
 ) -> DataFrame:
     """The newest figure of every cell that is in ``scope`` and in its dataset's window."""
     cells = newest_cells(feed.where(scope.keeps()))
-    windowed = join_lookup(cells, dataset_windows(catalog, months), ["dataset_id"], spread_by=CODES)
+    windowed = join_lookup(cells, dataset_windows(catalog, months), ["dataset_id"])
     return windowed.where(F.array_contains("window", F.col("time_code"))).select(
         *CELL_KEY,
         period().alias("period"),

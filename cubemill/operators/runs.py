@@ -16,7 +16,7 @@ from cubemill.cluster import cut_lineage
 from cubemill.functions import bodies
 from cubemill.functions.arrays import evaluate_once
 from cubemill.operators.chains import BLOCK_POSITIONS, follow_chains
-from cubemill.operators.joins import join_lookup
+from cubemill.operators.joins import join_large, join_lookup
 from cubemill.operators.metadata import metadata_window
 from cubemill.operators.responses import classify, settle, unnest_cells
 from cubemill.protocol import DATA_ENDPOINT, FIRST_POSITION, METADATA_ENDPOINT, NOTHING_MATCHED, OK
@@ -46,10 +46,10 @@ class RunAudit:
     pages: DataFrame
 
 
-def newest_runs(rows: DataFrame, spread_by: str) -> DataFrame:
-    """The rows of each dataset's latest run. ``spread_by`` is a column that varies in a run."""
+def newest_runs(rows: DataFrame) -> DataFrame:
+    """The rows of each dataset's latest run."""
     latest = cut_lineage(rows.groupBy("dataset_id").agg(F.max("run_at").alias("run_at")))
-    return join_lookup(rows, latest, RUN, "left_semi", spread_by=[spread_by])
+    return join_lookup(rows, latest, RUN, "left_semi")
 
 
 def with_headers(responses: DataFrame, window_months: int = WINDOW_MONTHS) -> DataFrame:
@@ -105,9 +105,9 @@ def chain_cells(responses: DataFrame, pages: DataFrame, runs: DataFrame) -> Data
 
     Further columns of ``runs`` are repeated on each cell.
     """
-    wanted = join_lookup(pages, runs, RUN, spread_by=["start_position"])
+    wanted = join_lookup(pages, runs, RUN)
     landed = responses.where(F.col("endpoint") == DATA_ENDPOINT).select(*_PAGE, "body")
-    cells = unnest_cells(join_lookup(landed.dropDuplicates(list(_PAGE)), wanted, _PAGE))
+    cells = unnest_cells(join_large(landed.dropDuplicates(list(_PAGE)), wanted, _PAGE))
     numbered = cells.withColumn("cell_no", F.col("cells_before") + F.col("cell_no"))
     return numbered.drop("start_position", "attempt", "cells_before")
 

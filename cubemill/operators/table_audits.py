@@ -26,7 +26,7 @@ def missing_values(raw: DataFrame) -> DataFrame:
         .count()
     )
     totals = counts.groupBy("dataset_id").agg(F.sum("count").alias("total"))
-    markers = join_lookup(counts.where("is_missing"), totals, ["dataset_id"], spread_by=["marker"])
+    markers = join_lookup(counts.where("is_missing"), totals, ["dataset_id"])
     return markers.select(
         "dataset_id",
         "marker",
@@ -85,7 +85,7 @@ def cube_gaps(raw: DataFrame) -> DataFrame:
         .groupBy("dataset_id", "category_code")
         .agg(F.map_from_entries(F.collect_list(F.struct("area_code", "held"))).alias("by_area"))
     )
-    framed = join_lookup(categories, cut_lineage(axes), ["dataset_id"], spread_by=["category_code"])
+    framed = join_lookup(categories, cut_lineage(axes), ["dataset_id"])
     expected = framed.withColumn("area_code", F.explode("areas")).select(
         *SERIES, "months", F.col("by_area")[F.col("area_code")].alias("held")
     )

@@ -39,7 +39,7 @@ def build_layers(warehouse: Warehouse, areas: DataFrame) -> DataFrame:
         "mean_unemployment": F.avg("unemployment_pct"),
     }
     years = months.groupBy(*key).agg(*(figure.alias(name) for name, figure in figures.items()))
-    named = join_lookup(years, areas, ["area_code"], "left", spread_by=["dataset_id"])
+    named = join_lookup(years, areas, ["area_code"], "left")
     mart = warehouse.publish_table(AREA_YEARS, named.select(*key, "area_name", *figures))
 
     checks.enforce(checks.not_null(mart, key, AREA_YEARS))

@@ -12,7 +12,7 @@ from cubemill.functions.numbers import finite
 from cubemill.functions.timecodes import is_monthly, monthly_code, staged_period, utc_month
 from cubemill.models.views import LABOUR
 from cubemill.operators.cells import as_raw_rows, has_codes, newest_cells
-from cubemill.operators.feed_audits import count_cells, with_rejection_reason
+from cubemill.operators.feed_audits import count_cells, rejected_cells, with_fault
 from cubemill.operators.joins import join_lookup
 from cubemill.schemas import CODE_COLUMNS, CODES, KEY_IN_RUN, RUN, VALUE_TYPE
 from cubemill.scope import PRICE_INDEX, Scope
@@ -65,7 +65,7 @@ def load_runs(warehouse: Warehouse, feed: DataFrame) -> RunsReport:
     """
     broken = feed.where(~has_codes()).groupBy(*RUN).agg(F.count("*").alias("rows_without_code"))
     rejected = warehouse.publish_table(REJECTED_RUNS, broken).select(*RUN)
-    accepted = join_lookup(feed, rejected, RUN, "left_anti", spread_by=["feed_id"])
+    accepted = join_lookup(feed, rejected, RUN, "left_anti")
     report = RunsReport(load_cells(warehouse, accepted), rejected.count())
     if report.rejected_runs:
         log.warning("rejected %d runs; see %s", report.rejected_runs, warehouse.name(REJECTED_RUNS))
@@ -108,9 +108,9 @@ def load_with_quarantine(
     warehouse: Warehouse, feed: DataFrame, areas: DataFrame
 ) -> QuarantineReport:
     """Load the good cells of a dirty feed and set the others aside, rather than reject runs."""
-    cells = with_rejection_reason(feed, areas)
-    rejected = set_aside(warehouse, cells.where(F.col("reason").isNotNull()))
-    written = load_cells(warehouse, cells.where(F.col("reason").isNull()))
+    cells = with_fault(feed, areas)
+    rejected = set_aside(warehouse, rejected_cells(cells))
+    written = load_cells(warehouse, cells.where(F.col("fault").isNull()))
     report = QuarantineReport(count_cells(feed) - rejected, rejected, written)
     log.info("%s", report)
     return report

@@ -51,7 +51,7 @@ def refresh(
     cell that a run repeats, the last counts. Rows are stamped with their run's time, so a repeat
     changes nothing.
     """
-    newest = newest_runs(responses, spread_by="start_position")
+    newest = newest_runs(responses)
     audit = audit_runs(with_headers(newest, window_months))
     cells = last_per_key(cells_to_load(newest, audit, scope), CELL_KEY, ["cell_no"])
     written = warehouse.raw_cells().upsert(as_raw_rows(cells))
@@ -129,7 +129,7 @@ def work_off_backlog(
     if until is not None:
         responses = responses.where(F.col("run_at") <= F.lit(until))
     recorded = ledger.read().select(*RUN)
-    pending = join_lookup(responses, recorded, RUN, "left_anti", spread_by=["start_position"])
+    pending = join_lookup(responses, recorded, RUN, "left_anti")
     audit = audit_runs(with_headers(pending, window_months))
     cells = last_per_key(cells_to_load(pending, audit, scope), KEY_IN_RUN, ["cell_no"])
 
@@ -161,8 +161,7 @@ def _without_overtaken(
     )
     if newer_runs.isEmpty():
         return rows
-    theirs = join_lookup(
-        table.read(), newer_runs, ["dataset_id", "loaded_at"], "left_semi", spread_by=CODES
-    ).select(*CELL_KEY, F.col("loaded_at").alias("overtaken_at"))
+    written = join_lookup(table.read(), newer_runs, ["dataset_id", "loaded_at"], "left_semi")
+    theirs = written.select(*CELL_KEY, F.col("loaded_at").alias("overtaken_at"))
     is_overtaken = (F.col("overtaken_at") > F.col("run_at")).eqNullSafe(True)
     return join_large(rows, theirs, CELL_KEY, "left").where(~is_overtaken)

@@ -12,8 +12,6 @@ from cubemill.operators.joins import join_lookup
 from cubemill.schemas import API_RESPONSES, CODES, RESPONSE
 from cubemill.scope import WINDOW_MONTHS
 from cubemill.warehouse import Layout, MonthlyTable, Warehouse
-from cubemill.warehouse.layers import CELLS
-from cubemill.warehouse.tables import MONTH_ID
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +43,14 @@ def retire_old_months(warehouse: Warehouse, months: int = WINDOW_MONTHS) -> int:
         .dropna()
     )
     is_expired = (can_expire & (F.col("time_code") <= F.col("newest_expired"))).eqNullSafe(True)
-    rows = join_lookup(warehouse.read(CELLS), limits, ["dataset_id"], "left", spread_by=CODES)
 
-    moved = archive.upsert(rows.where(is_expired))
-    live.replace_months(moved.months, rows.where(F.col(MONTH_ID).isin(moved.months) & ~is_expired))
+    def with_limit(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, limits, ["dataset_id"], "left")
+
+    last_limit = limits.agg(F.max("newest_expired")).first()[0]
+    old_enough = live.read().where(F.col("time_code") <= F.lit(last_limit))
+    moved = archive.upsert(with_limit(old_enough).where(is_expired))
+    live.replace_months(moved.months, with_limit(live.read(moved.months)).where(~is_expired))
     log.info("moved %d rows to %s", moved.rows, archive.name)
     return moved.rows
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubemill.functions import bodies, timecodes
-from cubemill.functions.numbers import finite
-from cubemill.models import views
-from cubemill.operators import metadata, responses, rolling, runs
+from cubemill.models import labour, views
+from cubemill.operators import metadata, responses, rolling, runs, series
 from cubemill.operators.cells import as_raw_rows, cell_number, is_test_row, newest_cells
+from cubemill.operators.joins import join_lookup
 from cubemill.plans import builds, loads
 from cubemill.protocol import DATA_ENDPOINT
 from cubemill.queries.scratch import over_inputs, working_copy
-from cubemill.schemas import CELL_KEY, CODES, KEY_IN_RUN, RUN
+from cubemill.schemas import CELL_KEY, CODES, KEY_IN_RUN, RUN, SERIES
 from cubemill.scope import INDEX, PRICE_INDEX, Scope
 from cubemill.sources.inputs import read_input
 from cubemill.warehouse import Warehouse
@@ -109,8 +109,11 @@ def lenient_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the labour figures with null in place of every NaN and infinity."""
-    return read_input(spark, data_dir, "labour_cells").withColumn("value", finite("value"))
+    """Give each price row its month's unemployment rate; NaN and infinity arrive as null."""
+    rates = labour.unemployment_rates(read_input(spark, data_dir, "labour_cells"))
+    prices = series.index_rows(read_input(spark, data_dir, "raw_cells"))
+    joined = join_lookup(prices, rates, ["area_code", "month"], "left")
+    return joined.select(*SERIES, series.period_column(), "unemployment_pct")
 
 
 def load_stamp(

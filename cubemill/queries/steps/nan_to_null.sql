@@ -1 +1,2 @@
-SELECT * REPLACE (CASE WHEN isfinite(value) THEN value END AS value) FROM labour_cells
+SELECT dataset_id, area_code, category_code, period, unemployment_pct
+FROM index_rows LEFT JOIN unemployment USING (area_code, period)

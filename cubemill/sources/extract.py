@@ -74,7 +74,7 @@ def extract(
 
     wanted = plan.select("dataset_id", first)
     while not wanted.isEmpty():
-        requests = join_lookup(wanted, plan, ["dataset_id"], spread_by=["start_position"])
+        requests = join_lookup(wanted, plan, ["dataset_id"])
         announced = _announced_pages(land(requests, DATA_ENDPOINT))
         wanted = cut_lineage(unmatched(announced, read(folder), _PAGE))
     return read(folder)

@@ -60,9 +60,7 @@ def apply_releases(
         # A replayed batch only adds copies, and copies count once.
         inbox.append(with_headers(batch, window_months))
         runs = cut_lineage(batch.select(*RUN).distinct())
-        waiting = join_lookup(
-            inbox.read(inbox.months_of(runs)), runs, RUN, "left_semi", spread_by=["start_position"]
-        )
+        waiting = join_lookup(inbox.read(inbox.months_of(runs)), runs, RUN, "left_semi")
         cells = cells_to_load(waiting, audit_runs(waiting), scope)
         newest = last_per_key(cells, CELL_KEY, ["run_at", "cell_no"])
         table.upsert(as_raw_rows(newest), newest_by=["loaded_at"])

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cubemill.cluster import default_settings
+from cubemill.cluster import default_settings, is_local
 from cubemill.warehouse import Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -35,9 +35,10 @@ def catch_up(
     settings = {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        # State is not coalesced at run time, so its partitions follow the size of the cluster.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
+    if is_local(spark):
+        # Partitions of state are never coalesced, and one machine has no use for Spark's 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with default_settings(spark, settings):
         query = (
             stream.writeStream.outputMode("update")

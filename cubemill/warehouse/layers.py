@@ -28,6 +28,7 @@ class Warehouse:
         # The catalog would resolve a relative path against its own folder, not the working one.
         self.root = root.rstrip("/") if urlparse(root).scheme else os.path.abspath(root)
         self.prefix = prefix
+        self._opened: dict[str, MonthlyTable] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -60,8 +61,10 @@ class Warehouse:
 
     def table(self, name: str, layout: Layout) -> MonthlyTable:
         """A keyed table, created if absent."""
-        table = MonthlyTable(self.spark, self.name(name), self.folder(name), layout)
-        return table.create_if_absent()
+        if name not in self._opened:
+            table = MonthlyTable(self.spark, self.name(name), self.folder(name), layout)
+            self._opened[name] = table.create_if_absent()
+        return self._opened[name]
 
     def raw_cells(self, name: str = CELLS) -> MonthlyTable:
         """The typed raw table, created if absent.

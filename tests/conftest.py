@@ -2,8 +2,8 @@ import os
 import time
 
 import pytest
-from pyspark.sql import SparkSession
 
+from cubemill.cluster import session_builder
 from cubemill.operators.joins import BROADCAST_LIMIT
 from cubemill.warehouse import Warehouse
 
@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
     os.environ["TZ"] = "UTC"
     time.tzset()
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.session.timeZone", "UTC")

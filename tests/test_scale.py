@@ -77,9 +77,10 @@ def test_a_lookup_is_measured_by_its_content(spark):
 
 
 def test_a_hot_key_is_spread_when_its_lookup_is_too_large(spark, no_broadcast):
-    rows = spark.range(30_000).withColumn("key", F.lit(1) + (F.col("id") < 10).cast("int"))
+    rows = spark.range(30_000, numPartitions=16)
+    rows = rows.withColumn("key", F.lit(1) + (F.col("id") < 10).cast("int"))
     lookup = frame(spark, "key int, label string", [(1, "hot"), (3, "unused")])
-    joined = join_lookup(rows, lookup, ["key"], "left", spread_by=["id"])
+    joined = join_lookup(rows, lookup, ["key"], "left")
     with cluster.default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         task_sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(task_sizes) == 30_000
