@@ -10,8 +10,10 @@ subtraction. Expressions that views need too are offered as SQL text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MONTHLY_CODE = r"^(?!0000)[0-9]{4}00(0[1-9]|1[0-2])\1\z"
-_DATABLE_CODE = r"(?s)^(?!0000)[0-9]{4}..(0[1-9]|1[0-2])"
+_YEAR = "^(?!0000)[0-9]{4}"
+_MONTH = "(0[1-9]|1[0-2])"
+_MONTHLY_CODE = rf"{_YEAR}00{_MONTH}\1\z"
+_DATABLE_CODE = f"(?s){_YEAR}..{_MONTH}"
 _SECONDS_PER_DAY = 86_400
 
 
@@ -69,6 +71,27 @@ def month_number(code: str = "time_code") -> Column:
     return year * 12 + F.substring(code, 7, 2).try_cast("int") - 1
 
 
+def month_span(code: str = "time_code") -> Column:
+    """The ``first`` and ``last`` month number that a code covers; null if it is not understood.
+
+    Understood are years, fiscal years, which start in April, and ranges of months within a year.
+    """
+    december = year_part(code) * 12 - 1
+    first, last = month_part(code), _digits(code, start=9, length=2)
+
+    def span(first: Column | int, last: Column | int) -> Column:
+        return F.struct((december + first).alias("first"), (december + last).alias("last"))
+
+    def ends_in(pattern: str) -> Column:
+        return F.col(code).rlike(rf"{_YEAR}{pattern}\z")
+
+    return (
+        F.when(ends_in("000000"), span(1, 12))
+        .when(ends_in("100000"), span(4, 15))
+        .when(ends_in(f"00{_MONTH}{_MONTH}") & (first <= last), span(first, last))
+    )
+
+
 def calendar_year(month: Column) -> Column:
     """The year of a month number."""
     return F.floor(month / 12).cast("int")

@@ -1,6 +1,6 @@
 """Finding lasting shifts in the level or the trend of every price series."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cubemill.functions.arrays import array_median
@@ -30,10 +30,18 @@ def structural_breaks(
       most, if by ``trend_score`` standard errors. ``shift`` is in points per month.
     """
     series = histories(index_cells(raw)).where(F.size("history") >= min_cells)
-    cells = _with_level_shifts(_with_moves(with_residuals(series)), level_score)
-    cells = _with_trend_shifts(cells, level_score, trend_score)
-    found = F.inline(F.array_compact(F.array("level_break", "trend_break")))
-    return cells.select(*SERIES, period_column(), found)
+    moves = _with_moves(with_residuals(series))
+    ordinary = F.when(F.col("size") < level_score, F.col("move") / F.col("months"))
+    level, trend = F.col("level"), F.col("trend")
+    candidates = (
+        moves.withColumn("ordinary", ordinary)
+        .withColumns({"level": _level_break(level_score), "trend": _trend_break(trend_score)})
+        .where(level.isNotNull() | trend.isNotNull())
+    )
+    strength = F.struct(trend["score"], F.col("month"))
+    strongest = F.max(strength).over(along_series().rangeBetween(-_TREND_MONTHS, _TREND_MONTHS))
+    peaks = candidates.withColumn("trend", F.when(strength == strongest, trend))
+    return peaks.select(*SERIES, period_column(), F.inline(F.array_compact(F.array(level, trend))))
 
 
 def _with_moves(cells: DataFrame) -> DataFrame:
@@ -47,43 +55,32 @@ def _with_moves(cells: DataFrame) -> DataFrame:
     return moves.withColumn("size", monthly_move / F.greatest(noise, F.lit(_MIN_NOISE)))
 
 
-def _with_level_shifts(cells: DataFrame, min_score: float) -> DataFrame:
-    def residuals(first: int, last: int) -> Column:
-        return F.collect_list("residual").over(along_series().rowsBetween(first, last))
+def _level_break(min_score: float) -> Column:
+    def residual(offset: int) -> Column:
+        return F.lead("residual", offset).over(along_series())
 
-    sides = cells.withColumns(
-        {"before": residuals(-_LEVEL_CELLS, -1), "after": residuals(0, _LEVEL_CELLS - 1)}
-    )
-    shift = array_median(F.col("after")) - array_median(F.col("before"))
-    both_sides_full = F.least(F.size("before"), F.size("after")) == _LEVEL_CELLS
+    before = [residual(offset) for offset in range(-_LEVEL_CELLS, 0)]
+    after = [residual(offset) for offset in range(_LEVEL_CELLS)]
+    shift = array_median(F.array(*after)) - array_median(F.array(*before))
+    both_sides_full = before[0].isNotNull() & after[-1].isNotNull()
     lasts = F.try_divide(shift, "move").between(0.5, 2)
     is_break = (F.col("size") >= min_score) & both_sides_full & lasts
-    return sides.withColumn("level_break", F.when(is_break, _break("level", shift, F.col("size"))))
-
-
-def _with_trend_shifts(cells: DataFrame, jump_score: float, min_score: float) -> DataFrame:
-    def side(frame: WindowSpec) -> Column:
-        moves = F.count("ordinary").over(frame)
-        variance = F.greatest(F.var_pop("ordinary").over(frame), F.lit(_MIN_NOISE**2))
-        slope = F.avg("ordinary").over(frame).alias("slope")
-        return F.when(
-            moves >= _MIN_TREND_MOVES, F.struct(slope, (variance / (moves - 1)).alias("variance"))
-        )
-
-    before = side(along_series().rangeBetween(-_TREND_MONTHS, -1))
-    after = side(along_series().rangeBetween(0, _TREND_MONTHS - 1))
-    shift = after["slope"] - before["slope"]
-    score = F.abs(shift) / F.sqrt(before["variance"] + after["variance"])
-
-    candidate = F.when(F.col("score") >= min_score, F.struct("score", "month"))
-    strongest = F.max(candidate).over(along_series().rangeBetween(-_TREND_MONTHS, _TREND_MONTHS))
-    found = F.when(candidate == strongest, _break("trend", F.col("shift"), F.col("score")))
-    ordinary = F.when(F.col("size") < jump_score, F.col("move") / F.col("months"))
-    return (
-        cells.withColumn("ordinary", ordinary)
-        .withColumns({"shift": shift, "score": score})
-        .withColumn("trend_break", found)
-    )
+    return F.when(is_break, _break("level", shift, F.col("size")))
+
+
+def _trend_break(min_score: float) -> Column:
+    def slope_and_its_variance(first: int, last: int) -> tuple[Column, Column]:
+        frame, move = along_series().rangeBetween(first, last), F.col("ordinary")
+        counted = F.count(move).over(frame)
+        moves = F.when(counted >= _MIN_TREND_MOVES, counted)
+        slope = F.sum(move).over(frame) / moves
+        variance = F.sum(move * move).over(frame) / moves - slope * slope
+        return slope, F.greatest(variance, F.lit(_MIN_NOISE**2)) / (moves - 1)
+
+    before, variance_before = slope_and_its_variance(-_TREND_MONTHS, -1)
+    after, variance_after = slope_and_its_variance(0, _TREND_MONTHS - 1)
+    score = F.abs(after - before) / F.sqrt(variance_before + variance_after)
+    return F.when(score >= min_score, _break("trend", after - before, score))
 
 
 def _break(kind: str, shift: Column, score: Column) -> Column:

@@ -49,7 +49,9 @@ def common_factors(raw: DataFrame, first: date, last: date) -> DataFrame:
         "factor_value double, explained_share double",
     )
     period = month_start(F.col("place") + first_month + 1).alias("period")
-    return factors.select("category_code", period, "factor_value", "series_count", "explained_share")
+    return factors.select(
+        "category_code", period, "factor_value", "series_count", "explained_share"
+    )
 
 
 def _leading_component(matrix_rows: pd.DataFrame) -> pd.DataFrame:

@@ -85,7 +85,8 @@ def _weighted(points: Column) -> Column:
 
 def _weighted_groups(raw: DataFrame, weights: DataFrame) -> DataFrame:
     groups = index_cells(raw).where(is_major_group())
-    return join_lookup(groups, positive_weights(weights.where(is_major_group())), SERIES, salt=False)
+    spending = positive_weights(weights.where(is_major_group()))
+    return join_lookup(groups, spending, SERIES, salt=False)
 
 
 def _most_categories(raw: DataFrame) -> int:

@@ -83,7 +83,8 @@ def fill_gaps(raw: DataFrame) -> DataFrame:
     )
     step = F.col("step")
     on_line = F.col("value").cast("double") + F.col("rise") * step / F.col("length")
-    return stretches.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("length") - 1))).select(
+    steps = F.sequence(F.lit(0), F.col("length") - 1)
+    return stretches.withColumn("step", F.explode(steps)).select(
         *SERIES,
         month_start(F.col("month") + step).alias("period"),
         on_line.alias("filled_value"),

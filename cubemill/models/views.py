@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from cubemill.functions.literals import one_of_sql
 from cubemill.functions.numbers import finite_sql
 from cubemill.functions.timecodes import is_monthly_sql, period_sql, staged_period_sql
 from cubemill.models.labour import EVERYONE, PEOPLE_IN_WORK, UNEMPLOYMENT
@@ -14,7 +15,7 @@ STAGED_CELLS = "staging.cells"
 STAGED_LABOUR = "staging.labour"
 LABOUR_INDICATORS = "intermediate.labour_indicators"
 
-_MAJOR_GROUP_CODES = ", ".join(f"'{code}'" for code in MAJOR_GROUPS)
+_IS_MAJOR_GROUP = one_of_sql("category_code", MAJOR_GROUPS)
 
 
 def staged_cells_sql(warehouse: Warehouse) -> str:
@@ -50,7 +51,7 @@ def category_pivot(warehouse: Warehouse) -> DataFrame:
     query = f"""
         SELECT dataset_id, area_code, period, {columns}
         FROM ({_monthly_index(warehouse)})
-        WHERE category_code IN ({_MAJOR_GROUP_CODES})
+        WHERE {_IS_MAJOR_GROUP}
         GROUP BY dataset_id, area_code, period
     """
     return warehouse.publish_view("intermediate.category_pivot", query)
@@ -88,7 +89,7 @@ def area_months(warehouse: Warehouse) -> DataFrame:
         WITH prices AS (
             SELECT dataset_id, area_code, period, sum(index_value)::double / count(*) AS mean_index
             FROM ({_monthly_index(warehouse)})
-            WHERE category_code IN ({_MAJOR_GROUP_CODES}) AND index_value IS NOT NULL
+            WHERE {_IS_MAJOR_GROUP} AND index_value IS NOT NULL
             GROUP BY dataset_id, area_code, period
         )
         SELECT dataset_id, area_code, period, mean_index, unemployment_pct

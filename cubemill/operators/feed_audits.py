@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cubemill.cluster import cut_lineage
 from cubemill.functions import timecodes
 from cubemill.functions.idsets import id_block, id_count, id_mask
-from cubemill.operators.cells import cell_number, has_codes
+from cubemill.operators.cells import cell_number, has_codes, last_per_key
 from cubemill.operators.joins import join_large, join_lookup, unmatched
 from cubemill.schemas import CODES, DIMENSIONS, KEY_IN_RUN, RUN
 from cubemill.scope import FULL_LOAD_ROWS, MIN_ROWS
@@ -146,3 +146,47 @@ def time_code_audit(feed: DataFrame) -> DataFrame:
         "cells",
         "datasets",
     )
+
+
+def code_repairs(feed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The listed code that an orphan code stands for, where exactly one fits.
+
+    A code fits if it differs only in case, surrounding spaces or leading zeros, which is what a
+    pass through a spreadsheet does to it.
+    """
+    spelling = F.regexp_replace(F.upper(F.trim("code")), "^0+(?=.)", "").alias("spelling")
+    unambiguous = (
+        catalog.groupBy("dataset_id", "dimension_id", spelling)
+        .agg(F.when(F.min("code") == F.max("code"), F.min("code")).alias("listed_code"))
+        .dropna()
+    )
+    orphans = orphan_codes(feed, catalog).select("*", spelling)
+    repairs = join_large(orphans, unambiguous, ["dataset_id", "dimension_id", "spelling"])
+    return repairs.select("dataset_id", "dimension_id", "code", "listed_code", "cells")
+
+
+def unit_changes(feed: DataFrame) -> DataFrame:
+    """The runs in which most of a measure's cells come in another unit than in the run before.
+
+    Loading such a run leaves old and new units side by side. An empty unit counts as none.
+    """
+    unit = F.nullif(F.col("unit"), F.lit("")).alias("unit")
+    main_units = (
+        feed.where(F.col("tab_code").isNotNull())
+        .groupBy(*RUN, "tab_code", unit, id_block())
+        .agg(id_mask().alias("cells"))
+        .groupBy(*RUN, "tab_code", "unit")
+        .agg(id_count("cells"))
+        .transform(last_per_key, [*RUN, "tab_code"], ["cells", "unit"])
+    )
+    by_run = Window.partitionBy("dataset_id", "tab_code").orderBy("run_at")
+    compared = main_units.select(
+        *RUN,
+        "tab_code",
+        F.lag("run_at").over(by_run).alias("previous_run_at"),
+        F.lag("unit").over(by_run).alias("old_unit"),
+        F.col("unit").alias("new_unit"),
+        "cells",
+    )
+    differs = ~F.col("old_unit").eqNullSafe(F.col("new_unit"))
+    return compared.where(F.col("previous_run_at").isNotNull() & differs)

@@ -13,7 +13,7 @@ from pyspark.sql.types import AtomicType, StringType, StructField
 BROADCAST_LIMIT = "spark.cubemill.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 _FIELD_BYTES = 16
-_SALTS = 8
+_SALTS = 16
 
 
 def join_large(

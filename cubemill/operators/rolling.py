@@ -7,11 +7,12 @@ says so, which lets quarters in too, and a member that is listed twice takes two
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cubemill.functions.literals import one_of
 from cubemill.functions.timecodes import is_monthly, period
 from cubemill.operators.cells import cell_number, newest_cells
 from cubemill.operators.joins import join_large, join_lookup
 from cubemill.protocol import MONTH_SIGN
-from cubemill.schemas import CELL_KEY, CODES, DIMENSIONS
+from cubemill.schemas import CELL_KEY, DIMENSIONS
 from cubemill.scope import PRICE_INDEX, WINDOW_MONTHS, Scope
 
 
@@ -62,7 +63,7 @@ def request_code_lists(
 
     def listed(column: str) -> Column:
         dimension, wanted = DIMENSIONS[column], scope.code_lists().get(column, [])
-        is_wanted = (F.col("dimension_id") == dimension) & F.col("code").isin(wanted)
+        is_wanted = (F.col("dimension_id") == dimension) & one_of("code", wanted)
         codes = F.sort_array(F.collect_set(F.when(is_wanted, F.col("code"))))
         return F.concat_ws(",", codes).alias(f"cd_{dimension}")
 

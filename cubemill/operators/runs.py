@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cubemill.cluster import cut_lineage
 from cubemill.functions import bodies
 from cubemill.functions.arrays import evaluate_once
-from cubemill.operators.chains import BLOCK_POSITIONS, follow_chains
+from cubemill.operators.chains import follow_chains
 from cubemill.operators.joins import join_large, join_lookup
 from cubemill.operators.metadata import metadata_window
 from cubemill.operators.responses import classify, settle, unnest_cells
@@ -25,6 +25,10 @@ from cubemill.scope import WINDOW_MONTHS, Scope
 
 COMPLETE = "complete"
 LOADED = "loaded"
+HEADER_TYPE = (
+    "struct<window: array<string>, "
+    "page: struct<next_position: bigint, ending: string, cell_count: int, lacks_code: boolean>>"
+)
 _PAGE = (*RUN, "start_position", "attempt")
 
 
@@ -64,11 +68,11 @@ def with_headers(responses: DataFrame, window_months: int = WINDOW_MONTHS) -> Da
     return classify(responses).withColumn("header", header).drop("result")
 
 
-def audit_runs(headers: DataFrame, block_positions: int = BLOCK_POSITIONS) -> RunAudit:
+def audit_runs(headers: DataFrame) -> RunAudit:
     """Settle every request, follow every chain and judge every run."""
     requests = cut_lineage(settle(headers, "header"))
     pages = requests.where(F.col("header.page").isNotNull()).select(*_PAGE, "header.page.*")
-    chain = follow_chains(pages, block_positions)
+    chain = follow_chains(pages)
 
     link = F.struct("start_position", "next_position", "ending", "cell_count", "lacks_code")
     facts = requests.select(*RUN, "endpoint", "header").unionByName(

@@ -7,6 +7,7 @@ or an array over a series stays small however large the cube or its largest data
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cubemill.functions.literals import one_of
 from cubemill.functions.numbers import percent_change
 from cubemill.functions.timecodes import is_monthly, month_number, month_start
 from cubemill.schemas import SERIES
@@ -14,7 +15,7 @@ from cubemill.scope import INDEX, MAJOR_GROUPS, NATION
 
 
 def index_rows(raw: DataFrame) -> DataFrame:
-    """The monthly rows of the index as series, ``month`` number and ``value``, which may be null."""
+    """The monthly rows of the index as series, ``month`` number and ``value``, even null."""
     monthly = raw.where((F.col("tab_code") == INDEX) & is_monthly())
     return monthly.select(*SERIES, month_number().alias("month"), "value")
 
@@ -31,7 +32,7 @@ def is_city() -> Column:
 
 def is_major_group() -> Column:
     """True for the ten major expense groups."""
-    return F.col("category_code").isin(*MAJOR_GROUPS)
+    return one_of("category_code", MAJOR_GROUPS)
 
 
 def period_column() -> Column:

@@ -2,13 +2,20 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubemill.cluster import cut_lineage
-from cubemill.functions.arrays import array_median
+from cubemill.functions.arrays import array_median, array_sum
 from cubemill.functions.numbers import percent_change
-from cubemill.functions.timecodes import is_monthly, month_number, period, utc_month
+from cubemill.functions.timecodes import (
+    is_monthly,
+    month_number,
+    month_span,
+    month_start,
+    period,
+    utc_month,
+)
 from cubemill.operators import series
 from cubemill.operators.cells import cell_number, is_test_row
 from cubemill.operators.joins import join_lookup
@@ -112,9 +119,8 @@ def reconcile_published_rates(raw: DataFrame, tolerance: float = 0.15) -> DataFr
         F.col("value").alias("published_pct"),
         percent_change(current, base).alias("computed_pct"),
     )
-    difference = F.round(F.abs(F.col("computed_pct") - F.col("published_pct")), 9)
-    verdict = F.when(difference <= tolerance, "match").when(difference > tolerance, "mismatch")
-    return rates.where(measure != INDEX).withColumn("verdict", verdict.otherwise("unchecked"))
+    verdict = _verdict(F.col("computed_pct"), F.col("published_pct"), tolerance)
+    return rates.where(measure != INDEX).select("*", verdict)
 
 
 def jump_outliers(
@@ -129,13 +135,14 @@ def jump_outliers(
     usual = F.col("usual_change")
     distances = F.transform("changes.change", lambda change: F.abs(change - usual))
     limit = F.greatest("spread", F.lit(min_spread)) * spreads
+    beyond_limit = F.filter("changes", lambda one: F.abs(one["change"] - usual) > limit)
     jumps = (
         changes.groupBy(*SERIES)
         .agg(F.collect_list(F.struct("month", "change")).alias("changes"))
         .where(F.size("changes") >= min_changes)
         .withColumn("usual_change", array_median(F.col("changes.change")))
         .withColumn("spread", array_median(distances))
-        .select("*", F.inline(F.filter("changes", lambda one: F.abs(one["change"] - usual) > limit)))
+        .select("*", F.inline(beyond_limit))
     )
     return jumps.select(
         *SERIES,
@@ -144,3 +151,63 @@ def jump_outliers(
         usual.cast("double"),
         F.col("spread").cast("double"),
     )
+
+
+def frozen_stretches(raw: DataFrame, min_figures: int = 12) -> DataFrame:
+    """Stretches of a series that repeat one value for ``min_figures`` figures or more.
+
+    They tend to mean that a price is no longer collected. A missing month does not end a stretch.
+    """
+    in_order = series.along_series()
+    stretches = (
+        series.index_cells(raw)
+        .withColumn("moves", F.col("value") != F.lag("value").over(in_order))
+        .withColumn("stretch", F.count_if("moves").over(in_order))
+        .groupBy(*SERIES, "stretch")
+        .agg(
+            month_start(F.min("month")).alias("first_period"),
+            month_start(F.max("month")).alias("last_period"),
+            F.count("*").cast("int").alias("figures"),
+            F.min("value").alias("index_value"),
+        )
+    )
+    return stretches.where(F.col("figures") >= min_figures).drop("stretch")
+
+
+def reconcile_period_means(raw: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """The publisher's index for years, fiscal years and quarters next to the mean of their months.
+
+    A figure is checked only if all its months have a value. The tolerance allows for both sides
+    being given to one decimal.
+    """
+    cells = raw.where((F.col("tab_code") == INDEX) & F.col("value").isNotNull())
+    figure = F.struct(month_number().alias("month"), "value")
+    published = F.struct("time_code", F.col("value").alias("published_value"))
+    periods = (
+        cells.withColumn("is_monthly", is_monthly())
+        .groupBy(*SERIES)
+        .agg(
+            F.collect_list(F.when(F.col("is_monthly"), figure)).alias("months"),
+            F.collect_list(F.when(~F.col("is_monthly"), published)).alias("periods"),
+        )
+        .select(*SERIES, "months", F.inline("periods"))
+        .withColumn("span", month_span())
+        .dropna(subset=["span"])
+    )
+    first, last = F.col("span.first"), F.col("span.last")
+    inside = F.filter("months", lambda one: one["month"].between(first, last))["value"]
+    length = last - first + 1
+    mean = F.when(F.size("inside") == length, array_sum(F.col("inside")) / length)
+    return periods.withColumn("inside", inside).select(
+        *SERIES,
+        "time_code",
+        "published_value",
+        mean.alias("monthly_mean"),
+        _verdict(mean, F.col("published_value"), tolerance),
+    )
+
+
+def _verdict(computed: Column, published: Column, tolerance: float) -> Column:
+    difference = F.round(F.abs(computed - published), 9)
+    verdict = F.when(difference <= tolerance, "match").when(difference > tolerance, "mismatch")
+    return verdict.otherwise("unchecked").alias("verdict")

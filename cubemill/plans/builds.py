@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,8 +82,8 @@ class IncrementalMart:
             needed = {month for partition in stale for month in self.needs(partition)}
             mart = warehouse.table(self.name, self.layout)
             mart.replace_months(stale, self.model(raw.read(needed)))
-            versions = warehouse.spark.createDataFrame(list(current.items()), record.layout.columns)
-            record.replace_months([UNDATED], versions)
+            versions = pa.table({"raw_month": list(current), "version": list(current.values())})
+            record.replace_months([UNDATED], warehouse.spark.createDataFrame(versions))
         log.info("rebuilt %d partitions of %s", len(stale), warehouse.name(self.name))
         return stale
 

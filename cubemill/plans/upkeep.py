@@ -9,7 +9,7 @@ from cubemill.cluster import cut_lineage
 from cubemill.functions.timecodes import is_monthly, utc_month
 from cubemill.operators.cells import is_test_row
 from cubemill.operators.joins import join_lookup
-from cubemill.schemas import API_RESPONSES, CODES, RESPONSE
+from cubemill.schemas import API_RESPONSES, RESPONSE
 from cubemill.scope import WINDOW_MONTHS
 from cubemill.warehouse import Layout, MonthlyTable, Warehouse
 

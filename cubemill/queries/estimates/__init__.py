@@ -35,10 +35,13 @@ def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.change_quantiles(read_input(spark, data_dir, "raw_cells"))
 
 
-def index_forecast(spark: SparkSession, data_dir: str, origin: date = date(2025, 8, 1)) -> DataFrame:
+def index_forecast(
+    spark: SparkSession, data_dir: str, origin: date = date(2025, 8, 1)
+) -> DataFrame:
     """Forecast each series for the six months after ``origin``, and log the error."""
     forecasts = cut_lineage(forecast(read_input(spark, data_dir, "raw_cells"), origin))
-    log.info("against the last value: %s", held_out_error(forecasts, "forecast_value", "last_value"))
+    error = held_out_error(forecasts, "forecast_value", "last_value")
+    log.info("against the last value: %s", error)
     return forecasts
 
 

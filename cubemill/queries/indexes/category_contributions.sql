@@ -10,5 +10,6 @@ WITH parts AS (
     SEMI JOIN major_groups USING (category_code)
     WHERE base.period = cell.period - INTERVAL 12 MONTH
 )
-SELECT *, sum(contribution_pts) OVER (PARTITION BY dataset_id, area_code, period) AS headline_yoy_pct
+SELECT *,
+       sum(contribution_pts) OVER (PARTITION BY dataset_id, area_code, period) AS headline_yoy_pct
 FROM parts

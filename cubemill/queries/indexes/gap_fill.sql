@@ -4,11 +4,13 @@ WITH months AS (
     FROM index_cells GROUP BY dataset_id, area_code, category_code
 ),
 cells AS (
-    SELECT *, CASE WHEN value IS NOT NULL THEN {'period': period, 'value': value::DOUBLE} END AS point
+    SELECT *,
+           CASE WHEN value IS NOT NULL THEN {'period': period, 'value': value::DOUBLE} END AS point
     FROM months LEFT JOIN index_cells USING (dataset_id, area_code, category_code, period)
 ),
 bracketed AS (
-    SELECT *, lag(point IGNORE NULLS) OVER series AS low, lead(point IGNORE NULLS) OVER series AS high
+    SELECT *, lag(point IGNORE NULLS) OVER series AS low,
+           lead(point IGNORE NULLS) OVER series AS high
     FROM cells
     WINDOW series AS (PARTITION BY dataset_id, area_code, category_code ORDER BY period)
 )

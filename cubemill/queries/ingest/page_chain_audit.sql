@@ -1,6 +1,7 @@
 WITH walks AS (
     SELECT dataset_id, run_at, max(ending) AS chain_state, max(start_position) AS stop_position,
-           count(cell_count)::INT AS chain_pages, coalesce(sum(cell_count), 0)::BIGINT AS chain_cells
+           count(cell_count)::INT AS chain_pages,
+           coalesce(sum(cell_count), 0)::BIGINT AS chain_cells
     FROM chain_steps GROUP BY ALL
 )
 SELECT walks.*, (coalesce(answered, 0) - chain_pages)::INT AS stray_pages

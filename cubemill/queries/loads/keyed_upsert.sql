@@ -3,8 +3,9 @@ WITH batch AS (
            run_at AS loaded_at
     FROM feed_cells
     ANTI JOIN (SELECT * FROM feed_cells WHERE NOT has_codes) USING (dataset_id, run_at)
-    QUALIFY row_number() OVER (PARTITION BY dataset_id, tab_code, area_code, category_code, time_code
-                               ORDER BY run_at DESC, feed_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY dataset_id, tab_code, area_code, category_code, time_code
+        ORDER BY run_at DESC, feed_id DESC) = 1
 )
 SELECT * FROM batch
 UNION ALL

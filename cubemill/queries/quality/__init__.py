@@ -1,4 +1,4 @@
-"""Checks and audits. Pass a result with ``passed`` to :func:`~cubemill.operators.checks.enforce`."""
+"""Checks and audits. To stop on a result that has ``passed``, give it to ``checks.enforce``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,3 +81,24 @@ def published_rate_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 def jump_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the monthly changes that are far larger than their series' usual ones."""
     return table_audits.jump_outliers(read_input(spark, data_dir, "raw_cells"))
+
+
+def frozen_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stretches in which a series repeats one value for twelve figures or more."""
+    return table_audits.frozen_stretches(read_input(spark, data_dir, "raw_cells"))
+
+
+def period_mean_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the publisher's yearly, fiscal and quarterly index against the mean of its months."""
+    return table_audits.reconcile_period_means(read_input(spark, data_dir, "raw_cells"))
+
+
+def unit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the runs that deliver a measure in another unit than the run before."""
+    return feed_audits.unit_changes(read_input(spark, data_dir, "cell_feed"))
+
+
+def code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the listed code for each delivered one that lost its case or zeros, or was padded."""
+    feed = read_input(spark, data_dir, "cell_feed")
+    return feed_audits.code_repairs(feed, read_input(spark, data_dir, "catalog_members"))

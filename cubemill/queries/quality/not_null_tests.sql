@@ -1,14 +1,17 @@
-WITH fields AS (
+WITH counted AS (
     SELECT 'raw_cells' AS table_name,
-           unnest(['tab_code', 'area_code', 'category_code', 'time_code', 'loaded_at']) AS column_name,
-           unnest([tab_code, area_code, category_code, time_code, loaded_at::VARCHAR]) AS field
+           unnest(['tab_code', 'area_code', 'category_code', 'time_code', 'loaded_at']) AS tested,
+           count(*) AS checked_rows,
+           unnest([count(tab_code), count(area_code), count(category_code), count(time_code),
+                   count(loaded_at)]) AS filled
     FROM raw_cells
     UNION ALL
     SELECT 'cell_feed', unnest(['tab_code', 'area_code', 'category_code', 'time_code', 'run_at']),
-           unnest([tab_code, area_code, category_code, time_code, run_at::VARCHAR])
+           count(*),
+           unnest([count(tab_code), count(area_code), count(category_code), count(time_code),
+                   count(run_at)])
     FROM cell_feed
 )
-SELECT table_name, column_name, count(*) AS checked_rows, count(*) - count(field) AS null_rows,
-       count(*) = count(field) AS passed
-FROM fields
-GROUP BY table_name, column_name
+SELECT table_name, tested AS column_name, checked_rows, checked_rows - filled AS null_rows,
+       checked_rows = filled AS passed
+FROM counted

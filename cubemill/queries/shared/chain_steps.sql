@@ -1,7 +1,8 @@
 -- The positions that each run's walk visits; the last one has an ending.
 WITH RECURSIVE
 links AS MATERIALIZED (
-    SELECT dataset_id, run_at, start_position, next_key, ending, coalesce(len(cells), 0) AS cell_count
+    SELECT dataset_id, run_at, start_position, next_key, ending,
+           coalesce(len(cells), 0) AS cell_count
     FROM data_pages
 ),
 walk AS (

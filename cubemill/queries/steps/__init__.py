@@ -11,7 +11,6 @@ from cubemill.operators import metadata, responses, rolling, runs, series
 from cubemill.operators.cells import as_raw_rows, cell_number, is_test_row, newest_cells
 from cubemill.operators.joins import join_lookup
 from cubemill.plans import builds, loads
-from cubemill.protocol import DATA_ENDPOINT
 from cubemill.queries.scratch import over_inputs, working_copy
 from cubemill.schemas import CELL_KEY, CODES, KEY_IN_RUN, RUN, SERIES
 from cubemill.scope import INDEX, PRICE_INDEX, Scope

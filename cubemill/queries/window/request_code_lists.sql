@@ -8,7 +8,8 @@ WITH wanted AS (
 )
 SELECT dataset_id,
        coalesce(string_agg(code, ',') FILTER (dimension_id = 'tab'), '') AS cd_tab,
-       coalesce(string_agg(code, ',' ORDER BY code) FILTER (dimension_id = 'cat01'), '') AS cd_cat01,
+       coalesce(string_agg(code, ',' ORDER BY code) FILTER (dimension_id = 'cat01'), '')
+           AS cd_cat01,
        coalesce(string_agg(code, ',' ORDER BY code) FILTER (dimension_id = 'area'), '') AS cd_area,
        coalesce(string_agg(code, ',' ORDER BY code DESC) FILTER (dimension_id = 'time'), '')
            AS cd_time

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cubemill.functions.literals import one_of
+
 # Measures, as found in ``tab_code``.
 INDEX = "1"
 MONTHLY_CHANGE = "2"
@@ -26,9 +28,15 @@ MAJOR_GROUPS = {
     "0145": "miscellaneous",
 }
 
+# Area codes of the nation and of the 47 prefectural capitals. That of prefecture 40 ends in 02.
 NATION = "00000"
-# A capital is the first city of its prefecture, except in prefecture 40, where it is the second.
-CAPITALS = tuple("40A02" if number == 40 else f"{number:02d}A01" for number in range(1, 48))
+CAPITALS = """
+    01A01 02A01 03A01 04A01 05A01 06A01 07A01 08A01 09A01 10A01
+    11A01 12A01 13A01 14A01 15A01 16A01 17A01 18A01 19A01 20A01
+    21A01 22A01 23A01 24A01 25A01 26A01 27A01 28A01 29A01 30A01
+    31A01 32A01 33A01 34A01 35A01 36A01 37A01 38A01 39A01 40A02
+    41A01 42A01 43A01 44A01 45A01 46A01 47A01
+""".split()
 
 WINDOW_MONTHS = 60
 FULL_LOAD_ROWS = len(MAJOR_GROUPS) * (1 + len(CAPITALS)) * WINDOW_MONTHS
@@ -58,7 +66,7 @@ class Scope:
         """True for the cells in scope. It is made of ``IN`` lists, which reach a Parquet scan."""
         kept = F.lit(True)
         for column, codes in self.code_lists().items():
-            kept &= F.col(column).isin(codes)
+            kept &= one_of(column, codes)
         return kept
 
 

@@ -15,8 +15,10 @@ from cubemill import __version__, protocol
 
 APP_ID_VARIABLE = "CUBEMILL_APP_ID"
 
-# Takes an endpoint and its parameters. Gives the HTTP status, None on a network error, and body.
-Transport = Callable[[str, Mapping[str, str]], tuple[int | None, str | None]]
+# An HTTP status and a body; both are None after a network error.
+Reply = tuple[int | None, str | None]
+# Takes an endpoint and its parameters.
+Transport = Callable[[str, Mapping[str, str]], Reply]
 
 
 @dataclass(frozen=True)
@@ -31,7 +33,7 @@ class HttpTransport:
     timeout_seconds: float = protocol.TIMEOUT_SECONDS
     app_id_variable: str = APP_ID_VARIABLE
 
-    def __call__(self, endpoint: str, parameters: Mapping[str, str]) -> tuple[int | None, str | None]:
+    def __call__(self, endpoint: str, parameters: Mapping[str, str]) -> Reply:
         app_id = os.environ.get(self.app_id_variable)
         if not app_id:
             raise RuntimeError(f"set {self.app_id_variable} in the environment of the executors")

@@ -48,7 +48,7 @@ def extract(
 ) -> DataFrame:
     """Fetch one run of every dataset in ``plan`` into a new folder under ``landing``; read it back.
 
-    ``plan`` is from :func:`plan_for_scope` or :func:`~cubemill.operators.rolling.request_code_lists`.
+    ``plan`` holds code lists, from :func:`plan_for_scope` or from ``rolling.request_code_lists``.
     The months come from each dataset's fresh metadata, and one without any is not asked for data.
     At most ``connections`` requests are under way at a time. Failures are landed like any other
     response; it is the load that judges a run.

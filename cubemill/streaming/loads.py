@@ -11,10 +11,10 @@ from cubemill.cluster import cut_lineage
 from cubemill.functions.timecodes import is_monthly, month_part, utc_month, year_part
 from cubemill.operators.cells import as_raw_rows, cell_number, has_codes, last_per_key, newest_cells
 from cubemill.operators.joins import join_lookup
-from cubemill.operators.runs import audit_runs, cells_to_load, with_headers
+from cubemill.operators.runs import HEADER_TYPE, audit_runs, cells_to_load, with_headers
 from cubemill.plans.builds import annual_mart
 from cubemill.plans.loads import set_aside
-from cubemill.schemas import CELL_KEY, RESPONSE, RUN, SERIES
+from cubemill.schemas import API_RESPONSES, CELL_KEY, RESPONSE, RUN, SERIES
 from cubemill.scope import INDEX, PRICE_INDEX, WINDOW_MONTHS, Scope
 from cubemill.streaming.runner import catch_up
 from cubemill.warehouse import Layout, Warehouse
@@ -50,11 +50,12 @@ def apply_releases(
     Responses wait in an inbox table with their headers. A batch has only the runs it adds to
     judged again, on headers alone, and the bodies of a run are decoded once it is complete.
     """
-    table = warehouse.raw_cells()
-    headed = with_headers(responses, window_months).select(*RESPONSE, "outcome", "header", "body")
-    inbox = warehouse.table(
-        "raw.response_inbox", Layout(headed.schema.toDDL(), RESPONSE, utc_month("run_at"))
+    layout = Layout(
+        columns=f"{API_RESPONSES}, outcome string, header {HEADER_TYPE}",
+        key=RESPONSE,
+        month=utc_month("run_at"),
     )
+    table, inbox = warehouse.raw_cells(), warehouse.table("raw.response_inbox", layout)
 
     def apply(batch: DataFrame) -> None:
         # A replayed batch only adds copies, and copies count once.

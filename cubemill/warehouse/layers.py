@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cubemill.cluster import new_shared_folder
+from cubemill.functions.literals import sql_literal
 from cubemill.functions.timecodes import staged_period
 from cubemill.schemas import CELL_KEY, RAW_CELLS
-from cubemill.warehouse.tables import Layout, MonthlyTable, sql_string
+from cubemill.warehouse.tables import Layout, MonthlyTable
 
 LAYERS = ("raw", "staging", "intermediate", "marts")
 CELLS = "raw.cells"
@@ -39,7 +40,7 @@ class Warehouse:
     def create_layers(self) -> "Warehouse":
         """Create each layer that is absent."""
         for layer in LAYERS:
-            location = sql_string(self.folder(layer))
+            location = sql_literal(self.folder(layer))
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name(layer)} LOCATION {location}")
         return self
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cubemill.cluster import cached
+from cubemill.functions.literals import one_of, sql_literal
 from cubemill.operators.checks import CheckFailed
 from cubemill.operators.joins import fits_broadcast, unmatched
 
@@ -68,11 +69,11 @@ class MonthlyTable:
         """Register the table, along with any files that an earlier session left at its location."""
         if not self.spark.catalog.tableExists(self.name):
             options = {**self.layout.options, "partitionOverwriteMode": "dynamic"}
-            listed = ", ".join(f"{name} {sql_string(value)}" for name, value in options.items())
+            listed = ", ".join(f"{name} {sql_literal(value)}" for name, value in options.items())
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({self.layout.columns}, {MONTH_ID} int) "
                 f"USING {self.layout.file_format} OPTIONS ({listed}) "
-                f"PARTITIONED BY ({MONTH_ID}) LOCATION {sql_string(self.location)}"
+                f"PARTITIONED BY ({MONTH_ID}) LOCATION {sql_literal(self.location)}"
             )
             # Inserting no rows makes the folder, which partition discovery needs.
             self._insert(self.spark.table(self.name).where(F.lit(False)), overwrite=False)
@@ -97,16 +98,13 @@ class MonthlyTable:
     def check(self, batch: DataFrame) -> BatchProfile:
         """Profile a batch in one pass; raise :class:`CheckFailed` for a null or repeated key."""
         key, columns = self.layout.key, self._schema.names
-        counts = {
-            "rows": F.count("*"),
-            **{f"null_{name}": F.count_if(F.col(name).isNull()) for name in columns},
-        }
+        counts = {"rows": "true", **{f"null_{name}": f"{name} IS NULL" for name in columns}}
         months = (
             self._conform(batch)
             .groupBy(MONTH_ID, *key)
-            .agg(*(count.alias(name) for name, count in counts.items()))
+            .agg(*(F.expr(f"count_if({which}) AS {name}") for name, which in counts.items()))
             .groupBy(MONTH_ID)
-            .agg(F.count("*").alias("keys"), *(F.sum(name).alias(name) for name in counts))
+            .agg(F.count("*").alias("keys"), *(F.expr(f"sum({name}) AS {name}") for name in counts))
             .collect()
         )
         total = {name: sum(month[name] for month in months) for name in ("keys", *counts)}
@@ -157,18 +155,20 @@ class MonthlyTable:
         """Make each of ``months`` hold just its share of ``rows``, even if that is nothing."""
         if not months:
             return
-        rows = self._conform(rows).where(F.col(MONTH_ID).isin(*months))
-        emptied = set(months) - set(self.months_of(rows))
-        self._insert(rows.hint("rebalance", MONTH_ID), overwrite=True)
+        emptied = self._registered_months().intersection(months)
+        if emptied:
+            emptied.difference_update(self.months_of(rows))
+        wanted = self._conform(rows).where(one_of(MONTH_ID, months))
+        self._insert(wanted.hint("rebalance", MONTH_ID), overwrite=True)
         # A dynamic overwrite leaves a partition alone unless it writes to it.
         nothing = f"SELECT {', '.join('NULL' for _ in self._schema)} WHERE false"
-        for month in self.months_of(self._stored(emptied)):
+        for month in sorted(emptied):
             self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({MONTH_ID}={month}) {nothing}")
 
     def _merge_by_broadcast(
         self, stored: DataFrame, incoming: DataFrame, newest_by: Sequence[str]
     ) -> DataFrame:
-        """Each key's winning row, for a batch whose keys fit a broadcast: no stored row is moved."""
+        """Each key's winning row, for a batch whose keys fit a broadcast. Stored rows stay put."""
         key = list(self.layout.key)
         if newest_by:
             version = F.struct(*newest_by)
@@ -197,25 +197,29 @@ class MonthlyTable:
             .where("wins")
         )
 
+    def _registered_months(self) -> set[int]:
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {int(row["partition"].removeprefix(f"{MONTH_ID}=")) for row in partitions}
+
     def _month_id(self) -> Column:
         return month_id(self.layout.month).alias(MONTH_ID)
 
     def _stored(self, months: Collection[int] | None = None) -> DataFrame:
         table = self.spark.table(self.name)
-        return table if months is None else table.where(F.col(MONTH_ID).isin(*months))
+        return table if months is None else table.where(one_of(MONTH_ID, months))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns and types."""
-        absent = {name: F.lit(None) for name in self.layout.bookkeeping if name not in rows.columns}
-        typed = (F.col(column.name).cast(column.dataType) for column in self._schema)
-        return rows.withColumns(absent).select(*typed, self._month_id())
+        absent = set(self.layout.bookkeeping) - set(rows.columns)
+        typed = (
+            f"CAST({'NULL' if column.name in absent else column.name} "
+            f"AS {column.dataType.simpleString()}) AS {column.name}"
+            for column in self._schema
+        )
+        return rows.selectExpr(*typed).select("*", self._month_id())
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        rows.select(*self._schema.names, MONTH_ID).write.insertInto(self.name, overwrite=overwrite)
+        in_order = rows.selectExpr(*self._schema.names, MONTH_ID)
+        in_order.write.insertInto(self.name, overwrite=overwrite)
         # A micro-batch writes through a session of its own, whose refresh does not reach ours.
         self.spark.catalog.refreshTable(self.name)
-
-
-def sql_string(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -7,6 +7,9 @@ from cubemill.cluster import session_builder
 from cubemill.operators.joins import BROADCAST_LIMIT
 from cubemill.warehouse import Warehouse
 
+# Tests run thousands of tiny plans once each, on which the optimising compiler is wasted.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +21,8 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", SHORT_RUN_JVM)
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "500")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.enabled", "false")

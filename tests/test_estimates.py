@@ -93,23 +93,7 @@ def test_imputation_beats_the_previous_value(spark, data_dir):
     assert model <= 0.5 * naive
     assert np.isfinite(values(imputed, "imputed_value")).all()
 
-    expected = brute_force(
-        """
-        WITH marked AS (
-            SELECT *, (year(period) * 12 + month(period) + coalesce(list_sum(
-                          regexp_extract_all(area_code, '[0-9]')::INT[]), 0)) % 11 = 0 AS hidden,
-                   CASE WHEN NOT hidden THEN value END AS visible
-            FROM index_rows
-        )
-        SELECT dataset_id, area_code, category_code, period, value AS actual_value,
-               lag(visible IGNORE NULLS) OVER (series ORDER BY period) AS previous_value
-        FROM marked
-        WINDOW series AS (PARTITION BY dataset_id, area_code, category_code)
-        QUALIFY count(visible) OVER series >= 24 AND visible IS NULL
-        ORDER BY ALL
-        """,
-        data_dir,
-    )
+    expected = brute_force("SELECT * FROM cells_to_impute ORDER BY ALL", data_dir)
     assert values(imputed, *expected.columns) == list(expected.itertuples(index=False))
 
 
@@ -186,23 +170,14 @@ def test_cities_are_grouped_through_others():
 
 def test_revision_risk_ranks_the_changed_figures_first(spark, data_dir):
     scored = estimates.revision_risk_model(spark, data_dir)
-    expected = brute_force(
-        """
-        SELECT dataset_id, area_code, category_code, period, run_at::TIMESTAMP AS run_at,
-               value IS DISTINCT FROM lead(value) OVER by_run AS changed
-        FROM run_cells WHERE tab_code = '1' AND period IS NOT NULL
-        WINDOW by_run AS (PARTITION BY dataset_id, area_code, category_code, period ORDER BY run_at)
-        QUALIFY lead(run_cells.run_at) OVER by_run >= TIMESTAMPTZ '2026-08-01 00:00:00+00'
-        ORDER BY ALL
-        """,
-        data_dir,
-    )
+    expected = brute_force("SELECT * FROM releases_to_score ORDER BY ALL", data_dir)
     assert values(scored, *expected.columns) == list(expected.itertuples(index=False))
 
     risks = pd.DataFrame(values(scored, "changed", "risk"), columns=["changed", "risk"])
     assert risks["risk"].between(0, 1).all()
     changed, unchanged = risks["changed"].sum(), (~risks["changed"]).sum()
-    area_under_curve = (risks["risk"].rank()[risks["changed"]].mean() - (changed + 1) / 2) / unchanged
+    mean_rank = risks["risk"].rank()[risks["changed"]].mean()
+    area_under_curve = (mean_rank - (changed + 1) / 2) / unchanged
     assert area_under_curve >= 0.8
 
 
@@ -228,7 +203,7 @@ def test_planted_breaks_are_found_and_outliers_are_not(spark):
             figures = (steady(84) + planted + rng.normal(0, 0.2, 84).cumsum()).round(1)
             rows += series(figures, dataset_id=copy, category_code=name)
     found = structural_breaks(raw(spark, *rows)).toPandas()
-    months_off = pd.Series([abs(day.year * 12 + day.month - 2023 * 12 - 5) for day in found["period"]])
+    months_off = found["period"].map(lambda day: abs((day.year - 2023) * 12 + day.month - 5))
 
     levels = found[found["break_kind"] == "level"]
     assert list(levels["category_code"]) == ["level"] * copies

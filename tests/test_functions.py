@@ -37,7 +37,8 @@ def test_text_with_a_number(spark):
         "0" * 60 + "7": "7",
         "9" * 20: "9" * 20,
     }
-    assert evaluate(spark, lenient_number(F.col("x")), numbers) == list(map(Decimal, numbers.values()))
+    parsed = evaluate(spark, lenient_number(F.col("x")), numbers)
+    assert parsed == [Decimal(number) for number in numbers.values()]
 
 
 def test_text_without_a_number(spark):
@@ -73,10 +74,8 @@ def test_time_codes(spark):
         "2025000709": (None, date(2025, 7, 1)),
         "2026000505\n": (None, date(2026, 5, 1)),
         "2026\n月05": (None, date(2026, 5, 1)),
-        **dict.fromkeys(
-            ["2025000000", "2025001313", "0000000101", "+025000101", "２０２６000202", "2025", "", None],
-            (None, None),
-        ),
+        **dict.fromkeys(["2025000000", "2025001313", "0000000101", "+025000101"], (None, None)),
+        **dict.fromkeys(["２０２６000202", "2025", "", None], (None, None)),
     }
     both = F.struct(timecodes.period("x"), timecodes.staged_period("x"))
     assert evaluate(spark, both, cases) == list(cases.values())
@@ -87,7 +86,8 @@ def test_months_are_utc_in_any_session_zone(spark):
     tokyo.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     last_hour = int(datetime(2026, 4, 30, 23).timestamp())
     month = timecodes.utc_month(F.timestamp_seconds(F.col("x")))
-    assert evaluate(tokyo, month, [last_hour, -1], "bigint") == [date(2026, 4, 1), date(1969, 12, 1)]
+    months = evaluate(tokyo, month, [last_hour, -1], "bigint")
+    assert months == [date(2026, 4, 1), date(1969, 12, 1)]
 
 
 def test_array_median_is_exact(spark):
@@ -98,7 +98,8 @@ def test_array_median_is_exact(spark):
 
 
 def test_standardised_arrays(spark):
-    varied, flat = evaluate(spark, standardised(F.col("x")), [[1.0, 3.0], [2.0, 2.0]], "array<double>")
+    arrays = [[1.0, 3.0], [2.0, 2.0]]
+    varied, flat = evaluate(spark, standardised(F.col("x")), arrays, "array<double>")
     assert varied == pytest.approx([-(0.5**0.5), 0.5**0.5])
     assert flat == [None, None]
 

@@ -130,7 +130,7 @@ def test_archived_responses_read_back_exactly(spark, warehouse):
     "make_mart, after_revision",
     [(builds.change_rate_mart, [202012, 202101, 202112]), (builds.annual_mart, [202001])],
 )
-def test_an_incremental_mart_rebuilds_only_what_changed(spark, warehouse, make_mart, after_revision):
+def test_a_mart_update_rebuilds_only_what_changed(spark, warehouse, make_mart, after_revision):
     table, mart = warehouse.raw_cells(), make_mart()
     table.append(raw(spark, *series(range(100, 125))))
     mart.update(warehouse)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cubemill import schemas
 from cubemill.models import areas, baskets, hierarchy, labour, prices
-from cubemill.operators import checks, revisions, rolling, table_audits
+from cubemill.operators import checks, feed_audits, revisions, rolling, table_audits
 from tests.builders import (
     APRIL,
     JULY,
@@ -154,3 +154,48 @@ def test_the_latest_rate_is_carried_forward_however_old(spark):
         *((value, date(2020, 2, 1), 2.0) for value in (2, 3, 4)),
         (5, None, None),
     ]
+
+
+def test_tiny_values_keep_all_their_decimals_in_a_weighted_mean(spark):
+    weights = frame(spark, schemas.BASKET_WEIGHTS, [(1, "00000", "0002", 3)])
+    composite = baskets.composite_index(raw(spark, stored("0.00000007")), weights)
+    assert values(composite, "composite_index") == [7e-8]
+
+
+def test_a_missing_month_does_not_end_a_frozen_stretch(spark):
+    frozen = table_audits.frozen_stretches(raw(spark, *series([1, 1, 2, None, 2, ..., 2, 1])), 3)
+    assert values(frozen, "first_period", "last_period", "figures") == [
+        (date(2020, 3, 1), date(2020, 7, 1), 3)
+    ]
+
+
+def test_longer_periods_are_checked_against_their_months(spark):
+    published = {
+        "2020000000": ("6.6", "match"),
+        "2020100000": ("9.5", "match"),
+        "2020000406": ("5.2", "mismatch"),
+        "2021000000": ("14", "unchecked"),
+    }
+    rows = [stored(value, time_code=code) for code, (value, _) in published.items()]
+    unreadable = [stored(1, time_code=code) for code in ("2020000604", "2020", "0000000000")]
+    checked = table_audits.reconcile_period_means(
+        raw(spark, *series(range(1, 16)), *rows, *unreadable)
+    )
+    verdicts = {code: verdict for code, (_, verdict) in published.items()}
+    assert dict(values(checked, "time_code", "verdict")) == verdicts
+
+
+def test_a_code_is_repaired_only_if_one_listed_code_fits(spark):
+    listed = [(1, "area", code) for code in ("00000", "13A01", "01", "001")]
+    damaged = ["0", " 13a01", "1", "", "x"]
+    sent = [delivery(n, "1", area_code=code) for n, code in enumerate(damaged)]
+    catalog = frame(spark, schemas.CATALOG_MEMBERS, listed * 2)
+    repairs = feed_audits.code_repairs(feed(spark, *sent), catalog)
+    assert values(repairs, "code", "listed_code") == [(" 13a01", "13A01"), ("0", "00000")]
+
+
+def test_a_unit_changes_only_when_most_cells_of_a_run_change(spark):
+    units = [(MARCH, None), (APRIL, ""), (APRIL, ""), (APRIL, "pt"), (MAY, "pt"), (JUNE, "pt")]
+    sent = [delivery(n, "1", run_at, unit=unit) for n, (run_at, unit) in enumerate(units)]
+    changes = feed_audits.unit_changes(feed(spark, *sent, *[sent[3]] * 5))
+    assert values(changes, "run_at", "old_unit", "new_unit") == [(MAY, None, "pt")]

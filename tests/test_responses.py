@@ -49,7 +49,8 @@ def test_every_kind_of_response_is_classed_once(spark):
         response(body, http_status=http, start_position=position)
         for position, (http, body, *_) in enumerate(VERDICTS)
     ]
-    found = values(triage(responses(spark, *landed, *landed)), "start_position", "outcome", "reason")
+    verdicts = triage(responses(spark, *landed, *landed))
+    found = values(verdicts, "start_position", "outcome", "reason")
     assert [(*VERDICTS[position][:2], *verdict) for position, *verdict in found] == VERDICTS
 
 
@@ -61,7 +62,8 @@ def test_fatal_responses_say_what_went_wrong(spark):
     landed = responses(
         spark, response("é" * 300, attempt=1), response(status_body(100), attempt=2)
     )
-    assert values(triage(landed), "body_status", "detail") == [(None, "é" * 200), (100, "as it went")]
+    details = values(triage(landed), "body_status", "detail")
+    assert details == [(None, "é" * 200), (100, "as it went")]
 
 
 def test_requests_are_settled_within_five_attempts(spark):
@@ -75,8 +77,8 @@ def test_requests_are_settled_within_five_attempts(spark):
         {1: fine, 2: denied},
     ]
     landed = [
-        response(body, dataset_id=dataset, attempt=attempt, http_status=http, elapsed_ms=http and 10)
-        for dataset, attempts in enumerate(histories)
+        response(body, dataset_id=number, attempt=attempt, http_status=http, elapsed_ms=http and 10)
+        for number, attempts in enumerate(histories)
         for attempt, (http, body) in attempts.items()
     ]
     landed = responses(spark, *landed, *landed)
@@ -93,7 +95,7 @@ def test_requests_are_settled_within_five_attempts(spark):
 
 
 def test_cells_are_typed_and_keep_their_text(spark):
-    several = [cell("128.2", area="13A01", unit=""), cell("***", note="dropped"), cell("1", area=None)]
+    several = [cell("128.2", area="13A01", unit=""), cell("***", note="x"), cell("1", area=None)]
     landed = responses(
         spark, response(page_body(several)), response(page_body(cell("2.50")), start_position=4)
     )

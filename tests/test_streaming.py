@@ -127,7 +127,8 @@ def test_each_response_counts_once_in_four_windows(spark, deliver):
     busy = response("", attempt=2, http_status=503, received_at=minutes_after(MAY, 45))
     deliver(monitors.response_health, responses(spark, busy))
     health = deliver(monitors.response_health, responses(spark, fine, fine, busy))
-    windows = values(health, "window_start", "ok_responses", "retryable_responses", "max_elapsed_ms")
+    figures = ["ok_responses", "retryable_responses", "max_elapsed_ms"]
+    windows = values(health, "window_start", *figures)
     assert windows[3][0] == MAY
     assert [row[1:] for row in windows] == [(1, 0, 5)] * 3 + [(1, 1, 5)] + [(0, 1, None)] * 3
 
@@ -139,4 +140,5 @@ def test_each_alert_is_raised_exactly_once(spark, deliver, crash_after):
     with crash_after("insert_new"):
         deliver(job, feed(spark, *alerting, *alerting, *quiet))
     alerts = deliver(job, feed(spark, alerting[0], delivery(6, "100.5", JUNE)))
-    assert values(alerts, "feed_id", "alert_kind") == [(1, "revised"), (2, "blanked"), (6, "revised")]
+    kinds = values(alerts, "feed_id", "alert_kind")
+    assert kinds == [(1, "revised"), (2, "blanked"), (6, "revised")]
