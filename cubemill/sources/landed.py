@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cubemill.operators.runs import COMPLETE, audit_runs, chain_cells, with_headers
+from cubemill.protocol import DATA_ENDPOINT
 from cubemill.schemas import CODE_COLUMNS, RUN
 from cubemill.scope import Scope
 
@@ -24,7 +25,9 @@ class LandedService:
 
     def __init__(self, responses: DataFrame):
         self._responses = responses
-        self._audit = audit_runs(with_headers(responses))
+        # A read needs no metadata, so only the bodies of data requests are decoded.
+        data_body = F.when(F.col("endpoint") == DATA_ENDPOINT, F.col("body"))
+        self._audit = audit_runs(with_headers(responses.withColumn("body", data_body)))
 
     def read(self, scope: Scope | None = None) -> DataFrame:
         """The cells of all complete runs, narrowed to the code lists of ``scope``.

@@ -48,7 +48,7 @@ class Layout:
 
 @dataclass(frozen=True)
 class BatchProfile:
-    """What a batch holds: its rows, its months and each column's number of nulls."""
+    """What a batch holds: its rows, its months and its number of nulls by column."""
 
     rows: int
     months: Sequence[int]
@@ -68,6 +68,9 @@ class MonthlyTable:
     def create_if_absent(self) -> "MonthlyTable":
         """Register the table, along with any files that an earlier session left at its location."""
         if not self.spark.catalog.tableExists(self.name):
+            # Appending no rows makes the folder, which partition discovery needs.
+            nothing = self.spark.range(0).withColumn(MONTH_ID, F.lit(UNDATED))
+            nothing.write.parquet(self.location, mode="append", partitionBy=MONTH_ID)
             options = {**self.layout.options, "partitionOverwriteMode": "dynamic"}
             listed = ", ".join(f"{name} {sql_literal(value)}" for name, value in options.items())
             self.spark.sql(
@@ -75,8 +78,6 @@ class MonthlyTable:
                 f"USING {self.layout.file_format} OPTIONS ({listed}) "
                 f"PARTITIONED BY ({MONTH_ID}) LOCATION {sql_literal(self.location)}"
             )
-            # Inserting no rows makes the folder, which partition discovery needs.
-            self._insert(self.spark.table(self.name).where(F.lit(False)), overwrite=False)
         self.spark.catalog.recoverPartitions(self.name)
         return self
 
@@ -95,9 +96,13 @@ class MonthlyTable:
         version = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1)))
         return dict(reader.load(self.location).groupBy(month).agg(version).collect())
 
-    def check(self, batch: DataFrame) -> BatchProfile:
-        """Profile a batch in one pass; raise :class:`CheckFailed` for a null or repeated key."""
-        key, columns = self.layout.key, self._schema.names
+    def check(self, batch: DataFrame, also_count: Sequence[str] = ()) -> BatchProfile:
+        """Profile a batch in one pass; raise :class:`CheckFailed` for a null or repeated key.
+
+        Nulls are counted in the key, the required columns and those in ``also_count``.
+        """
+        key = self.layout.key
+        columns = list(dict.fromkeys([*key, *self.layout.required, *also_count]))
         counts = {"rows": "true", **{f"null_{name}": f"{name} IS NULL" for name in columns}}
         months = (
             self._conform(batch)
@@ -137,7 +142,7 @@ class MonthlyTable:
         like an empty one, writes nothing.
         """
         with cached(self._conform(batch)) as incoming:
-            profile = self.check(incoming)
+            profile = self.check(incoming, also_count=self._schema.names)
             if profile.rows:
                 is_small = fits_broadcast(incoming.select(*self.layout.key, *newest_by))
                 merge = self._merge_by_broadcast if is_small else self._merge_by_range
