@@ -124,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{folder}", required=True, metavar="PATH")
         if "warehouse" in folders:
             added.add_argument("--prefix", default="", help="put before each layer's name")
+            added.add_argument("--buckets", type=int, default=1, help="parts of each raw month")
         return added
 
     extracting = command("extract", _extract, "landing")
@@ -166,4 +167,4 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.prefix).create_layers()
+    return Warehouse(spark, options.warehouse, options.prefix, options.buckets).create_layers()

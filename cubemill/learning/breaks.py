@@ -64,8 +64,8 @@ def _level_break(min_score: float) -> Column:
     shift = array_median(F.array(*after)) - array_median(F.array(*before))
     both_sides_full = before[0].isNotNull() & after[-1].isNotNull()
     lasts = F.try_divide(shift, "move").between(0.5, 2)
-    is_break = (F.col("size") >= min_score) & both_sides_full & lasts
-    return F.when(is_break, _break("level", shift, F.col("size")))
+    confirmed = F.when(lasts, _break("level", shift, F.col("size")))
+    return F.when((F.col("size") >= min_score) & both_sides_full, confirmed)
 
 
 def _trend_break(min_score: float) -> Column:

@@ -50,7 +50,7 @@ def retire_old_months(warehouse: Warehouse, months: int = WINDOW_MONTHS) -> int:
     last_limit = limits.agg(F.max("newest_expired")).first()[0]
     old_enough = live.read().where(F.col("time_code") <= F.lit(last_limit))
     moved = archive.upsert(with_limit(old_enough).where(is_expired))
-    live.replace_months(moved.months, with_limit(live.read(moved.months)).where(~is_expired))
+    live.replace_months(moved.months, with_limit(live.whole_rows(moved.months)).where(~is_expired))
     log.info("moved %d rows to %s", moved.rows, archive.name)
     return moved.rows
 

@@ -54,6 +54,7 @@ def apply_releases(
         columns=f"{API_RESPONSES}, outcome string, header {HEADER_TYPE}",
         key=RESPONSE,
         month=utc_month("run_at"),
+        dataset_buckets=warehouse.dataset_buckets,
     )
     table, inbox = warehouse.raw_cells(), warehouse.table("raw.response_inbox", layout)
 
@@ -61,7 +62,7 @@ def apply_releases(
         # A replayed batch only adds copies, and copies count once.
         inbox.append(with_headers(batch, window_months))
         runs = cut_lineage(batch.select(*RUN).distinct())
-        waiting = join_lookup(inbox.read(inbox.months_of(runs)), runs, RUN, "left_semi")
+        waiting = join_lookup(inbox.read_beside(runs), runs, RUN, "left_semi")
         cells = cells_to_load(waiting, audit_runs(waiting), scope)
         newest = last_per_key(cells, CELL_KEY, ["run_at", "cell_no"])
         table.upsert(as_raw_rows(newest), newest_by=["loaded_at"])

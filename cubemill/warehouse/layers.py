@@ -21,14 +21,16 @@ class Warehouse:
     """Catalog schemas ``raw``, ``staging``, ``intermediate`` and ``marts`` under one folder.
 
     Methods take names such as ``"marts.annual_index"``. A ``prefix`` goes before the name of each
-    schema, so that several warehouses can share a catalog.
+    schema, so that several warehouses can share a catalog. ``dataset_buckets`` splits each month of
+    the raw table; aim for a few gigabytes in each part. It is fixed once the table holds rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", dataset_buckets: int = 1):
         self.spark = spark
         # The catalog would resolve a relative path against its own folder, not the working one.
         self.root = root.rstrip("/") if urlparse(root).scheme else os.path.abspath(root)
         self.prefix = prefix
+        self.dataset_buckets = dataset_buckets
         self._opened: dict[str, MonthlyTable] = {}
 
     @classmethod
@@ -79,6 +81,7 @@ class Warehouse:
             month=staged_period(),
             required=["loaded_at"],
             bookkeeping=["feed_id"],
+            dataset_buckets=self.dataset_buckets,
         )
         return self.table(name, layout)
 

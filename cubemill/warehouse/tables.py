@@ -1,9 +1,9 @@
 """Keyed writes to a plain Spark table that is partitioned by month.
 
 Parquet has no ``MERGE``, ``DELETE`` or constraints. Constraints are therefore checked before a
-write, and a change is a dynamic partition overwrite of just the months it touches. Spark stages
-the new files and swaps them in once every task has succeeded, so lost executors and failed jobs
-leave the table as it was. The swap itself is not atomic: use one writer at a time.
+write, and a change is a dynamic overwrite of just the partitions it touches. Spark stages the new
+files and swaps them in once every task has succeeded, so lost executors and failed jobs leave the
+table as it was. The swap itself is not atomic: use one writer at a time.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -22,10 +22,8 @@ MONTH_ID = "month_id"
 UNDATED = 0
 _SMALL_BATCH_WRITERS = 8
 
-
-def month_id(day: Column) -> Column:
-    """A date's partition, such as 202606. Rows without a date share the partition 0."""
-    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(UNDATED))
+# A month id, followed by a bucket if the table has buckets.
+Partition = tuple[int, ...]
 
 
 @dataclass(frozen=True)
@@ -35,6 +33,9 @@ class Layout:
     ``month`` is a date that follows from the ``key``, so a key never changes partition. Neither
     the key nor the ``required`` columns may be null. ``bookkeeping`` columns are stored, but a
     write may leave them out and a read does not show them.
+
+    With several ``dataset_buckets`` each month is split further, by a hash of ``dataset_id``, so
+    that loading a few datasets rewrites only their share of a large table.
     """
 
     columns: str
@@ -42,21 +43,36 @@ class Layout:
     month: Column
     required: Sequence[str] = ()
     bookkeeping: Sequence[str] = ()
+    dataset_buckets: int = 1
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def partitioning(self) -> dict[str, Column]:
+        """The partition columns. A month's id is like 202606; rows without a date share the 0."""
+        month_id = F.year(self.month) * 100 + F.month(self.month)
+        columns = {MONTH_ID: F.coalesce(month_id, F.lit(UNDATED))}
+        if self.dataset_buckets > 1:
+            bucket = F.pmod(F.xxhash64("dataset_id"), F.lit(self.dataset_buckets))
+            columns[f"bucket_of_{self.dataset_buckets}"] = bucket.cast("int")
+        return columns
+
 
 @dataclass(frozen=True)
 class BatchProfile:
-    """What a batch holds: its rows, its months and its number of nulls by column."""
+    """What a batch holds: its rows, its partitions and its number of nulls by column."""
 
     rows: int
-    months: Sequence[int]
+    partitions: Collection[Partition]
     nulls: Mapping[str, int]
 
+    @property
+    def months(self) -> list[int]:
+        """The ids of the batch's months."""
+        return sorted({month for month, *_ in self.partitions})
+
 
 class MonthlyTable:
-    """A catalog table with one row per key and one partition per month."""
+    """A catalog table with one row per key, partitioned by month."""
 
     def __init__(self, spark: SparkSession, name: str, location: str, layout: Layout):
         self.spark = spark
@@ -64,37 +80,47 @@ class MonthlyTable:
         self.location = location
         self.layout = layout
         self._schema = StructType.fromDDL(layout.columns)
+        self._partitioning = layout.partitioning()
 
     def create_if_absent(self) -> "MonthlyTable":
         """Register the table, along with any files that an earlier session left at its location."""
-        if not self.spark.catalog.tableExists(self.name):
-            # Appending no rows makes the folder, which partition discovery needs.
-            nothing = self.spark.range(0).withColumn(MONTH_ID, F.lit(UNDATED))
-            nothing.write.parquet(self.location, mode="append", partitionBy=MONTH_ID)
-            options = {**self.layout.options, "partitionOverwriteMode": "dynamic"}
-            listed = ", ".join(f"{name} {sql_literal(value)}" for name, value in options.items())
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({self.layout.columns}, {MONTH_ID} int) "
-                f"USING {self.layout.file_format} OPTIONS ({listed}) "
-                f"PARTITIONED BY ({MONTH_ID}) LOCATION {sql_literal(self.location)}"
-            )
+        # Appending no rows makes the folder, which listing it needs.
+        nothing = self.spark.range(0).withColumn(MONTH_ID, F.lit(UNDATED))
+        nothing.write.parquet(self.location, mode="append", partitionBy=MONTH_ID)
+        folders = "".join(f"/{column}=[0-9]+" for column in self._partitioning)
+        if misfit := self._files().where(~F.col("path").rlike(f"{folders}/[^/]+$")).first():
+            raise ValueError(f"{misfit.path} is not partitioned by {', '.join(self._partitioning)}")
+
+        options = {**self.layout.options, "partitionOverwriteMode": "dynamic"}
+        settings = ", ".join(f"{name} {sql_literal(value)}" for name, value in options.items())
+        partition_columns = ", ".join(f"{column} int" for column in self._partitioning)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.layout.columns}) "
+            f"USING {self.layout.file_format} OPTIONS ({settings}) "
+            f"PARTITIONED BY ({partition_columns}) LOCATION {sql_literal(self.location)}"
+        )
         self.spark.catalog.recoverPartitions(self.name)
         return self
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The stored rows, read by name; only the partitions of ``months`` if those are given."""
-        return self._stored(months).drop(MONTH_ID, *self.layout.bookkeeping)
+        rows = self._stored() if months is None else self.whole_rows(months)
+        return rows.drop(*self._partitioning, *self.layout.bookkeeping)
 
-    def months_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that ``rows`` belong in. The calendar bounds their number."""
-        return sorted(row[0] for row in rows.select(self._month_id()).distinct().collect())
+    def whole_rows(self, months: Collection[int]) -> DataFrame:
+        """The rows of ``months`` with their bookkeeping, for writing some of them back."""
+        return self._stored().where(one_of(MONTH_ID, months))
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just the months and buckets that ``rows`` belong in."""
+        stored = self._stored_in(self._partitions_of(rows))
+        return stored.drop(*self._partitioning, *self.layout.bookkeeping)
 
     def month_versions(self) -> dict[int, int]:
         """A number per stored month that changes whenever it is written. No row is read."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        month = F.regexp_extract("path", f"{MONTH_ID}=([0-9]+)/[^/]+$", 1).cast("int")
-        version = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1)))
-        return dict(reader.load(self.location).groupBy(month).agg(version).collect())
+        month = F.regexp_extract("path", f".*/{MONTH_ID}=([0-9]+)/", 1).cast("int")
+        version = F.bit_xor(F.xxhash64(F.substring_index("path", f"/{MONTH_ID}=", -1)))
+        return dict(self._files().groupBy(month).agg(version).collect())
 
     def check(self, batch: DataFrame, also_count: Sequence[str] = ()) -> BatchProfile:
         """Profile a batch in one pass; raise :class:`CheckFailed` for a null or repeated key.
@@ -104,25 +130,26 @@ class MonthlyTable:
         key = self.layout.key
         columns = list(dict.fromkeys([*key, *self.layout.required, *also_count]))
         counts = {"rows": "true", **{f"null_{name}": f"{name} IS NULL" for name in columns}}
-        months = (
+        partitions = (
             self._conform(batch)
-            .groupBy(MONTH_ID, *key)
+            .groupBy(*self._partitioning, *key)
             .agg(*(F.expr(f"count_if({which}) AS {name}") for name, which in counts.items()))
-            .groupBy(MONTH_ID)
+            .groupBy(*self._partitioning)
             .agg(F.count("*").alias("keys"), *(F.expr(f"sum({name}) AS {name}") for name in counts))
             .collect()
         )
-        total = {name: sum(month[name] for month in months) for name in ("keys", *counts)}
+        total = {name: sum(row[name] for row in partitions) for name in ("keys", *counts)}
         nulls = {name: total[f"null_{name}"] for name in columns}
         faults = {f"a null {name}": nulls[name] for name in (*key, *self.layout.required)}
         faults["a repeated key"] = total["rows"] - total["keys"]
         if found := [f"{rows} rows with {fault}" for fault, rows in faults.items() if rows]:
             raise CheckFailed(f"{self.name} refuses the batch: {', '.join(found)}")
-        return BatchProfile(total["rows"], sorted(month[MONTH_ID] for month in months), nulls)
+        touched = {row[: len(self._partitioning)] for row in partitions}
+        return BatchProfile(total["rows"], touched, nulls)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without any check. Adaptive execution splits large months over many tasks."""
-        self._insert(self._conform(rows).hint("rebalance", MONTH_ID), overwrite=False)
+        self._insert(self._conform(rows).hint("rebalance", *self._partitioning), overwrite=False)
 
     def insert_new(self, batch: DataFrame) -> BatchProfile:
         """Check the batch and add the rows whose key is not stored yet; a repeat adds nothing.
@@ -131,7 +158,7 @@ class MonthlyTable:
         """
         profile = self.check(batch)
         if profile.rows:
-            stored = self._stored(profile.months)
+            stored = self._stored_in(profile.partitions)
             self.append(batch if stored.isEmpty() else unmatched(batch, stored, self.layout.key))
         return profile
 
@@ -146,29 +173,31 @@ class MonthlyTable:
             if profile.rows:
                 is_small = fits_broadcast(incoming.select(*self.layout.key, *newest_by))
                 merge = self._merge_by_broadcast if is_small else self._merge_by_range
-                merged = merge(self._stored(profile.months), incoming, newest_by)
+                merged = merge(self._stored_in(profile.partitions), incoming, newest_by)
                 self._insert(merged, overwrite=True)
         return profile
 
     def delete(self, condition: Column) -> int:
         """Remove the rows for which ``condition`` is true, and return their number."""
         matches = dict(self._stored().where(condition).groupBy(MONTH_ID).count().collect())
-        self.replace_months(matches, self._stored(matches).where(~condition.eqNullSafe(True)))
+        self.replace_months(matches, self.whole_rows(matches).where(~condition.eqNullSafe(True)))
         return sum(matches.values())
 
     def replace_months(self, months: Collection[int], rows: DataFrame) -> None:
         """Make each of ``months`` hold just its share of ``rows``, even if that is nothing."""
         if not months:
             return
-        emptied = self._registered_months().intersection(months)
+        rows = self._conform(rows)
+        emptied = {partition for partition in self._registered() if partition[0] in months}
         if emptied:
-            emptied.difference_update(self.months_of(rows))
-        wanted = self._conform(rows).where(one_of(MONTH_ID, months))
-        self._insert(wanted.hint("rebalance", MONTH_ID), overwrite=True)
+            emptied -= self._partitions_of(rows)
+        wanted = rows.where(one_of(MONTH_ID, months))
+        self._insert(wanted.hint("rebalance", *self._partitioning), overwrite=True)
         # A dynamic overwrite leaves a partition alone unless it writes to it.
         nothing = f"SELECT {', '.join('NULL' for _ in self._schema)} WHERE false"
-        for month in sorted(emptied):
-            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({MONTH_ID}={month}) {nothing}")
+        for partition in sorted(emptied):
+            named = ", ".join(f"{name}={at}" for name, at in zip(self._partitioning, partition))
+            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({named}) {nothing}")
 
     def _merge_by_broadcast(
         self, stored: DataFrame, incoming: DataFrame, newest_by: Sequence[str]
@@ -181,18 +210,17 @@ class MonthlyTable:
             newer = stored.join(sent, key).where(version > F.col("sent_version"))
             incoming = incoming.join(F.broadcast(newer.select(*key)), key, "left_anti")
         kept = stored.join(F.broadcast(incoming.select(*key)), key, "left_anti")
-        by_month = incoming.repartition(_SMALL_BATCH_WRITERS, MONTH_ID)
-        return kept.unionByName(by_month)
+        return kept.unionByName(incoming.repartition(_SMALL_BATCH_WRITERS, *self._partitioning))
 
     def _merge_by_range(
         self, stored: DataFrame, incoming: DataFrame, newest_by: Sequence[str]
     ) -> DataFrame:
         """Each key's winning row, for a batch of any size.
 
-        One range shuffle pairs the rows up, evens out the tasks however the months are skewed,
+        One range shuffle pairs the rows up, evens out the tasks however the partitions are skewed,
         and leaves each file sorted by key, so that scans can skip by Parquet statistics.
         """
-        place = [MONTH_ID, *self.layout.key]
+        place = [*self._partitioning, *self.layout.key]
         oldest_first = Window.partitionBy(*place).orderBy(*newest_by, "is_incoming")
         return (
             stored.withColumn("is_incoming", F.lit(False))
@@ -202,16 +230,27 @@ class MonthlyTable:
             .where("wins")
         )
 
-    def _registered_months(self) -> set[int]:
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {int(row["partition"].removeprefix(f"{MONTH_ID}=")) for row in partitions}
+    def _stored(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def _stored_in(self, partitions: Collection[Partition]) -> DataFrame:
+        """Every whole partition whose month and bucket each occur among ``partitions``."""
+        stored = self._stored()
+        for level, column in enumerate(self._partitioning):
+            stored = stored.where(one_of(column, sorted({each[level] for each in partitions})))
+        return stored
 
-    def _month_id(self) -> Column:
-        return month_id(self.layout.month).alias(MONTH_ID)
+    def _partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that ``rows`` belong in. The calendar and the buckets bound them."""
+        return set(map(tuple, rows.select(*self._partitioning.values()).distinct().collect()))
 
-    def _stored(self, months: Collection[int] | None = None) -> DataFrame:
-        table = self.spark.table(self.name)
-        return table if months is None else table.where(one_of(MONTH_ID, months))
+    def _registered(self) -> list[Partition]:
+        paths = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return [tuple(int(step.split("=")[1]) for step in path.split("/")) for (path,) in paths]
+
+    def _files(self) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(self.location).select("path")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns and types."""
@@ -221,10 +260,10 @@ class MonthlyTable:
             f"AS {column.dataType.simpleString()}) AS {column.name}"
             for column in self._schema
         )
-        return rows.selectExpr(*typed).select("*", self._month_id())
+        return rows.selectExpr(*typed).withColumns(self._partitioning)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        in_order = rows.selectExpr(*self._schema.names, MONTH_ID)
+        in_order = rows.selectExpr(*self._schema.names, *self._partitioning)
         in_order.write.insertInto(self.name, overwrite=overwrite)
         # A micro-batch writes through a session of its own, whose refresh does not reach ours.
         self.spark.catalog.refreshTable(self.name)

@@ -13,6 +13,10 @@ def table(request, warehouse):
     return warehouse.raw_cells()
 
 
+def files_of(table):
+    return set(values(table.read(), F.input_file_name()))
+
+
 def test_an_upsert_inserts_replaces_and_leaves_the_rest(spark, table):
     housing, old = stored(200, category_code="0045"), stored(7, time_code="2019000101")
     table.upsert(raw(spark, stored(100, unit="%"), housing, old))
@@ -78,6 +82,25 @@ def test_a_delete_empties_months_and_keeps_rows_it_cannot_judge(spark, warehouse
         assert values(view.read(), "area_code") == ["a", "b"]
 
 
+def test_buckets_confine_a_load_to_its_datasets(spark, warehouse):
+    def opened(prefix, buckets):
+        return Warehouse(spark, warehouse.root, warehouse.prefix + prefix, buckets).create_layers()
+
+    table = opened("split_", buckets=4).raw_cells()
+    table.append(raw(spark, *(stored(dataset, dataset_id=dataset) for dataset in range(20))))
+    files, versions = files_of(table), table.month_versions()
+    table.upsert(raw(spark, stored(99, dataset_id=19)))
+    assert values(table.read(), "value") == [*range(19), 99]
+    assert table.month_versions() != versions
+    assert len(files & files_of(table)) == 3
+
+    assert table.delete(F.col("value") < 99) == 19
+    assert values(opened("again_", buckets=4).raw_cells().read(), "value") == [99]
+    for other_count in (1, 8):
+        with pytest.raises(ValueError, match="is not partitioned by"):
+            opened("wrong_", other_count).raw_cells()
+
+
 def test_odd_codes_come_back_unchanged(spark, warehouse):
     codes = ["", " ", "0002", "2", "a/b=c", "A", "a", "a ", "２０２６000202", "0001000101"]
     rows = raw(spark, *(stored("0.00000001", area_code=code, time_code=code) for code in codes))
