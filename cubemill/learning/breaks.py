@@ -34,7 +34,7 @@ def structural_breaks(
     ordinary = F.when(F.col("size") < level_score, F.col("move") / F.col("months"))
     level, trend = F.col("level"), F.col("trend")
     candidates = (
-        moves.withColumn("ordinary", ordinary)
+        _with_surroundings(moves.withColumn("ordinary", ordinary))
         .withColumns({"level": _level_break(level_score), "trend": _trend_break(trend_score)})
         .where(level.isNotNull() | trend.isNotNull())
     )
@@ -55,30 +55,45 @@ def _with_moves(cells: DataFrame) -> DataFrame:
     return moves.withColumn("size", monthly_move / F.greatest(noise, F.lit(_MIN_NOISE)))
 
 
-def _level_break(min_score: float) -> Column:
-    def residual(offset: int) -> Column:
-        return F.lead("residual", offset).over(along_series())
+def _with_surroundings(cells: DataFrame) -> DataFrame:
+    """Add the residuals, and the totals of the ordinary moves, on either side of each cell."""
+
+    def residuals(offsets: range) -> Column:
+        return F.array(*(F.lead("residual", offset).over(along_series()) for offset in offsets))
+
+    def move_totals(first: int, last: int) -> Column:
+        frame, move = along_series().rangeBetween(first, last), F.col("ordinary")
+        totals = {"count": F.count(move), "sum": F.sum(move), "squares": F.sum(move * move)}
+        return F.struct(*(total.over(frame).alias(name) for name, total in totals.items()))
+
+    return cells.withColumns(
+        {
+            "residuals_before": residuals(range(-_LEVEL_CELLS, 0)),
+            "residuals_after": residuals(range(_LEVEL_CELLS)),
+            "moves_before": move_totals(-_TREND_MONTHS, -1),
+            "moves_after": move_totals(0, _TREND_MONTHS - 1),
+        }
+    )
+
 
-    before = [residual(offset) for offset in range(-_LEVEL_CELLS, 0)]
-    after = [residual(offset) for offset in range(_LEVEL_CELLS)]
-    shift = array_median(F.array(*after)) - array_median(F.array(*before))
-    both_sides_full = before[0].isNotNull() & after[-1].isNotNull()
+def _level_break(min_score: float) -> Column:
+    before, after = F.col("residuals_before"), F.col("residuals_after")
+    both_sides_full = before[0].isNotNull() & after[_LEVEL_CELLS - 1].isNotNull()
+    shift = array_median(after) - array_median(before)
     lasts = F.try_divide(shift, "move").between(0.5, 2)
     confirmed = F.when(lasts, _break("level", shift, F.col("size")))
     return F.when((F.col("size") >= min_score) & both_sides_full, confirmed)
 
 
 def _trend_break(min_score: float) -> Column:
-    def slope_and_its_variance(first: int, last: int) -> tuple[Column, Column]:
-        frame, move = along_series().rangeBetween(first, last), F.col("ordinary")
-        counted = F.count(move).over(frame)
-        moves = F.when(counted >= _MIN_TREND_MOVES, counted)
-        slope = F.sum(move).over(frame) / moves
-        variance = F.sum(move * move).over(frame) / moves - slope * slope
+    def slope_and_its_variance(totals: Column) -> tuple[Column, Column]:
+        moves = F.when(totals["count"] >= _MIN_TREND_MOVES, totals["count"])
+        slope = totals["sum"] / moves
+        variance = totals["squares"] / moves - F.pow(slope, 2)
         return slope, F.greatest(variance, F.lit(_MIN_NOISE**2)) / (moves - 1)
 
-    before, variance_before = slope_and_its_variance(-_TREND_MONTHS, -1)
-    after, variance_after = slope_and_its_variance(0, _TREND_MONTHS - 1)
+    before, variance_before = slope_and_its_variance(F.col("moves_before"))
+    after, variance_after = slope_and_its_variance(F.col("moves_after"))
     score = F.abs(after - before) / F.sqrt(variance_before + variance_after)
     return F.when(score >= min_score, _break("trend", after - before, score))
 

@@ -54,20 +54,23 @@ def impute(raw: DataFrame, hide: Column | bool = False, min_visible: int = 24) -
 def _with_own_estimate(cells: DataFrame) -> DataFrame:
     """Add ``between``: each month's residual as the figures before and after it suggest."""
 
-    def neighbours(column: str) -> tuple[Column, Column]:
-        before, after = (F.expr(f"{side}({column}) IGNORE NULLS") for side in ("lag", "lead"))
-        return before.over(along_series()), after.over(along_series())
+    def neighbours(column: str) -> dict[str, Column]:
+        return {
+            side: F.expr(f"{function}({column}) IGNORE NULLS").over(along_series())
+            for side, function in (("before", "lag"), ("after", "lead"))
+        }
 
-    residual = F.col("residual")
-    local = array_median(F.array_compact(F.array(residual, *neighbours("residual"))))
+    residual, before, after = F.col("residual"), F.col("before"), F.col("after")
+    local = array_median(F.array_compact(F.array(before, residual, after)))
     is_typo = F.abs(residual - local) > F.abs("value") * _TYPO_SHARE
     point = F.when(residual.isNotNull(), F.struct("month", "anchor", "value"))
-    before, after = neighbours("point")
     slope = (after["anchor"] - before["anchor"]) / (after["month"] - before["month"])
     on_line = before["anchor"] + slope * (F.col("month") - before["month"])
     return (
-        cells.withColumn("anchor", F.when(is_typo, local).otherwise(residual))
+        cells.withColumns(neighbours("residual"))
+        .withColumn("anchor", F.when(is_typo, local).otherwise(residual))
         .withColumn("point", point)
+        .withColumns(neighbours("point"))
         .withColumns(
             {
                 "between": F.coalesce(on_line, before["anchor"], after["anchor"]),

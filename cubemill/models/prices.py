@@ -20,12 +20,10 @@ CHANGE_LAGS = {"mom_pct": 1, "yoy_pct": 12}
 
 def change_rates(raw: DataFrame) -> DataFrame:
     """Every monthly index row with its change on the month and on the year before."""
-    rates = (
-        percent_change(F.col("value"), months_earlier(lag)).alias(name)
-        for name, lag in CHANGE_LAGS.items()
-    )
+    bases = {name: months_earlier(lag) for name, lag in CHANGE_LAGS.items()}
+    rates = (percent_change(F.col("value"), F.col(name)).alias(name) for name in bases)
     value = F.col("value").alias("index_value")
-    return index_rows(raw).select(*SERIES, period_column(), value, *rates)
+    return index_rows(raw).withColumns(bases).select(*SERIES, period_column(), value, *rates)
 
 
 def annual_summary(raw: DataFrame) -> DataFrame:

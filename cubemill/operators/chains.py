@@ -1,7 +1,7 @@
 """Following each run's cursors from page to page without gathering the run in one task.
 
 Cursors only lead forward, so a run's pages are cut into blocks of positions and each block is
-walked by itself. For a run of several blocks, every way through a block is first contracted into
+walked by itself. For a run of several blocks, every way through a block is first reduced to
 one link. Those links form a much shorter chain, which is followed in the same way, and which tells
 each block where the real chain enters it.
 """
@@ -39,7 +39,7 @@ def _reached(links: DataFrame, spans: list[int]) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("start_position", *carried))).alias("links")
     )
     if wider_spans:
-        entries = _reached(cut_lineage(_contract(links, blocks, span)), wider_spans).select(
+        entries = _reached(cut_lineage(_shortcuts(links, blocks, span)), wider_spans).select(
             *RUN,
             _block_of("start_position", span).alias("block"),
             F.col("start_position").alias("entry"),
@@ -62,7 +62,7 @@ def _reached(links: DataFrame, spans: list[int]) -> DataFrame:
     return reached.withColumn("cells_before", cells_before).drop("block")
 
 
-def _contract(links: DataFrame, blocks: DataFrame, span: int) -> DataFrame:
+def _shortcuts(links: DataFrame, blocks: DataFrame, span: int) -> DataFrame:
     """One link for each place where a chain could enter a block, leading to where it leaves."""
     leaves_block = _block_of("next_position", span) != _block_of("start_position", span)
     possible_entries = F.array(

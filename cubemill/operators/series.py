@@ -59,5 +59,6 @@ def with_monthly_change(cells: DataFrame, value: str = "value") -> DataFrame:
 
 def yearly_rates(cells: DataFrame) -> DataFrame:
     """Each cell's ``rate`` of change on the year before, for the cells that have one."""
-    rate = percent_change(F.col("value"), months_earlier(12))
-    return cells.select(*SERIES, "month", rate.alias("rate")).where(F.col("rate").isNotNull())
+    based = cells.withColumn("base", months_earlier(12))
+    rate = percent_change(F.col("value"), F.col("base"))
+    return based.select(*SERIES, "month", rate.alias("rate")).where(F.col("rate").isNotNull())

@@ -114,10 +114,10 @@ def reconcile_published_rates(raw: DataFrame, tolerance: float = 0.15) -> DataFr
     )
     current, last_month, last_year = (series.months_earlier(lag, "index") for lag in (0, 1, 12))
     base = F.when(measure == MONTHLY_CHANGE, last_month).otherwise(last_year)
-    rates = cells.select(
+    rates = cells.withColumns({"current": current, "base": base}).select(
         *CELL_KEY,
         F.col("value").alias("published_pct"),
-        percent_change(current, base).alias("computed_pct"),
+        percent_change(F.col("current"), F.col("base")).alias("computed_pct"),
     )
     verdict = _verdict(F.col("computed_pct"), F.col("published_pct"), tolerance)
     return rates.where(measure != INDEX).select("*", verdict)
