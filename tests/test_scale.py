@@ -11,10 +11,11 @@ from cubemill import cluster
 from cubemill.models.baskets import inflation_breadth
 from cubemill.operators.joins import BROADCAST_LIMIT, fits_broadcast, join_lookup
 from cubemill.operators.medians import distributed_median
+from cubemill.operators.revisions import revision_alerts
 from cubemill.queries import all_queries
 from cubemill.queries.plain_sql import plain_sql
 from cubemill.sources.inputs import read_input
-from tests.builders import frame, raw, series, values
+from tests.builders import delivery, frame, raw, series, stored, values
 from tests.compare import assert_matches_sql
 
 QUERIES = all_queries()
@@ -87,6 +88,19 @@ def test_a_hot_key_is_spread_when_its_lookup_is_too_large(spark, no_broadcast):
     assert max(task_sizes) < 10_000
 
 
+def test_adaptive_execution_splits_a_cell_that_is_delivered_very_often(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "0")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    same_cell = {name: F.lit(field) for name, field in delivery(0, "***").items()}
+    ids = session.range(50_000, numPartitions=8)
+    flood = cluster.cut_lineage(ids.withColumns({**same_cell, "feed_id": F.col("id")}))
+    alerts = revision_alerts(flood, raw(session, stored(100), stored(100, dataset_id=2)))
+    assert len(alerts.collect()) == 50_000
+    assert "skew=true" in plan_of(alerts)
+
+
 def test_the_distributed_median_is_exact(spark):
     rng = random.Random(5)
     groups = {
