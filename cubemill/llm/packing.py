@@ -2,7 +2,7 @@
 
 import bisect
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import chain, count, pairwise
 from pathlib import Path
@@ -31,6 +31,8 @@ ID_TYPE = np.dtype("<u4")
 # A sequence's id is its partition, followed by so many bits that number it there.
 _SERIAL_BITS = 32
 _PARTITIONS_PER_MERGE = 8
+_BYTES_PER_CALL = 2048
+_DIVIDER = " ` "
 _PIECES = pa.schema(
     {
         **dict.fromkeys(["doc_id", "start", "length", "doc_tokens"], pa.int64()),
@@ -149,7 +151,7 @@ def pack_documents(
     exceeds ``capacity``, or to keep a sequence's padding within ``max_padding``, which holds for
     all but one sequence of each merge. With ``max_padding=capacity`` no shorter document is cut.
 
-    A null or empty text is just the end id. Every row is packed, even if its id is null or repeated.
+    A null or empty text is just the end id. Every row is packed, even with a null or repeated id.
     """
     if capacity < 1 or open_windows < 1 or max_padding < 0:
         raise ValueError("capacity and open_windows must be positive, and max_padding at least 0")
@@ -207,25 +209,40 @@ def _encode_documents(
         units, codes, bounds = split_words(texts)
     else:
         units, codes, bounds = texts, np.arange(len(texts)), np.arange(len(texts) + 1)
-    encoded = _encode(units, tokenizer)
+    encoded = _encode(units, tokenizer, _encode_joined if encoding.by_word else _encode_each)
     for part in slices(byte_lengths(texts), 2 * MIB):
         limits = bounds[part.start : part.stop + 1]
         in_order = encoded.take(codes[limits[0] : limits[-1]])
         ids, cuts = in_order.values.to_numpy(), in_order.offsets.to_numpy()[limits - limits[0]]
+        spans = pairwise(cuts.tolist())
         yield [
             Piece(doc_id, stop - start + 1, 0, np.concatenate([ids[start:stop], end]))
-            for doc_id, (start, stop) in zip(batch["doc_id"][part].tolist(), pairwise(cuts.tolist()))
+            for doc_id, (start, stop) in zip(batch["doc_id"][part].tolist(), spans)
         ]
 
 
-def _encode(texts: pa.Array, tokenizer: Tokenizer) -> pa.LargeListArray:
-    ids, lengths = [np.empty(0, ID_TYPE)], []
-    for part in slices(byte_lengths(texts), MIB // 16):
-        strings = texts[part].to_numpy(zero_copy_only=False).tolist()
-        each = [found.ids for found in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        ids.append(np.fromiter(chain.from_iterable(each), ID_TYPE))
-        lengths.extend(map(len, each))
-    return pa.LargeListArray.from_arrays(bounds_of(lengths), np.concatenate(ids))
+def _encode(texts: pa.Array, tokenizer: Tokenizer, encode: Callable) -> pa.LargeListArray:
+    parts = [_encode_each([], tokenizer)]
+    for part in slices(byte_lengths(texts), _BYTES_PER_CALL):
+        parts.append(encode(texts[part].to_numpy(zero_copy_only=False).tolist(), tokenizer))
+    ids, lengths = map(np.concatenate, zip(*parts))
+    return pa.LargeListArray.from_arrays(bounds_of(lengths), ids)
+
+
+def _encode_each(texts: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts end to end, and how many each text has."""
+    each = [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return np.fromiter(chain.from_iterable(each), ID_TYPE), np.fromiter(map(len, each), np.int64)
+
+
+def _encode_joined(words: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`_encode_each`, but as one text with a divider before and after every word."""
+    ids, _ = _encode_each([_DIVIDER.join(["", *words, ""])], tokenizer)
+    divider, _ = _encode_each([_DIVIDER], tokenizer)
+    dividers = np.flatnonzero(np.isin(ids, divider))
+    if len(dividers) != len(words) + 1:
+        return _encode_each(words, tokenizer)
+    return np.delete(ids, dividers), np.diff(dividers) - 1
 
 
 def _to_rows(windows: Iterable[Sequence], is_leftover: bool = False) -> pa.RecordBatch:

@@ -44,7 +44,7 @@ def pack_lengths(lengths, packer):
 
 def test_pieces_go_to_the_best_fit_and_the_fullest_window_is_closed():
     windows = pack_lengths([5, 7, 2, 6, 4], BestFitPacker(10, open_windows=2, max_padding=10))
-    assert [[piece.doc_id for piece in window.pieces] for window in windows] == [[1, 2], [3, 4], [0]]
+    assert [[piece.doc_id for piece in at.pieces] for at in windows] == [[1, 2], [3, 4], [0]]
 
 
 @settings(deadline=None)
@@ -55,7 +55,8 @@ def test_every_id_is_packed_once_with_bounded_padding(lengths, open_windows, max
     assert all(piece.ids[0] == piece.start for piece in pieces)
     packed = sorted((piece.doc_id, place) for piece in pieces for place in piece.ids)
     assert packed == [(n, place) for n, size in enumerate(lengths) for place in range(size)]
-    assert all(0 <= at.room == 32 - sum(len(piece.ids) for piece in at.pieces) < 32 for at in windows)
+    for window in windows:
+        assert 0 <= window.room == 32 - sum(len(piece.ids) for piece in window.pieces) < 32
     assert sum(window.room > max_padding for window in windows) <= 1
 
 
@@ -73,7 +74,7 @@ def test_the_query_covers_each_document_exactly(spark, data_dir):
 
 
 def test_odd_texts_get_the_tokenizers_own_ids(spark):
-    texts = [None, "", " \n", "It's ΟΔΟΣ é ́x\xa0y", "a<|endoftext|> 12", prose(1, 9000)]
+    texts = [None, "", " \n", "It's ΟΔΟΣ é ́x\xa0y", "a<|endoftext|> 12", prose(1, 9000) + " a`b `"]
     docs = with_clashing_columns(documents(spark, list(enumerate(texts))))
     keeps_spaces = Encoding(inputs.tokenizer_file("byte_bpe_50k.json"), end_id=50256)
     for encoding in (inputs.training_encoding(), keeps_spaces):
