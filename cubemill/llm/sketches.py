@@ -17,7 +17,7 @@ _UNSET = np.iinfo(np.uint64).max
 
 
 class ShingleSets(NamedTuple):
-    """Sets of 64-bit shingle hashes: set ``i`` is the sorted ``hashes[bounds[i]:bounds[i + 1]]``."""
+    """Sorted sets of 64-bit shingle hashes: set ``i`` is ``hashes[bounds[i]:bounds[i + 1]]``."""
 
     hashes: np.ndarray
     bounds: np.ndarray
@@ -67,7 +67,7 @@ def super_minhash(sets: ShingleSets, slots: int = SIGNATURE_SLOTS) -> np.ndarray
     which lowers the variance of the estimate. A set stops as soon as all its slots are filled,
     since no higher rank could win.
     """
-    signatures = np.full((len(sets.sizes), slots), _UNSET)
+    signatures = np.full((len(sets.sizes), slots), _UNSET, np.uint64)
     unfilled = np.flatnonzero(sets.sizes)
     elements, sizes = sets.hashes, sets.sizes[unfilled]
     swaps = np.empty((0, len(elements)), np.min_scalar_type(slots))
