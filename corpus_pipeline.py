@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage is a function of ``(spark, docs, data_dir)``. ``data_dir`` holds the tables ``documents``,
-``labels`` and ``benchmark``. Every stage but the last returns the columns of ``documents`` and drops
-any others. Null and empty texts pass all filters and are packed as a lone end id; an empty table
-stays empty.
+``labels`` and ``benchmark``. Every stage but the last returns the columns of ``documents`` and
+drops any others. Null and empty texts pass all filters and are packed as a lone end id; an empty
+table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession

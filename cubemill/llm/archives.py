@@ -12,6 +12,8 @@ from cubemill.operators.joins import join_large
 # Header fields of our own, by which a record can be traced to its row without reading another.
 PAGE_ID, ORIGINAL_PAGE_ID, PAYLOAD_LENGTH = "Page-ID", "Refers-To-Page-ID", "Payload-Length"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+_BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
 def write_pages(
@@ -67,7 +69,7 @@ def base32_sha1(data: Column) -> Column:
     hexadecimal = F.sha1(data)
     groups = (F.conv(F.substring(hexadecimal, at, 10), 16, 32) for at in range(1, 41, 10))
     digits = F.concat(*(F.lpad(group, 8, "0") for group in groups))
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(digits, _CONV_DIGITS, _BASE32_DIGITS)
 
 
 def _as_records(pages: DataFrame, date: datetime) -> DataFrame:

@@ -13,10 +13,10 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = 13) -> DataFrame
 
     An item of fewer than ``window_words`` words is one window, and one without words has none.
     """
-    last_start = F.greatest(F.size("words") - window_words + 1, F.lit(1))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     return (
         benchmark.select("item_id", words_of(F.col("text")).alias("words"))
-        .withColumn("start", F.explode(F.when(F.size("words") > 0, F.sequence(F.lit(1), last_start))))
+        .withColumn("start", F.explode(F.when(F.size("words") > 0, starts)))
         .groupBy(F.slice("words", F.col("start"), window_words).alias("words"))
         .agg(F.collect_set("item_id").alias("item_ids"))
     )
@@ -82,7 +82,7 @@ def _search(
 def _count_hits(matches: Column) -> Column:
     def covered(match: Column) -> Column:
         reach = F.size(match["phrase"]["words"]) - 1
-        return F.flatten(F.transform(match["starts"], lambda start: F.sequence(start, start + reach)))
+        return F.flatten(F.transform(match["starts"], lambda at: F.sequence(at, at + reach)))
 
     return F.size(F.array_distinct(F.flatten(F.transform(matches, covered)))).cast("long")
 

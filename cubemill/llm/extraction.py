@@ -45,7 +45,7 @@ _CAPACITY_UNITS = 100
 
 @dataclass(frozen=True)
 class BlockClassifier:
-    """Rates a block by its looks, with ``weights`` as in :data:`PRIOR_WEIGHTS`, and by its markup."""
+    """Rates a block by its markup and its looks, with ``weights`` as in :data:`PRIOR_WEIGHTS`."""
 
     weights: tuple[float, ...] = tuple(PRIOR_WEIGHTS.values())
 
@@ -79,7 +79,9 @@ class BlockClassifier:
         return looks + _BESIDE_ARTICLE * (page_marks_article and block.element.tag != "h1")
 
 
-def extract_main_text(pages: DataFrame, classifier: BlockClassifier = BlockClassifier()) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, classifier: BlockClassifier = BlockClassifier()
+) -> DataFrame:
     """``pages`` with the main ``text`` of their ``html``, and its code points in ``n_chars``.
 
     The text is the content blocks in page order, joined by line feeds. In a block, character

@@ -161,14 +161,14 @@ def _decode(raw: str) -> str:
 
 def _child(parent: Element, tag: str, attributes: str) -> Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    is_hidden = tag in _UNREAD or "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+    is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
     return Element(
         tag,
         parent,
         parent.depth + 1,
         _landmark(parent.landmark, tag, values),
         is_link=parent.is_link or (tag == "a" and "href" in values),
-        is_hidden=parent.is_hidden or bool(is_hidden),
+        is_hidden=parent.is_hidden or tag in _UNREAD or bool(is_hidden),
         outer_block=parent.block,
     )
 

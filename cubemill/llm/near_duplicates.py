@@ -82,7 +82,7 @@ def near_duplicate_groups(
     Null, empty and blank texts have no shingles and are linked with nothing. So is a row without
     an id: it has no component and is kept. Rows that share an id share their links.
 
-    ``cell_seats`` sets how many documents are compared in one place and has no effect on the result.
+    ``cell_seats`` is how many documents are compared in one place. It has no effect on the result.
     """
     sketched = _sketch(docs, similarity)
     components = _components(docs, sketched, similarity, cell_seats)
@@ -156,7 +156,8 @@ def _components(
     ).where("node != parent")
 
     candidates = _candidates(originals)
-    texts = stored(join_large(_texts(docs), candidates, ["doc_id"], "left_semi").distinct(), "texts")
+    needed = join_large(_texts(docs), candidates, ["doc_id"], "left_semi")
+    texts = stored(needed.distinct(), "texts")
 
     def confirmed(seats: DataFrame) -> DataFrame:
         cells = gathered_by(join_large(seats, texts, ["doc_id"]), "cell")
@@ -217,7 +218,7 @@ def _leader_cells(candidates: DataFrame, cell_seats: int) -> DataFrame:
     seated = join_large(followers, leaders, ["leader"]).select(
         "doc_id", "leader", F.explode(two_blocks).alias("block")
     )
-    hosts = leaders.select(F.col("leader").alias("doc_id"), "leader", F.explode(_below(F.col("blocks"))))
+    hosts = leaders.select("leader", "leader", F.explode(_below(F.col("blocks"))))
     return seated.union(hosts).select(
         F.xxhash64("leader", "block").alias("cell"), "doc_id", F.col("doc_id").alias("component_id")
     )
@@ -283,7 +284,8 @@ def _screen_tiles(batches: Batches, tolerance: Fraction) -> Batches:
         for start, stop in pairwise(run_bounds(rows["tile"].to_numpy()).tolist()):
             tile = slice(start, stop)
             seated = is_seated[tile]
-            for row, others in _possible_links(components[tile], sizes[tile], parity[tile], tolerance):
+            possible = _possible_links(components[tile], sizes[tile], parity[tile], tolerance)
+            for row, others in possible:
                 seated[row] = seated[others] = True
             cells[tile] = xxhash.xxh3_64_intdigest(np.sort(ids[tile][seated]))
         seats = {"cell": cells.view(np.int64), "doc_id": ids, "component_id": components}
@@ -301,9 +303,10 @@ def _link_cells(batches: Batches, similarity: Similarity) -> Batches:
             cell = slice(start, stop)
             known = components[cell].copy()
             for row, others in _possible_links(known, sizes[cell], parity[cell], tolerance):
+                shingles = sets.members(start + row)
                 while len(others):
                     other, others = others[0], others[1:]
-                    if _are_linked(sets.members(start + row), sets.members(start + other), tolerance):
+                    if _are_linked(shingles, sets.members(start + other), tolerance):
                         united.union(int(known[row]), int(known[other]))
                         known[known == known[row]] = known[other]
                         others = others[known[others] != known[row]]

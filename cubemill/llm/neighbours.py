@@ -11,7 +11,6 @@ can fill a task. Blocks of queries visit every shard, and only their nearest few
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +51,9 @@ class PermutationIndex:
     entries: DataFrame
 
     @classmethod
-    def build(cls, embeddings: DataFrame, pivots: int = 1024, prefix: int = 128) -> "PermutationIndex":
+    def build(
+        cls, embeddings: DataFrame, pivots: int = 1024, prefix: int = 128
+    ) -> "PermutationIndex":
         """Index all :func:`usable_vectors` by their ``prefix`` nearest of ``pivots`` sampled ones.
 
         Vectors whose length is not the most common one cannot be compared and are left out.
@@ -90,19 +91,17 @@ class PermutationIndex:
         blocks = max(1, math.ceil(asked.count() / block_rows))
         entries = self.entries.withColumns({"shard": _dealt(shards), "is_query": F.lit(False)})
         asked = asked.withColumns({"block": _dealt(blocks), "is_query": F.lit(True)})
-        search_tile = partial(
-            _search_tile,
-            pivots=len(self.pivots),
-            k=k,
-            rerank_share=rerank_share,
-            min_rerank=max(min_rerank, k + 1),
-        )
+        pivots = len(self.pivots)
+
+        def search_tile(tile: pa.Table) -> pa.Table:
+            return _search_tile(tile, pivots, k, rerank_share, max(min_rerank, k + 1))
+
         nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
         return (
             entries.withColumn("block", _each_of(blocks))
             .unionByName(asked.withColumn("shard", _each_of(shards)))
             .groupBy("shard", "block")
-            .applyInArrow(lambda tile: search_tile(tile), "query_id long, vec_id long, score double")
+            .applyInArrow(search_tile, "query_id long, vec_id long, score double")
             .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
             .where(F.col("rank") <= k)
         )
@@ -122,7 +121,8 @@ class InvertedFiles:
         self.size, self.prefix = nearest_pivots.shape
         posted = nearest_pivots.ravel()
         self.bounds = bounds_of(np.bincount(posted, minlength=pivots))
-        self.rows, self.places = np.divmod(posted.argsort(kind="stable").astype(np.int32), self.prefix)
+        by_pivot = posted.argsort(kind="stable").astype(np.int32)
+        self.rows, self.places = np.divmod(by_pivot, self.prefix)
 
     def footrule(self, nearest_pivots: np.ndarray) -> np.ndarray:
         """Each row's footrule distance from a query, reading only the files of its pivots.
@@ -151,12 +151,14 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _with_pivots(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
+    squared_lengths = np.square(pivots).sum(axis=1)
+
     def order_pivots(batches: Batches) -> Batches:
         for batch in batches:
             for start in range(0, len(batch), _VECTORS_AT_ONCE):
                 rows = batch.slice(start, _VECTORS_AT_ONCE)
                 # The vector's own length adds the same to all its squared distances.
-                distances = np.square(pivots).sum(axis=1) - 2 * _matrix(rows["embedding"]) @ pivots.T
+                distances = squared_lengths - 2 * _matrix(rows["embedding"]) @ pivots.T
                 nearest = distances.argsort(axis=1)[:, :prefix].astype(np.int32)
                 yield rows.append_column("nearest_pivots", pa.array(list(nearest)))
 
@@ -177,7 +179,9 @@ def _search_tile(
 
     found = []
     for query_id, vector, nearest_pivots in zip(
-        queries["vec_id"].to_numpy(), _matrix(queries["embedding"]), _matrix(queries["nearest_pivots"])
+        queries["vec_id"].to_numpy(),
+        _matrix(queries["embedding"]),
+        _matrix(queries["nearest_pivots"]),
     ):
         footrule = files.footrule(nearest_pivots)
         rows = np.flatnonzero((footrule <= np.partition(footrule, last)[last]) & (ids != query_id))

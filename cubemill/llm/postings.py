@@ -32,9 +32,8 @@ def build_index(docs: DataFrame) -> DataFrame:
     all files. Write the result wherever you like to search it again later.
     """
     words = docs.select(_document().alias("document"), F.posexplode(_raw_words(F.col("text"))))
-    postings = words.select(
-        F.xxhash64(_fold_case(F.col("col"))).alias("term"), "document", F.col("pos").alias("position")
-    )
+    term = F.xxhash64(_fold_case(F.col("col"))).alias("term")
+    postings = words.select(term, "document", F.col("pos").alias("position"))
     return stored(postings.sortWithinPartitions("term"), "postings")
 
 
@@ -59,11 +58,12 @@ def find_phrases(
         )
     )
     places = _intersect(index, cut_lineage(_rarest_terms(index, numbered, probes)), slop)
-    starts = places.groupBy("document", "phrase_id").agg(F.collect_list("start").alias("starts"))
+    in_order = F.sort_array(F.collect_list("start")).alias("starts")
+    starts = places.groupBy("document", "phrase_id").agg(in_order)
     candidates = (
         join_lookup(starts, numbered, ["phrase_id"])
         .groupBy("document")
-        .agg(F.collect_list(F.struct("phrase", F.sort_array("starts").alias("starts"))).alias("all"))
+        .agg(F.collect_list(F.struct("phrase", "starts")).alias("all"))
     )
     joined, found = attach(docs, candidates, {"document": _document()})
     listed = F.col(found)["all"]

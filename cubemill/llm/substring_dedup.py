@@ -73,9 +73,9 @@ def remove_repeated_substrings(
 
     # Both joins keep every row of the corpus, so that they share one shuffle of the texts.
     planned, plan = attach(corpus, _plan_passages(corpus, min_bytes, crowd_size), key)
-    wanted = F.col(plan)["stretches"]
+    wanted = F.col(plan)["stretches"].alias("stretches")
     passages = map_batches(
-        planned.select(*key, F.when(wanted.isNotNull(), F.col("data")).alias("data"), wanted.alias("stretches")),
+        planned.select(*key, F.when(wanted.isNotNull(), F.col("data")).alias("data"), wanted),
         partial(_cut_passages, window=min_bytes),
         "doc_id long, variant int, start long, home long, is_crowded boolean, data binary",
     )
@@ -89,8 +89,8 @@ def remove_repeated_substrings(
 
     judged, findings = attach(corpus, spans, key)
     cut = _cut_spans(F.col("data"), F.sort_array(F.col(findings)["spans"]))
-    sized = judged.select("doc_id", F.length("data").cast("long").alias("n_bytes"), cut.alias("cut"))
-    return sized.select("doc_id", "n_bytes", "cut.removed", "cut.kept")
+    size = F.length("data").cast("long").alias("n_bytes")
+    return judged.select("doc_id", size, cut.alias("cut")).select("doc_id", "n_bytes", "cut.*")
 
 
 def _plan_passages(corpus: DataFrame, window: int, crowd_size: int) -> DataFrame:
@@ -98,7 +98,8 @@ def _plan_passages(corpus: DataFrame, window: int, crowd_size: int) -> DataFrame
     stretches = map_batches(
         corpus.where(F.col("doc_id").isNotNull()),
         partial(_anchor_texts, window=window),
-        "doc_id long, variant int, start long, windows long, anchor long, salt long, recurs boolean",
+        "doc_id long, variant int, start long, windows long, anchor long, salt long, "
+        "recurs boolean",
     )
     meeting = Window.partitionBy(F.col("anchor").bitwiseXOR(F.col("salt")))
     recurring = stored(

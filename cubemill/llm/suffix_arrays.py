@@ -99,9 +99,10 @@ def _induce(
     """The larger and the smaller suffixes, each in the order that sorted ``seeds`` imply."""
     larger = _sweep(symbols, ~is_smaller, seeds)
     after_smaller = larger[is_smaller[larger - 1]]
-    last = len(symbols) - 1
-    smaller = _sweep(symbols.max() - symbols, np.append(is_smaller[:last], False), after_smaller[::-1])
-    return larger, np.append(np.int32(last), smaller[::-1])
+    # The second sweep mirrors the first. It cannot reach the last suffix, which is the least.
+    is_reached = np.append(is_smaller[:-1], False)
+    smaller = _sweep(symbols.max() - symbols, is_reached, after_smaller[::-1])
+    return larger, np.append(np.int32(len(symbols) - 1), smaller[::-1])
 
 
 def _buckets(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubemill.llm import abuse_grammar
@@ -48,7 +48,7 @@ class ToxicityModel:
     def fit(
         cls, docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, shortlist: int = 2000
     ) -> "ToxicityModel":
-        """Learn from the texts of at most ``sample_rows`` of the ``labels`` (``doc_id``, ``toxic``).
+        """Learn from at most ``sample_rows`` of the ``labels`` (``doc_id``, ``toxic``).
 
         New insults are chosen from the ``shortlist`` words and stems that go best with the label.
         Null labels are ignored, a document with both labels is toxic, and copies of a text count
@@ -84,14 +84,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only ``text`` is read. One without a matched clause scores 0, as do null and empty ones. Each
     row is scored by itself.
     """
-    scored = map_texts(F.col("text"), model.score, "score double, n_clauses long")
-    return derive(docs, scored, lambda found: {name: found[name] for name in ("score", "n_clauses")})
+    names = ("score", "n_clauses")
+    return derive(docs, _scored(model), lambda found: {name: found[name] for name in names})
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, with their columns untouched."""
-    scored = map_texts(F.col("text"), model.score, "score double, n_clauses long")
-    return docs.where(scored["score"] < threshold)
+    return docs.where(_scored(model)["score"] < threshold)
+
+
+def _scored(model: ToxicityModel) -> Column:
+    return map_texts(F.col("text"), model.score, "score double, n_clauses long")
 
 
 def _log_odds(
@@ -143,7 +146,8 @@ def _learn_insults(examples: DataFrame, toxic: int, clean: int, shortlist: int)
     holds = np.unpackbits(bits, axis=1, count=len(cues)).view(bool)
     in_toxic, in_clean = holds[is_toxic], holds[~is_toxic].sum(axis=0)
     strengths = (in_toxic.sum(axis=0) + 1) / (holds.sum(axis=0) + 1)
-    return {cues[cue]: float(strengths[cue]) for cue in _cover(in_toxic, in_clean, cues, len(built_in))}
+    chosen = _cover(in_toxic, in_clean, cues, len(built_in))
+    return {cues[cue]: float(strengths[cue]) for cue in chosen}
 
 
 def _cover(in_toxic: np.ndarray, in_clean: np.ndarray, cues: list[str], given: int) -> list[int]:

@@ -19,7 +19,8 @@ def duplicate_groups(texts, size, percent):
     sets = {doc_id: shingles(text, size) for doc_id, text in texts.items()}
     holders, component = defaultdict(list), {doc_id: doc_id for doc_id in texts}
     for one, members in sets.items():
-        for other, shared in Counter(each for member in members for each in holders[member]).items():
+        overlaps = Counter(other for member in members for other in holders[member])
+        for other, shared in overlaps.items():
             if 100 * shared >= percent * (len(members) + len(sets[other]) - shared):
                 low, high = sorted((component[one], component[other]))
                 component = {doc_id: low if at == high else at for doc_id, at in component.items()}

@@ -13,9 +13,9 @@ TABLES = ("documents", "pages", "labels", "benchmark", "embeddings")
 
 # Names that the operators use for their own columns and results.
 CLASHING_NAMES = """value findings variant start line lines window data home anchor score n_clauses
-    n_tokens n_lines n_words n_hit item_ids contaminated identity place node parent component_id kept
+    n_tokens n_lines n_words n_hit item_ids contaminated identity place node parent component_id
     term document position pos col words ids offset sequence_id payload digest original shard block
-    rank is_toxic count""".split()
+    rank is_toxic count kept""".split()
 
 
 def prose(seed, words):
@@ -50,7 +50,8 @@ def assert_matches_sql(result, sql, data_dir):
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         expected = pa.table(database.sql(sql))
     actual = result.toArrow()
-    assert [(at.name, at.type) for at in actual.schema] == [(at.name, at.type) for at in expected.schema]
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     key = actual.column_names[0]
     assert actual.sort_by(key).to_pylist() == expected.sort_by(key).to_pylist()
 

@@ -98,7 +98,9 @@ def test_odd_rows_survive_the_round_trip(spark, tmp_path):
     pages = with_clashing_columns(spark.createDataFrame([*rows, rows[0]], PAGES))
     archives.write_pages(pages, folder, min_revisit_bytes=3)
     records = archives.read_records(spark, folder).collect()
-    found = [(at.fields.get("page-id"), at.record_type, at.target_uri, at.payload) for at in records]
+    found = [
+        (at.fields.get("page-id"), at.record_type, at.target_uri, at.payload) for at in records
+    ]
     assert in_any_order(found) == [
         *[("1", "response", "a%0D%0AWARC-Type: x", long.encode())] * 2,
         ("2", "response", "é", b"ab"),

@@ -25,7 +25,7 @@ def test_the_query_matches_its_sql(spark, data_dir):
 
 def test_odd_rows_match_brute_force_without_any_broadcast(spark, no_broadcast):
     question, chance = prose(1, 30), random.Random(5)
-    items = [(10, question), (9, prose(1, 14)), (9, prose(1, 14)), (1, "a, B"), (2, "Éa"), (3, None)]
+    items = [(10, question), *[(9, prose(1, 14))] * 2, (1, "a, B"), (2, "Éa"), (3, None)]
     items += [(4, "?!"), (None, "b b b"), (5, "words found in no document")]
     rows = [(n, " ".join(chance.choices(["a", "B.", "ÉA", "éa", "_"], k=n))) for n in range(25)]
     rows += [(30, question.replace(" ", " - ")), (30, "another text"), *[(31, prose(1, 13))] * 2]
@@ -48,8 +48,8 @@ def test_odd_rows_match_brute_force_without_any_broadcast(spark, no_broadcast):
 
 
 def test_proximity_matches_allow_words_to_move(spark):
-    texts = ["red fox runs far", "a red old fox runs far", "red runs fox far", "red a b fox runs far"]
-    docs = documents(spark, list(enumerate([*texts, "fox runs far"])))
+    texts = ["red fox runs far", "a red old fox runs far", "red runs fox far"]
+    docs = documents(spark, list(enumerate([*texts, "red a b fox runs far", "fox runs far"])))
     index = build_index(docs)
     phrases = spark.createDataFrame([(texts[0].split(), "fox")], "words array<string>, name string")
     for slop, expected in ((0, [(0, 0)]), (1, [(0, 0), (1, 1), (2, 0)])):

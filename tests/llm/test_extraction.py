@@ -23,10 +23,12 @@ MARKED = f"""<body class="has-sidebar"><header><h1>Site</h1><nav><ul>{MENU}</ul>
     <main><article class="post tag-social"><header><h1><a href="/own">Title</a></h1></header>
     <p>{FIRST}<div class="ad-slot">{FILLER}</div><p>Yes.<p hidden>{FILLER}<p>{SECOND}
     <section class="comments"><article><p>{FILLER}</p></article></section></article></main>
-    <aside>{FILLER}</aside><form><p>{FILLER}</p><button>Go</button></form><footer>{FILLER}</footer>"""
+    <aside>{FILLER}</aside><form><p>{FILLER}</p><button>Go</button></form>
+    <footer>{FILLER}</footer>"""
 UNMARKED = f"""<div><ul>{MENU}<li>Try our offers of the week now{MENU}</ul></div>
     <div><h1>Title</h1><div>{FIRST}</div><div>Yes.</div><div>{SECOND}</div></div>
-    <div><div><a href="/a">About</a> | <a href="/b">Contact</a></div><div>&copy; Example</div></div>"""
+    <div><div><a href="/a">About</a> | <a href="/b">Contact</a></div>
+    <div>&copy; Example</div></div>"""
 
 
 @st.composite
@@ -43,7 +45,7 @@ def test_the_cut_is_the_cheapest_labelling(graph):
     preferences, edges = graph
 
     def cost(labels):
-        overruled = sum(abs(wish) for wish, label in zip(preferences, labels) if label != (wish > 0))
+        overruled = sum(abs(wish) for wish, got in zip(preferences, labels) if got != (wish > 0))
         return overruled + sum(size for a, b, size in edges if labels[a] != labels[b]), sum(labels)
 
     cheapest = min(product([False, True], repeat=len(preferences)), key=cost)
@@ -65,7 +67,7 @@ def test_blocks_of_broken_markup(page, blocks):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <!-- = ' p li a br html svg script x &#1; &#0".split() + [" "])))
+@given(st.lists(st.sampled_from("<,>,</,<!--,=,', ,p,li,a,br,html,svg,script,x,&#1;,&#0".split(","))))
 def test_any_soup_of_tags_can_be_read(parts):
     assert "  " not in main_text("".join(parts))
 

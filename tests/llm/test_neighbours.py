@@ -14,7 +14,8 @@ def exact_neighbours(vectors, query_ids, k=10):
     """``(query_id, rank, vec_id)`` and the distance, by measuring everything."""
     found = {}
     for query in query_ids:
-        measured = sorted((math.dist(vectors[query], at), n) for n, at in vectors.items() if n != query)
+        others = vectors.keys() - {query}
+        measured = sorted((math.dist(vectors[query], vectors[n]), n) for n in others)
         found |= {(query, rank, n): far for rank, (far, n) in enumerate(measured[:k], 1)}
     return found
 
@@ -29,15 +30,16 @@ def test_inverted_files_give_the_footrule_distance():
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_query_finds_nine_in_ten_true_neighbours(spark, data_root, scale):
-    vectors = {at["vec_id"]: at["embedding"] for at in read_rows(f"{data_root}/{scale}", "embeddings")}
+    data_dir = f"{data_root}/{scale}"
+    vectors = {row["vec_id"]: row["embedding"] for row in read_rows(data_dir, "embeddings")}
     exact = exact_neighbours(vectors, [n for n in vectors if n % 100 == 0])
-    result = queries.nearest_neighbours(spark, f"{data_root}/{scale}")
+    result = queries.nearest_neighbours(spark, data_dir)
     found = sorted(result.collect())
     assert [row[:2] for row in found] == sorted(key[:2] for key in exact)
     assert found == sorted(found, key=lambda row: (row.query_id, row.score, row.vec_id))
     for query, _, other, score in found:
         assert score == pytest.approx(math.dist(vectors[query], vectors[other]), rel=1e-14)
-    hits = {(query, other) for query, _, other in exact} & {(at.query_id, at.vec_id) for at in found}
+    hits = {(query, other) for query, _, other in exact} & {row[::2] for row in found}
     assert len(hits) >= 0.9 * len(exact)
     assert "Cartesian" not in plan_of(result) and "NestedLoop" not in plan_of(result)
 
@@ -57,7 +59,8 @@ def test_shards_and_blocks_lose_nothing_and_copies_tie_by_id(spark):
 def test_odd_rows_take_no_part(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
     rows = [(1, [1.0, 0.0]), (2, [1.0, 3.0]), (2, [1.0, 3.0]), (3, [5.0, 0.0]), (None, [1.0, 0.0])]
-    embeddings = with_clashing_columns(spark.createDataFrame([*rows, *enumerate(odd, 4)], EMBEDDINGS))
+    rows += enumerate(odd, 4)
+    embeddings = with_clashing_columns(spark.createDataFrame(rows, EMBEDDINGS))
     assert sorted(PermutationIndex.build(embeddings).search(embeddings).collect()) == [
         (1, 1, 2, 3.0),
         (1, 2, 3, 4.0),

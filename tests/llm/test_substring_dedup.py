@@ -79,7 +79,7 @@ def test_planted_repeats_match_brute_force(spark, min_bytes, crowd_size):
 def test_odd_rows_have_defined_results(spark):
     text = "".join(map(str, range(10, 70)))
     whole, data = [(0, 120)], text.encode()
-    rows = [(1, text), (1, text), (2, text), (2, text), (2, "own"), (None, text), (3, None), (4, "")]
+    rows = [*[(1, text), (2, text)] * 2, (2, "own"), (None, text), (3, None), (4, "")]
     cleaned = remove_repeated_substrings(with_clashing_columns(documents(spark, rows))).collect()
     assert in_any_order(cleaned) == [
         *[(1, 120, [], data)] * 2,

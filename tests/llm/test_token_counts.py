@@ -66,7 +66,8 @@ def test_odd_rows_have_defined_counts(spark):
 
 
 def test_a_very_long_word_is_counted_whole(spark):
-    assert count_tokens(documents(spark, [(1, "a" + "bab" * 100_000)]), SMALL).first().n_tokens == 100_001
+    docs = documents(spark, [(1, "a" + "bab" * 100_000)])
+    assert count_tokens(docs, SMALL).first().n_tokens == 100_001
 
 
 def test_an_empty_table_stays_empty(spark):

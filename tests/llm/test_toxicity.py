@@ -52,7 +52,8 @@ def test_held_out_labels_are_predicted(spark, data_root):
     scores = {row.doc_id: row for row in result.collect()}
     assert all(at.held_out == (zlib.crc32(b"%d" % n) % 3 == 1) for n, at in scores.items())
     assert all(0 <= at.score <= 1 and at.predicted == (at.score >= 0.7) for at in scores.values())
-    assert not any(scores[at.doc_id].held_out for at in inputs.training_labels(spark, data_dir).collect())
+    learnt_from = inputs.training_labels(spark, data_dir).collect()
+    assert not any(scores[row.doc_id].held_out for row in learnt_from)
 
     labels = [row for row in read_rows(data_dir, "labels") if scores[row["doc_id"]].held_out]
     toxic = {row["doc_id"] for row in labels if row["toxic"]}
