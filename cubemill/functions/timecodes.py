@@ -102,10 +102,14 @@ def month_start(month: Column) -> Column:
     return F.make_date(calendar_year(month), month % 12 + 1, F.lit(1))
 
 
+def utc_date(moment: str | Column) -> Column:
+    """A timestamp's date in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
+
+
 def utc_month(moment: str | Column) -> Column:
-    """The first day of a timestamp's month in UTC, whatever the session's time zone."""
-    day = F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int")
-    return F.trunc(F.date_from_unix_date(day), "month")
+    """The first day of a timestamp's month in UTC."""
+    return F.trunc(utc_date(moment), "month")
 
 
 def _digits(code: str, start: int, length: int) -> Column:

@@ -29,7 +29,8 @@ def staged_cells_sql(warehouse: Warehouse) -> str:
 
 def stage_cells(warehouse: Warehouse) -> DataFrame:
     """Publish the staging view of the raw table."""
-    return warehouse.publish_view(STAGED_CELLS, staged_cells_sql(warehouse))
+    description = "Every raw cell, test rows included, with its month as a date"
+    return warehouse.publish_view(STAGED_CELLS, staged_cells_sql(warehouse), description)
 
 
 def stage_labour(warehouse: Warehouse) -> DataFrame:
@@ -39,7 +40,7 @@ def stage_labour(warehouse: Warehouse) -> DataFrame:
                {finite_sql("value")} AS labour_value, value_raw, unit
         FROM {warehouse.name(LABOUR)}
     """
-    return warehouse.publish_view(STAGED_LABOUR, query)
+    return warehouse.publish_view(STAGED_LABOUR, query, "Labour figures with their month as a date")
 
 
 def category_pivot(warehouse: Warehouse) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,8 +12,8 @@ from cubemill.models import prices, views
 from cubemill.operators import checks
 from cubemill.operators.joins import join_lookup
 from cubemill.schemas import SERIES, SERIES_COLUMNS, VALUE_TYPE
-from cubemill.warehouse import Layout, Warehouse
-from cubemill.warehouse.tables import UNDATED
+from cubemill.warehouse import KeyedTable, Layout, Partition, Warehouse, by_month, by_year
+from cubemill.warehouse.layouts import UNDATED
 
 log = logging.getLogger(__name__)
 
@@ -50,82 +50,94 @@ def build_layers(warehouse: Warehouse, areas: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class IncrementalMart:
-    """A mart that is rebuilt partition by partition. Months are ids such as 202606.
+    """A mart that is kept up to date partition by partition, in the raw table's buckets.
 
-    ``feeds`` gives the mart's partitions that a raw month has a part in, and ``needs`` the raw
-    months from which ``model`` builds a partition.
+    ``model`` builds a year of the mart from the raw rows of that year and of ``years_back`` years
+    before it. ``periods`` gives the ids of the mart's periods in a year.
     """
 
     name: str
     layout: Layout
     model: Callable[[DataFrame], DataFrame]
-    feeds: Callable[[int], Iterable[int]]
-    needs: Callable[[int], Iterable[int]]
+    years_back: int
+    periods: Callable[[int], Iterable[int]]
+
+    def table(self, warehouse: Warehouse, name: str | None = None) -> KeyedTable:
+        """The mart's table, or one of the same shape under another ``name``."""
+        layout = replace(self.layout, dataset_buckets=warehouse.dataset_buckets)
+        return warehouse.table(name or self.name, layout)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The mart as it is stored."""
-        return warehouse.table(self.name, self.layout).read()
+        return self.table(warehouse).read()
 
-    def update(self, warehouse: Warehouse) -> list[int]:
-        """Rebuild the partitions fed by raw months that were written since the last update.
+    def update(self, warehouse: Warehouse) -> list[Partition]:
+        """Bring the mart up to date, and return the partitions that had to be rewritten.
 
-        Returns those partitions. Changes are told from the raw table's month versions and not from
-        ``loaded_at``, which misses deletions and loads of older runs. The versions are recorded
-        last, so an update that stops is simply done again.
+        The model runs on the years and buckets that were written since the last update, and only
+        partitions that come out differently are replaced. Writes are told from the raw table's
+        versions and not from ``loaded_at``, which misses deletions and loads of older runs. The
+        versions are recorded last, so an update that stops is simply done again.
         """
         raw = warehouse.raw_cells()
         record = warehouse.table(f"{self.name}_inputs", _versions_layout())
-        current, built = raw.month_versions(), dict(record.read().collect())
-        changed = {month for month, _ in current.items() ^ built.items()} - {UNDATED}
-        stale = sorted({partition for month in changed for partition in self.feeds(month)})
-        if stale:
-            needed = {month for partition in stale for month in self.needs(partition)}
-            mart = warehouse.table(self.name, self.layout)
-            mart.replace_months(stale, self.model(raw.read(needed)))
-            versions = pa.table({"raw_month": list(current), "version": list(current.values())})
-            record.replace_months([UNDATED], warehouse.spark.createDataFrame(versions))
-        log.info("rebuilt %d partitions of %s", len(stale), warehouse.name(self.name))
-        return stale
+        current = {(*partition, version) for partition, version in raw.versions().items()}
+        built = set(map(tuple, record.read().collect()))
+        written = {(year, bucket) for year, bucket, _ in current ^ built if year != UNDATED}
+        if not written:
+            return []
+
+        reach = range(self.years_back + 1)
+        stale = {(year + ahead, bucket) for year, bucket in written for ahead in reach}
+        needed = {(year - back, bucket) for year, bucket in stale for back in reach}
+        partitions = {(period, bucket) for year, bucket in stale for period in self.periods(year)}
+        rewritten = self.table(warehouse).reconcile(partitions, self.model(raw.read(needed)))
+
+        schema = record.read().schema
+        versions = pa.table([[row[at] for row in current] for at in range(3)], schema.names)
+        record.replace([(UNDATED,)], warehouse.spark.createDataFrame(versions, schema))
+        log.info("rewrote %d partitions of %s", len(rewritten), warehouse.name(self.name))
+        return rewritten
 
 
 def change_rate_mart() -> IncrementalMart:
     """The change-rate fact by month. A raw month also moves the rates 1 and 12 months later."""
-    lags = [0, *prices.CHANGE_LAGS.values()]
     return IncrementalMart(
         name=CHANGE_RATES,
         layout=Layout(
             columns=f"{SERIES_COLUMNS}, period date, index_value {VALUE_TYPE}, "
             "mom_pct double, yoy_pct double",
             key=[*SERIES, "period"],
-            month=F.col("period"),
+            period=by_month(F.col("period")),
+            description="The monthly index of each series with its rates of change",
         ),
         model=prices.change_rates,
-        feeds=lambda month: [_shift(month, lag) for lag in lags],
-        needs=lambda month: [_shift(month, -lag) for lag in lags],
+        years_back=1,
+        periods=lambda year: range(year * 100 + 1, year * 100 + 13),
     )
 
 
 def annual_mart() -> IncrementalMart:
-    """The yearly summary, with each year in the partition of its January."""
+    """The yearly summary."""
     return IncrementalMart(
         name=ANNUAL_INDEX,
         layout=Layout(
             columns=f"{SERIES_COLUMNS}, calendar_year int, months_observed int, "
             f"mean_index double, min_index {VALUE_TYPE}, max_index {VALUE_TYPE}",
             key=[*SERIES, "calendar_year"],
-            month=F.make_date("calendar_year", F.lit(1), F.lit(1)),
+            period=by_year(F.make_date("calendar_year", F.lit(1), F.lit(1))),
+            description="The mean, low and high of each series in each calendar year",
         ),
         model=prices.annual_summary,
-        feeds=lambda month: [month // 100 * 100 + 1],
-        needs=lambda january: range(january, january + 12),
+        years_back=0,
+        periods=lambda year: [year],
     )
 
 
 def _versions_layout() -> Layout:
-    no_date = F.lit(None).cast("date")
-    return Layout(columns="raw_month int, version bigint", key=["raw_month"], month=no_date)
-
-
-def _shift(month_id: int, months: int) -> int:
-    year, month = divmod(month_id // 100 * 12 + month_id % 100 - 1 + months, 12)
-    return year * 100 + month + 1
+    return Layout(
+        columns="raw_year int, raw_bucket int, version string",
+        key=["raw_year", "raw_bucket"],
+        period=by_year(F.lit(None).cast("date")),
+        description="The state of each raw partition when the mart was last updated",
+    )

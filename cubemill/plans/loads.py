@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from cubemill.cluster import cached
 from cubemill.functions.numbers import finite
-from cubemill.functions.timecodes import is_monthly, monthly_code, staged_period, utc_month
+from cubemill.functions.timecodes import is_monthly, monthly_code, staged_period, utc_date
 from cubemill.models.views import LABOUR
 from cubemill.operators.cells import as_raw_rows, has_codes, newest_cells
 from cubemill.operators.feed_audits import count_cells, rejected_cells, with_fault
 from cubemill.operators.joins import join_lookup
 from cubemill.schemas import CODE_COLUMNS, CODES, KEY_IN_RUN, RUN, VALUE_TYPE
 from cubemill.scope import PRICE_INDEX, Scope
-from cubemill.warehouse import Layout, MonthlyTable, Warehouse
+from cubemill.warehouse import KeyedTable, Layout, Warehouse, by_month, by_year
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ class QuarantineReport:
     written_rows: int
 
 
-def bootstrap(warehouse: Warehouse, existing: DataFrame) -> MonthlyTable:
+def bootstrap(warehouse: Warehouse, existing: DataFrame) -> KeyedTable:
     """Create the layers and the raw table where absent, and import ``existing`` raw rows.
 
     Only keys that are not stored yet are imported, so a later run undoes no load.
@@ -77,7 +77,7 @@ def backfill(
 ) -> int:
     """Load the months from ``first`` to ``last``, both included, and return the rows written.
 
-    No other month's files are read or written.
+    Only the files of those months' years are read and written.
     """
     if (first.year, first.month) > (last.year, last.month):
         raise ValueError(f"the first month, {first:%Y-%m}, is after the last, {last:%Y-%m}")
@@ -87,13 +87,14 @@ def backfill(
     return load_cells(warehouse, feed.where(scope.keeps() & in_range & is_monthly()))
 
 
-def quarantine(warehouse: Warehouse) -> MonthlyTable:
+def quarantine(warehouse: Warehouse) -> KeyedTable:
     """The folder of delivered cells that were set aside, each with its reason."""
     layout = Layout(
         columns=f"feed_id bigint, dataset_id bigint, run_at timestamp, {CODE_COLUMNS}, "
         "value_raw string, reason string",
         key=["feed_id"],
-        month=utc_month("run_at"),
+        period=by_month(utc_date("run_at")),
+        description="Delivered cells that were not loaded, each with the reason",
     )
     return warehouse.table("raw.quarantine", layout)
 
@@ -121,8 +122,8 @@ def load_labour(warehouse: Warehouse, labour: DataFrame) -> int:
     layout = Layout(
         columns=f"{CODE_COLUMNS}, value {VALUE_TYPE}, value_raw string, unit string",
         key=CODES,
-        # The source is small, so a whole year shares the partition of its January.
-        month=F.trunc(staged_period(), "year"),
+        period=by_year(staged_period()),
+        description="Monthly labour figures by measure, area and age group",
     )
     typed = labour.withColumn("value", finite("value").try_cast(VALUE_TYPE)).distinct()
     return warehouse.table(LABOUR, layout).upsert(typed).rows

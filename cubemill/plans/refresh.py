@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cubemill.cluster import cached
-from cubemill.functions.timecodes import utc_month
+from cubemill.cluster import cached, cut_lineage
+from cubemill.functions.timecodes import utc_date
 from cubemill.models.views import stage_cells
 from cubemill.operators import checks
 from cubemill.operators.cells import as_raw_rows, last_per_key
@@ -16,7 +16,7 @@ from cubemill.operators.joins import join_large, join_lookup
 from cubemill.operators.runs import LOADED, audit_runs, cells_to_load, newest_runs, with_headers
 from cubemill.schemas import CELL_KEY, CODES, KEY_IN_RUN, RUN
 from cubemill.scope import MIN_ROWS, PRICE_INDEX, WINDOW_MONTHS, Scope
-from cubemill.warehouse import Layout, MonthlyTable, Warehouse
+from cubemill.warehouse import KeyedTable, Layout, Warehouse, by_month
 
 log = logging.getLogger(__name__)
 
@@ -101,13 +101,14 @@ def refresh_and_publish(
     return staged
 
 
-def load_ledger(warehouse: Warehouse) -> MonthlyTable:
+def load_ledger(warehouse: Warehouse) -> KeyedTable:
     """The table beside the raw table that accounts for every run of a backlog."""
     layout = Layout(
         columns="dataset_id bigint, run_at timestamp, outcome string, fetched_cells bigint, "
         "written_rows bigint, missing_values bigint",
         key=RUN,
-        month=utc_month("run_at"),
+        period=by_month(utc_date("run_at")),
+        description="How the load of each run ended, and how much it wrote",
     )
     return warehouse.table("raw.load_ledger", layout)
 
@@ -150,18 +151,20 @@ def work_off_backlog(
 
 
 def _without_overtaken(
-    rows: DataFrame, runs: DataFrame, table: MonthlyTable, recorded: DataFrame
+    rows: DataFrame, runs: DataFrame, table: KeyedTable, recorded: DataFrame
 ) -> DataFrame:
     """Drop the cells of late runs that a newer run of the ledger has already written."""
     earliest = runs.groupBy("dataset_id").agg(F.min("run_at").alias("earliest"))
-    newer_runs = (
+    newer_runs = cut_lineage(
         join_large(recorded, earliest, ["dataset_id"])
         .where(F.col("run_at") > F.col("earliest"))
         .select("dataset_id", F.col("run_at").alias("loaded_at"))
     )
     if newer_runs.isEmpty():
         return rows
-    written = join_lookup(table.read(), newer_runs, ["dataset_id", "loaded_at"], "left_semi")
+    late = join_lookup(rows, newer_runs, ["dataset_id"], "left_semi")
+    stamp = ["dataset_id", "loaded_at"]
+    written = join_lookup(table.read_beside(late), newer_runs, stamp, "left_semi")
     theirs = written.select(*CELL_KEY, F.col("loaded_at").alias("overtaken_at"))
     is_overtaken = (F.col("overtaken_at") > F.col("run_at")).eqNullSafe(True)
     return join_large(rows, theirs, CELL_KEY, "left").where(~is_overtaken)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubemill.cluster import cut_lineage
-from cubemill.functions.timecodes import is_monthly, utc_month
+from cubemill.functions.timecodes import is_monthly, utc_date
 from cubemill.operators.cells import is_test_row
 from cubemill.operators.joins import join_lookup
 from cubemill.schemas import API_RESPONSES, RESPONSE
 from cubemill.scope import WINDOW_MONTHS
-from cubemill.warehouse import Layout, MonthlyTable, Warehouse
+from cubemill.warehouse import KeyedTable, Layout, Warehouse, by_month
 
 log = logging.getLogger(__name__)
 
@@ -50,12 +50,13 @@ def retire_old_months(warehouse: Warehouse, months: int = WINDOW_MONTHS) -> int:
     last_limit = limits.agg(F.max("newest_expired")).first()[0]
     old_enough = live.read().where(F.col("time_code") <= F.lit(last_limit))
     moved = archive.upsert(with_limit(old_enough).where(is_expired))
-    live.replace_months(moved.months, with_limit(live.whole_rows(moved.months)).where(~is_expired))
+    staying = with_limit(live.whole_rows(moved.partitions)).where(~is_expired)
+    live.replace(moved.partitions, staying)
     log.info("moved %d rows to %s", moved.rows, archive.name)
     return moved.rows
 
 
-def archive_responses(warehouse: Warehouse, responses: DataFrame) -> MonthlyTable:
+def archive_responses(warehouse: Warehouse, responses: DataFrame) -> KeyedTable:
     """Keep every response once, as JSON lines in a folder per month of runs, for later replay.
 
     What the archive already holds is never rewritten. Its ``read()`` has the schema of landed
@@ -64,7 +65,8 @@ def archive_responses(warehouse: Warehouse, responses: DataFrame) -> MonthlyTabl
     layout = Layout(
         columns=API_RESPONSES,
         key=RESPONSE,
-        month=utc_month("run_at"),
+        period=by_month(utc_date("run_at")),
+        description="Every landed response once, for replaying loads",
         file_format="json",
         options={"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
     )

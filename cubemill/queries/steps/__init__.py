@@ -17,7 +17,7 @@ from cubemill.scope import INDEX, PRICE_INDEX, Scope
 from cubemill.sources.inputs import read_input
 from cubemill.warehouse import Warehouse
 from cubemill.warehouse.layers import CELLS
-from cubemill.warehouse.tables import MONTH_ID
+from cubemill.warehouse.layouts import YEAR_ID
 
 
 def envelope_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,10 +126,10 @@ def load_stamp(
 
 
 def layered_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up the layers and the raw table, and show how the rows fall into its partitions."""
+    """Set up the layers and the raw table, and show how the rows fall into its years."""
     warehouse = Warehouse.scratch(spark)
     loads.bootstrap(warehouse, read_input(spark, data_dir, "raw_cells"))
-    return warehouse.read(CELLS).groupBy(MONTH_ID).agg(F.count("*").alias("row_count"))
+    return warehouse.read(CELLS).groupBy(YEAR_ID).agg(F.count("*").alias("row_count"))
 
 
 def raw_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

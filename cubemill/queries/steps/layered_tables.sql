@@ -1,3 +1,3 @@
-SELECT coalesce(strftime(period, '%Y%m')::INT, 0) AS month_id, count(*) AS row_count
+SELECT coalesce(year(period), 0)::INT AS year_id, count(*) AS row_count
 FROM staged_cells
 GROUP BY ALL

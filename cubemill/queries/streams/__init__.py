@@ -20,25 +20,25 @@ def streaming_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cell_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert single cells as they arrive, without letting a late, older release win."""
     job = partial(loads.upsert_cells, working_copy(spark, data_dir))
-    return replay_with_restart(read_input(spark, data_dir, "cell_feed"), job)
+    return replay_with_restart(_feed(spark, data_dir), job)
 
 
 def stream_annual_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the yearly mart current as cells arrive and are revised."""
     job = partial(loads.maintain_annual_mart, Warehouse.scratch(spark))
-    return replay_with_restart(read_input(spark, data_dir, "cell_feed"), job)
+    return replay_with_restart(_feed(spark, data_dir), job)
 
 
 def stream_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each dataset's arriving, missing and late cells hour by hour."""
     job = partial(monitors.delivery_counts, Warehouse.scratch(spark))
-    return replay_with_restart(read_input(spark, data_dir, "cell_feed"), job)
+    return replay_with_restart(_feed(spark, data_dir), job)
 
 
 def stream_run_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each run into bursts of deliveries, which shows the loads that stalled."""
     job = partial(monitors.run_sessions, Warehouse.scratch(spark))
-    return replay_with_restart(read_input(spark, data_dir, "cell_feed"), job)
+    return replay_with_restart(_feed(spark, data_dir), job)
 
 
 def stream_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,4 +51,9 @@ def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert once on each arriving cell that withdraws a stored figure or moves it half a point."""
     raw = read_input(spark, data_dir, "raw_cells")
     job = partial(monitors.alert_on_revisions, Warehouse.scratch(spark), raw=raw)
-    return replay_with_restart(read_input(spark, data_dir, "cell_feed"), job)
+    return replay_with_restart(_feed(spark, data_dir), job)
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed without its wide footnotes, which no stream reads."""
+    return read_input(spark, data_dir, "cell_feed").drop("footnote")

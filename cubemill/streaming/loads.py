@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubemill.cluster import cut_lineage
-from cubemill.functions.timecodes import is_monthly, month_part, utc_month, year_part
+from cubemill.functions.timecodes import is_monthly, month_part, utc_date, year_part
 from cubemill.operators.cells import as_raw_rows, cell_number, has_codes, last_per_key, newest_cells
 from cubemill.operators.joins import join_lookup
 from cubemill.operators.runs import HEADER_TYPE, audit_runs, cells_to_load, with_headers
@@ -17,7 +17,7 @@ from cubemill.plans.loads import set_aside
 from cubemill.schemas import API_RESPONSES, CELL_KEY, RESPONSE, RUN, SERIES
 from cubemill.scope import INDEX, PRICE_INDEX, WINDOW_MONTHS, Scope
 from cubemill.streaming.runner import catch_up
-from cubemill.warehouse import Layout, Warehouse
+from cubemill.warehouse import Layout, Warehouse, by_month
 
 # Room for the exact sum of twelve values.
 _TOTAL_TYPE = "decimal(30,8)"
@@ -53,8 +53,9 @@ def apply_releases(
     layout = Layout(
         columns=f"{API_RESPONSES}, outcome string, header {HEADER_TYPE}",
         key=RESPONSE,
-        month=utc_month("run_at"),
+        period=by_month(utc_date("run_at")),
         dataset_buckets=warehouse.dataset_buckets,
+        description="Streamed responses with their headers, from which runs are judged",
     )
     table, inbox = warehouse.raw_cells(), warehouse.table("raw.response_inbox", layout)
 
@@ -77,7 +78,7 @@ def maintain_annual_mart(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     The state of a series and year is the newest delivery of each of its twelve months. A batch
     emits the years it touched, and those are upserted into the mart.
     """
-    mart = warehouse.table("marts.streamed_annual_index", annual_mart().layout)
+    mart = annual_mart().table(warehouse, "marts.streamed_annual_index")
     cells = feed.where(has_codes() & (F.col("tab_code") == INDEX) & is_monthly()).select(
         *SERIES,
         year_part().alias("calendar_year"),

@@ -1,6 +1,16 @@
-"""A layered warehouse of plain Spark catalog tables and views."""
+"""A layered warehouse of plain Spark tables and views."""
 
 from cubemill.warehouse.layers import Warehouse
-from cubemill.warehouse.tables import BatchProfile, Layout, MonthlyTable
+from cubemill.warehouse.layouts import Layout, Partition, by_day, by_month, by_year
+from cubemill.warehouse.tables import BatchProfile, KeyedTable
 
-__all__ = ["BatchProfile", "Layout", "MonthlyTable", "Warehouse"]
+__all__ = [
+    "BatchProfile",
+    "KeyedTable",
+    "Layout",
+    "Partition",
+    "Warehouse",
+    "by_day",
+    "by_month",
+    "by_year",
+]

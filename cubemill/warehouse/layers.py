@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from datetime import datetime, timezone
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,27 +12,36 @@ from cubemill.cluster import new_shared_folder
 from cubemill.functions.literals import sql_literal
 from cubemill.functions.timecodes import staged_period
 from cubemill.schemas import CELL_KEY, RAW_CELLS
-from cubemill.warehouse.tables import Layout, MonthlyTable
+from cubemill.warehouse.comments import column_definitions, view_columns
+from cubemill.warehouse.layouts import Layout, by_year
+from cubemill.warehouse.tables import KeyedTable
 
 LAYERS = ("raw", "staging", "intermediate", "marts")
 CELLS = "raw.cells"
+DATASET_BUCKETS = "spark.cubemill.datasetBuckets"
 
 
 class Warehouse:
     """Catalog schemas ``raw``, ``staging``, ``intermediate`` and ``marts`` under one folder.
 
     Methods take names such as ``"marts.annual_index"``. A ``prefix`` goes before the name of each
-    schema, so that several warehouses can share a catalog. ``dataset_buckets`` splits each month of
-    the raw table; aim for a few gigabytes in each part. It is fixed once the table holds rows.
+    schema, so that several warehouses can share a catalog.
+
+    The raw table is partitioned by year and by one of ``dataset_buckets`` buckets, and the
+    incremental marts by the same buckets. The number defaults to the session's
+    ``spark.cubemill.datasetBuckets``, or 8. Aim for about a gigabyte per year and bucket; it is
+    fixed once the tables hold rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "", dataset_buckets: int = 1):
+    def __init__(
+        self, spark: SparkSession, root: str, prefix: str = "", dataset_buckets: int | None = None
+    ):
         self.spark = spark
         # The catalog would resolve a relative path against its own folder, not the working one.
         self.root = root.rstrip("/") if urlparse(root).scheme else os.path.abspath(root)
         self.prefix = prefix
-        self.dataset_buckets = dataset_buckets
-        self._opened: dict[str, MonthlyTable] = {}
+        self.dataset_buckets = int(dataset_buckets or spark.conf.get(DATASET_BUCKETS, "8"))
+        self._opened: dict[str, KeyedTable] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -62,14 +72,14 @@ class Warehouse:
         """A table or view, read by name."""
         return self.spark.table(self.name(name))
 
-    def table(self, name: str, layout: Layout) -> MonthlyTable:
+    def table(self, name: str, layout: Layout) -> KeyedTable:
         """A keyed table, created if absent."""
         if name not in self._opened:
-            table = MonthlyTable(self.spark, self.name(name), self.folder(name), layout)
+            table = KeyedTable(self.spark, self.name(name), self.folder(name), layout)
             self._opened[name] = table.create_if_absent()
         return self._opened[name]
 
-    def raw_cells(self, name: str = CELLS) -> MonthlyTable:
+    def raw_cells(self, name: str = CELLS) -> KeyedTable:
         """The typed raw table, created if absent.
 
         It keeps the ``feed_id`` of rows that came from the feed, which tells a stream whether a
@@ -78,26 +88,46 @@ class Warehouse:
         layout = Layout(
             columns=f"{RAW_CELLS}, feed_id bigint",
             key=CELL_KEY,
-            month=staged_period(),
+            period=by_year(staged_period()),
+            dataset_buckets=self.dataset_buckets,
+            description="Typed cells, one per dataset, measure, area, category and time",
             required=["loaded_at"],
             bookkeeping=["feed_id"],
-            dataset_buckets=self.dataset_buckets,
         )
         return self.table(name, layout)
 
     def attach(self, name: str, path: str, schema: str) -> None:
         """Give existing Parquet files a table name and a declared schema, without copying them."""
         if not self.exists(name):
-            self.spark.catalog.createTable(
-                self.name(name), path, source="parquet", schema=StructType.fromDDL(schema)
-            )
+            self._register(name, path, StructType.fromDDL(schema))
 
-    def publish_view(self, name: str, query: str) -> DataFrame:
+    def publish_view(self, name: str, query: str, description: str = "") -> DataFrame:
         """Create or replace a view, which follows its tables from then on, and read it."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(name)} AS {query}")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name(name)} "
+            f"({view_columns(self.spark.sql(query).columns)}) "
+            f"COMMENT {sql_literal(description)} AS {query}"
+        )
         return self.read(name)
 
     def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` as a table in place of any earlier one, and read it back by name."""
-        rows.write.saveAsTable(self.name(name), "parquet", "overwrite", path=self.folder(name))
+        """Write ``rows`` as a table in place of any earlier one, and read it back by name.
+
+        Each build goes to a new folder, named after its time, and the name moves there only once
+        the write has succeeded. Earlier builds stay where they are, for readers under way.
+        """
+        build = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        location, table = f"{self.folder(name)}/{build}", self.name(name)
+        rows.write.parquet(location)
+        if self.exists(name) and self.read(name).dtypes == rows.dtypes:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_literal(location)}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self._register(name, location, rows.schema)
         return self.read(name)
+
+    def _register(self, name: str, location: str, schema: StructType) -> None:
+        self.spark.sql(
+            f"CREATE TABLE {self.name(name)} ({column_definitions(schema)}) "
+            f"USING parquet LOCATION {sql_literal(location)}"
+        )

@@ -1,4 +1,4 @@
-"""Keyed writes to a plain Spark table that is partitioned by month.
+"""Keyed writes to a plain, partitioned Spark table.
 
 Parquet has no ``MERGE``, ``DELETE`` or constraints. Constraints are therefore checked before a
 write, and a change is a dynamic overwrite of just the partitions it touches. Spark stages the new
@@ -6,55 +6,24 @@ files and swaps them in once every task has succeeded, so lost executors and fai
 table as it was. The swap itself is not atomic: use one writer at a time.
 """
 
+import hashlib
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cubemill.cluster import cached
+from cubemill.cluster import cached, default_settings
 from cubemill.functions.literals import one_of, sql_literal
 from cubemill.operators.checks import CheckFailed
-from cubemill.operators.joins import fits_broadcast, unmatched
+from cubemill.operators.joins import join_lookup, unmatched
+from cubemill.warehouse.comments import column_definitions
+from cubemill.warehouse.folders import Folder
+from cubemill.warehouse.layouts import Layout, Partition
 
-MONTH_ID = "month_id"
-UNDATED = 0
-_SMALL_BATCH_WRITERS = 8
-
-# A month id, followed by a bucket if the table has buckets.
-Partition = tuple[int, ...]
-
-
-@dataclass(frozen=True)
-class Layout:
-    """The shape of a :class:`MonthlyTable`.
-
-    ``month`` is a date that follows from the ``key``, so a key never changes partition. Neither
-    the key nor the ``required`` columns may be null. ``bookkeeping`` columns are stored, but a
-    write may leave them out and a read does not show them.
-
-    With several ``dataset_buckets`` each month is split further, by a hash of ``dataset_id``, so
-    that loading a few datasets rewrites only their share of a large table.
-    """
-
-    columns: str
-    key: Sequence[str]
-    month: Column
-    required: Sequence[str] = ()
-    bookkeeping: Sequence[str] = ()
-    dataset_buckets: int = 1
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
-
-    def partitioning(self) -> dict[str, Column]:
-        """The partition columns. A month's id is like 202606; rows without a date share the 0."""
-        month_id = F.year(self.month) * 100 + F.month(self.month)
-        columns = {MONTH_ID: F.coalesce(month_id, F.lit(UNDATED))}
-        if self.dataset_buckets > 1:
-            bucket = F.pmod(F.xxhash64("dataset_id"), F.lit(self.dataset_buckets))
-            columns[f"bucket_of_{self.dataset_buckets}"] = bucket.cast("int")
-        return columns
+# A partition is fragmented when it has more files than this, beyond one per so many bytes.
+_SPARE_FILES, _FILE_BYTES = 2, 32 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -62,17 +31,12 @@ class BatchProfile:
     """What a batch holds: its rows, its partitions and its number of nulls by column."""
 
     rows: int
-    partitions: Collection[Partition]
+    partitions: set[Partition]
     nulls: Mapping[str, int]
 
-    @property
-    def months(self) -> list[int]:
-        """The ids of the batch's months."""
-        return sorted({month for month, *_ in self.partitions})
-
 
-class MonthlyTable:
-    """A catalog table with one row per key, partitioned by month."""
+class KeyedTable:
+    """A catalog table with one row per key, partitioned as its :class:`Layout` says."""
 
     def __init__(self, spark: SparkSession, name: str, location: str, layout: Layout):
         self.spark = spark
@@ -81,46 +45,51 @@ class MonthlyTable:
         self.layout = layout
         self._schema = StructType.fromDDL(layout.columns)
         self._partitioning = layout.partitioning()
+        self._folder = Folder(spark, location)
 
-    def create_if_absent(self) -> "MonthlyTable":
-        """Register the table, along with any files that an earlier session left at its location."""
-        # Appending no rows makes the folder, which listing it needs.
-        nothing = self.spark.range(0).withColumn(MONTH_ID, F.lit(UNDATED))
-        nothing.write.parquet(self.location, mode="append", partitionBy=MONTH_ID)
-        folders = "".join(f"/{column}=[0-9]+" for column in self._partitioning)
-        if misfit := self._files().where(~F.col("path").rlike(f"{folders}/[^/]+$")).first():
-            raise ValueError(f"{misfit.path} is not partitioned by {', '.join(self._partitioning)}")
-
+    def create_if_absent(self) -> "KeyedTable":
+        """Register the table with the partitions at its location. Only folders are listed."""
+        self._folder.create_if_absent()
+        self._refuse_other_layouts()
         options = {**self.layout.options, "partitionOverwriteMode": "dynamic"}
         settings = ", ".join(f"{name} {sql_literal(value)}" for name, value in options.items())
         partition_columns = ", ".join(f"{column} int" for column in self._partitioning)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.layout.columns}) "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({column_definitions(self._schema)}) "
             f"USING {self.layout.file_format} OPTIONS ({settings}) "
-            f"PARTITIONED BY ({partition_columns}) LOCATION {sql_literal(self.location)}"
+            f"PARTITIONED BY ({partition_columns}) LOCATION {sql_literal(self.location)} "
+            f"COMMENT {sql_literal(self.layout.description)}"
         )
-        self.spark.catalog.recoverPartitions(self.name)
+        with default_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
+            self.spark.catalog.recoverPartitions(self.name)
         return self
 
-    def read(self, months: Collection[int] | None = None) -> DataFrame:
-        """The stored rows, read by name; only the partitions of ``months`` if those are given."""
-        rows = self._stored() if months is None else self.whole_rows(months)
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The stored rows, read by name; only those of ``partitions`` if they are given."""
+        rows = self._stored() if partitions is None else self.whole_rows(partitions)
         return rows.drop(*self._partitioning, *self.layout.bookkeeping)
 
-    def whole_rows(self, months: Collection[int]) -> DataFrame:
-        """The rows of ``months`` with their bookkeeping, for writing some of them back."""
-        return self._stored().where(one_of(MONTH_ID, months))
+    def whole_rows(self, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of ``partitions`` with their bookkeeping, for writing some of them back."""
+        return self._stored().where(self._is_in(partitions))
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just the months and buckets that ``rows`` belong in."""
-        stored = self._stored_in(self._partitions_of(rows))
-        return stored.drop(*self._partitioning, *self.layout.bookkeeping)
+        """The stored rows of just the partitions that ``rows`` belong in."""
+        return self.read(self._partitions_of(rows))
 
-    def month_versions(self) -> dict[int, int]:
-        """A number per stored month that changes whenever it is written. No row is read."""
-        month = F.regexp_extract("path", f".*/{MONTH_ID}=([0-9]+)/", 1).cast("int")
-        version = F.bit_xor(F.xxhash64(F.substring_index("path", f"/{MONTH_ID}=", -1)))
-        return dict(self._files().groupBy(month).agg(version).collect())
+    def partitions(self) -> list[Partition]:
+        """The partitions that have ever been written. The calendar and the buckets bound them."""
+        paths = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return [tuple(int(step.split("=")[1]) for step in path.split("/")) for (path,) in paths]
+
+    def versions(self) -> dict[Partition, str]:
+        """A text per partition that changes whenever it is written, from its files' names."""
+
+        def version(partition: Partition) -> str:
+            names = self._folder.names("/".join(self._steps(partition)))
+            return hashlib.blake2b(" ".join(names).encode(), digest_size=8).hexdigest()
+
+        return {partition: version(partition) for partition in self.partitions()}
 
     def check(self, batch: DataFrame, also_count: Sequence[str] = ()) -> BatchProfile:
         """Profile a batch in one pass; raise :class:`CheckFailed` for a null or repeated key.
@@ -148,7 +117,7 @@ class MonthlyTable:
         return BatchProfile(total["rows"], touched, nulls)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without any check. Adaptive execution splits large months over many tasks."""
+        """Add rows without any check. Adaptive execution splits large partitions over tasks."""
         self._insert(self._conform(rows).hint("rebalance", *self._partitioning), overwrite=False)
 
     def insert_new(self, batch: DataFrame) -> BatchProfile:
@@ -158,7 +127,7 @@ class MonthlyTable:
         """
         profile = self.check(batch)
         if profile.rows:
-            stored = self._stored_in(profile.partitions)
+            stored = self.whole_rows(profile.partitions)
             self.append(batch if stored.isEmpty() else unmatched(batch, stored, self.layout.key))
         return profile
 
@@ -166,56 +135,56 @@ class MonthlyTable:
         """Check the batch, insert its new keys and replace the other stored rows, nulls included.
 
         With ``newest_by``, a stored row that is greater in those columns stays. A refused batch,
-        like an empty one, writes nothing.
+        like an empty one, writes nothing. Only the partitions that the batch has rows in are read
+        and written, and in a table with buckets only the batch's own datasets are shuffled.
         """
         with cached(self._conform(batch)) as incoming:
             profile = self.check(incoming, also_count=self._schema.names)
             if profile.rows:
-                is_small = fits_broadcast(incoming.select(*self.layout.key, *newest_by))
-                merge = self._merge_by_broadcast if is_small else self._merge_by_range
-                merged = merge(self._stored_in(profile.partitions), incoming, newest_by)
-                self._insert(merged, overwrite=True)
+                contested, bystanders = self._split_stored(incoming, profile.partitions)
+                merged = self._merge(contested, incoming, newest_by)
+                self._insert(merged.unionByName(bystanders), overwrite=True)
         return profile
 
     def delete(self, condition: Column) -> int:
         """Remove the rows for which ``condition`` is true, and return their number."""
-        matches = dict(self._stored().where(condition).groupBy(MONTH_ID).count().collect())
-        self.replace_months(matches, self.whole_rows(matches).where(~condition.eqNullSafe(True)))
-        return sum(matches.values())
-
-    def replace_months(self, months: Collection[int], rows: DataFrame) -> None:
-        """Make each of ``months`` hold just its share of ``rows``, even if that is nothing."""
-        if not months:
-            return
-        rows = self._conform(rows)
-        emptied = {partition for partition in self._registered() if partition[0] in months}
-        if emptied:
-            emptied -= self._partitions_of(rows)
-        wanted = rows.where(one_of(MONTH_ID, months))
-        self._insert(wanted.hint("rebalance", *self._partitioning), overwrite=True)
-        # A dynamic overwrite leaves a partition alone unless it writes to it.
-        nothing = f"SELECT {', '.join('NULL' for _ in self._schema)} WHERE false"
-        for partition in sorted(emptied):
-            named = ", ".join(f"{name}={at}" for name, at in zip(self._partitioning, partition))
-            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({named}) {nothing}")
-
-    def _merge_by_broadcast(
-        self, stored: DataFrame, incoming: DataFrame, newest_by: Sequence[str]
-    ) -> DataFrame:
-        """Each key's winning row, for a batch whose keys fit a broadcast. Stored rows stay put."""
-        key = list(self.layout.key)
-        if newest_by:
-            version = F.struct(*newest_by)
-            sent = F.broadcast(incoming.select(*key, version.alias("sent_version")))
-            newer = stored.join(sent, key).where(version > F.col("sent_version"))
-            incoming = incoming.join(F.broadcast(newer.select(*key)), key, "left_anti")
-        kept = stored.join(F.broadcast(incoming.select(*key)), key, "left_anti")
-        return kept.unionByName(incoming.repartition(_SMALL_BATCH_WRITERS, *self._partitioning))
-
-    def _merge_by_range(
-        self, stored: DataFrame, incoming: DataFrame, newest_by: Sequence[str]
-    ) -> DataFrame:
-        """Each key's winning row, for a batch of any size.
+        counts = self._stored().where(condition).groupBy(*self._partitioning).count().collect()
+        touched = {row[:-1] for row in counts}
+        self.replace(touched, self.whole_rows(touched).where(~condition.eqNullSafe(True)))
+        return sum(row[-1] for row in counts)
+
+    def replace(self, partitions: Collection[Partition], rows: DataFrame) -> None:
+        """Make each of ``partitions`` hold just its share of ``rows``, even if that is nothing."""
+        if partitions:
+            wanted = self._conform(rows).where(self._is_in(partitions))
+            self._overwrite(wanted, emptied=set(partitions) - self._partitions_of(wanted))
+
+    def reconcile(self, partitions: Collection[Partition], rows: DataFrame) -> list[Partition]:
+        """Like :meth:`replace`, but write only the partitions whose content differs; name them."""
+        with cached(self._conform(rows).where(self._is_in(partitions))) as wanted:
+            new, old = self._checksums(wanted), self._checksums(self.whole_rows(partitions))
+            if changed := {partition for partition, _ in new.items() ^ old.items()}:
+                self._overwrite(wanted.where(self._is_in(changed)), emptied=changed - new.keys())
+        return sorted(changed)
+
+    def _split_stored(
+        self, incoming: DataFrame, partitions: set[Partition]
+    ) -> tuple[DataFrame, DataFrame]:
+        """The stored rows to merge with a batch, and those that are only copied to the new files.
+
+        A fragmented partition is merged whole, which keeps the number of files from growing.
+        """
+        stored, written = self.whole_rows(partitions), partitions & set(self.partitions())
+        if not (self.layout.dataset_buckets and written):
+            return stored, stored.limit(0)
+        datasets = incoming.select("dataset_id", F.lit(True).alias("is_sent")).distinct()
+        marked = join_lookup(stored, datasets, ["dataset_id"], "left")
+        fragmented = [partition for partition in written if self._is_fragmented(partition)]
+        merges = F.col("is_sent").isNotNull() | self._is_in(fragmented)
+        return marked.where(merges).drop("is_sent"), marked.where(~merges).drop("is_sent")
+
+    def _merge(self, stored: DataFrame, incoming: DataFrame, newest_by: Sequence[str]) -> DataFrame:
+        """Each key's winning row.
 
         One range shuffle pairs the rows up, evens out the tasks however the partitions are skewed,
         and leaves each file sorted by key, so that scans can skip by Parquet statistics.
@@ -228,29 +197,55 @@ class MonthlyTable:
             .repartitionByRange(*place)
             .withColumn("wins", F.lead("is_incoming").over(oldest_first).isNull())
             .where("wins")
+            .drop("is_incoming", "wins")
         )
 
+    def _overwrite(self, rows: DataFrame, emptied: set[Partition]) -> None:
+        self._insert(rows.hint("rebalance", *self._partitioning), overwrite=True)
+        # A dynamic overwrite leaves a partition alone unless it writes to it.
+        nothing = f"SELECT {', '.join('NULL' for _ in self._schema)} WHERE false"
+        for partition in sorted(emptied & set(self.partitions())):
+            named = ", ".join(self._steps(partition))
+            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({named}) {nothing}")
+
     def _stored(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def _stored_in(self, partitions: Collection[Partition]) -> DataFrame:
-        """Every whole partition whose month and bucket each occur among ``partitions``."""
-        stored = self._stored()
-        for level, column in enumerate(self._partitioning):
-            stored = stored.where(one_of(column, sorted({each[level] for each in partitions})))
-        return stored
+    def _is_in(self, partitions: Collection[Partition]) -> Column:
+        """True in exactly these partitions. Spark prunes the others before it lists any file."""
+        period, *bucket = self._partitioning
+        in_period = one_of(period, sorted({partition[0] for partition in partitions}))
+        if not bucket:
+            return in_period
+        buckets = self.layout.dataset_buckets
+        numbers = sorted(period_id * buckets + bucket_id for period_id, bucket_id in partitions)
+        return in_period & one_of(f"{period} * {buckets}L + {bucket[0]}", numbers)
 
     def _partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that ``rows`` belong in. The calendar and the buckets bound them."""
         return set(map(tuple, rows.select(*self._partitioning.values()).distinct().collect()))
 
-    def _registered(self) -> list[Partition]:
-        paths = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return [tuple(int(step.split("=")[1]) for step in path.split("/")) for (path,) in paths]
-
-    def _files(self) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load(self.location).select("path")
+    def _checksums(self, rows: DataFrame) -> dict[Partition, int]:
+        # A hash passes over nulls, so it is told where they are.
+        fields = ", ".join(f"{name}, {name} IS NULL" for name in self._schema.names)
+        sums = rows.groupBy(*self._partitioning).agg(F.expr(f"bit_xor(xxhash64({fields}))"))
+        return {row[:-1]: row[-1] for row in sums.collect()}
+
+    def _steps(self, partition: Partition) -> list[str]:
+        return [f"{column}={value}" for column, value in zip(self._partitioning, partition)]
+
+    def _is_fragmented(self, partition: Partition) -> bool:
+        files, size = self._folder.usage("/".join(self._steps(partition)))
+        return files > _SPARE_FILES + size // _FILE_BYTES
+
+    def _refuse_other_layouts(self) -> None:
+        """Follow the first folder at each level, and raise if one is not named as expected."""
+        below = ""
+        for column in self._partitioning:
+            for name in self._folder.names(below)[:1]:
+                below += f"/{name}"
+                if not name.startswith(f"{column}="):
+                    expected = ", ".join(self._partitioning)
+                    raise ValueError(f"{self.location}{below} is not partitioned by {expected}")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns and types."""

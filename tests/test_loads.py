@@ -10,7 +10,7 @@ from cubemill import schemas
 from cubemill.models import views
 from cubemill.operators.checks import CheckFailed
 from cubemill.plans import builds, loads, upkeep
-from cubemill.warehouse import MonthlyTable
+from cubemill.warehouse import KeyedTable
 from tests.builders import (
     JUNE,
     MARCH,
@@ -106,7 +106,7 @@ def test_retiring_months_survives_a_stop_after_the_archive(spark, warehouse, mon
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(MonthlyTable, "replace_months", stop)
+        patch.setattr(KeyedTable, "replace", stop)
         upkeep.retire_old_months(warehouse, months=2)
     assert (live.read().count(), archive.read().count()) == (7, 2)
 
@@ -128,20 +128,20 @@ def test_archived_responses_read_back_exactly(spark, warehouse):
 
 @pytest.mark.parametrize(
     "make_mart, after_revision",
-    [(builds.change_rate_mart, [202012, 202101, 202112]), (builds.annual_mart, [202001])],
+    [(builds.change_rate_mart, [202012, 202101, 202112]), (builds.annual_mart, [2020])],
 )
 def test_a_mart_update_rebuilds_only_what_changed(spark, warehouse, make_mart, after_revision):
     table, mart = warehouse.raw_cells(), make_mart()
-    table.append(raw(spark, *series(range(100, 125))))
-    mart.update(warehouse)
-    stored_mart = warehouse.table(mart.name, mart.layout)
-    before = stored_mart.month_versions()
+    table.append(raw(spark, *(row for n in range(3) for row in series(range(100, 125), dataset_id=n))))
+    assert len({bucket for _, bucket in mart.update(warehouse)}) > 1
+    before = mart.table(warehouse).versions()
     assert mart.update(warehouse) == []
 
     # The revision bears an older stamp than the rows around it.
     loads.load_cells(warehouse, feed(spark, delivery(1, "50", MARCH, time_code="2020001212")))
-    assert mart.update(warehouse) == after_revision
-    assert sorted(dict(stored_mart.month_versions().items() - before.items())) == after_revision
+    rewritten = mart.update(warehouse)
+    assert rewritten == [(period, rewritten[0][1]) for period in after_revision]
+    assert sorted(dict(mart.table(warehouse).versions().items() - before.items())) == rewritten
 
     table.delete(F.col("time_code") == "2022000101")
     mart.update(warehouse)

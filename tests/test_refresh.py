@@ -12,7 +12,7 @@ from cubemill.plans.refresh import (
     refresh_and_publish,
     work_off_backlog,
 )
-from cubemill.warehouse import MonthlyTable
+from cubemill.warehouse import KeyedTable
 from tests.builders import (
     APRIL,
     FEBRUARY_CODE,
@@ -105,7 +105,7 @@ def test_a_backlog_survives_a_stop_between_table_and_ledger(spark, warehouse, mo
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(MonthlyTable, "append", stop)
+        patch.setattr(KeyedTable, "append", stop)
         work_off_backlog(warehouse, landed, until=APRIL)
     assert values(table.read(), "value_raw") == ["-", "2"]
 
@@ -118,9 +118,9 @@ def test_a_backlog_survives_a_stop_between_table_and_ledger(spark, warehouse, mo
     assert values(ledger, *ledger.columns) == expected
     assert values(table.read(), "value_raw", "loaded_at") == [("-", APRIL), ("3", MAY)]
 
-    versions = table.month_versions()
+    versions = table.versions()
     assert values(work_off_backlog(warehouse, landed), *ledger.columns) == expected
-    assert table.month_versions() == versions
+    assert table.versions() == versions
 
 
 def test_a_run_that_lands_late_does_not_undo_a_newer_one(spark, warehouse):

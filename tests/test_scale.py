@@ -62,10 +62,12 @@ def test_one_scan_one_shuffle_and_no_python(spark, data_dir, plan_of, name):
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
-def test_reading_some_months_prunes_the_others(spark, warehouse, plan_of):
+def test_reading_some_partitions_prunes_the_others(spark, warehouse, plan_of):
     table = warehouse.raw_cells()
-    table.append(raw(spark, *series([1, 2, 3])))
-    assert "PartitionFilters: [month_id" in plan_of(table.read([202001, 202003]))
+    table.append(raw(spark, *series(range(25))))
+    some = table.read(table.partitions()[::2])
+    assert "PartitionFilters: [year_id" in plan_of(some).replace("isnotnull(", "")
+    assert values(some, "value") == [*range(12), 24]
 
 
 def test_a_lookup_is_measured_by_its_content(spark):

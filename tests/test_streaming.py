@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from cubemill.plans.loads import quarantine
 from cubemill.streaming import loads, monitors
 from cubemill.streaming.runner import read_landing
-from cubemill.warehouse import MonthlyTable
+from cubemill.warehouse import KeyedTable
 from tests.builders import (
     APRIL,
     FEBRUARY_CODE,
@@ -45,14 +45,14 @@ def crash_after(monkeypatch):
     """Have a table method do its work and then fail, once, so that its batch is replayed."""
 
     def arrange(method):
-        original = getattr(MonthlyTable, method)
+        original = getattr(KeyedTable, method)
 
         def crashing(*arguments, **options):
             monkeypatch.undo()
             original(*arguments, **options)
             raise InterruptedError
 
-        monkeypatch.setattr(MonthlyTable, method, crashing)
+        monkeypatch.setattr(KeyedTable, method, crashing)
         return pytest.raises(StreamingQueryException)
 
     return arrange

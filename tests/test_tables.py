@@ -1,14 +1,16 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cubemill.models.views import STAGED_CELLS, stage_cells
 from cubemill.operators.checks import CheckFailed
-from cubemill.warehouse import Warehouse
-from tests.builders import APRIL, FEBRUARY_CODE, JUNE, MARCH, MAY, raw, series, stored, values
+from cubemill.warehouse import KeyedTable, Warehouse
+from cubemill.warehouse.folders import Folder
+from tests.builders import APRIL, JUNE, MARCH, MAY, raw, series, stored, values
 
 
-@pytest.fixture(params=["small batch", "large batch"])
+@pytest.fixture(params=["few datasets", "many datasets"])
 def table(request, warehouse):
-    if request.param == "large batch":
+    if request.param == "many datasets":
         request.getfixturevalue("no_broadcast")
     return warehouse.raw_cells()
 
@@ -20,7 +22,7 @@ def files_of(table):
 def test_an_upsert_inserts_replaces_and_leaves_the_rest(spark, table):
     housing, old = stored(200, category_code="0045"), stored(7, time_code="2019000101")
     table.upsert(raw(spark, stored(100, unit="%"), housing, old))
-    versions = table.month_versions()
+    versions = table.versions()
 
     batch = raw(spark, stored(None, loaded_at=MARCH), stored(300, category_code="0054", unit=""))
     for _ in range(2):
@@ -31,8 +33,9 @@ def test_an_upsert_inserts_replaces_and_leaves_the_rest(spark, table):
             ("0045", 200, None, APRIL),
             ("0054", 300, "", APRIL),
         ]
-    assert (profile.rows, profile.months, profile.nulls["value"]) == (2, [202601], 1)
-    assert table.month_versions().items() & versions.items() == {(201901, versions[201901])}
+    assert (profile.rows, profile.nulls["value"]) == (2, 1)
+    assert [year for year, _ in profile.partitions] == [2026]
+    assert [year for (year, _), _ in table.versions().items() & versions.items()] == [2019]
 
 
 def test_a_versioned_upsert_keeps_newer_rows_and_wins_ties(spark, table):
@@ -46,7 +49,7 @@ def test_a_versioned_upsert_keeps_newer_rows_and_wins_ties(spark, table):
 def test_refused_and_empty_batches_write_nothing(spark, warehouse):
     table = warehouse.raw_cells()
     table.append(raw(spark, stored(1)))
-    versions = table.month_versions()
+    versions = table.versions()
     faults = {
         "1 rows with a null area_code": stored(3, area_code=None),
         "1 rows with a null loaded_at": stored(3, dataset_id=2, loaded_at=None),
@@ -57,7 +60,7 @@ def test_refused_and_empty_batches_write_nothing(spark, warehouse):
             with pytest.raises(CheckFailed, match=message):
                 write(raw(spark, stored(2), faulty))
     assert table.upsert(raw(spark)).rows == 0
-    assert table.month_versions() == versions
+    assert table.versions() == versions
 
 
 def test_a_write_whose_tasks_fail_leaves_the_table_as_it_was(spark, warehouse):
@@ -65,15 +68,15 @@ def test_a_write_whose_tasks_fail_leaves_the_table_as_it_was(spark, warehouse):
     table.append(raw(spark, *series([1, 2, 3])))
     failing = F.when(F.col("value") == 3, F.raise_error(F.lit("lost"))).otherwise(F.lit(9))
     with pytest.raises(Exception, match="lost"):
-        table.replace_months([202001, 202002, 202003], table.read().withColumn("value", failing))
+        table.replace(table.partitions(), table.read().withColumn("value", failing))
     assert values(table.read(), "value") == [1, 2, 3]
 
 
-def test_a_delete_empties_months_and_keeps_rows_it_cannot_judge(spark, warehouse):
+def test_a_delete_empties_partitions_and_keeps_rows_it_cannot_judge(spark, warehouse):
     table = warehouse.raw_cells()
-    alone_in_its_month = stored(900, time_code=FEBRUARY_CODE)
+    alone_in_its_year = stored(900, time_code="2025000202")
     kept = [stored(None, area_code="a"), stored(1, area_code="b")]
-    table.append(raw(spark, stored(800), alone_in_its_month, *kept))
+    table.append(raw(spark, stored(800), alone_in_its_year, *kept))
     assert table.delete(F.col("value") > 500) == 2
     assert table.delete(F.col("value") > 500) == 0
 
@@ -88,10 +91,10 @@ def test_buckets_confine_a_load_to_its_datasets(spark, warehouse):
 
     table = opened("split_", buckets=4).raw_cells()
     table.append(raw(spark, *(stored(dataset, dataset_id=dataset) for dataset in range(20))))
-    files, versions = files_of(table), table.month_versions()
+    files, versions = files_of(table), table.versions()
     table.upsert(raw(spark, stored(99, dataset_id=19)))
     assert values(table.read(), "value") == [*range(19), 99]
-    assert table.month_versions() != versions
+    assert table.versions() != versions
     assert len(files & files_of(table)) == 3
 
     assert table.delete(F.col("value") < 99) == 19
@@ -101,6 +104,79 @@ def test_buckets_confine_a_load_to_its_datasets(spark, warehouse):
             opened("wrong_", other_count).raw_cells()
 
 
+@pytest.fixture
+def many_datasets(spark, warehouse):
+    """The default raw table, with a series of 2019 to 2025 in each of 40 datasets."""
+    rows = [row for dataset in range(40) for row in series(range(84), 2019, dataset_id=dataset)]
+    table = warehouse.raw_cells()
+    table.append(raw(spark, *rows))
+    return table
+
+
+def rewritten_by(write, table):
+    before = table.versions()
+    write()
+    return sorted(partition for partition, _ in table.versions().items() - before.items())
+
+
+def test_a_change_to_one_dataset_rewrites_only_its_years_of_its_bucket(spark, many_datasets):
+    table, batch = many_datasets, raw(spark, *series([7] * 60, 2021, category_code="new"))
+    loaded = rewritten_by(lambda: table.upsert(batch), table)
+    bucket = loaded[0][1]
+    assert loaded == [(year, bucket) for year in range(2021, 2026)]
+    assert table.read(loaded).count() < table.read().count() / 6
+
+    one_cell = F.expr("category_code = 'new' AND time_code = '2022000303'")
+    assert rewritten_by(lambda: table.delete(one_cell), table) == [(2022, bucket)]
+
+
+def test_only_the_pairs_of_year_and_bucket_in_a_batch_are_rewritten(spark, many_datasets):
+    batch = raw(spark, *(series([9], 2019 + n, dataset_id=n)[0] for n in range(7)))
+    rewritten = rewritten_by(lambda: many_datasets.upsert(batch), many_datasets)
+    assert len(rewritten) == 7 and len({bucket for _, bucket in rewritten}) > 1
+
+
+def test_only_the_datasets_of_a_batch_are_shuffled(spark, many_datasets, monkeypatch):
+    merge, shuffled = KeyedTable._merge, set()
+
+    def watched(table, stored_rows, *arguments):
+        shuffled.update(values(stored_rows, "dataset_id"))
+        return merge(table, stored_rows, *arguments)
+
+    monkeypatch.setattr(KeyedTable, "_merge", watched)
+    many_datasets.upsert(raw(spark, *(series([-1], dataset_id=n)[0] for n in range(20))))
+    assert shuffled == set(range(20))
+    assert many_datasets.read().selectExpr("count(*)", "count_if(value < 0)").first() == (3360, 20)
+
+
+def test_files_do_not_pile_up_over_ten_loads(spark, warehouse):
+    table = Warehouse(spark, warehouse.root, warehouse.prefix, dataset_buckets=1).raw_cells()
+    table.append(raw(spark, *(stored(0, dataset_id=dataset) for dataset in range(12))))
+    for dataset in range(10):
+        table.upsert(raw(spark, stored(1, dataset_id=dataset)))
+        assert len(table.read().inputFiles()) <= 3
+    assert values(table.read(), "value") == [0] * 2 + [1] * 10
+
+
+def test_opening_a_table_lists_no_data_files(spark, warehouse, many_datasets, monkeypatch):
+    names, listed = Folder.names, []
+    monkeypatch.setattr(Folder, "names", lambda *at: listed.extend(names(*at)) or names(*at))
+    found_by_spark = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
+    before = found_by_spark.METRIC_FILES_DISCOVERED().getCount()
+    reopened = Warehouse(spark, warehouse.root, f"{warehouse.prefix}again_").create_layers()
+    assert reopened.raw_cells().partitions() == many_datasets.partitions()
+    assert found_by_spark.METRIC_FILES_DISCOVERED().getCount() == before
+    assert listed and all("=" in name for name in listed)
+
+
+def test_the_catalog_describes_tables_views_and_columns(spark, warehouse):
+    table = warehouse.raw_cells()
+    stage_cells(warehouse)
+    for name in (table.name, warehouse.name(STAGED_CELLS)):
+        assert spark.catalog.getTable(name).description
+        assert all(at.description or at.isPartition for at in spark.catalog.listColumns(name))
+
+
 def test_odd_codes_come_back_unchanged(spark, warehouse):
     codes = ["", " ", "0002", "2", "a/b=c", "A", "a", "a ", "２０２６000202", "0001000101"]
     rows = raw(spark, *(stored("0.00000001", area_code=code, time_code=code) for code in codes))
@@ -113,3 +189,14 @@ def test_a_published_table_replaces_the_earlier_one(spark, warehouse):
     warehouse.publish_table("marts.figures", raw(spark, stored(1), stored(2, dataset_id=2)))
     warehouse.publish_table("marts.figures", raw(spark, stored(3)).select("value"))
     assert [tuple(row) for row in warehouse.read("marts.figures").collect()] == [(3,)]
+
+
+def test_a_rebuild_that_fails_midway_leaves_the_published_table(spark, warehouse):
+    warehouse.publish_table("marts.figures", spark.range(3))
+    failing = F.when(F.col("id") == 7, F.raise_error(F.lit("lost"))).otherwise(F.col("id"))
+    with pytest.raises(Exception, match="lost"):
+        warehouse.publish_table("marts.figures", spark.range(8).withColumn("id", failing))
+    assert values(warehouse.read("marts.figures"), "id") == [0, 1, 2]
+
+    from_itself = warehouse.read("marts.figures").where("id > 0")
+    assert values(warehouse.publish_table("marts.figures", from_itself), "id") == [1, 2]
