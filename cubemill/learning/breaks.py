@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cubemill.functions.arrays import array_median
-from cubemill.learning.seasons import histories, with_residuals
+from cubemill.learning.seasons import cautious_steps, histories, with_residuals
 from cubemill.operators.series import along_series, index_cells, period_column
 from cubemill.schemas import SERIES
 
@@ -12,25 +12,32 @@ from cubemill.schemas import SERIES
 _DEVIATIONS_PER_MAD = 1.4826
 # Figures are published to one decimal, so less noise than this cannot be told from none.
 _MIN_NOISE = 0.1
-_LEVEL_CELLS = 5
+# Fewer moves than this, beyond those that the season was fitted to, say little about the noise.
+_MIN_FREE_MOVES = 6
+# Of the five figures on each side of a shift three must bear it out, or both if there are only two.
+_LEVEL_CELLS, _AGREEING_CELLS, _FEWEST_CELLS = 5, 3, 2
 _TREND_MONTHS = 18
 _MIN_TREND_MOVES = 12
 
 
 def structural_breaks(
-    raw: DataFrame, level_score: float = 8.0, trend_score: float = 5.0, min_cells: int = 36
+    raw: DataFrame, level_score: float = 8.0, trend_score: float = 5.0
 ) -> DataFrame:
     """A row per break, in the first month of the new level or trend.
 
     Breaks are sought in what is left of a series once its season and usual drift are taken out.
 
-    * ``level``: a move of ``level_score`` times the series' noise that the five figures on either
-      side confirm, which an outlier's are not. ``shift`` is in index points.
+    * ``level``: a move of ``level_score`` times the series' noise that up to five figures on either
+      side confirm, which an outlier's do not. ``shift`` is in index points.
     * ``trend``: the month at which the ordinary moves of the 18 months before and after differ
       most, if by ``trend_score`` standard errors. ``shift`` is in points per month.
+
+    Every series is searched with the figures that it has. A level needs two of them on each side.
+    A trend needs a year on each side, since a shorter one cannot be told from the season. In a
+    calendar month that a series has passed only once, the season is unknown: there a move must
+    stand out from all the series' moves, and must not be undone within the year.
     """
-    series = histories(index_cells(raw)).where(F.size("history") >= min_cells)
-    moves = _with_moves(with_residuals(series))
+    moves = _with_moves(with_residuals(histories(index_cells(raw)), cautious_steps))
     ordinary = F.when(F.col("size") < level_score, F.col("move") / F.col("months"))
     level, trend = F.col("level"), F.col("trend")
     candidates = (
@@ -46,28 +53,61 @@ def structural_breaks(
 
 def _with_moves(cells: DataFrame) -> DataFrame:
     """Add each residual's ``move`` from the one before, and its ``size`` in units of noise."""
-    months = F.col("month") - F.lag("month").over(along_series())
-    move = F.col("residual") - F.lag("residual").over(along_series())
+
+    def since_previous(column: str) -> Column:
+        return F.col(column) - F.lag(column).over(along_series())
+
+    whole, same_season = Window.partitionBy(*SERIES), Window.partitionBy(*SERIES, "season")
+    moves = cells.withColumns(
+        {
+            "months": since_previous("month"),
+            "move": since_previous("residual"),
+            "change": since_previous("value").cast("double"),
+            "season": F.col("month") % 12,
+        }
+    ).withColumns(
+        {
+            "years_seen": F.count_if(F.col("months") == 1).over(same_season),
+            "drift": F.median(F.col("change") / F.col("months")).over(whole),
+        }
+    )
+
     # A random walk strays by the square root of the time that passes.
-    monthly_move = F.abs("move") / F.sqrt("months")
-    noise = F.median(monthly_move).over(Window.partitionBy(*SERIES)) * _DEVIATIONS_PER_MAD
-    moves = cells.withColumns({"months": months, "move": move})
-    return moves.withColumn("size", monthly_move / F.greatest(noise, F.lit(_MIN_NOISE)))
+    stray = F.abs("move") / F.sqrt("months")
+    stray_with_season = F.abs(F.col("change") - F.col("drift") * F.col("months")) / F.sqrt("months")
+    # Each month's step was fitted to one of its moves, which so looks smaller than it is.
+    strays = F.sort_array(F.collect_list(F.when(_knows_season(), stray)).over(whole))
+    fitted = F.size(F.collect_set(F.when(_knows_season(), F.col("season"))).over(whole))
+    spreads = moves.withColumns(
+        {"strays": strays, "fitted": fitted, "with_season": F.median(stray_with_season).over(whole)}
+    )
+    free = F.size("strays") - F.col("fitted")
+    middle = F.get("strays", F.col("fitted") + F.shiftright(free, 1))
+    spread = F.least(F.when(_knows_season() & (free >= _MIN_FREE_MOVES), middle), "with_season")
+    noise = F.greatest(spread * _DEVIATIONS_PER_MAD, F.lit(_MIN_NOISE))
+    return spreads.withColumn("size", stray / noise).drop("strays")
+
+
+def _knows_season() -> Column:
+    return F.col("years_seen") > 1
 
 
 def _with_surroundings(cells: DataFrame) -> DataFrame:
     """Add the residuals, and the totals of the ordinary moves, on either side of each cell."""
 
     def residuals(offsets: range) -> Column:
-        return F.array(*(F.lead("residual", offset).over(along_series()) for offset in offsets))
+        nearby = (F.lead("residual", offset).over(along_series()) for offset in offsets)
+        return F.array_compact(F.array(*nearby))
 
     def move_totals(first: int, last: int) -> Column:
         frame, move = along_series().rangeBetween(first, last), F.col("ordinary")
         totals = {"count": F.count(move), "sum": F.sum(move), "squares": F.sum(move * move)}
         return F.struct(*(total.over(frame).alias(name) for name, total in totals.items()))
 
+    within_a_year = along_series().rangeBetween(-11, 11)
     return cells.withColumns(
         {
+            "moves_nearby": F.collect_list("move").over(within_a_year),
             "residuals_before": residuals(range(-_LEVEL_CELLS, 0)),
             "residuals_after": residuals(range(_LEVEL_CELLS)),
             "moves_before": move_totals(-_TREND_MONTHS, -1),
@@ -78,11 +118,21 @@ def _with_surroundings(cells: DataFrame) -> DataFrame:
 
 def _level_break(min_score: float) -> Column:
     before, after = F.col("residuals_before"), F.col("residuals_after")
-    both_sides_full = before[0].isNotNull() & after[_LEVEL_CELLS - 1].isNotNull()
-    shift = array_median(after) - array_median(before)
-    lasts = F.try_divide(shift, "move").between(0.5, 2)
-    confirmed = F.when(lasts, _break("level", shift, F.col("size")))
-    return F.when((F.col("size") >= min_score) & both_sides_full, confirmed)
+    move, shift = F.col("move"), array_median(after) - array_median(before)
+    halfway = F.col("residual") - move / 2
+
+    def bears_out(side: Column, direction: int) -> Column:
+        agreeing = F.size(F.filter(side, lambda level: (level - halfway) * move * direction > 0))
+        is_unanimous = (agreeing == F.size(side)) & (agreeing >= _FEWEST_CELLS)
+        return (agreeing >= _AGREEING_CELLS) | is_unanimous
+
+    def is_like_move(other: Column) -> Column:
+        return F.try_divide(other, move).between(0.5, 2)
+
+    lasts = bears_out(before, -1) & bears_out(after, 1) & is_like_move(shift)
+    may_be_season = ~_knows_season() & F.exists("moves_nearby", lambda other: is_like_move(-other))
+    confirmed = F.when(lasts & ~may_be_season, _break("level", shift, F.col("size")))
+    return F.when(F.col("size") >= min_score, confirmed)
 
 
 def _trend_break(min_score: float) -> Column:

@@ -4,6 +4,8 @@ A series' *steps* are its median changes into each of the twelve months. They ho
 and its usual drift, and, being medians, ignore typing errors and one-off jumps.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from cubemill.functions.arrays import array_median, array_sum, evaluate_once
 from cubemill.functions.timecodes import calendar_year
 from cubemill.schemas import SERIES
 
+Steps = Callable[[Column], Column]
+
 
 def histories(rows: DataFrame) -> DataFrame:
     """A row per series with its ``history``: its other columns as an array in calendar order."""
@@ -19,8 +23,8 @@ def histories(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*SERIES).agg(in_order.alias("history"))
 
 
-def median_steps(history: Column) -> Column:
-    """The twelve steps of a history as exact decimals, January first; null without a change."""
+def monthly_changes(history: Column) -> Column:
+    """Each ``change`` of a history from one month to the next, with that month's ``season``."""
 
     def change_into(cell: Column, place: Column) -> Column:
         previous = F.get(history, place - 1)
@@ -28,16 +32,45 @@ def median_steps(history: Column) -> Column:
         season = cell["month"] % 12
         return F.when(change.isNotNull(), F.struct(season.alias("season"), change.alias("change")))
 
-    def by_season(changes: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(11)),
-            lambda at: array_median(F.filter(changes, lambda one: one["season"] == at)["change"]),
-        )
+    return F.array_compact(F.transform(history, change_into))
+
+
+def median_steps(history: Column) -> Column:
+    """The twelve steps of a history as exact decimals, January first; null without a change."""
+    return evaluate_once(monthly_changes(history), lambda found: _by_season(found, array_median))
+
 
-    return evaluate_once(F.array_compact(F.transform(history, change_into)), by_season)
+def cautious_steps(history: Column) -> Column:
+    """Like :func:`median_steps`, but a one-off jump cannot pass for the season of a short series.
+
+    A month that was seen once takes the series' median change. One that was seen twice takes
+    whichever of its changes is nearer to that.
+    """
+
+    def steps(changes: Column, typical: Column) -> Column:
+        def step(seen: Column) -> Column:
+            nearer = F.array_min(F.transform(seen, lambda one: F.array(F.abs(one - typical), one)))
+            years = F.size(seen)
+            own = F.when(years > 2, array_median(seen)).when(years == 2, nearer[1])
+            return F.coalesce(own, typical)
+
+        return _by_season(changes, lambda seen: evaluate_once(seen, step))
+
+    def with_typical(changes: Column) -> Column:
+        typical = F.zeroifnull(array_median(changes["change"]).cast("double"))
+        return evaluate_once(typical, lambda change: steps(changes, change))
+
+    return evaluate_once(monthly_changes(history), with_typical)
+
+
+def _by_season(changes: Column, summarise: Callable[[Column], Column]) -> Column:
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(11)),
+        lambda at: summarise(F.filter(changes, lambda one: one["season"] == at)["change"]),
+    )
 
 
-def usual_year(history: Column) -> Column:
+def usual_year(history: Column, steps_of: Steps = median_steps) -> Column:
     """How far a series usually stands above the December before, in each of the twelve months.
 
     A month without a step of its own takes the median step.
@@ -50,7 +83,7 @@ def usual_year(history: Column) -> Column:
             lambda filled: F.transform(filled, lambda _, at: array_sum(F.slice(filled, 1, at + 1))),
         )
 
-    return evaluate_once(median_steps(history).cast("array<double>"), running_totals)
+    return evaluate_once(steps_of(history).cast("array<double>"), running_totals)
 
 
 def usual_rise(year: Column, start: Column, end: Column) -> Column:
@@ -59,12 +92,12 @@ def usual_rise(year: Column, start: Column, end: Column) -> Column:
     return whole_years * year[11] + year[end % 12] - year[start % 12]
 
 
-def with_residuals(series: DataFrame) -> DataFrame:
+def with_residuals(series: DataFrame, steps_of: Steps = median_steps) -> DataFrame:
     """Unnest :func:`histories`, splitting each value into a ``usual`` part and a ``residual``."""
     years = series.select(
         *SERIES,
         "history",
-        usual_year(F.col("history")).alias("year"),
+        usual_year(F.col("history"), steps_of).alias("year"),
         F.col("history")[0]["month"].alias("start"),
     )
     usual = usual_rise(F.col("year"), F.col("start"), F.col("month"))

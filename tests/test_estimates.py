@@ -214,3 +214,25 @@ def test_planted_breaks_are_found_and_outliers_are_not(spark):
     assert is_planted.sum() >= 0.9 * copies
     assert found["shift"][is_planted].median() == pytest.approx(0.8, abs=0.2)
     assert len(found) - len(levels) - is_planted.sum() <= 2
+
+
+def test_the_query_finds_shifts_in_short_series_and_near_the_ends(spark, tmp_path):
+    rng, rows, expected = np.random.default_rng(4), [], [(4, "0002", 2)]
+    for length in (12, 24, 35, 84):
+        months, odd_places = np.arange(length), (0, 1, 6, length - 2, length - 1)
+        plantings = {
+            "none": 0 * months,
+            "high summer": 40 * np.isin(months % 12, [5, 6, 7]),
+            **{f"outlier at {at}": 900 * (months == at) for at in odd_places},
+            **{f"level at {at}": 40 * (months >= at) for at in (2, 6, length - 2)},
+        }
+        for name, planted in plantings.items():
+            figures = (steady(length) + planted + rng.normal(0, 0.2, length).cumsum()).round(1)
+            rows += series(figures, dataset_id=length, category_code=name)
+        expected += [(length, f"level at {at}", at) for at in (2, 6, length - 2)]
+    rows += series([100, 100, 120, 120], dataset_id=4) + series([100], dataset_id=1)
+    raw(spark, *rows).write.parquet(str(tmp_path / "raw_cells.parquet"))
+
+    found = estimates.structural_breaks(spark, str(tmp_path)).where("break_kind = 'level'")
+    place = F.months_between("period", F.lit(date(2020, 1, 1)))
+    assert values(found, "dataset_id", "category_code", place) == sorted(expected)
