@@ -1,5 +1,6 @@
 """Reading the service's JSON bodies with declared schemas. A broken body never fails a job."""
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -21,6 +22,10 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unread",
 }
 _UNREADABLE_CURSOR = -1
+# Besides 0, these cursors say that no page follows.
+_EMPTY_CURSORS = ("", "false", "0.0", "[]", "{}")
+# A name that no body can know.
+_MARK = f"m{uuid.uuid4().hex}"
 
 
 def envelope_result(body: Column) -> Column:
@@ -78,7 +83,8 @@ def page(body: Column, columns: Iterable[str] = tuple(CELL_FIELDS)) -> Column:
     )
 
     def fields(data: Column) -> Column:
-        cursor = F.coalesce(data["RESULT_INF"]["NEXT_KEY"], F.lit("0")).try_cast("bigint")
+        stated = data["RESULT_INF"]["NEXT_KEY"]
+        cursor = F.when(~stated.isin(*_EMPTY_CURSORS), stated.try_cast("bigint")).otherwise(0)
         return F.struct(
             F.coalesce(data["DATA_INF"]["VALUE"], lone_cell).cast(renamed).alias("cells"),
             F.coalesce(cursor, F.lit(_UNREADABLE_CURSOR)).alias("next_key"),
@@ -97,14 +103,16 @@ def _statistical_data(body: Column, value_type: str) -> Column:
 def _whole_document(body: Column, document_type: str) -> Column:
     """An array of one if all of ``body`` is one JSON value of the given type, else null.
 
-    ``from_json`` stops at the end of the first value and ignores what follows. With a marker after
-    the body, it has to get through all of it.
+    ``from_json`` stops at the end of the first value and ignores what follows. The body is
+    therefore put first in a list of two, which is named by a secret mark and ends with it. A body
+    that holds more or less than one value, or closes the list itself, cannot leave it so.
     """
-    wrapped = F.concat(F.lit('{"body":['), body, F.lit('],"ended":true}'))
-    schema = f"body array<{document_type}>, ended boolean, unread string"
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), body, F.lit(f',{{"{_MARK}":null}}]}}'))
+    schema = f"{_MARK} array<{document_type}>, unread string"
 
     def whole(parsed: Column) -> Column:
-        is_whole = parsed["unread"].isNull() & parsed["ended"] & (F.size(parsed["body"]) == 1)
-        return F.when(is_whole, parsed["body"])
+        listed = parsed[_MARK]
+        is_intact = (F.size(listed) == 2) & F.get(listed, 1).cast("string").contains(_MARK)
+        return F.when(parsed["unread"].isNull() & is_intact, F.slice(listed, 1, 1))
 
     return evaluate_once(F.from_json(wrapped, schema, _STRICT_JSON), whole)

@@ -20,6 +20,7 @@ from tests.builders import (
 )
 
 FINE = status_body(0)
+FORGED_ENDINGS = ['],"x":[1', '],"ended":true} <html>', ',{"x":null}]} <html>', ',{}],"x":[1']
 VERDICTS = [
     (None, None, "retryable", "network"),
     (429, "slow down", "retryable", "http"),
@@ -40,6 +41,7 @@ VERDICTS = [
     *((200, body, "fatal", "status") for body in ("{}", "[]", f"[{FINE}]", "5", "null", '""')),
     *((200, body, "fatal", "not_json") for body in (None, "", " ", "<html>", FINE[:-1])),
     *((200, FINE + tail, "fatal", "not_json") for tail in ("}", "]", " x", FINE, f",{FINE}")),
+    *((200, FINE + tail, "fatal", "not_json") for tail in FORGED_ENDINGS),
     (200, FINE.replace('"', "'"), "fatal", "not_json"),
 ]
 
