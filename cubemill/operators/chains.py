@@ -1,11 +1,13 @@
 """Following each run's cursors from page to page without gathering the run in one task.
 
-Cursors only lead forward, so a run's pages are cut into blocks of positions and each block is
-walked by itself. For a run of several blocks, every way through a block is first reduced to
-one link. Those links form a much shorter chain, which is followed in the same way, and which tells
-each block where the real chain enters it.
+Cursors only lead forward, so the pages of a long run are cut into blocks of positions, and each
+block is walked by itself. Every way through a block is first reduced to one link. Those links form
+a shorter chain, which is followed in the same way, and which tells each block where the real chain
+enters it. A block holds a bounded number of pages, so the work is linear in the pages of a run.
 """
 
+from itertools import count, takewhile
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,21 +16,24 @@ from cubemill.operators.joins import join_large
 from cubemill.protocol import FIRST_POSITION
 from cubemill.schemas import RUN
 
-BLOCK_POSITIONS = 500_000
+BLOCK_PAGES = 512
+_ALL_POSITIONS = 2**63 - 1
 _BLOCK = (*RUN, "block")
 
 
-def follow_chains(pages: DataFrame, block_positions: int = BLOCK_POSITIONS) -> DataFrame:
+def follow_chains(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataFrame:
     """The pages reached from position 1, each with ``cells_before``: the cells of earlier pages.
 
     ``pages`` has a row per run and ``start_position``, with its ``cell_count`` and a
     ``next_position`` that is either greater or null. It is read several times. Further columns are
     carried along and should be small.
     """
-    last_position = pages.agg(F.max("start_position")).first()[0] or 0
-    spans = [block_positions]
-    while spans[-1] <= last_position:
-        spans.append(spans[-1] * block_positions)
+    runs = pages.groupBy(*RUN).agg(
+        F.count("*").alias("pages"), F.max("start_position").alias("last")
+    )
+    last_position = runs.where(F.col("pages") > block_pages).agg(F.max("last")).first()[0] or 0
+    widths = (block_pages**level for level in count(1))
+    spans = [*takewhile(lambda width: width <= last_position, widths), _ALL_POSITIONS]
     return _reached(pages, spans)
 
 
@@ -54,7 +59,7 @@ def _reached(links: DataFrame, spans: list[int]) -> DataFrame:
         skipped = F.array_contains("walk.skipped", position)
         return position.between(F.col("entry"), F.col("walk.last")) & ~skipped
 
-    reached = entered.withColumn("walk", _walk()).select(
+    reached = entered.withColumn("walk", _walk(note_skipped=True)).select(
         *_BLOCK, "cells_before", F.inline(F.filter("links", on_chain))
     )
     cells_so_far = F.sum("cell_count").over(Window.partitionBy(*_BLOCK).orderBy("start_position"))
@@ -74,7 +79,7 @@ def _shortcuts(links: DataFrame, blocks: DataFrame, span: int) -> DataFrame:
         .distinct()
         .withColumn("block", _block_of("entry", span))
     )
-    walked = join_large(blocks, entries, _BLOCK).withColumn("walk", _walk())
+    walked = join_large(blocks, entries, _BLOCK).withColumn("walk", _walk(note_skipped=False))
     way_out = F.when(_block_of("walk.wanted", span) > F.col("block"), F.col("walk.wanted"))
     return walked.select(
         *RUN,
@@ -84,7 +89,7 @@ def _shortcuts(links: DataFrame, blocks: DataFrame, span: int) -> DataFrame:
     )
 
 
-def _walk() -> Column:
+def _walk(note_skipped: bool) -> Column:
     """One pass over a block's sorted ``links``, starting at ``entry``."""
 
     def step(walk: Column, link: Column) -> Column:
@@ -96,8 +101,8 @@ def _walk() -> Column:
         )
         jumped_over = (position > F.col("entry")) & (position < walk["wanted"])
         skipped = walk.withField("skipped", F.array_append(walk["skipped"], position))
-        moved = F.when(position == walk["wanted"], followed).when(jumped_over, skipped)
-        return moved.otherwise(walk)
+        moved = F.when(position == walk["wanted"], followed)
+        return (moved.when(jumped_over, skipped) if note_skipped else moved).otherwise(walk)
 
     state = "struct<wanted: bigint, last: bigint, cells: bigint, skipped: array<bigint>>"
     start = F.struct(F.col("entry"), F.lit(None), F.lit(0), F.array()).cast(state)

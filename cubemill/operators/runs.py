@@ -19,7 +19,14 @@ from cubemill.operators.chains import follow_chains
 from cubemill.operators.joins import join_large, join_lookup
 from cubemill.operators.metadata import metadata_window
 from cubemill.operators.responses import classify, settle, unnest_cells
-from cubemill.protocol import DATA_ENDPOINT, FIRST_POSITION, METADATA_ENDPOINT, NOTHING_MATCHED, OK
+from cubemill.protocol import (
+    DATA_ENDPOINT,
+    FIRST_POSITION,
+    HTTP_OK,
+    METADATA_ENDPOINT,
+    NOTHING_MATCHED,
+    OK,
+)
 from cubemill.schemas import CODES, RUN
 from cubemill.scope import WINDOW_MONTHS, Scope
 
@@ -72,7 +79,7 @@ def audit_runs(headers: DataFrame) -> RunAudit:
     """Settle every request, follow every chain and judge every run."""
     requests = cut_lineage(settle(headers, "header"))
     pages = requests.where(F.col("header.page").isNotNull()).select(*_PAGE, "header.page.*")
-    chain = follow_chains(pages)
+    chain = cut_lineage(follow_chains(pages))
 
     link = F.struct("start_position", "next_position", "ending", "cell_count", "lacks_code")
     facts = requests.select(*RUN, "endpoint", "header").unionByName(
@@ -107,11 +114,15 @@ def audit_runs(headers: DataFrame) -> RunAudit:
 def chain_cells(responses: DataFrame, pages: DataFrame, runs: DataFrame) -> DataFrame:
     """The cells on the chains of ``runs``, with ``cell_no`` counting from 1 in chain order.
 
-    Further columns of ``runs`` are repeated on each cell.
+    Further columns of ``runs`` are repeated on each cell. The wanted pages are picked where the
+    responses are scanned, so no other body is sorted or shuffled.
     """
-    wanted = join_lookup(pages, runs, RUN)
-    landed = responses.where(F.col("endpoint") == DATA_ENDPOINT).select(*_PAGE, "body")
-    cells = unnest_cells(join_large(landed.dropDuplicates(list(_PAGE)), wanted, _PAGE))
+    wanted = cut_lineage(join_large(pages, runs, RUN))
+    landed = responses.where(
+        (F.col("endpoint") == DATA_ENDPOINT) & (F.col("http_status") == HTTP_OK)
+    ).select(*_PAGE, "body")
+    picked = join_lookup(landed, wanted.select(*_PAGE), _PAGE, "left_semi", salt=False)
+    cells = unnest_cells(join_large(picked.dropDuplicates(list(_PAGE)), wanted, _PAGE))
     numbered = cells.withColumn("cell_no", F.col("cells_before") + F.col("cell_no"))
     return numbered.drop("start_position", "attempt", "cells_before")
 

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cubemill.operators.chains import follow_chains
 from cubemill.scope import Scope
@@ -25,8 +26,8 @@ def random_links(rng):
     return links
 
 
-@pytest.mark.parametrize("block_positions", [5, 30, 1000])
-def test_blocks_of_any_size_agree_with_a_plain_walk(spark, block_positions):
+@pytest.mark.parametrize("block_pages", [5, 30, 1000])
+def test_blocks_of_any_size_agree_with_a_plain_walk(spark, block_pages):
     rng = random.Random(7)
     runs = {dataset: random_links(rng) for dataset in range(40)}
     expected = []
@@ -37,10 +38,29 @@ def test_blocks_of_any_size_agree_with_a_plain_walk(spark, block_positions):
             position, cells = links[position][0], cells + links[position][1]
 
     pages = [(dataset, MAY, at, *link) for dataset in runs for at, link in runs[dataset].items()]
-    chain = follow_chains(frame(spark, PAGES, pages), block_positions)
+    chain = follow_chains(frame(spark, PAGES, pages), block_pages)
     assert values(chain, "dataset_id", "start_position", "cells_before") == expected
 
 
+def test_a_run_of_200_000_pages_of_which_every_second_is_stray(spark):
+    pages = spark.range(1, 200_001).selectExpr(
+        "1L AS dataset_id",
+        "TIMESTAMP '2026-05-01' AS run_at",
+        "id AS start_position",
+        "id + 2 AS next_position",
+        "1 AS cell_count",
+    )
+    is_in_place = F.expr("start_position = 2 * cells_before + 1")
+    assert follow_chains(pages).groupBy(is_in_place).count().collect() == [(True, 100_000)]
+
+
+def test_an_empty_cursor_ends_the_chain(spark):
+    cursors = [None, 0, "", False, "0", [], "next"]
+    landed = [response(page_body([cell("a")], key), dataset_id=n) for n, key in enumerate(cursors)]
+    states = values(LandedService(responses(spark, *landed)).chains(), "dataset_id", "chain_state")
+    assert [state for _, state in states] == ["complete"] * 6 + ["bad_cursor"]
+
+
 @pytest.fixture(scope="module")
 def service(spark):
     def page(dataset, position, body):
