@@ -26,7 +26,7 @@ Options = argparse.Namespace
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the data fails a check."""
+    """Run one command. The exit status is 1 if the data fails a check or a run has failed."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cubemill").setLevel(logging.INFO)
@@ -49,13 +49,19 @@ def _extract(spark: SparkSession, options: Options) -> None:
     client, now = Client(HttpTransport(options.url)), datetime.now(timezone.utc)
     landed = extract(plan, client, options.landing, now, options.months, options.connections)
     log.info("landed %d responses under %s", landed.count(), options.landing)
+    refresh.require_loadable(landed, options.max_failed_runs)
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Load each dataset's newest landed run, gate, publish the staging view and test."""
     landed = _read(spark, options.landing, schemas.API_RESPONSES)
     refresh.refresh_and_publish(
-        _warehouse(spark, options), landed, window_months=options.months, min_rows=options.min_rows
+        _warehouse(spark, options),
+        landed,
+        window_months=options.months,
+        min_rows=options.min_rows,
+        load_time=options.load_time,
+        max_failed_runs=options.max_failed_runs,
     )
 
 
@@ -78,13 +84,14 @@ def _import(spark: SparkSession, options: Options) -> None:
 
 def _load(spark: SparkSession, options: Options) -> None:
     """Upsert the runs of a feed of cells."""
-    loads.load_runs(_warehouse(spark, options), _read(spark, options.feed, schemas.CELL_FEED))
+    feed = _read(spark, options.feed, schemas.CELL_FEED)
+    loads.load_runs(_warehouse(spark, options), feed, options.load_time)
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Load a range of months from a feed of cells."""
-    feed = _read(spark, options.feed, schemas.CELL_FEED)
-    loads.backfill(_warehouse(spark, options), feed, options.first, options.last)
+    warehouse, feed = _warehouse(spark, options), _read(spark, options.feed, schemas.CELL_FEED)
+    loads.backfill(warehouse, feed, options.first, options.last, load_time=options.load_time)
 
 
 def _marts(spark: SparkSession, options: Options) -> None:
@@ -124,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{folder}", required=True, metavar="PATH")
         if "warehouse" in folders:
             added.add_argument("--prefix", default="", help="put before each layer's name")
-            added.add_argument("--buckets", type=int, default=1, help="parts of each raw month")
+            added.add_argument("--buckets", type=int, help="its number of dataset buckets")
         return added
 
     extracting = command("extract", _extract, "landing")
@@ -141,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--files-per-batch", type=int)
 
     command("import", _import, "warehouse", "cells")
-    command("load", _load, "warehouse", "feed")
+    loading = command("load", _load, "warehouse", "feed")
     backfilling = command("backfill", _backfill, "warehouse", "feed")
     for end in ("--first", "--last"):
         backfilling.add_argument(end, required=True, type=_month, metavar="YYYY-MM")
@@ -151,6 +158,10 @@ def _parser() -> argparse.ArgumentParser:
     retiring = command("retire", _retire, "warehouse")
     for windowed in (extracting, refreshing, catching_up, streaming, retiring):
         windowed.add_argument("--months", type=int, default=WINDOW_MONTHS, help="window length")
+    for judging in (extracting, refreshing):
+        judging.add_argument("--max-failed-runs", type=int, default=0, help="more fail the job")
+    for stamping in (refreshing, loading, backfilling):
+        stamping.add_argument("--load-time", type=_moment, help='"now" or an ISO time to stamp')
 
     querying = command("query", _query, "data")
     querying.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
@@ -162,6 +173,10 @@ def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
+def _moment(text: str) -> datetime:
+    return datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text)
+
+
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 

@@ -1,17 +1,20 @@
 """Typing cells and choosing among deliveries of the same cell."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cubemill.functions.literals import one_of
 from cubemill.functions.numbers import lenient_number
 from cubemill.schemas import CELL_KEY, CODES
 from cubemill.scope import TEST_MEASURE
 
 FEED_ORDER = ("run_at", "feed_id")
+_DATASET_SLOTS = 8192
 
 
 def has_codes() -> Column:
@@ -29,6 +32,19 @@ def cell_number() -> Column:
     return lenient_number(F.col("value_raw"))
 
 
+def within_extent(cells: DataFrame) -> Column:
+    """A filter that keeps at least the rows of the datasets, measures and times of ``cells``.
+
+    It narrows a large table before a join without being a join itself: ranges, which reach a
+    Parquet scan, and the datasets' remainders, of which there is a fixed number.
+    """
+    slot, ranged = f"pmod(dataset_id, {_DATASET_SLOTS})", ("dataset_id", "tab_code", "time_code")
+    ends = (f"struct(min({column}), max({column}))" for column in ranged)
+    slots, *ranges = cells.selectExpr(f"collect_set({slot})", *ends).first()
+    in_range = (F.col(column).between(*bounds) for column, bounds in zip(ranged, ranges))
+    return reduce(and_, in_range, one_of(slot, sorted(slots)))
+
+
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that comes last in ``order`` for each key.
 
@@ -49,7 +65,7 @@ def newest_cells(feed: DataFrame, columns: Sequence[str] = ("value_raw", "unit")
     return last_per_key(keyed, CELL_KEY, FEED_ORDER)
 
 
-def as_raw_rows(cells: DataFrame, loaded_at: Column | None = None) -> DataFrame:
-    """Untyped cells as rows for the raw table, stamped with their run's time or ``loaded_at``."""
-    stamp = F.col("run_at") if loaded_at is None else loaded_at
+def as_raw_rows(cells: DataFrame, load_time: datetime | None = None) -> DataFrame:
+    """Untyped cells as rows for the raw table, stamped with their run's time or ``load_time``."""
+    stamp = F.col("run_at") if load_time is None else F.lit(load_time)
     return cells.withColumns({"value": cell_number(), "loaded_at": stamp})

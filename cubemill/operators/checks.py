@@ -42,21 +42,39 @@ def enforce(report: DataFrame, error: type[CheckFailed] = CheckFailed) -> None:
 
 def min_rows(cells: DataFrame, threshold: int = MIN_ROWS) -> DataFrame:
     """One row: are there at least ``threshold`` cells, test rows aside?"""
-    observed = F.count("*")
-    return cells.where(~is_test_row()).agg(
-        F.lit("min_rows").alias("check_name"),
-        observed.alias("observed"),
-        F.lit(threshold).cast("bigint").alias("threshold"),
-        (observed >= threshold).alias("passed"),
-    )
+    return _gate(cells.where(~is_test_row()).agg(F.count("*").alias("observed")), threshold)
 
 
 def not_null(rows: DataFrame, columns: Sequence[str], table_name: str) -> DataFrame:
     """A row per column with its number of nulls. All columns share one scan."""
-    counts = rows.agg(
-        F.count("*").alias("checked_rows"),
-        *(F.count_if(F.col(name).isNull()).alias(name) for name in columns),
+    return _null_report(rows.agg(*_null_counts(columns)), columns, table_name)
+
+
+def min_rows_and_not_null(
+    cells: DataFrame, threshold: int, columns: Sequence[str], table_name: str
+) -> tuple[DataFrame, DataFrame]:
+    """The reports of :func:`min_rows` and :func:`not_null` from one scan, which happens now."""
+    observed = F.count_if(~is_test_row()).alias("observed")
+    one_row = cells.agg(observed, *_null_counts(columns)).toArrow()
+    counts = cells.sparkSession.createDataFrame(one_row)
+    return _gate(counts, threshold), _null_report(counts, columns, table_name)
+
+
+def _gate(counts: DataFrame, threshold: int) -> DataFrame:
+    return counts.select(
+        F.lit("min_rows").alias("check_name"),
+        "observed",
+        F.lit(threshold).cast("bigint").alias("threshold"),
+        (F.col("observed") >= threshold).alias("passed"),
     )
+
+
+def _null_counts(columns: Sequence[str]) -> list[Column]:
+    nulls = (F.count_if(F.col(name).isNull()).alias(name) for name in columns)
+    return [F.count("*").alias("checked_rows"), *nulls]
+
+
+def _null_report(counts: DataFrame, columns: Sequence[str], table_name: str) -> DataFrame:
     return counts.unpivot("checked_rows", list(columns), "column_name", "null_rows").select(
         F.lit(table_name).alias("table_name"),
         "column_name",

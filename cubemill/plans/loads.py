@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,30 +50,40 @@ def bootstrap(warehouse: Warehouse, existing: DataFrame) -> KeyedTable:
     return table
 
 
-def load_cells(warehouse: Warehouse, feed: DataFrame) -> int:
-    """Upsert each cell key's newest delivery, and return the number of rows written."""
+def load_cells(warehouse: Warehouse, feed: DataFrame, load_time: datetime | None = None) -> int:
+    """Upsert each cell key's newest delivery, and return the number of rows written.
+
+    Every row written, changed or not, is stamped with ``load_time``, or else with its run's time.
+    """
     table = warehouse.raw_cells()
-    written = table.upsert(as_raw_rows(newest_cells(feed)))
+    written = table.upsert(as_raw_rows(newest_cells(feed), load_time))
     log.info("wrote %d rows to %s", written.rows, table.name)
     return written.rows
 
 
-def load_runs(warehouse: Warehouse, feed: DataFrame) -> RunsReport:
+def load_runs(
+    warehouse: Warehouse, feed: DataFrame, load_time: datetime | None = None
+) -> RunsReport:
     """Load the feed's runs, rejecting whole any run in which a cell lacks a code.
 
     Applying runs in order leaves each key with its newest delivery, so one upsert serves for all.
     """
     broken = feed.where(~has_codes()).groupBy(*RUN).agg(F.count("*").alias("rows_without_code"))
     rejected = warehouse.publish_table(REJECTED_RUNS, broken).select(*RUN)
-    accepted = join_lookup(feed, rejected, RUN, "left_anti")
-    report = RunsReport(load_cells(warehouse, accepted), rejected.count())
+    accepted = join_lookup(feed.where(has_codes()), rejected, RUN, "left_anti")
+    report = RunsReport(load_cells(warehouse, accepted, load_time), rejected.count())
     if report.rejected_runs:
         log.warning("rejected %d runs; see %s", report.rejected_runs, warehouse.name(REJECTED_RUNS))
     return report
 
 
 def backfill(
-    warehouse: Warehouse, feed: DataFrame, first: date, last: date, scope: Scope = PRICE_INDEX
+    warehouse: Warehouse,
+    feed: DataFrame,
+    first: date,
+    last: date,
+    scope: Scope = PRICE_INDEX,
+    load_time: datetime | None = None,
 ) -> int:
     """Load the months from ``first`` to ``last``, both included, and return the rows written.
 
@@ -84,7 +94,7 @@ def backfill(
     in_range = F.col("time_code").between(
         monthly_code(first.year, first.month), monthly_code(last.year, last.month)
     )
-    return load_cells(warehouse, feed.where(scope.keeps() & in_range & is_monthly()))
+    return load_cells(warehouse, feed.where(scope.keeps() & in_range & is_monthly()), load_time)
 
 
 def quarantine(warehouse: Warehouse) -> KeyedTable:

@@ -27,6 +27,10 @@ class GateFailed(checks.CheckFailed):
     """The raw table is too small to be published."""
 
 
+class RunsFailed(checks.CheckFailed):
+    """Some runs could not be fetched or loaded. The others have been."""
+
+
 @dataclass(frozen=True)
 class RefreshReport:
     """What a refresh did. ``raw.refresh_problems`` names each failed run and short window."""
@@ -44,17 +48,18 @@ def refresh(
     responses: DataFrame,
     scope: Scope = PRICE_INDEX,
     window_months: int = WINDOW_MONTHS,
+    load_time: datetime | None = None,
 ) -> RefreshReport:
     """Upsert the latest ``window_months`` of each dataset's newest run, as far as it is in scope.
 
     A run loads whole or not at all, and one dataset's failure does not hold up the others. Of a
-    cell that a run repeats, the last counts. Rows are stamped with their run's time, so a repeat
-    changes nothing.
+    cell that a run repeats, the last counts. Rows are stamped with ``load_time``, or else with
+    their run's time, so that a repeat changes nothing.
     """
     newest = newest_runs(responses)
     audit = audit_runs(with_headers(newest, window_months))
     cells = last_per_key(cells_to_load(newest, audit, scope), CELL_KEY, ["cell_no"])
-    written = warehouse.raw_cells().upsert(as_raw_rows(cells))
+    written = warehouse.raw_cells().upsert(as_raw_rows(cells, load_time))
 
     is_loaded = F.col("outcome") == LOADED
     is_short = is_loaded & (F.col("months") < window_months)
@@ -87,20 +92,37 @@ def refresh_and_publish(
     scope: Scope = PRICE_INDEX,
     window_months: int = WINDOW_MONTHS,
     min_rows: int = MIN_ROWS,
+    load_time: datetime | None = None,
+    max_failed_runs: int | None = None,
 ) -> DataFrame:
     """The scheduled job: load, gate on the row count, publish the staging view, test the table.
 
     A failed gate raises :class:`GateFailed`; the load stays, and nothing is published or tested.
-    A failed test raises :class:`~cubemill.operators.checks.CheckFailed`. Returns the view.
+    A failed test raises :class:`~cubemill.operators.checks.CheckFailed`. Old rows pass both, so
+    the job can also raise :class:`RunsFailed` at its end, beyond ``max_failed_runs``. Returns the
+    view.
     """
     table = warehouse.create_layers().raw_cells()
-    refresh(warehouse, responses, scope, window_months)
-    checks.enforce(checks.min_rows(table.read(), min_rows), GateFailed)
+    failed = refresh(warehouse, responses, scope, window_months, load_time).failed_runs
+    required = [*CODES, "loaded_at"]
+    gate, tests = checks.min_rows_and_not_null(table.read(), min_rows, required, table.name)
+    checks.enforce(gate, GateFailed)
     staged = stage_cells(warehouse)
-    checks.enforce(checks.not_null(table.read(), [*CODES, "loaded_at"], table.name))
+    checks.enforce(tests)
+    if max_failed_runs is not None and failed > max_failed_runs:
+        raise RunsFailed(f"{failed} runs were not loaded; see {warehouse.name(REFRESH_PROBLEMS)}")
     return staged
 
 
+def require_loadable(responses: DataFrame, max_failed_runs: int = 0) -> None:
+    """Raise :class:`RunsFailed` if more than so many of the landed runs could not be loaded."""
+    failed = audit_runs(with_headers(responses)).runs.where(F.col("outcome") != LOADED)
+    causes = sorted(failed.groupBy("outcome").agg(F.count("*"), F.min("dataset_id")).collect())
+    if sum(runs for _, runs, _ in causes) > max_failed_runs:
+        listed = (f"{runs} with {cause}, such as dataset {one}" for cause, runs, one in causes)
+        raise RunsFailed(f"runs failed: {'; '.join(listed)}")
+
+
 def load_ledger(warehouse: Warehouse) -> KeyedTable:
     """The table beside the raw table that accounts for every run of a backlog."""
     layout = Layout(

@@ -121,7 +121,7 @@ def load_stamp(
     load_time: datetime = datetime(2026, 9, 1, tzinfo=timezone.utc),
 ) -> DataFrame:
     """Prepare the feed as one batch in which every row bears the same ``load_time``."""
-    batch = as_raw_rows(newest_cells(read_input(spark, data_dir, "cell_feed")), F.lit(load_time))
+    batch = as_raw_rows(newest_cells(read_input(spark, data_dir, "cell_feed")), load_time)
     return batch.select(*CELL_KEY, "value", "value_raw", "unit", "loaded_at")
 
 

@@ -1,5 +1,6 @@
+from cubemill import cli
 from cubemill.cli import main
-from tests.builders import cell, responses, run, values
+from tests.builders import JULY, cell, response, responses, run, status_body, values
 
 
 def test_landed_responses_become_marts_and_a_failed_gate_is_an_exit_status(spark, tmp_path):
@@ -12,6 +13,23 @@ def test_landed_responses_become_marts_and_a_failed_gate_is_an_exit_status(spark
     assert values(spark.table("command_line_marts.annual_index"), "mean_index") == [101.5]
 
 
+def test_a_refresh_loads_what_it_can_and_then_fails_for_a_refused_run(spark, tmp_path):
+    refused = response(status_body(100), endpoint="getMetaInfo", dataset_id=2)
+    responses(spark, *run([cell("1")]), refused).write.parquet(str(tmp_path / "landing"))
+    refresh = ["refresh", "--warehouse", str(tmp_path), "--prefix", "refused_", "--min-rows", "1"]
+    refresh += ["--landing", str(tmp_path / "landing")]
+    assert main([*refresh, "--load-time", JULY.isoformat()]) == 1
+    assert values(spark.table("refused_staging.cells"), "dataset_id", "loaded_at") == [(1, JULY)]
+    assert main([*refresh, "--max-failed-runs", "1"]) == 0
+
+
+def test_an_extract_lands_a_refusal_and_fails(spark, tmp_path, monkeypatch):
+    refusal = 200, status_body(100)
+    monkeypatch.setattr(cli, "HttpTransport", lambda url: lambda *request: refusal)
+    assert main(["extract", "--url", "unused", "--datasets", "7", "--landing", str(tmp_path)]) == 1
+    assert values(spark.read.parquet(str(tmp_path), recursiveFileLookup=True), "dataset_id") == [7]
+
+
 def test_a_query_is_run_by_name(spark, data_dir, tmp_path):
     output = str(tmp_path / "gate")
     assert main(["query", "min_rows_gate", "--data", data_dir, "--output", output]) == 0

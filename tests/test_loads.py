@@ -33,6 +33,12 @@ def test_a_second_bootstrap_neither_doubles_rows_nor_undoes_a_load(spark, wareho
     assert values(loads.bootstrap(warehouse, existing).read(), "value") == [2, 3]
 
 
+def test_a_reload_with_a_later_load_time_advances_the_stamp(spark, warehouse):
+    for load_time in (MARCH, JUNE):
+        loads.load_runs(warehouse, feed(spark, delivery(1, "3")), load_time)
+        assert values(warehouse.raw_cells().read(), "value", "loaded_at") == [(3, load_time)]
+
+
 def test_a_run_with_a_null_code_is_rejected_whole(spark, warehouse):
     cells = feed(
         spark,
@@ -132,7 +138,8 @@ def test_archived_responses_read_back_exactly(spark, warehouse):
 )
 def test_a_mart_update_rebuilds_only_what_changed(spark, warehouse, make_mart, after_revision):
     table, mart = warehouse.raw_cells(), make_mart()
-    table.append(raw(spark, *(row for n in range(3) for row in series(range(100, 125), dataset_id=n))))
+    rows = (row for dataset in range(3) for row in series(range(100, 125), dataset_id=dataset))
+    table.append(raw(spark, *rows))
     assert len({bucket for _, bucket in mart.update(warehouse)}) > 1
     before = mart.table(warehouse).versions()
     assert mart.update(warehouse) == []
