@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cubemill.cluster import cut_lineage
 from cubemill.operators.joins import join_large, join_lookup
 from cubemill.operators.medians import distributed_median
 from cubemill.operators.series import (
@@ -85,7 +86,7 @@ def _weighted(points: Column) -> Column:
 
 def _weighted_groups(raw: DataFrame, weights: DataFrame) -> DataFrame:
     groups = index_cells(raw).where(is_major_group())
-    spending = positive_weights(weights.where(is_major_group()))
+    spending = cut_lineage(positive_weights(weights.where(is_major_group())))
     return join_lookup(groups, spending, SERIES, salt=False)
 
 

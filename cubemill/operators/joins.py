@@ -43,6 +43,9 @@ def join_lookup(
     with a salt, since one key may hold a large share of the rows; pass ``salt=False`` for keys
     that cannot. A salted join shares no partitioning with the steps around it, which leaves
     adaptive execution free to split whatever is still too large.
+
+    Filter ``rows`` beforehand, since Spark moves no filter below the salt. The lookup is read
+    twice, so cut the lineage of one that is costly.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)

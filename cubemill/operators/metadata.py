@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cubemill.cluster import cut_lineage
 from cubemill.functions import bodies
+from cubemill.operators.joins import join_lookup
 from cubemill.operators.responses import answers
 from cubemill.protocol import FIRST_POSITION, METADATA_ENDPOINT, MONTH_SIGN
 from cubemill.schemas import DIMENSIONS, RUN
@@ -61,7 +63,10 @@ def catalog_drift(responses: DataFrame) -> DataFrame:
         F.lead("run_at").over(by_run),
         F.when(F.lag("run_at").over(by_run).isNotNull(), F.col("run_at")),
     )
-    members = unnest_members(run_metadata(responses).withColumn("comparisons", comparisons))
+    # Runs are paired by their keys alone, so the bodies of a dataset never meet in one task.
+    metadata = run_metadata(responses)
+    pairs = cut_lineage(metadata.select(*RUN, comparisons.alias("comparisons")))
+    members = unnest_members(join_lookup(metadata, pairs, RUN, salt=False))
     sides = members.drop("run_at").select("*", F.posexplode("comparisons").alias("side", "run_at"))
 
     listing = F.struct("dimension_no", "member_no", "member_name", "parent_code")

@@ -7,9 +7,10 @@ says so, which lets quarters in too, and a member that is listed twice takes two
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cubemill.cluster import cut_lineage
 from cubemill.functions.literals import one_of
 from cubemill.functions.timecodes import is_monthly, period
-from cubemill.operators.cells import cell_number, newest_cells
+from cubemill.operators.cells import cell_number, has_codes, newest_cells
 from cubemill.operators.joins import join_large, join_lookup
 from cubemill.protocol import MONTH_SIGN
 from cubemill.schemas import CELL_KEY, DIMENSIONS
@@ -58,14 +59,15 @@ def request_code_lists(
 ) -> DataFrame:
     """Per dataset, the comma-separated codes to request: those in scope that it lists.
 
-    A dimension that the scope does not narrow needs no list and gets an empty one.
+    A list is empty if the dataset has no code in scope, and null if the scope does not narrow
+    that dimension.
     """
 
     def listed(column: str) -> Column:
-        dimension, wanted = DIMENSIONS[column], scope.code_lists().get(column, [])
-        is_wanted = (F.col("dimension_id") == dimension) & one_of("code", wanted)
+        dimension, wanted = DIMENSIONS[column], scope.code_lists().get(column)
+        is_wanted = (F.col("dimension_id") == dimension) & one_of("code", wanted or [])
         codes = F.sort_array(F.collect_set(F.when(is_wanted, F.col("code"))))
-        return F.concat_ws(",", codes).alias(f"cd_{dimension}")
+        return F.when(F.lit(wanted is not None), F.concat_ws(",", codes)).alias(f"cd_{dimension}")
 
     lists = catalog.groupBy("dataset_id").agg(
         listed("tab_code"), listed("category_code"), listed("area_code")
@@ -78,9 +80,9 @@ def window_slice(
     feed: DataFrame, catalog: DataFrame, scope: Scope = PRICE_INDEX, months: int = WINDOW_MONTHS
 ) -> DataFrame:
     """The newest figure of every cell that is in ``scope`` and in its dataset's window."""
-    cells = newest_cells(feed.where(scope.keeps()))
-    windowed = join_lookup(cells, dataset_windows(catalog, months), ["dataset_id"])
-    return windowed.where(F.array_contains("window", F.col("time_code"))).select(
+    windows = cut_lineage(dataset_windows(catalog, months))
+    framed = join_lookup(feed.where(scope.keeps() & has_codes()), windows, ["dataset_id"])
+    return newest_cells(framed.where(F.array_contains("window", F.col("time_code")))).select(
         *CELL_KEY,
         period().alias("period"),
         cell_number().alias("index_value"),

@@ -70,6 +70,55 @@ def test_reading_some_partitions_prunes_the_others(spark, warehouse, plan_of):
     assert values(some, "value") == [*range(12), 24]
 
 
+def plan_nodes(rows):
+    """The physical plan as pairs of a node's line and the lines of the nodes below it."""
+
+    def walk(node):
+        children = [node.children().apply(at) for at in range(node.children().size())]
+        below = [pair for child in children for pair in walk(child)]
+        line = f"{node.simpleString(200)} => {node.output().mkString(' ')}"
+        return [(line, [line for line, _ in below]), *below]
+
+    return walk(rows._jdf.queryExecution().executedPlan().initialPlan())
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+@pytest.mark.parametrize(
+    "name", ["upsert_change_summary", "missed_revisions", "unmatched_target_rows", "alerts"]
+)
+def test_the_raw_table_is_narrowed_before_any_shuffle(spark, data_dir, request, name, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcast")
+    if name == "alerts":
+        tables = (read_input(spark, data_dir, table) for table in ("cell_feed", "raw_cells"))
+        result = revision_alerts(*tables)
+    else:
+        result = QUERIES[name](spark, data_dir)
+    assert any(
+        line.startswith("Filter") and "pmod(dataset_id" in line and "loaded_at" in below[0]
+        for line, below in plan_nodes(result)
+        if len(below) == 1
+    )
+
+
+def test_no_bodies_are_gathered_by_dataset(spark, data_dir, no_broadcast):
+    exchanges = [
+        line
+        for line, _ in plan_nodes(QUERIES["catalog_drift"](spark, data_dir))
+        if line.startswith("Exchange")
+    ]
+    assert exchanges and all("run_at" in line.split("=>")[0] for line in exchanges)
+
+
+def test_only_wanted_bodies_are_sorted_or_shuffled(spark, data_dir):
+    moves = [
+        below
+        for line, below in plan_nodes(QUERIES["paged_source_scan"](spark, data_dir))
+        if line.startswith(("Exchange", "Sort")) and any("FileScan" in step for step in below)
+    ]
+    assert moves and all(any("LeftSemi" in step for step in below) for below in moves)
+
+
 def test_a_lookup_is_measured_by_its_content(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT, "1000")
