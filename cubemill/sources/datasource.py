@@ -14,6 +14,7 @@ import json
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 from pyspark.sql.types import StructType
@@ -87,12 +88,14 @@ class _CubeReader(DataSourceReader):
             for stretch in stretches or [{}]
         ]
 
-    def read(self, partition: _Slice | None) -> Iterator[tuple]:
+    def read(self, partition: _Slice | None) -> Iterator[pa.RecordBatch]:
         position = protocol.FIRST_POSITION
         while partition and position:
             cells, position = self._page(partition, position)
-            for cell in cells:
-                yield (partition.dataset_id, *map(cell.get, protocol.CELL_FIELDS.values()))
+            columns = {"dataset_id": pa.repeat(partition.dataset_id, len(cells))}
+            for name, key in protocol.CELL_FIELDS.items():
+                columns[name] = pa.array([_text(cell.get(key)) for cell in cells], pa.string())
+            yield pa.record_batch(columns)
 
     def _page(self, part: _Slice, position: int) -> tuple[list[dict], int]:
         """The cells of the page at ``position``, and the next position, or 0 after the last."""
@@ -115,6 +118,10 @@ class _CubeReader(DataSourceReader):
         return [cells] if isinstance(cells, dict) else cells or [], cursor
 
 
+def _text(value: object) -> str | None:
+    return value if value is None or isinstance(value, str) else json.dumps(value)
+
+
 def _dig(document: dict | None, *path: str) -> object:
     for key in path:
         document = (document or {}).get(key)

@@ -6,6 +6,7 @@ announces at once. So a large dataset is fetched by many tasks, and no body pass
 application that submits the job.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -26,13 +27,16 @@ from cubemill.schemas import API_RESPONSES, DIMENSIONS
 from cubemill.scope import WINDOW_MONTHS, Scope
 from cubemill.sources.client import Client
 
+log = logging.getLogger(__name__)
+
 _PAGE = ("dataset_id", "start_position")
 
 
 def plan_for_scope(datasets: DataFrame, scope: Scope) -> DataFrame:
     """A plan that asks each ``dataset_id`` for all of ``scope``, for use without a catalogue."""
+    narrowed = {column: ",".join(codes) for column, codes in scope.code_lists().items()}
     lists = {
-        f"cd_{dimension}": F.lit(",".join(scope.code_lists().get(column, [])))
+        f"cd_{dimension}": F.lit(narrowed.get(column)).cast("string")
         for column, dimension in DIMENSIONS.items()
     }
     return datasets.select("dataset_id").distinct().withColumns(lists)
@@ -49,11 +53,14 @@ def extract(
     """Fetch one run of every dataset in ``plan`` into a new folder under ``landing``; read it back.
 
     ``plan`` holds code lists, from :func:`plan_for_scope` or from ``rolling.request_code_lists``.
+    A null list asks for every code. A dataset with an empty list has nothing in scope: it is
+    skipped, with a warning.
+
     The months come from each dataset's fresh metadata, and one without any is not asked for data.
     At most ``connections`` requests are under way at a time. Failures are landed like any other
     response; it is the load that judges a run.
     """
-    spark = plan.sparkSession
+    spark, plan = plan.sparkSession, _with_something_to_ask(plan)
     folder = f"{landing.rstrip('/')}/{run_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     waves = (f"{folder}/wave-{number}" for number in count())
 
@@ -80,6 +87,15 @@ def extract(
     return read(folder)
 
 
+def _with_something_to_ask(plan: DataFrame) -> DataFrame:
+    plan = cut_lineage(plan)
+    is_empty = F.lit("").isin(F.col("cd_tab"), F.col("cd_cat01"), F.col("cd_area")).eqNullSafe(True)
+    skipped, example = plan.where(is_empty).agg(F.count("*"), F.min("dataset_id")).first()
+    if skipped:
+        log.warning("skipped %d datasets, such as %d, that list no code in scope", skipped, example)
+    return plan.where(~is_empty)
+
+
 def _announced_pages(responses: DataFrame) -> DataFrame:
     """The positions that pages point to. A first page's size and total point to all the others."""
     pages = page_summaries(responses)
@@ -96,7 +112,7 @@ def _fetch(requests: DataFrame, client: Client, endpoint: str, run_at: datetime)
     def responses(request: dict) -> Iterator[dict]:
         dataset_id, position = (request[name] for name in _PAGE)
         lists = {column: request[f"cd_{dimension}"] for column, dimension in DIMENSIONS.items()}
-        narrowed = {column: codes for column, codes in lists.items() if codes}
+        narrowed = {column: codes for column, codes in lists.items() if codes is not None}
         for attempt in client.attempts(endpoint, dataset_id, position, narrowed):
             yield {
                 **request,

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from cubemill.cluster import ship_with_tasks
 from cubemill.functions.timecodes import monthly_code
-from cubemill.scope import PRICE_INDEX
+from cubemill.operators.rolling import request_code_lists
+from cubemill.schemas import CATALOG_MEMBERS
+from cubemill.scope import PRICE_INDEX, Scope
 from cubemill.sources import client as client_module
 from cubemill.sources.client import APP_ID_VARIABLE, Client, HttpTransport
 from cubemill.sources.datasource import register_service
@@ -45,7 +47,7 @@ class FakeService:
             return 503, ""
         months = parameters["cdTime"].split(",") if "cdTime" in parameters else MONTHS
         cells = [cell("1", time=month) for month in months[start - 1 : start + 4]]
-        following = start + 5 if start + 4 < len(months) else None
+        following = start + 5 if start + 4 < len(months) else (None, "", False)[dataset % 3]
         return 200, page_body(
             cells if len(cells) > 1 else cells[0],
             next_key=1 if dataset == LOOPING else following,
@@ -131,6 +133,16 @@ def test_an_extract_lands_every_attempt_and_reads_back_whole(spark, service, tmp
     assert service.calls()[-1]["cdArea"] == ",".join(PRICE_INDEX.areas)
 
 
+def test_a_dataset_with_nothing_in_scope_is_not_requested(spark, service, tmp_path, caplog):
+    members = [(1, "area", "00000"), (2, "area", "elsewhere")]
+    plan = request_code_lists(frame(spark, CATALOG_MEMBERS, members), Scope(areas=["00000"]))
+    extract(plan, Client(service), str(tmp_path / "landing"), MAY.replace(tzinfo=timezone.utc), 3)
+    metadata, data = service.calls()
+    assert metadata["statsDataId"] == data["statsDataId"] == "0000000001"
+    assert data["cdArea"] == "00000" and "cdTab" not in data
+    assert "skipped 1 datasets, such as 2" in caplog.text
+
+
 @pytest.fixture
 def read_cubes(spark, service):
     register_service(spark, Client(service, waits=[0] * 4))
