@@ -6,7 +6,9 @@ cut is the labelling that best agrees with both: a short line within an article
 a wordy teaser among menus goes with them. Pages are independent, so nothing is shuffled.
 """
 
+import bisect
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubemill.llm.frames import Batches, bounded_sample, derive, map_batches, map_texts
-from cubemill.llm.html_blocks import ARTICLE, FURNITURE, NO_LANDMARK, Block, Element, text_blocks
+from cubemill.llm.html_blocks import (
+    ARTICLE,
+    FURNITURE,
+    MAIN,
+    NO_LANDMARK,
+    Block,
+    Element,
+    text_blocks,
+)
 from cubemill.llm.logistic import fit_logistic
 from cubemill.llm.mincut import source_side
 
@@ -31,13 +41,17 @@ PRIOR_WEIGHTS = {
     "is_legal": -4.0,
 }
 _PROSE_TAGS = frozenset({"blockquote", "p", "pre"})
+_PARTS_OF_A_TEXT = frozenset({"blockquote", "dl", "figure", "li", "ol", "ul"})
 _HEADING_TAGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 _SENTENCE_ENDS = (".", "!", "?", "…", "。", '."', ".”")
 _LEGAL_PHRASES = ("©", "all rights reserved", "privacy policy", "use cookies", "uses cookies")
 
-# Log odds from the markup. They outweigh the looks, which are limited to plus or minus three.
+# Log odds from a block's place, by its landmark: within the body of the page, and outside it.
 _LOOKS_LIMIT = 3.0
-_IN_ARTICLE, _IN_FURNITURE, _BESIDE_ARTICLE = 4.0, -8.0, -4.0
+_IN_BODY = {ARTICLE: 4.0, MAIN: 2.0, NO_LANDMARK: 0.5, FURNITURE: -8.0}
+_OUTSIDE_BODY = {ARTICLE: -3.2, MAIN: -3.2, NO_LANDMARK: -4.0, FURNITURE: -8.0}
+# How much a character of text counts towards making its container the body.
+_TRUST = {ARTICLE: 25, MAIN: 5, NO_LANDMARK: 1, FURNITURE: 0}
 _ADJACENCY, _KINSHIP = 1.6, 0.8
 _FARTHEST_KIN = 8
 _CAPACITY_UNITS = 100
@@ -45,7 +59,7 @@ _CAPACITY_UNITS = 100
 
 @dataclass(frozen=True)
 class BlockClassifier:
-    """Rates a block by its markup and its looks, with ``weights`` as in :data:`PRIOR_WEIGHTS`."""
+    """Rates a block by its place and its looks, with ``weights`` as in :data:`PRIOR_WEIGHTS`."""
 
     weights: tuple[float, ...] = tuple(PRIOR_WEIGHTS.values())
 
@@ -68,15 +82,14 @@ class BlockClassifier:
         fitted = fit_logistic(lambda w: (looks @ w, looks), labels, np.array(cls().weights), 0.1)
         return cls(tuple(fitted.tolist()))
 
-    def log_odds(self, block: Block, page_marks_article: bool) -> float:
-        """How much likelier the block is content than boilerplate, taken by itself."""
-        looks = sum(weight * value for weight, value in zip(self.weights, _looks(block)))
-        looks = max(-_LOOKS_LIMIT, min(_LOOKS_LIMIT, looks))
-        if block.landmark == ARTICLE:
-            return looks + _IN_ARTICLE * (1 - _link_share(block))
-        if block.landmark == FURNITURE:
-            return looks + _IN_FURNITURE
-        return looks + _BESIDE_ARTICLE * (page_marks_article and block.element.tag != "h1")
+    def log_odds(self, blocks: list[Block]) -> Iterator[float]:
+        """How much likelier each block of a page is content than boilerplate, taken by itself."""
+        for block, is_in_body in zip(blocks, _in_body(blocks)):
+            looks = sum(weight * value for weight, value in zip(self.weights, _looks(block)))
+            place = (_IN_BODY if is_in_body else _OUTSIDE_BODY)[block.landmark]
+            # No place speaks for a list of links.
+            place = min(place, place * (1 - _link_share(block)))
+            yield max(-_LOOKS_LIMIT, min(_LOOKS_LIMIT, looks)) + place
 
 
 def extract_main_text(
@@ -102,18 +115,47 @@ def extract_main_text(
 def main_text(page: str, classifier: BlockClassifier = BlockClassifier()) -> str:
     """The main text of one page."""
     blocks = text_blocks(page)
-    marks_article = _marks_article(blocks)
-    preferences = [_capacity(classifier.log_odds(block, marks_article)) for block in blocks]
+    preferences = [_capacity(log_odds) for log_odds in classifier.log_odds(blocks)]
     is_content = source_side(preferences, _smoothness_edges(blocks))
     return "\n".join(block.text for block, keep in zip(blocks, is_content) if keep)
 
 
-def _marks_article(blocks: list[Block]) -> bool:
-    """Whether the markup names an article that is not dwarfed by the unmarked text."""
-    sizes = dict.fromkeys((ARTICLE, NO_LANDMARK, FURNITURE), 0.0)
+def _in_body(blocks: list[Block]) -> list[bool]:
+    """Whether each block lies in one of the page's :func:`_body_parts`, or is its title."""
+    parts = _body_parts(blocks)
+    starts = [part.number for part in parts]
+    is_inside = []
     for block in blocks:
-        sizes[block.landmark] += len(block.text) * (1 - block.link_share)
-    return 4 * sizes[ARTICLE] > sizes[NO_LANDMARK]
+        before = bisect.bisect_right(starts, block.element.number)
+        is_inside.append(before > 0 and block.element.number <= parts[before - 1].end)
+
+    titles = [index for index, block in enumerate(blocks) if block.element.tag == "h1"]
+    if parts and not any(is_inside[index] for index in titles):
+        for index in titles[: bisect.bisect(titles, is_inside.index(True))][-1:]:
+            is_inside[index] = True
+    return is_inside
+
+
+def _body_parts(blocks: list[Block]) -> list[Element]:
+    """The container with the most running text, or the article around it, and any like it."""
+    blocks_in, running_text = Counter(block.element for block in blocks), Counter()
+    for block in blocks:
+        element = block.element
+        is_container = blocks_in[element] > 1 and element.tag not in _PROSE_TAGS
+        container = element if is_container else element.outer_block or element
+        running_text[container] += len(block.text) * (1 - block.link_share) * _TRUST[block.landmark]
+    if not running_text:
+        return []
+
+    body = around = max(running_text, key=running_text.get)
+    while around is not None and body.tag != "article":
+        if around.landmark == ARTICLE or body.tag in _PARTS_OF_A_TEXT:
+            body = around
+        around = around.parent
+    kind = (body.parent, body.tag, body.classes)
+    has_kin = body.tag != "article" and (body.classes or body.tag == "section")
+    kin = (part for part in running_text if (part.parent, part.tag, part.classes) == kind)
+    return sorted({body, *kin}, key=lambda part: part.number) if has_kin else [body]
 
 
 def _link_share(block: Block) -> float:
@@ -143,7 +185,7 @@ def _marked_blocks(batches: Batches) -> Batches:
             (tuple(_looks(block)), block.landmark == ARTICLE)
             for page in batch["html"].drop_null()
             for block in text_blocks(page.as_py())
-            if block.landmark != NO_LANDMARK
+            if block.landmark in (ARTICLE, FURNITURE)
         }
         yield pa.RecordBatch.from_struct_array(pa.array(list(kinds), row_type))
 

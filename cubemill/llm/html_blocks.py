@@ -1,6 +1,7 @@
 """Cutting HTML, however broken, into blocks of text that know their place in the element tree."""
 
 import html
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -35,11 +36,11 @@ _ENDS_SIBLINGS = {
     "tr": {"td", "th", "tr"},
 }
 
-ARTICLE, NO_LANDMARK, FURNITURE = 1, 0, -1
-_ARTICLE_TAGS = frozenset({"article", "main"})
+FURNITURE, NO_LANDMARK, MAIN, ARTICLE = range(4)
 _FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "form", "menu", "nav"})
 # Words in the classes, ids and roles by which authors name the parts of a page.
-_ARTICLE_NAMES = frozenset("article content entry main post prose story".split())
+_MAIN_NAMES = frozenset({"content", "main"})
+_ARTICLE_NAMES = frozenset({"article", "entry", "post", "prose", "story"})
 _FURNITURE_NAMES = frozenset(
     """ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs
     byline comment commentlist comments complementary consent contentinfo cookie cookies copyright
@@ -54,14 +55,20 @@ _MODIFIERS = frozenset({"category", "has", "is", "no", "tag", "with", "without"}
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, with what it inherits from those around it."""
+    """An element, with what it inherits from those around it.
+
+    Elements are numbered as they open, so those within one run from its ``number`` to its ``end``.
+    """
 
     tag: str
-    parent: "Element | None" = field(default=None, repr=False)
+    classes: str = ""
+    number: int = 0
+    end: float = math.inf
     depth: int = 0
     landmark: int = NO_LANDMARK
     is_link: bool = False
     is_hidden: bool = False
+    parent: "Element | None" = field(default=None, repr=False)
     outer_block: "Element | None" = field(default=None, repr=False)
 
     @property
@@ -102,6 +109,7 @@ class _BlockReader:
         self._open_tags: Counter[str] = Counter()
         self._runs: list[tuple[str, Element]] = []
         self._after_break = False
+        self._opened = 0
 
     def text(self, raw: str) -> None:
         if raw and not self._current.is_hidden:
@@ -120,7 +128,8 @@ class _BlockReader:
             self.end_tag("a")
         is_empty = tag in _VOID or (tag in _UNREAD and attributes.endswith("/"))
         if not is_empty:
-            self._current = _child(self._current, tag, attributes)
+            self._opened += 1
+            self._current = _child(self._current, self._opened, tag, attributes)
             self._open_tags[tag] += 1
 
     def end_tag(self, tag: str) -> None:
@@ -132,6 +141,7 @@ class _BlockReader:
             if self._current.tag in _BLOCKS:
                 self.end_block()
             self._open_tags[self._current.tag] -= 1
+            self._current.end = self._opened
             self._current = self._current.parent
 
     def end_block(self) -> None:
@@ -159,33 +169,38 @@ def _decode(raw: str) -> str:
         return html.unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", raw))
 
 
-def _child(parent: Element, tag: str, attributes: str) -> Element:
+def _child(parent: Element, number: int, tag: str, attributes: str) -> Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
     return Element(
         tag,
-        parent,
-        parent.depth + 1,
-        _landmark(parent.landmark, tag, values),
+        values.get("class", ""),
+        number,
+        depth=parent.depth + 1,
+        landmark=_landmark(parent.landmark, tag, values),
         is_link=parent.is_link or (tag == "a" and "href" in values),
         is_hidden=parent.is_hidden or tag in _UNREAD or bool(is_hidden),
+        parent=parent,
         outer_block=parent.block,
     )
 
 
 def _landmark(inherited: int, tag: str, values: dict[str, str]) -> int:
     """What the markup says an element is. Only the page's main part can emerge from furniture."""
-    if tag == "main" or values.get("role") == "main" or values.get("itemprop") == "articleBody":
+    if values.get("itemprop") == "articleBody":
         return ARTICLE
+    if "main" in (tag, values.get("role")):
+        return max(inherited, MAIN)
     if inherited == FURNITURE or tag in ("html", "body"):
         return inherited
     names = _names(values) if values else set()
-    is_page_header = (tag == "header" or "header" in names) and inherited != ARTICLE
     if tag in _FURNITURE_TAGS or names & _FURNITURE_NAMES:
         return FURNITURE
-    if tag in _ARTICLE_TAGS or names & _ARTICLE_NAMES:
+    if tag == "article" or names & _ARTICLE_NAMES:
         return ARTICLE
-    return FURNITURE if is_page_header else inherited
+    if (tag == "header" or "header" in names) and inherited == NO_LANDMARK:
+        return FURNITURE
+    return max(inherited, MAIN) if names & _MAIN_NAMES else inherited
 
 
 def _names(values: dict[str, str]) -> set[str]:

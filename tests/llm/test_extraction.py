@@ -27,8 +27,14 @@ MARKED = f"""<body class="has-sidebar"><header><h1>Site</h1><nav><ul>{MENU}</ul>
     <footer>{FILLER}</footer>"""
 UNMARKED = f"""<div><ul>{MENU}<li>Try our offers of the week now{MENU}</ul></div>
     <div><h1>Title</h1><div>{FIRST}</div><div>Yes.</div><div>{SECOND}</div></div>
+    <div><div><b>Reader</b><p>{FILLER}</div><div><b>Reader</b><p>{FILLER}</div></div>
     <div><div><a href="/a">About</a> | <a href="/b">Contact</a></div>
     <div>&copy; Example</div></div>"""
+IN_A_TABLE = f"""<table><tr><td>{MENU}<td><h1>Title</h1>{FIRST}<br><br>Yes.<br><br>{SECOND}
+    <td><p>{FILLER}</table><p>We use cookies."""
+IN_SECTIONS = f"""<div class="x1"><p>{FILLER}</div><main><h1>Title</h1>
+    <section><p>{FIRST}<p>Yes.</section><section><p>{SECOND}</section>
+    <div class="x2"><div><p>{FILLER}</div><ul>{MENU}</ul></div></main>"""
 
 
 @st.composite
@@ -75,12 +81,14 @@ def test_any_soup_of_tags_can_be_read(parts):
 def test_only_the_article_stays_with_and_without_landmarks(spark, data_dir):
     fitted = BlockClassifier.fit(read_table(spark, data_dir, "pages"))
     assert fitted != BlockClassifier()
-    for classifier, page in product((BlockClassifier(), fitted), (MARKED, UNMARKED)):
+    pages = (MARKED, UNMARKED, IN_A_TABLE, IN_SECTIONS)
+    for classifier, page in product((BlockClassifier(), fitted), pages):
         assert main_text(page, classifier) == f"Title\n{FIRST}\nYes.\n{SECOND}"
 
 
 def test_neighbours_overrule_the_classifier():
-    alone = {at.text: BlockClassifier().log_odds(at, False) for at in text_blocks(UNMARKED)}
+    blocks = text_blocks(UNMARKED)
+    alone = {block.text: odds for block, odds in zip(blocks, BlockClassifier().log_odds(blocks))}
     assert alone["Yes."] < 0 and "Yes." in main_text(UNMARKED)
 
 
