@@ -72,8 +72,8 @@ class PermutationIndex:
         self,
         queries: DataFrame,
         k: int = 10,
-        rerank_share: float = 0.05,
-        min_rerank: int = 200,
+        rerank_share: float = 0.1,
+        min_rerank: int = 300,
         shard_rows: int = 8192,
         block_rows: int = 4096,
     ) -> DataFrame:
