@@ -58,8 +58,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _contract(links: DataFrame) -> DataFrame:
     ends = ("node", "parent")
     downward = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    # Uniting before the shuffle leaves a node one link per task, however many it had.
-    thinned = map_batches(downward, _unite, LINKS)
+    # Uniting before the shuffle leaves a node one link per task, however many it had. Sorting
+    # makes a task that runs again give the same links.
+    thinned = map_batches(downward.sortWithinPartitions(*ends), _unite, LINKS)
     gathered = thinned.repartition("node").sortWithinPartitions(*ends)
     return cut_lineage(map_batches(gathered, _unite, LINKS))
 
