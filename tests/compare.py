@@ -6,17 +6,13 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from cubemill.schemas import INPUT_TABLES
-from cubemill.sources.inputs import input_path
-
 
 def run_sql(sql, data_dir):
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as database:
-        for table in INPUT_TABLES:
-            path = Path(input_path(data_dir, table))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(database.sql(sql))
 
 
