@@ -14,6 +14,8 @@ from cubemill.llm.suffix_arrays import words_at_every_byte
 
 # Windows are taken in blocks that stay in the processor's cache.
 _BLOCK = 1 << 15
+# Anchors that collide only bring more windows together, so 48 bits of their hash are enough.
+_ANCHOR_MASK = np.uint64(2**48 - 1)
 
 
 class Stretches(NamedTuple):
@@ -59,7 +61,7 @@ def _anchor_changes(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
         chosen = (least & place_mask).view(np.int64)
         moved = np.flatnonzero(np.diff(chosen, prepend=previous - origin) != 0)
         changes.append(moved + origin)
-        anchors.append(hashes[chosen[moved]])
+        anchors.append(hashes[chosen[moved]] & _ANCHOR_MASK)
         previous = chosen[-1] + origin
     return np.concatenate(changes), np.concatenate(anchors).view(np.int64)
 

@@ -67,15 +67,16 @@ def remove_repeated_substrings(
     """
     if min_bytes < 8:
         raise ValueError("a repeat must be at least 8 bytes long")
-    key = {name: F.col(name) for name in document_key()}
     data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    corpus = docs.withColumns({**document_key(), "data": data}).select(*key, "data")
+    corpus = docs.withColumns({**document_key(), "data": data}).select(*document_key(), "data")
 
     # Both joins keep every row of the corpus, so that they share one shuffle of the texts.
-    planned, plan = attach(corpus, _plan_passages(corpus, min_bytes, crowd_size), key)
-    wanted = F.col(plan)["stretches"].alias("stretches")
+    same_id = {"doc_id": F.col("doc_id")}
+    planned, plan = attach(corpus, _plan_passages(corpus, min_bytes, crowd_size), same_id)
+    stretches = F.col(plan)["stretches"]
+    wanted = {"data": F.when(stretches.isNotNull(), F.col("data")), "stretches": stretches}
     passages = map_batches(
-        planned.select(*key, F.when(wanted.isNotNull(), F.col("data")).alias("data"), wanted),
+        planned.withColumns(wanted).drop(plan),
         partial(_cut_passages, window=min_bytes),
         "doc_id long, variant int, start long, home long, is_crowded boolean, data binary",
     )
@@ -84,52 +85,49 @@ def remove_repeated_substrings(
         partial(_search_shards, window=min_bytes),
         "doc_id long, variant int, start long, windows long, fingerprint binary",
     )
-    span = F.struct("start", (F.col("start") + F.col("windows") + min_bytes - 1).alias("stop"))
-    spans = _settle_across_shards(verdicts).groupBy(*key).agg(F.collect_set(span).alias("spans"))
+    stop = F.col("start") + F.col("windows") + min_bytes - 1
+    spans = F.collect_set(F.struct("variant", "start", stop.alias("stop"))).alias("spans")
+    removals = _settle_across_shards(verdicts).groupBy("doc_id").agg(spans)
 
-    judged, findings = attach(corpus, spans, key)
-    cut = _cut_spans(F.col("data"), F.sort_array(F.col(findings)["spans"]))
+    judged, findings = attach(corpus, removals, same_id)
+    own = F.filter(F.col(findings)["spans"], lambda span: span["variant"] == F.col("variant"))
+    cut = _cut_spans(F.col("data"), F.sort_array(own))
     size = F.length("data").cast("long").alias("n_bytes")
     return judged.select("doc_id", size, cut.alias("cut")).select("doc_id", "n_bytes", "cut.*")
 
 
 def _plan_passages(corpus: DataFrame, window: int, crowd_size: int) -> DataFrame:
-    """For each document, the ``stretches`` of windows that may repeat, each with its home."""
+    """For each id, the ``stretches`` of windows that may repeat, each with its home."""
+    # In a fixed order, a task that runs again gives each stretch the same salt.
+    in_order = corpus.where(F.col("doc_id").isNotNull()).sortWithinPartitions("doc_id", "variant")
     stretches = map_batches(
-        corpus.where(F.col("doc_id").isNotNull()),
+        in_order.drop("variant"),
         partial(_anchor_texts, window=window),
-        "doc_id long, variant int, start long, windows long, anchor long, salt long, "
-        "recurs boolean",
+        "doc_id long, extent long, salted long, salt long",
     )
-    meeting = Window.partitionBy(F.col("anchor").bitwiseXOR(F.col("salt")))
-    recurring = stored(
-        stretches.withColumn("recurs", F.col("recurs") | (F.count("*").over(meeting) > 1))
-        .where("recurs")
-        .drop("salt", "recurs"),
-        "anchors",
-    )
-    page = F.shiftleft(F.xxhash64("doc_id"), 20) + F.floor(F.col("start") / _PAGE_BYTES)
+    recurs = F.col("salt").isNotNull() | (F.count("*").over(Window.partitionBy("salted")) > 1)
+    anchor = F.col("salted").bitwiseXOR(F.zeroifnull("salt")).alias("anchor")
+    marked = stretches.withColumn("recurs", recurs)
+    recurring = stored(marked.where("recurs").select("doc_id", "extent", anchor), "anchors")
+    start = F.shiftright("extent", 32)
+    page = F.shiftleft(F.xxhash64("doc_id"), 20) + F.floor(start / _PAGE_BYTES)
     homes = recurring.groupBy("anchor").agg(
         F.when(F.count("*") <= crowd_size, F.min(page)).alias("home")
     )
-    stretch = F.struct(
-        "start",
-        "windows",
-        F.coalesce("home", page).alias("home"),
-        F.col("home").isNull().alias("is_crowded"),
-    )
+    is_crowded = F.col("home").isNull().alias("is_crowded")
+    stretch = F.struct("extent", F.coalesce("home", page).alias("home"), is_crowded)
     return (
         join_back(recurring, homes, ["anchor"])
-        .groupBy("doc_id", "variant")
+        .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set(stretch)).alias("stretches"))
     )
 
 
 def _anchor_texts(batches: Batches, window: int) -> Batches:
-    """The stretches of all texts.
+    """The stretches of all texts. An ``extent`` is a start and, in 32 bits, a number of windows.
 
-    An anchor that a batch holds twice is known to recur. Only its first stretch has to tell the
-    other batches so; the rest get a salt, which keeps a frequent anchor from filling one task.
+    An anchor that a batch holds twice is known to recur, and its stretches get a ``salt``, lest a
+    frequent anchor fill a task. The first salt is 0, so that this stretch meets other batches.
     """
     for batch in small_batches(batches, "data", 16 * MIB):
         found = anchored_stretches(*joined_bytes(batch["data"]), window)
@@ -140,12 +138,10 @@ def _anchor_texts(batches: Batches, window: int) -> Batches:
         recurs[by_anchor] |= np.repeat(copies > 1, copies)
         yield pa.record_batch(
             {
-                **_documents(batch, found.text),
-                "start": found.start,
-                "windows": found.stop - found.start,
-                "anchor": found.anchor,
-                "salt": salt,
-                "recurs": recurs,
+                "doc_id": batch["doc_id"].take(found.text),
+                "extent": found.start << 32 | found.stop - found.start,
+                "salted": found.anchor ^ salt,
+                "salt": pa.array(salt, mask=~recurs),
             }
         )
 
@@ -155,9 +151,12 @@ def _cut_passages(batches: Batches, window: int) -> Batches:
     for batch in small_batches((batch.drop_null() for batch in batches), "data", 8 * MIB):
         batch = batch.take(run_bounds(batch["doc_id"].to_numpy(), batch["variant"].to_numpy())[:-1])
         row = batch["stretches"].value_parent_indices().to_numpy()
-        start, windows, home, is_crowded = (
+        extent, home, is_crowded = (
             field.to_numpy(zero_copy_only=False) for field in batch["stretches"].flatten().flatten()
         )
+        # Texts that share an id share a plan. That only adds windows, if they stay within the text.
+        start, last_start = extent >> 32, byte_lengths(batch["data"])[row] - window
+        windows = np.clip(last_start + 1 - start, 0, extent & 2**32 - 1)
         counted = bounds_of(windows)
         runs = run_bounds(row, home, is_crowded, start - counted[:-1])
         first, lengths = runs[:-1], np.diff(counted[runs])
@@ -263,7 +262,7 @@ def _cut(data: bytes, sorted_spans: list[dict]) -> tuple[list[dict], bytes]:
     for span in sorted_spans:
         if not merged or span["start"] > reached:
             kept.append(data[reached : span["start"]])
-            merged.append(span)
+            merged.append({"start": span["start"]})
         merged[-1]["stop"] = reached = max(reached, span["stop"])
     return merged, b"".join([*kept, data[reached:]])
 

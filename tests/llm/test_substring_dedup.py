@@ -16,6 +16,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import (
     documents,
     in_any_order,
+    plan_of,
     prose,
     read_texts,
     uncoalesced,
@@ -58,7 +59,9 @@ def test_the_query_matches_brute_force(spark, data_root):
         for n, (spans, kept) in brute_force.without_repeated_substrings(texts, 100).items()
         for digest in [hashlib.sha256(kept)]
     ]
-    assert sorted(queries.repeated_substrings(spark, data_dir).collect()) == expected
+    result = queries.repeated_substrings(spark, data_dir)
+    assert sorted(result.collect()) == expected
+    assert "ReusedExchange" in plan_of(result), "the texts are shuffled once"
 
 
 @pytest.mark.parametrize("min_bytes, crowd_size", [(100, 1000), (100, 3), (12, 5)])
