@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubemill.llm.packing import Encoding
+from cubemill.llm.encoding import Encoding
 from cubemill.sources.inputs import input_path
 
 

@@ -2,10 +2,9 @@
 
 import bisect
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain, count, pairwise
-from pathlib import Path
+from itertools import chain, count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -14,25 +13,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
-
-from cubemill.llm.batches import (
-    MIB,
-    bounds_of,
-    byte_lengths,
-    slices,
-    small_batches,
-    split_words,
-)
-from cubemill.llm.frames import Batches, map_batches, stored
 
-ID_TYPE = np.dtype("<u4")
+from cubemill.llm.batches import MIB, small_batches
+from cubemill.llm.encoding import ID_TYPE, Encoding
+from cubemill.llm.frames import Batches, map_batches, stored
 
 # A sequence's id is its partition, followed by so many bits that number it there.
 _SERIAL_BITS = 32
 _PARTITIONS_PER_MERGE = 8
-_BYTES_PER_CALL = 2048
-_DIVIDER = " ` "
+_SEQUENCES_PER_BATCH = 256
 _PIECES = pa.schema(
     {
         **dict.fromkeys(["doc_id", "start", "length", "doc_tokens"], pa.int64()),
@@ -43,19 +32,6 @@ _PIECES = pa.schema(
 )
 
 
-@dataclass(frozen=True)
-class Encoding:
-    """How texts become ids: by a ``tokenizers`` file, without special tokens, then ``end_id``.
-
-    Set ``by_word`` for a tokenizer that drops white space and never looks across it. Each distinct
-    word of a batch is then encoded only once, which gives the same ids several times faster.
-    """
-
-    tokenizer_file: str
-    end_id: int
-    by_word: bool = False
-
-
 class Piece(NamedTuple):
     """The ids of a document from its id number ``start`` on."""
 
@@ -155,18 +131,19 @@ def pack_documents(
     """
     if capacity < 1 or open_windows < 1 or max_padding < 0:
         raise ValueError("capacity and open_windows must be positive, and max_padding at least 0")
-    definition = Path(encoding.tokenizer_file).read_text(encoding="utf-8")
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
+    encoder = encoding.shipped(docs.sparkSession)
 
     def pack_partition(batches: Batches) -> Batches:
-        tokenizer = Tokenizer.from_str(shipped.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         first_id = TaskContext.get().partitionId() << _SERIAL_BITS
         packer = BestFitPacker(capacity, open_windows, max_padding, first_id)
-        for batch in small_batches(batches, "text", 40 * MIB):
-            for documents in _encode_documents(batch, tokenizer, encoding):
-                yield _to_rows(chain.from_iterable(map(packer.place, documents)))
+        documents = (
+            Piece(doc_id, len(ids), 0, ids)
+            for batch in small_batches(batches, "text", 40 * MIB)
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder().documents(batch["text"]))
+        )
+        closed = chain.from_iterable(map(packer.place, documents))
+        while windows := list(islice(closed, _SEQUENCES_PER_BATCH)):
+            yield _to_rows(windows)
         yield _to_rows(packer.open, is_leftover=True)
 
     def merge(rows: pa.Table) -> pa.Table:
@@ -200,51 +177,6 @@ def padded_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -
     )
 
 
-def _encode_documents(
-    batch: pa.RecordBatch, tokenizer: Tokenizer, encoding: Encoding
-) -> Iterator[list[Piece]]:
-    """The batch's documents as whole pieces, a few megabytes at a time."""
-    texts, end = batch["text"].fill_null(""), np.array([encoding.end_id], ID_TYPE)
-    if encoding.by_word:
-        units, codes, bounds = split_words(texts)
-    else:
-        units, codes, bounds = texts, np.arange(len(texts)), np.arange(len(texts) + 1)
-    encoded = _encode(units, tokenizer, _encode_joined if encoding.by_word else _encode_each)
-    for part in slices(byte_lengths(texts), 2 * MIB):
-        limits = bounds[part.start : part.stop + 1]
-        in_order = encoded.take(codes[limits[0] : limits[-1]])
-        ids, cuts = in_order.values.to_numpy(), in_order.offsets.to_numpy()[limits - limits[0]]
-        spans = pairwise(cuts.tolist())
-        yield [
-            Piece(doc_id, stop - start + 1, 0, np.concatenate([ids[start:stop], end]))
-            for doc_id, (start, stop) in zip(batch["doc_id"][part].tolist(), spans)
-        ]
-
-
-def _encode(texts: pa.Array, tokenizer: Tokenizer, encode: Callable) -> pa.LargeListArray:
-    parts = [_encode_each([], tokenizer)]
-    for part in slices(byte_lengths(texts), _BYTES_PER_CALL):
-        parts.append(encode(texts[part].to_numpy(zero_copy_only=False).tolist(), tokenizer))
-    ids, lengths = map(np.concatenate, zip(*parts))
-    return pa.LargeListArray.from_arrays(bounds_of(lengths), ids)
-
-
-def _encode_each(texts: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, and how many each text has."""
-    each = [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    return np.fromiter(chain.from_iterable(each), ID_TYPE), np.fromiter(map(len, each), np.int64)
-
-
-def _encode_joined(words: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """Like :func:`_encode_each`, but as one text with a divider before and after every word."""
-    ids, _ = _encode_each([_DIVIDER.join(["", *words, ""])], tokenizer)
-    divider, _ = _encode_each([_DIVIDER], tokenizer)
-    dividers = np.flatnonzero(np.isin(ids, divider))
-    if len(dividers) != len(words) + 1:
-        return _encode_each(words, tokenizer)
-    return np.delete(ids, dividers), np.diff(dividers) - 1
-
-
 def _to_rows(windows: Iterable[Sequence], is_leftover: bool = False) -> pa.RecordBatch:
     rows = []
     for window in windows:

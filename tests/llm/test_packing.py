@@ -1,16 +1,17 @@
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cubemill.llm import inputs, queries
+from cubemill.llm.encoding import ID_TYPE, Encoder, Encoding
 from cubemill.llm.packing import (
-    ID_TYPE,
     BestFitPacker,
-    Encoding,
     Piece,
     merge_leftovers,
     pack_documents,
@@ -84,6 +85,17 @@ def test_odd_texts_get_the_tokenizers_own_ids(spark):
         assert found == {n: encode(text).tobytes() for n, text in enumerate(texts)}
 
 
+def test_remembered_and_forgotten_words_get_the_same_ids(monkeypatch):
+    monkeypatch.setattr("cubemill.llm.encoding._REMEMBERED_BYTES", 20_000)
+    encoding = inputs.training_encoding()
+    remembering = Encoder(encoding, Path(encoding.tokenizer_file).read_text(encoding="utf-8"))
+    encode = encoder(encoding)
+    for words in (100, 300, 50, 2000, 2100):
+        text = prose(1, words)
+        (ids,) = remembering.documents(pa.array([text]))
+        assert ids.tolist() == encode(text).tolist()
+
+
 def test_repeated_and_nameless_rows_are_packed_and_sequences_padded(spark):
     encoding = inputs.training_encoding()
     for rows, size in (([(1, ""), (1, ""), (None, None)], 16), ([(1, "")] * 4, 4)):
