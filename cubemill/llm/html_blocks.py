@@ -3,8 +3,10 @@
 import html
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 _ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*"""
 _MARKUP = re.compile(
@@ -51,6 +53,7 @@ _FURNITURE_NAMES = frozenset(
 )
 # A class such as "has-sidebar" or "tag-social" tells of a state or a subject, not of a part.
 _MODIFIERS = frozenset({"category", "has", "is", "no", "tag", "with", "without"})
+_LONGEST_BANNER = 300
 
 
 @dataclass(eq=False, slots=True)
@@ -89,7 +92,32 @@ class Block:
 
 def text_blocks(page: str) -> list[Block]:
     """The readable blocks of a page in order: references decoded, white space collapsed."""
-    reader, position = _BlockReader(), 0
+    blocks = _read_blocks(page, set())
+    wrappers = _wrappers(blocks)
+    return _read_blocks(page, wrappers) if wrappers else blocks
+
+
+def _wrappers(blocks: list[Block]) -> set[int]:
+    """The numbers of the elements that pass for furniture, yet hold the title and most of the text.
+
+    Some sites put a form around every page, or name a whole layout after its sidebar.
+    """
+    titles = [block for block in blocks if block.element.tag == "h1"]
+    if not titles or any(title.landmark != FURNITURE for title in titles):
+        return set()
+    text = sorted((at.element.number, len(at.text)) for at in blocks if at.link_share < 0.5)
+    numbers, totals = [number for number, _ in text], [0, *accumulate(size for _, size in text)]
+    wrappers, element = set(), titles[-1].element
+    while element.landmark == FURNITURE:
+        first, last = bisect_left(numbers, element.number), bisect_right(numbers, element.end)
+        if totals[last] - totals[first] > max(0.8 * totals[-1], _LONGEST_BANNER):
+            wrappers.add(element.number)
+        element = element.parent
+    return wrappers
+
+
+def _read_blocks(page: str, wrappers: set[int]) -> list[Block]:
+    reader, position = _BlockReader(wrappers), 0
     for markup in _MARKUP.finditer(page):
         reader.text(page[position : markup.start()])
         position = markup.end()
@@ -103,8 +131,9 @@ def text_blocks(page: str) -> list[Block]:
 
 
 class _BlockReader:
-    def __init__(self) -> None:
+    def __init__(self, wrappers: set[int]) -> None:
         self.blocks: list[Block] = []
+        self._wrappers = wrappers
         self._current = Element("html")
         self._open_tags: Counter[str] = Counter()
         self._runs: list[tuple[str, Element]] = []
@@ -131,6 +160,8 @@ class _BlockReader:
             self._opened += 1
             self._current = _child(self._current, self._opened, tag, attributes)
             self._open_tags[tag] += 1
+            if self._opened in self._wrappers:
+                self._current.landmark = self._current.parent.landmark
 
     def end_tag(self, tag: str) -> None:
         """Close the nearest open element of this kind and all in it. A stray end closes nothing."""

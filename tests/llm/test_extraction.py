@@ -81,7 +81,7 @@ def test_any_soup_of_tags_can_be_read(parts):
 def test_only_the_article_stays_with_and_without_landmarks(spark, data_dir):
     fitted = BlockClassifier.fit(read_table(spark, data_dir, "pages"))
     assert fitted != BlockClassifier()
-    pages = (MARKED, UNMARKED, IN_A_TABLE, IN_SECTIONS)
+    pages = (MARKED, UNMARKED, IN_A_TABLE, IN_SECTIONS, f"<form><div id=sidebar-left>{UNMARKED}")
     for classifier, page in product((BlockClassifier(), fitted), pages):
         assert main_text(page, classifier) == f"Title\n{FIRST}\nYes.\n{SECOND}"
 
