@@ -1,12 +1,13 @@
 import gzip
 import io
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import datasource as source
 
 from cubemill.llm import archives, queries
 from cubemill.llm.warc_records import WarcError, encode_record, gzip_member, read_records
-from cubemill.llm.warc_source import WarcReader
+from cubemill.llm.warc_source import WarcReader, WarcWriter
 from tests.llm.corpus import assert_matches_sql, in_any_order, plan_of, prose, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -65,6 +66,18 @@ def test_small_files_share_a_partition_and_hidden_ones_are_ignored(tmp_path):
     assert [[path[-6] for path in part.value] for part in planned] == [["a", "b"], ["c"], ["d"]]
 
 
+@pytest.mark.parametrize("gzip_level", ["0", "6"])
+def test_only_the_accepted_attempt_of_a_task_is_read(tmp_path, gzip_level):
+    writer = WarcWriter({"path": str(tmp_path), "gzip_level": gzip_level, "file_bytes": "1"})
+    rows = pa.record_batch({"record_type": ["resource"] * 2, "payload": [b"a", b"b"]})
+    _lost, aborted, accepted = (writer.write(iter([rows])) for _ in range(3))
+    assert read_with(tmp_path) == []
+    writer.abort([aborted, None])
+    writer.commit([accepted])
+    assert read_with(tmp_path) == ["resource"] * 2
+    assert len(accepted.names) == 2
+
+
 def test_spark_pushes_header_conditions_into_the_scan(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(b"".join(RECORDS))
     condition = "record_type IN ('resource', 'warcinfo') AND content_length > 0"
