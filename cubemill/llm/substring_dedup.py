@@ -182,9 +182,24 @@ def _cut_passages(batches: Batches, window: int) -> Batches:
 
 
 def _search_shards(batches: Batches, window: int) -> Batches:
-    for shard in whole_groups(batches, "home", "data", _SHARD_BYTES):
-        by_document = shard.sort_by([("doc_id", "ascending"), ("variant", "ascending")])
-        yield from _search_shard(by_document, window)
+    """Search each shard. Passages that are whole copies of an earlier one need no sorting."""
+    place = ("doc_id", "variant", "start")
+    order = [*((name, "ascending") for name in place), ("is_crowded", "descending")]
+    for rows in whole_groups(batches, "home", "data", _SHARD_BYTES):
+        shard = rows.sort_by(order)
+        kinds = shard["data"].dictionary_encode().indices.to_numpy()
+        _, firsts = np.unique(kinds, return_index=True)
+        yield from _search_shard(shard.take(firsts), window)
+
+        places = np.column_stack([shard[name].to_numpy() for name in place])
+        copies = shard.filter((places != places[firsts[kinds]]).any(axis=1))
+        yield pa.record_batch(
+            {
+                **{name: copies[name] for name in place},
+                "windows": byte_lengths(copies["data"]) - window + 1,
+                "fingerprint": pa.nulls(len(copies), pa.binary()),
+            }
+        )
 
 
 def _search_shard(shard: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:

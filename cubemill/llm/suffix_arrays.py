@@ -10,7 +10,8 @@ import numpy as np
 from cubemill.llm.batches import bounds_of, ranges
 
 _EMPTY = -1
-_SHORTEST_WAVE, _LONGEST_WAVE = 1 << 10, 1 << 16
+_WAVE_BITS = 14
+_SHORTEST_WAVE, _LONGEST_WAVE = 256, 1 << _WAVE_BITS
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -57,15 +58,15 @@ def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     is_leftmost = np.append(False, is_smaller[1:] & ~is_smaller[:-1])
     leftmost = np.flatnonzero(is_leftmost)
 
-    by_symbol = leftmost[np.argsort(symbols[leftmost], kind="stable")]
+    by_symbol = np.sort(symbols[leftmost].astype(np.int64) << 32 | leftmost) & 2**32 - 1
     _, smaller = _induce(symbols, is_smaller, by_symbol)
-    seeds = smaller[is_leftmost[smaller]]
+    seeds = smaller.compress(is_leftmost.take(smaller))
     names = _name_substrings(symbols, leftmost, np.cumsum(is_leftmost, dtype=np.int32)[seeds] - 1)
     if int(names.max()) + 1 < len(names):
         seeds = leftmost[_sort_suffixes(names)]
 
     larger, smaller = _induce(symbols, is_smaller, seeds)
-    _, holds_larger = _buckets(symbols[~is_smaller], symbols[is_smaller])
+    _, holds_larger = _buckets(symbols.compress(~is_smaller), symbols.compress(is_smaller))
     order = np.empty(len(symbols), np.int32)
     order[holds_larger], order[~holds_larger] = larger, smaller
     return order
@@ -98,7 +99,7 @@ def _induce(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The larger and the smaller suffixes, each in the order that sorted ``seeds`` imply."""
     larger = _sweep(symbols, ~is_smaller, seeds)
-    after_smaller = larger[is_smaller[larger - 1]]
+    after_smaller = larger.compress(is_smaller.take(larger - 1))
     # The second sweep mirrors the first. It cannot reach the last suffix, which is the least.
     is_reached = np.append(is_smaller[:-1], False)
     smaller = _sweep(symbols.max() - symbols, is_reached, after_smaller[::-1])
@@ -118,9 +119,10 @@ def _sweep(symbols: np.ndarray, is_wanted: np.ndarray, seeds: np.ndarray) -> np.
 
     All slots before the first empty one are final, so they are scanned together as one wave.
     """
-    heads, is_induced = _buckets(symbols[is_wanted], symbols[seeds])
-    slots = np.full(len(is_induced), _EMPTY, np.int32)
+    heads, is_induced = _buckets(symbols.compress(is_wanted), symbols.take(seeds))
+    slots = np.full(len(is_induced), _EMPTY)
     slots[~is_induced] = seeds
+    symbol_before = np.roll(np.where(is_wanted, symbols, np.int32(-1)), 1)
     counting = np.arange(_LONGEST_WAVE)
     scanned, reach = 0, _SHORTEST_WAVE
     while scanned < len(slots):
@@ -128,16 +130,16 @@ def _sweep(symbols: np.ndarray, is_wanted: np.ndarray, seeds: np.ndarray) -> np.
         if wave[gap := wave.argmin()] == _EMPTY:
             wave = wave[:gap]
         scanned += len(wave)
-        reach = min(_SHORTEST_WAVE + 4 * len(wave), _LONGEST_WAVE)
-
-        starts = wave - 1
-        starts = starts[is_wanted.take(starts)]
-        keys = symbols.take(starts)
-        by_key = keys.argsort(kind="stable")
-        keys, numbers = keys.take(by_key), counting[: len(keys)]
-        first_equal = numbers.copy()
-        first_equal[1:] *= keys[1:] != keys[:-1]
-        places = heads.take(keys) + numbers - np.maximum.accumulate(first_equal)
-        slots[places] = starts.take(by_key)
-        heads[keys] = places + 1
+        reach = min(_SHORTEST_WAVE + 3 * len(wave), _LONGEST_WAVE)
+
+        # A predecessor is its symbol and its place in the wave. Unwanted ones come out negative.
+        arrivals = symbol_before.take(wave).astype(np.int64) << _WAVE_BITS | counting[: len(wave)]
+        arrivals.sort()
+        arrivals = arrivals[arrivals.searchsorted(0) :]
+        buckets, numbers = arrivals >> _WAVE_BITS, counting[: len(arrivals)]
+        first_in_bucket = numbers.copy()
+        first_in_bucket[1:] *= buckets[1:] != buckets[:-1]
+        places = heads.take(buckets) + numbers - np.maximum.accumulate(first_in_bucket)
+        slots[places] = wave.take(arrivals & _LONGEST_WAVE - 1) - 1
+        heads[buckets] = places + 1
     return slots[is_induced]
