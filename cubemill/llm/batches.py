@@ -10,6 +10,12 @@ import pyarrow.compute as pc
 MIB = 1 << 20
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, since an idle Python worker stays with its executor."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def byte_lengths(values: pa.Array) -> np.ndarray:
     """The size of each string or binary value; 0 for a null."""
     return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)

@@ -17,7 +17,7 @@ from cubemill.llm.batches import MIB, bounds_of, byte_lengths, slices, split_wor
 ID_TYPE = np.dtype("<u4")
 
 _BYTES_PER_CALL = 2048
-_REMEMBERED_BYTES = 64 * MIB
+_REMEMBERED_BYTES = 32 * MIB
 _DIVIDER = " ` "
 
 # The ids of some texts end to end, and how many each text has.
@@ -62,6 +62,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._narrow_type = pa.uint16() if self._tokenizer.get_vocab_size() < 2**16 else pa.uint32()
         self._divider, _ = self._each([_DIVIDER])
         self._words = pa.array([], pa.string())
         self._word_ids = self._encode(self._words, self._each)
@@ -81,7 +82,7 @@ class Encoder:
             for start, stop in pairwise(cuts.tolist()):
                 yield np.concatenate([ids[start:stop], self._end])
 
-    def _recall(self, words: pa.Array) -> pa.LargeListArray:
+    def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. New ones are encoded, and remembered while there is room."""
         places = pc.index_in(self._words, value_set=words)
         rows = np.full(len(words), -1)
@@ -93,12 +94,12 @@ class Encoder:
             self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
         return word_ids.take(rows)
 
-    def _encode(self, texts: pa.Array, how: Callable[[list[str]], _Encoded]) -> pa.LargeListArray:
+    def _encode(self, texts: pa.Array, how: Callable[[list[str]], _Encoded]) -> pa.ListArray:
         parts = [self._each([])]
         for part in slices(byte_lengths(texts), _BYTES_PER_CALL):
             parts.append(how(texts[part].to_numpy(zero_copy_only=False).tolist()))
         ids, lengths = map(np.concatenate, zip(*parts))
-        return pa.LargeListArray.from_arrays(bounds_of(lengths), ids)
+        return pa.ListArray.from_arrays(bounds_of(lengths), pa.array(ids, self._narrow_type))
 
     def _each(self, texts: list[str]) -> _Encoded:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

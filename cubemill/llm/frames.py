@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubemill.cluster import cut_lineage, new_shared_folder, ship_with_tasks
-from cubemill.llm.batches import MIB, byte_lengths, slices
+from cubemill.llm.batches import MIB, byte_lengths, release_memory, slices
 from cubemill.operators.joins import join_large
 
 Batches = Iterator[pa.RecordBatch]
@@ -16,7 +16,12 @@ Batches = Iterator[pa.RecordBatch]
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function of this library, which executors need not have installed."""
     ship_with_tasks()
-    return rows.mapInArrow(function, schema)
+
+    def over_batches(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(over_batches, schema)
 
 
 def map_texts(
@@ -28,7 +33,9 @@ def map_texts(
     @F.arrow_udf(returns)
     def over_texts(batch: pa.Array) -> pa.Array:
         parts = slices(byte_lengths(batch), limit)
-        return pa.concat_arrays([function(batch[part]) for part in parts])
+        values = pa.concat_arrays([function(batch[part]) for part in parts])
+        release_memory()
+        return values
 
     return over_texts(F.coalesce(texts.cast("string"), F.lit("")))
 

@@ -161,7 +161,8 @@ def _components(
 
     def confirmed(seats: DataFrame) -> DataFrame:
         cells = gathered_by(join_large(seats, texts, ["doc_id"]), "cell")
-        return map_batches(cells, partial(_link_cells, similarity=similarity), LINKS)
+        # Without the cut, a task would need a second Python worker to unite what this one finds.
+        return cut_lineage(map_batches(cells, partial(_link_cells, similarity=similarity), LINKS))
 
     around_leaders = connected_components(confirmed(_leader_cells(candidates, cell_seats)))
     tiles = _undecided_tiles(_with_component(candidates, around_leaders), cell_seats)
@@ -171,7 +172,7 @@ def _components(
         "cell long, doc_id long, component_id long",
     )
     links = around_leaders.union(confirmed(remaining.distinct()))
-    return connected_components(links.union(copies.select("node", "parent")))
+    return connected_components(links.union(copies.drop("digest")))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
