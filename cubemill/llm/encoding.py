@@ -17,7 +17,7 @@ from cubemill.llm.batches import MIB, bounds_of, byte_lengths, slices, split_wor
 ID_TYPE = np.dtype("<u4")
 
 _BYTES_PER_CALL = 2048
-_REMEMBERED_BYTES = 32 * MIB
+_REMEMBERED_BYTES = 48 * MIB
 _DIVIDER = " ` "
 
 # The ids of some texts end to end, and how many each text has.

@@ -138,7 +138,7 @@ def pack_documents(
         packer = BestFitPacker(capacity, open_windows, max_padding, first_id)
         documents = (
             Piece(doc_id, len(ids), 0, ids)
-            for batch in small_batches(batches, "text", 12 * MIB)
+            for batch in small_batches(batches, "text", 20 * MIB)
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder().documents(batch["text"]))
         )
         closed = chain.from_iterable(map(packer.place, documents))
