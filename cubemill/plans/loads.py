@@ -56,7 +56,7 @@ def load_cells(warehouse: Warehouse, feed: DataFrame, load_time: datetime | None
     Every row written, changed or not, is stamped with ``load_time``, or else with its run's time.
     """
     table = warehouse.raw_cells()
-    written = table.upsert(as_raw_rows(newest_cells(feed), load_time))
+    written = table.upsert(as_raw_rows(newest_cells(feed), load_time), is_grouped=True)
     log.info("wrote %d rows to %s", written.rows, table.name)
     return written.rows
 

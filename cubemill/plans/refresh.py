@@ -59,7 +59,7 @@ def refresh(
     newest = newest_runs(responses)
     audit = audit_runs(with_headers(newest, window_months))
     cells = last_per_key(cells_to_load(newest, audit, scope), CELL_KEY, ["cell_no"])
-    written = warehouse.raw_cells().upsert(as_raw_rows(cells, load_time))
+    written = warehouse.raw_cells().upsert(as_raw_rows(cells, load_time), is_grouped=True)
 
     is_loaded = F.col("outcome") == LOADED
     is_short = is_loaded & (F.col("months") < window_months)
@@ -158,7 +158,7 @@ def work_off_backlog(
 
     with cached(as_raw_rows(cells)) as rows:
         newest = last_per_key(rows, CELL_KEY, ["run_at"])
-        table.upsert(_without_overtaken(newest, audit.runs, table, recorded))
+        table.upsert(_without_overtaken(newest, audit.runs, table, recorded), is_grouped=True)
         counts = rows.groupBy(*RUN).agg(
             F.count("*").alias("written_rows"),
             F.count_if(F.col("value").isNull()).alias("missing_values"),

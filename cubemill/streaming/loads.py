@@ -4,6 +4,8 @@ Old months are revised on purpose and releases arrive weeks late, so there is no
 arrival order, batch boundaries and restarts do not change any result.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,8 @@ def upsert_cells(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
     def apply(batch: DataFrame) -> None:
         set_aside(warehouse, batch.where(~has_codes()).withColumn("reason", F.lit("null_code")))
-        table.upsert(as_raw_rows(newest_cells(batch)), newest_by=["loaded_at", "feed_id"])
+        newest = as_raw_rows(newest_cells(batch))
+        table.upsert(newest, newest_by=["loaded_at", "feed_id"], is_grouped=True)
 
     catch_up(feed.drop("footnote", "received_at"), warehouse, "cell_upsert", apply)
     return table.read()
@@ -66,7 +69,7 @@ def apply_releases(
         waiting = join_lookup(inbox.read_beside(runs), runs, RUN, "left_semi")
         cells = cells_to_load(waiting, audit_runs(waiting), scope)
         newest = last_per_key(cells, CELL_KEY, ["run_at", "cell_no"])
-        table.upsert(as_raw_rows(newest), newest_by=["loaded_at"])
+        table.upsert(as_raw_rows(newest), newest_by=["loaded_at"], is_grouped=True)
 
     catch_up(responses, warehouse, "releases", apply)
     return table.read()
@@ -102,5 +105,5 @@ def maintain_annual_mart(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
             "max_index": F.array_max("figures"),
         }
     )
-    catch_up(summaries, warehouse, "annual_mart", mart.upsert)
+    catch_up(summaries, warehouse, "annual_mart", partial(mart.upsert, is_grouped=True))
     return mart.read()

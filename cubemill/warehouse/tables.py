@@ -91,22 +91,24 @@ class KeyedTable:
 
         return {partition: version(partition) for partition in self.partitions()}
 
-    def check(self, batch: DataFrame, also_count: Sequence[str] = ()) -> BatchProfile:
+    def check(
+        self, batch: DataFrame, also_count: Sequence[str] = (), is_grouped: bool = False
+    ) -> BatchProfile:
         """Profile a batch in one pass; raise :class:`CheckFailed` for a null or repeated key.
 
-        Nulls are counted in the key, the required columns and those in ``also_count``.
+        Nulls are counted in the key, the required columns and those in ``also_count``. A batch
+        that ``is_grouped`` by the key cannot repeat one, so its keys are not shuffled again.
         """
         key = self.layout.key
         columns = list(dict.fromkeys([*key, *self.layout.required, *also_count]))
         counts = {"rows": "true", **{f"null_{name}": f"{name} IS NULL" for name in columns}}
-        partitions = (
-            self._conform(batch)
-            .groupBy(*self._partitioning, *key)
-            .agg(*(F.expr(f"count_if({which}) AS {name}") for name, which in counts.items()))
-            .groupBy(*self._partitioning)
-            .agg(F.count("*").alias("keys"), *(F.expr(f"sum({name}) AS {name}") for name in counts))
-            .collect()
-        )
+        flags = (f"bigint({which}) AS {name}" for name, which in counts.items())
+        sums = [F.expr(f"sum({name}) AS {name}") for name in counts]
+        keys = self._conform(batch).selectExpr(*self._partitioning, *key, *flags)
+        if not is_grouped:
+            keys = keys.groupBy(*self._partitioning, *key).agg(*sums)
+        by_partition = keys.groupBy(*self._partitioning)
+        partitions = by_partition.agg(F.count("*").alias("keys"), *sums).collect()
         total = {name: sum(row[name] for row in partitions) for name in ("keys", *counts)}
         nulls = {name: total[f"null_{name}"] for name in columns}
         faults = {f"a null {name}": nulls[name] for name in (*key, *self.layout.required)}
@@ -131,7 +133,9 @@ class KeyedTable:
             self.append(batch if stored.isEmpty() else unmatched(batch, stored, self.layout.key))
         return profile
 
-    def upsert(self, batch: DataFrame, newest_by: Sequence[str] = ()) -> BatchProfile:
+    def upsert(
+        self, batch: DataFrame, newest_by: Sequence[str] = (), is_grouped: bool = False
+    ) -> BatchProfile:
         """Check the batch, insert its new keys and replace the other stored rows, nulls included.
 
         With ``newest_by``, a stored row that is greater in those columns stays. A refused batch,
@@ -139,11 +143,13 @@ class KeyedTable:
         and written, and in a table with buckets only the batch's own datasets are shuffled.
         """
         with cached(self._conform(batch)) as incoming:
-            profile = self.check(incoming, also_count=self._schema.names)
-            if profile.rows:
-                contested, bystanders = self._split_stored(incoming, profile.partitions)
+            profile = self.check(incoming, self._schema.names, is_grouped)
+            if occupied := profile.partitions & set(self.partitions()):
+                contested, bystanders = self._split_stored(incoming, occupied)
                 merged = self._merge(contested, incoming, newest_by)
                 self._insert(merged.unionByName(bystanders), overwrite=True)
+            elif profile.rows:
+                self._overwrite(incoming, emptied=set())
         return profile
 
     def delete(self, condition: Column) -> int:
@@ -174,12 +180,12 @@ class KeyedTable:
 
         A fragmented partition is merged whole, which keeps the number of files from growing.
         """
-        stored, written = self.whole_rows(partitions), partitions & set(self.partitions())
-        if not (self.layout.dataset_buckets and written):
+        stored = self.whole_rows(partitions)
+        if not self.layout.dataset_buckets:
             return stored, stored.limit(0)
         datasets = incoming.select("dataset_id", F.lit(True).alias("is_sent")).distinct()
         marked = join_lookup(stored, datasets, ["dataset_id"], "left")
-        fragmented = [partition for partition in written if self._is_fragmented(partition)]
+        fragmented = [partition for partition in partitions if self._is_fragmented(partition)]
         merges = F.col("is_sent").isNotNull() | self._is_in(fragmented)
         return marked.where(merges).drop("is_sent"), marked.where(~merges).drop("is_sent")
 
