@@ -11,7 +11,7 @@ from cubemill import schemas
 from cubemill.cluster import session_builder
 from cubemill.operators.checks import CheckFailed
 from cubemill.operators.rolling import request_code_lists
-from cubemill.plans import builds, loads, refresh, upkeep
+from cubemill.plans import builds, loads, refresh, upkeep, verdict
 from cubemill.queries import all_queries
 from cubemill.scope import MIN_ROWS, PRICE_INDEX, WINDOW_MONTHS
 from cubemill.sources.client import Client, HttpTransport
@@ -65,6 +65,20 @@ def _refresh(spark: SparkSession, options: Options) -> None:
     )
 
 
+def _verdict(spark: SparkSession, options: Options) -> None:
+    """Load each dataset's newest landed run, and report which datasets stay stale and why."""
+    warehouse = _warehouse(spark, options)
+    ended = verdict.refresh_with_verdict(
+        warehouse,
+        _read(spark, options.landing, schemas.API_RESPONSES),
+        options.load_time,
+        window_months=options.months,
+        min_rows=options.min_rows,
+    )
+    log.info("%s; see %s", ended.job_state, warehouse.name(verdict.REFRESH_VERDICT))
+    ended.enforce()
+
+
 def _backlog(spark: SparkSession, options: Options) -> None:
     """Load every landed run that the ledger does not hold yet."""
     landed = _read(spark, options.landing, schemas.API_RESPONSES)
@@ -142,7 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     which.add_argument("--catalog", metavar="PATH")
 
     refreshing = command("refresh", _refresh, "warehouse", "landing")
-    refreshing.add_argument("--min-rows", type=int, default=MIN_ROWS)
+    reporting = command("verdict", _verdict, "warehouse", "landing")
+    for gated in (refreshing, reporting):
+        gated.add_argument("--min-rows", type=int, default=MIN_ROWS)
     catching_up = command("backlog", _backlog, "warehouse", "landing")
     streaming = command("stream", _stream, "warehouse", "landing")
     streaming.add_argument("--files-per-batch", type=int)
@@ -156,12 +172,13 @@ def _parser() -> argparse.ArgumentParser:
     command("marts", _marts, "warehouse")
     command("purge", _purge, "warehouse")
     retiring = command("retire", _retire, "warehouse")
-    for windowed in (extracting, refreshing, catching_up, streaming, retiring):
+    for windowed in (extracting, refreshing, reporting, catching_up, streaming, retiring):
         windowed.add_argument("--months", type=int, default=WINDOW_MONTHS, help="window length")
     for judging in (extracting, refreshing):
         judging.add_argument("--max-failed-runs", type=int, default=0, help="more fail the job")
-    for stamping in (refreshing, loading, backfilling):
+    for stamping in (refreshing, reporting, loading, backfilling):
         stamping.add_argument("--load-time", type=_moment, help='"now" or an ISO time to stamp')
+    reporting.set_defaults(load_time="now")
 
     querying = command("query", _query, "data")
     querying.add_argument("name", choices=sorted(all_queries()), metavar="NAME")

@@ -110,13 +110,18 @@ def refresh_and_publish(
     staged = stage_cells(warehouse)
     checks.enforce(tests)
     if max_failed_runs is not None and failed > max_failed_runs:
-        raise RunsFailed(f"{failed} runs were not loaded; see {warehouse.name(REFRESH_PROBLEMS)}")
+        require_loaded(warehouse.read(REFRESH_PROBLEMS))
     return staged
 
 
 def require_loadable(responses: DataFrame, max_failed_runs: int = 0) -> None:
     """Raise :class:`RunsFailed` if more than so many of the landed runs could not be loaded."""
-    failed = audit_runs(with_headers(responses)).runs.where(F.col("outcome") != LOADED)
+    require_loaded(audit_runs(with_headers(responses)).runs, max_failed_runs)
+
+
+def require_loaded(runs: DataFrame, max_failed_runs: int = 0) -> None:
+    """Raise :class:`RunsFailed`, naming each cause, if too many ``runs`` have a bad ``outcome``."""
+    failed = runs.where(F.col("outcome") != LOADED)
     causes = sorted(failed.groupBy("outcome").agg(F.count("*"), F.min("dataset_id")).collect())
     if sum(runs for _, runs, _ in causes) > max_failed_runs:
         listed = (f"{runs} with {cause}, such as dataset {one}" for cause, runs, one in causes)

@@ -1,17 +1,20 @@
 """Batch loads and housekeeping, each on a warehouse of its own."""
 
 import logging
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubemill.models import views
 from cubemill.plans import loads, refresh, upkeep
+from cubemill.plans.verdict import refresh_with_verdict
 from cubemill.queries.scratch import working_copy
 from cubemill.sources.inputs import read_input
 from cubemill.streaming.replay import midway
 from cubemill.warehouse import Warehouse
+from cubemill.warehouse.dictionary import describe
+from cubemill.warehouse.layers import CELLS
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +26,18 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.bootstrap(warehouse, existing).read()
 
 
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the raw table's and the staging view's columns: types, descriptions and nulls.
+
+    Both are described in the catalog while still empty, and read back after the import.
+    """
+    warehouse = Warehouse.scratch(spark)
+    bookkeeping = warehouse.raw_cells().layout.bookkeeping
+    views.stage_cells(warehouse)
+    loads.bootstrap(warehouse, read_input(spark, data_dir, "raw_cells"))
+    return describe(warehouse, CELLS, bookkeeping).union(describe(warehouse, views.STAGED_CELLS))
+
+
 def rolling_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monthly load of each dataset's newest landed run, and return the raw table."""
     warehouse = working_copy(spark, data_dir)
@@ -40,6 +55,18 @@ def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.sql(views.staged_cells_sql(warehouse)).where(F.lit(False))
 
 
+def refresh_verdict(
+    spark: SparkSession,
+    data_dir: str,
+    load_time: datetime = datetime(2026, 9, 1, tzinfo=timezone.utc),
+    retry_after: timedelta = timedelta(minutes=5),
+) -> DataFrame:
+    """Run the monthly load and a retry of it, and report which datasets stay stale and why."""
+    warehouse, landed = working_copy(spark, data_dir), read_input(spark, data_dir, "api_responses")
+    refresh.refresh(warehouse, landed, load_time=load_time)
+    return refresh_with_verdict(warehouse, landed, load_time + retry_after).datasets
+
+
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a backlog of runs with a stop and a restart midway, and return the load ledger."""
     warehouse, landed = working_copy(spark, data_dir), read_input(spark, data_dir, "api_responses")
