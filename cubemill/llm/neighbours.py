@@ -23,16 +23,19 @@ from cubemill.llm.batches import bounds_of, ranges
 from cubemill.llm.frames import Batches, bounded_sample, map_batches, stored
 
 _VECTORS_AT_ONCE = 1024
+_MAX_PIVOTS = np.iinfo(np.int16).max
 _NEIGHBOURS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """The ``vec_id`` and ``embedding``, in double precision, of the rows that can take part.
+    """The ``vec_id`` and ``embedding`` of the rows that can take part.
 
     Those need an id and a vector that is not null, empty or zero and has only finite components.
-    Of rows that share an id, the least vector stands for them.
+    Of rows that share an id, the least vector stands for them. Vectors in single precision are
+    stored and shuffled as they are, and widened only where distances are computed.
     """
-    vector = F.col("embedding").cast("array<double>")
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     is_finite = F.forall(vector, lambda component: F.abs(component) < math.inf)
     return (
         embeddings.where(F.col("vec_id").isNotNull())
@@ -58,6 +61,8 @@ class PermutationIndex:
 
         Vectors whose length is not the most common one cannot be compared and are left out.
         """
+        if not 1 <= pivots <= _MAX_PIVOTS or prefix < 1:
+            raise ValueError(f"pivots lies from 1 to {_MAX_PIVOTS}, and prefix is at least 1")
         vectors = cut_lineage(usable_vectors(embeddings))
         lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
         usual = lengths.orderBy(F.desc("count"), "length").first()
@@ -159,10 +164,10 @@ def _with_pivots(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> DataFra
                 rows = batch.slice(start, _VECTORS_AT_ONCE)
                 # The vector's own length adds the same to all its squared distances.
                 distances = squared_lengths - 2 * _matrix(rows["embedding"]) @ pivots.T
-                nearest = distances.argsort(axis=1)[:, :prefix].astype(np.int32)
+                nearest = distances.argsort(axis=1)[:, :prefix].astype(np.int16)
                 yield rows.append_column("nearest_pivots", pa.array(list(nearest)))
 
-    columns = "vec_id long, embedding array<double>, nearest_pivots array<int>"
+    columns = f"{vectors.schema.toDDL()}, nearest_pivots array<smallint>"
     return map_batches(vectors.where(F.size("embedding") == pivots.shape[1]), order_pivots, columns)
 
 
@@ -173,7 +178,7 @@ def _search_tile(
     queries, shard = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
     if not len(queries) or not len(shard):
         return _NEIGHBOURS.empty_table()
-    ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"])
+    ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"]).astype(np.float64)
     files = InvertedFiles(_matrix(shard["nearest_pivots"]), pivots)
     last = min(len(ids), max(min_rerank, math.ceil(rerank_share * len(ids)))) - 1
 

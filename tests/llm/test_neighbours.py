@@ -71,6 +71,23 @@ def test_odd_rows_take_no_part(spark):
     ]
 
 
+def test_single_precision_is_stored_as_it_is_and_measured_in_double(spark):
+    points = np.array([[3e38, 0.1], [-3e38, 0.2], [1e-40, 0], [0.1, 0.7]], np.float32)
+    vectors = dict(enumerate(points.tolist()))
+    wide = spark.createDataFrame([*vectors.items(), (9, [math.nan, 1.0])], EMBEDDINGS)
+    narrow = wide.selectExpr("vec_id", "CAST(embedding AS array<float>)")
+    index = PermutationIndex.build(narrow)
+    assert dict(index.entries.dtypes)["embedding"] == "array<float>"
+    expected = pytest.approx(exact_neighbours(vectors, vectors), rel=1e-14)
+    for asked in (narrow, wide):
+        assert {row[:3]: row.score for row in index.search(asked).collect()} == expected
+
+
+def test_more_pivots_than_can_be_numbered_are_refused(spark):
+    with pytest.raises(ValueError, match="pivots"):
+        PermutationIndex.build(spark.createDataFrame([], EMBEDDINGS), pivots=2**15)
+
+
 def test_an_empty_index_finds_nothing(spark):
     asked = spark.createDataFrame([(1, [1.0])], EMBEDDINGS)
     assert PermutationIndex.build(asked.limit(0)).search(asked).collect() == []
