@@ -57,8 +57,9 @@ def extract(
     skipped, with a warning.
 
     The months come from each dataset's fresh metadata, and one without any is not asked for data.
-    At most ``connections`` requests are under way at a time. Failures are landed like any other
-    response; it is the load that judges a run.
+    At most ``connections`` requests are under way at a time, and each connection asks in the order
+    of datasets and positions. Failures are landed like any other response; it is the load that
+    judges a run.
     """
     spark, plan = plan.sparkSession, _with_something_to_ask(plan)
     folder = f"{landing.rstrip('/')}/{run_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -69,7 +70,7 @@ def extract(
 
     def land(requests: DataFrame, endpoint: str) -> DataFrame:
         wave = next(waves)
-        spread = requests.repartition(connections, *_PAGE)
+        spread = requests.repartition(connections, *_PAGE).sortWithinPartitions(*_PAGE)
         _fetch(spread, client, endpoint, run_at).write.parquet(wave)
         return read(wave)
 
