@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from cubemill import schemas
-from cubemill.cluster import session_builder
+from cubemill.cluster import session_builder, size_tasks
 from cubemill.operators.checks import CheckFailed
 from cubemill.operators.rolling import request_code_lists
 from cubemill.plans import builds, loads, refresh, upkeep, verdict
@@ -16,6 +16,7 @@ from cubemill.queries import all_queries
 from cubemill.scope import MIN_ROWS, PRICE_INDEX, WINDOW_MONTHS
 from cubemill.sources.client import Client, HttpTransport
 from cubemill.sources.extract import extract, plan_for_scope
+from cubemill.sources.inputs import size_tasks_for
 from cubemill.streaming.loads import apply_releases
 from cubemill.streaming.runner import read_landing
 from cubemill.warehouse import Warehouse
@@ -31,6 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cubemill").setLevel(logging.INFO)
     spark = session_builder(f"cubemill {options.command}").getOrCreate()
+    size_tasks(spark)
     try:
         options.run(spark, options)
     except CheckFailed as failure:
@@ -195,6 +197,7 @@ def _moment(text: str) -> datetime:
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    size_tasks_for(spark, path)
     return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 

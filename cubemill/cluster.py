@@ -1,5 +1,6 @@
 """What jobs need from the Spark session: shared storage, reliable checkpoints and settings."""
 
+import re
 import sys
 import tempfile
 import uuid
@@ -10,6 +11,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+TASK_BYTES = "spark.cubemill.taskBytes"
+_DEFAULT_TASK_BYTES = "8m"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # No result depends on these, but they suit jobs of many short stages over very compressible rows.
 _TUNING = {
@@ -29,6 +33,34 @@ def session_builder(name: str) -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=_TUNING)
 
 
+def size_tasks(spark: SparkSession, table_bytes: int = 0) -> None:
+    """Cut the work on a cube table of ``table_bytes`` into tasks that do not grow with it.
+
+    Spark sizes tasks by compressed bytes. A cell takes a few bytes in a file, some twenty in a
+    shuffle and well over a hundred in a sort, so tasks of the usual sizes need gigabytes. Here a
+    task reads at most ``spark.cubemill.taskBytes`` of files, or twice that of a shuffle, and
+    shuffles start with enough partitions for adaptive execution to keep to that.
+
+    Results are lazy, so the settings stay in the session. Those that already give smaller tasks
+    are kept, and a limit of 0 leaves the session alone.
+    """
+    limit = _byte_count(spark.conf.get(TASK_BYTES, _DEFAULT_TASK_BYTES))
+    if not limit:
+        return
+    ceilings = {
+        "spark.sql.files.maxPartitionBytes": limit,
+        "spark.sql.files.openCostInBytes": limit // 32,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * limit,
+    }
+    for name, ceiling in ceilings.items():
+        chosen = spark.conf.get(name, None)
+        if chosen is None or _byte_count(chosen) > ceiling:
+            spark.conf.set(name, ceiling)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    if (needed := 4 * table_bytes // limit) > int(spark.conf.get(_INITIAL_PARTITIONS, usual)):
+        spark.conf.set(_INITIAL_PARTITIONS, needed)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in a single process rather than on a cluster."""
     return spark.sparkContext.master.split("[")[0] == "local"
@@ -90,3 +122,10 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def ship_with_tasks(package: str = "cubemill") -> None:
     """Send a package's Python functions along with the tasks, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[package])
+
+
+def _byte_count(size: str) -> int:
+    """The bytes in a size as Spark writes it, such as ``4096``, ``16m`` or ``1GB``."""
+    if not (parts := re.fullmatch(r"([0-9]+)([kmgtp]?)b?", size.strip().lower())):
+        raise ValueError(f"{size!r} is not a size in bytes")
+    return int(parts[1]) * 1024 ** ("", *"kmgtp").index(parts[2])

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from cubemill.models.views import LABOUR
 from cubemill.schemas import LABOUR_CELLS, RAW_CELLS
-from cubemill.sources.inputs import input_path, read_input
+from cubemill.sources.inputs import input_path, read_input, size_tasks_for
 from cubemill.warehouse import Warehouse
 from cubemill.warehouse.layers import CELLS
 
@@ -19,6 +19,7 @@ def working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
 def over_inputs(spark: SparkSession, data_dir: str, labour: bool = False) -> Warehouse:
     """A warehouse whose raw layer is the input files themselves, for jobs that only read it."""
     warehouse = Warehouse.scratch(spark)
+    size_tasks_for(spark, input_path(data_dir, "raw_cells"))
     warehouse.attach(CELLS, input_path(data_dir, "raw_cells"), RAW_CELLS)
     if labour:
         warehouse.attach(LABOUR, input_path(data_dir, "labour_cells"), LABOUR_CELLS)

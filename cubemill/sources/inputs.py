@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cubemill.cluster import size_tasks
 from cubemill.schemas import INPUT_TABLES
+from cubemill.warehouse.folders import Folder
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -10,6 +12,14 @@ def input_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def size_tasks_for(spark: SparkSession, path: str) -> None:
+    """Apply :func:`~cubemill.cluster.size_tasks` for the cube table at ``path``."""
+    _, table_bytes = Folder(spark, path).usage()
+    size_tasks(spark, table_bytes)
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table, read with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[table]).parquet(input_path(data_dir, table))
+    """An input table, read with its declared schema. The session's tasks are sized to suit it."""
+    path = input_path(data_dir, table)
+    size_tasks_for(spark, path)
+    return spark.read.schema(INPUT_TABLES[table]).parquet(path)
