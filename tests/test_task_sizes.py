@@ -17,6 +17,7 @@ PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 SORTING_QUERIES = [
     "rolling_window_slice",
     "structural_breaks",
+    "frozen_series",
 ]
 
 
