@@ -18,6 +18,7 @@ SORTING_QUERIES = [
     "rolling_window_slice",
     "structural_breaks",
     "frozen_series",
+    "composite_index",
 ]
 
 
