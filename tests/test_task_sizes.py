@@ -21,6 +21,7 @@ SORTING_QUERIES = [
     "composite_index",
     "city_inflation_ranking",
     "seasonal_adjustment",
+    "unique_grain",
 ]
 
 
