@@ -22,6 +22,7 @@ SORTING_QUERIES = [
     "city_inflation_ranking",
     "seasonal_adjustment",
     "unique_grain",
+    "category_contributions",
 ]
 
 
