@@ -23,6 +23,7 @@ SORTING_QUERIES = [
     "seasonal_adjustment",
     "unique_grain",
     "category_contributions",
+    "load_stamp",
 ]
 
 
