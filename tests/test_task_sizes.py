@@ -24,6 +24,7 @@ SORTING_QUERIES = [
     "unique_grain",
     "category_contributions",
     "load_stamp",
+    "revision_history",
 ]
 
 
