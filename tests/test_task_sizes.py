@@ -25,6 +25,7 @@ SORTING_QUERIES = [
     "category_contributions",
     "load_stamp",
     "revision_history",
+    "load_row_counts",
 ]
 
 
