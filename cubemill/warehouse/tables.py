@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cubemill.cluster import cached, default_settings
+from cubemill.cluster import cached, cut_lineage, default_settings
 from cubemill.functions.literals import one_of, sql_literal
 from cubemill.operators.checks import CheckFailed
 from cubemill.operators.joins import join_lookup, unmatched
@@ -100,24 +100,7 @@ class KeyedTable:
         Nulls are counted in the key, the required columns and those in ``also_count``. A batch
         that ``is_grouped`` by the key cannot repeat one, so its keys are not shuffled again.
         """
-        key = self.layout.key
-        columns = list(dict.fromkeys([*key, *self.layout.required, *also_count]))
-        counts = {"rows": "true", **{f"null_{name}": f"{name} IS NULL" for name in columns}}
-        flags = (f"bigint({which}) AS {name}" for name, which in counts.items())
-        sums = [F.expr(f"sum({name}) AS {name}") for name in counts]
-        keys = self._conform(batch).selectExpr(*self._partitioning, *key, *flags)
-        if not is_grouped:
-            keys = keys.groupBy(*self._partitioning, *key).agg(*sums)
-        by_partition = keys.groupBy(*self._partitioning)
-        partitions = by_partition.agg(F.count("*").alias("keys"), *sums).collect()
-        total = {name: sum(row[name] for row in partitions) for name in ("keys", *counts)}
-        nulls = {name: total[f"null_{name}"] for name in columns}
-        faults = {f"a null {name}": nulls[name] for name in (*key, *self.layout.required)}
-        faults["a repeated key"] = total["rows"] - total["keys"]
-        if found := [f"{rows} rows with {fault}" for fault, rows in faults.items() if rows]:
-            raise CheckFailed(f"{self.name} refuses the batch: {', '.join(found)}")
-        touched = {row[: len(self._partitioning)] for row in partitions}
-        return BatchProfile(total["rows"], touched, nulls)
+        return self._profile(self._conform(batch), also_count, is_grouped)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without any check. Adaptive execution splits large partitions over tasks."""
@@ -144,7 +127,7 @@ class KeyedTable:
         and written, and in a table with buckets only the batch's own datasets are shuffled.
         """
         with cached(self._conform(batch)) as incoming:
-            profile = self.check(incoming, self._schema.names, is_grouped)
+            profile = self._profile(incoming, self._schema.names, is_grouped)
             if occupied := profile.partitions & set(self.partitions()):
                 contested, bystanders = self._split_stored(incoming, occupied)
                 merged = self._merge(contested, incoming, newest_by)
@@ -174,6 +157,28 @@ class KeyedTable:
                 self._overwrite(wanted.where(self._is_in(changed)), emptied=changed - new.keys())
         return sorted(changed)
 
+    def _profile(
+        self, conformed: DataFrame, also_count: Sequence[str], is_grouped: bool
+    ) -> BatchProfile:
+        key = self.layout.key
+        columns = list(dict.fromkeys([*key, *self.layout.required, *also_count]))
+        counts = {"rows": "true", **{f"null_{name}": f"{name} IS NULL" for name in columns}}
+        flags = (f"bigint({which}) AS {name}" for name, which in counts.items())
+        sums = [F.expr(f"sum({name}) AS {name}") for name in counts]
+        keys = conformed.selectExpr(*self._partitioning, *key, *flags)
+        if not is_grouped:
+            keys = keys.groupBy(*self._partitioning, *key).agg(*sums)
+        by_partition = keys.groupBy(*self._partitioning)
+        partitions = by_partition.agg(F.count("*").alias("keys"), *sums).collect()
+        total = {name: sum(row[name] for row in partitions) for name in ("keys", *counts)}
+        nulls = {name: total[f"null_{name}"] for name in columns}
+        faults = {f"a null {name}": nulls[name] for name in (*key, *self.layout.required)}
+        faults["a repeated key"] = total["rows"] - total["keys"]
+        if found := [f"{rows} rows with {fault}" for fault, rows in faults.items() if rows]:
+            raise CheckFailed(f"{self.name} refuses the batch: {', '.join(found)}")
+        touched = {row[: len(self._partitioning)] for row in partitions}
+        return BatchProfile(total["rows"], touched, nulls)
+
     def _split_stored(
         self, incoming: DataFrame, partitions: set[Partition]
     ) -> tuple[DataFrame, DataFrame]:
@@ -185,7 +190,7 @@ class KeyedTable:
         if not self.layout.dataset_buckets:
             return stored, stored.limit(0)
         datasets = incoming.select("dataset_id", F.lit(True).alias("is_sent")).distinct()
-        marked = join_lookup(stored, datasets, ["dataset_id"], "left")
+        marked = join_lookup(stored, cut_lineage(datasets), ["dataset_id"], "left")
         fragmented = [partition for partition in partitions if self._is_fragmented(partition)]
         merges = F.col("is_sent").isNotNull() | self._is_in(fragmented)
         return marked.where(merges).drop("is_sent"), marked.where(~merges).drop("is_sent")

@@ -200,3 +200,11 @@ def test_a_rebuild_that_fails_midway_leaves_the_published_table(spark, warehouse
 
     from_itself = warehouse.read("marts.figures").where("id > 0")
     assert values(warehouse.publish_table("marts.figures", from_itself), "id") == [1, 2]
+
+
+def test_an_upsert_types_and_dates_its_batch_once(spark, warehouse, monkeypatch):
+    table, conform, passes = warehouse.raw_cells(), KeyedTable._conform, []
+    table.append(raw(spark, stored(1), stored(2, dataset_id=2)))
+    monkeypatch.setattr(KeyedTable, "_conform", lambda *at: passes.append(at) or conform(*at))
+    table.upsert(raw(spark, stored(3)))
+    assert (values(table.read(), "value"), len(passes)) == ([2, 3], 1)
