@@ -151,7 +151,12 @@ class KeyedTable:
 
     def reconcile(self, partitions: Collection[Partition], rows: DataFrame) -> list[Partition]:
         """Like :meth:`replace`, but write only the partitions whose content differs; name them."""
-        with cached(self._conform(rows).where(self._is_in(partitions))) as wanted:
+        rows = self._conform(rows).where(self._is_in(partitions))
+        if set(partitions).isdisjoint(self.partitions()):
+            # Nothing is stored to compare with, so the rows go straight to their files.
+            self._overwrite(rows, emptied=set())
+            return sorted(set(partitions).intersection(self.partitions()))
+        with cached(rows) as wanted:
             new, old = self._checksums(wanted), self._checksums(self.whole_rows(partitions))
             if changed := {partition for partition, _ in new.items() ^ old.items()}:
                 self._overwrite(wanted.where(self._is_in(changed)), emptied=changed - new.keys())

@@ -208,3 +208,13 @@ def test_an_upsert_types_and_dates_its_batch_once(spark, warehouse, monkeypatch)
     monkeypatch.setattr(KeyedTable, "_conform", lambda *at: passes.append(at) or conform(*at))
     table.upsert(raw(spark, stored(3)))
     assert (values(table.read(), "value"), len(passes)) == ([2, 3], 1)
+
+
+def test_new_partitions_are_reconciled_without_checksums(spark, warehouse, monkeypatch):
+    table = Warehouse(spark, warehouse.root, warehouse.prefix, dataset_buckets=1).raw_cells()
+    rows, wanted = raw(spark, *series(range(36))), {(2019, 0), (2020, 0), (2021, 0)}
+    with monkeypatch.context() as patch:
+        patch.delattr(KeyedTable, "_checksums")
+        assert table.reconcile(wanted, rows) == [(2020, 0), (2021, 0)]
+    assert values(table.read(), "value") == list(range(24))
+    assert table.reconcile(wanted, rows) == []
