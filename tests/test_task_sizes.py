@@ -26,6 +26,7 @@ SORTING_QUERIES = [
     "load_stamp",
     "revision_history",
     "load_row_counts",
+    "refresh_verdict",
 ]
 
 
