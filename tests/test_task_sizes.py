@@ -28,6 +28,7 @@ SORTING_QUERIES = [
     "load_row_counts",
     "refresh_verdict",
     "stream_revision_alerts",
+    "quarantine_load",
 ]
 
 
