@@ -29,6 +29,7 @@ SORTING_QUERIES = [
     "refresh_verdict",
     "stream_revision_alerts",
     "quarantine_load",
+    "revision_risk_model",
 ]
 
 
