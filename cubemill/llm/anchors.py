@@ -28,9 +28,15 @@ class Stretches(NamedTuple):
     recurs_within: np.ndarray
 
 
-def anchored_stretches(data: np.ndarray, bounds: np.ndarray, window: int) -> Stretches:
-    """Divide all windows of the texts ``data[bounds[i]:bounds[i + 1]]`` by their anchors."""
-    changes, anchors = _anchor_changes(data, window)
+def anchored_stretches(
+    data: np.ndarray, bounds: np.ndarray, window: int, long: bool = False
+) -> Stretches:
+    """Divide all windows of the texts ``data[bounds[i]:bounds[i + 1]]`` by their anchors.
+
+    An anchor spans a third of a window, or nine tenths if it is ``long``, in whole 8-byte words.
+    """
+    anchor_bytes = window * 9 // 10 if long else window // 3
+    changes, anchors = _anchor_changes(data, window, max(1, anchor_bytes // 8))
     last_starts = np.maximum(bounds[1:] - window + 1, bounds[:-1])
     cuts = np.sort(np.concatenate([changes, bounds, last_starts]))
     start, stop = cuts[:-1], cuts[1:]
@@ -48,9 +54,10 @@ def anchored_stretches(data: np.ndarray, bounds: np.ndarray, window: int) -> Str
     )
 
 
-def _anchor_changes(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _anchor_changes(
+    data: np.ndarray, window: int, anchor_words: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The windows whose anchor lies elsewhere than the one before, and those anchors' hashes."""
-    anchor_words = max(1, window // 24)
     choices = window - 8 * anchor_words + 1
     place_mask = np.uint64((1 << (_BLOCK + window).bit_length()) - 1)
     places = np.arange(_BLOCK + window, dtype=np.uint64)

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cubemill.llm import queries
+from cubemill.llm import queries, substring_dedup
 from cubemill.llm.anchors import anchored_stretches
 from cubemill.llm.batches import bounds_of
 from cubemill.llm.substring_dedup import remove_repeated_substrings
@@ -96,3 +96,27 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_substrings(documents(spark, [])).collect() == []
+
+
+def rows_between_shards(spark, monkeypatch, texts, crowd_size):
+    """How many rows the shards report for ``texts``, whose result must match brute force."""
+    settle, reported = substring_dedup._settle_across_shards, []
+
+    def watched(verdicts, *arguments):
+        reported.append(verdicts.count())
+        return settle(verdicts, *arguments)
+
+    monkeypatch.setattr(substring_dedup, "_settle_across_shards", watched)
+    with uncoalesced(spark):
+        docs = documents(spark, list(texts.items()))
+        rows = remove_repeated_substrings(docs, 100, crowd_size).collect()
+    found = {row.doc_id: ([tuple(span) for span in row.removed], bytes(row.kept)) for row in rows}
+    assert found == brute_force.without_repeated_substrings(texts, 100)
+    return reported[0]
+
+
+@pytest.mark.parametrize("common_bytes", [70, 1500])
+def test_common_text_is_not_reported_window_by_window(spark, monkeypatch, common_bytes):
+    common = prose(0, 400)[:common_bytes]
+    texts = {n: prose(n, 20) + common + prose(1000 + n, 20) for n in range(1, 201)}
+    assert rows_between_shards(spark, monkeypatch, texts, crowd_size=50) < 20 * len(texts)
