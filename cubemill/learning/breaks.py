@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cubemill.functions.arrays import array_median
 from cubemill.learning.seasons import cautious_steps, histories, with_residuals
-from cubemill.operators.series import along_series, index_cells, period_column
+from cubemill.operators.series import along_series, index_cells, per_season, period_column
 from cubemill.schemas import SERIES
 
 # A normal distribution's standard deviation, in median absolute deviations.
@@ -57,7 +57,7 @@ def _with_moves(cells: DataFrame) -> DataFrame:
     def since_previous(column: str) -> Column:
         return F.col(column) - F.lag(column).over(along_series())
 
-    whole, same_season = Window.partitionBy(*SERIES), Window.partitionBy(*SERIES, "season")
+    whole = Window.partitionBy(*SERIES)
     moves = cells.withColumns(
         {
             "months": since_previous("month"),
@@ -67,7 +67,7 @@ def _with_moves(cells: DataFrame) -> DataFrame:
         }
     ).withColumns(
         {
-            "years_seen": F.count_if(F.col("months") == 1).over(same_season),
+            "years_seen": per_season(F.count_if, F.col("months") == 1)[F.col("season")],
             "drift": F.median(F.col("change") / F.col("months")).over(whole),
         }
     )

@@ -4,6 +4,8 @@ A series is one dataset, area and category. It has at most one row per calendar
 or an array over a series stays small however large the cube or its largest dataset grows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -45,6 +47,15 @@ def along_series() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("month")
 
 
+def per_season(aggregate: Callable[[Column], Column], value: Column) -> Column:
+    """An array of the series' ``aggregate`` of ``value`` in each calendar month, January first.
+
+    A window by calendar month would sort the cells anew, and so hold them in memory once more.
+    """
+    in_season = (F.when(F.col("month") % 12 == season, value) for season in range(12))
+    return F.array(*(aggregate(part).over(Window.partitionBy(*SERIES)) for part in in_season))
+
+
 def months_earlier(months: int, value: str = "value") -> Column:
     """The series' value exactly so many months earlier. ``lag`` would slip over a missing month."""
     return F.max(value).over(along_series().rangeBetween(-months, -months))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cubemill import cluster
+from cubemill.learning.breaks import structural_breaks
 from cubemill.models.baskets import inflation_breadth
 from cubemill.operators.joins import BROADCAST_LIMIT, fits_broadcast, join_lookup
 from cubemill.operators.medians import distributed_median
@@ -62,6 +63,12 @@ def test_one_scan_one_shuffle_and_no_python(spark, data_dir, plan_of, name):
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
+def test_breaks_are_found_in_one_sort_of_the_cells(spark, plan_of):
+    breaks = structural_breaks(raw(spark, *series([100] * 30 + [110] * 30)))
+    assert plan_of(breaks).count(") Sort\n") == 1
+    assert values(breaks, "break_kind", "shift") == [("level", 10)]
+
+
 def test_reading_some_partitions_prunes_the_others(spark, warehouse, plan_of):
     table = warehouse.raw_cells()
     table.append(raw(spark, *series(range(25))))
