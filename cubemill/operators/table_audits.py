@@ -158,20 +158,33 @@ def frozen_stretches(raw: DataFrame, min_figures: int = 12) -> DataFrame:
 
     They tend to mean that a price is no longer collected. A missing month does not end a stretch.
     """
-    in_order = series.along_series()
-    stretches = (
+    value, in_order = F.col("value"), series.along_series()
+    # Only the first and last cell of a stretch go on, so no task holds a group per stretch.
+    edges = (
         series.index_cells(raw)
-        .withColumn("moves", F.col("value") != F.lag("value").over(in_order))
-        .withColumn("stretch", F.count_if("moves").over(in_order))
-        .groupBy(*SERIES, "stretch")
-        .agg(
-            month_start(F.min("month")).alias("first_period"),
-            month_start(F.max("month")).alias("last_period"),
-            F.count("*").cast("int").alias("figures"),
-            F.min("value").alias("index_value"),
+        .withColumns(
+            {
+                "place": F.row_number().over(in_order),
+                "starts": ~value.eqNullSafe(F.lag(value).over(in_order)),
+                "ends": ~value.eqNullSafe(F.lead(value).over(in_order)),
+            }
         )
+        .where(F.col("starts") | F.col("ends"))
+    )
+
+    def at_start(column: str) -> Column:
+        return F.when(F.col("starts"), F.col(column)).otherwise(F.lag(column).over(in_order))
+
+    spans = edges.withColumns(
+        {"first_month": at_start("month"), "figures": F.col("place") - at_start("place") + 1}
+    )
+    return spans.where(F.col("ends") & (F.col("figures") >= min_figures)).select(
+        *SERIES,
+        month_start(F.col("first_month")).alias("first_period"),
+        month_start(F.col("month")).alias("last_period"),
+        "figures",
+        value.alias("index_value"),
     )
-    return stretches.where(F.col("figures") >= min_figures).drop("stretch")
 
 
 def reconcile_period_means(raw: DataFrame, tolerance: float = 0.1) -> DataFrame:

@@ -13,6 +13,7 @@ from cubemill.models.baskets import inflation_breadth
 from cubemill.operators.joins import BROADCAST_LIMIT, fits_broadcast, join_lookup
 from cubemill.operators.medians import distributed_median
 from cubemill.operators.revisions import revision_alerts
+from cubemill.operators.table_audits import frozen_stretches
 from cubemill.queries import all_queries
 from cubemill.queries.plain_sql import plain_sql
 from cubemill.sources.inputs import read_input
@@ -69,6 +70,16 @@ def test_breaks_are_found_in_one_sort_of_the_cells(spark, plan_of):
     assert values(breaks, "break_kind", "shift") == [("level", 10)]
 
 
+def test_frozen_stretches_take_one_sort_and_no_groups(spark, plan_of):
+    cells = raw(spark, *series([5, 5, ..., None, 5, 6, 5, 5]))
+    stretches = frozen_stretches(cells, min_figures=1)
+    plan = plan_of(stretches)
+    assert plan.count(") Sort\n") == 1 and "Aggregate" not in plan
+    months = (F.month("first_period"), F.month("last_period"))
+    found = values(stretches, *months, "figures", "index_value")
+    assert found == [(1, 5, 3, 5), (6, 6, 1, 6), (7, 8, 2, 5)]
+
+
 def test_reading_some_partitions_prunes_the_others(spark, warehouse, plan_of):
     table = warehouse.raw_cells()
     table.append(raw(spark, *series(range(25))))
