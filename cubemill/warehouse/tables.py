@@ -26,6 +26,9 @@ from cubemill.warehouse.layouts import Layout, Partition
 # A full task of cells makes a file of only a few megabytes.
 _SPARE_FILES, _FILE_BYTES = 2, 1024 * 1024
 
+# With a file open for each of its partitions, a task need not hold all its rows to sort them.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 @dataclass(frozen=True)
 class BatchProfile:
@@ -276,6 +279,7 @@ class KeyedTable:
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         in_order = rows.selectExpr(*self._schema.names, *self._partitioning)
-        in_order.write.insertInto(self.name, overwrite=overwrite)
+        with default_settings(rows.sparkSession, _UNSORTED_WRITES):
+            in_order.write.insertInto(self.name, overwrite=overwrite)
         # A micro-batch writes through a session of its own, whose refresh does not reach ours.
         self.spark.catalog.refreshTable(self.name)

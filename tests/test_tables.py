@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cubemill.models.views import STAGED_CELLS, stage_cells
@@ -149,6 +150,21 @@ def test_only_the_datasets_of_a_batch_are_shuffled(spark, many_datasets, monkeyp
     assert many_datasets.read().selectExpr("count(*)", "count_if(value < 0)").first() == (3360, 20)
 
 
+def test_rows_are_sorted_only_to_be_merged(spark, table, monkeypatch):
+    insert, sorts = DataFrameWriter.insertInto, []
+
+    def watched(writer, name, **options):
+        explained = spark.sql(f"EXPLAIN INSERT INTO {name} SELECT * FROM {{rows}}", rows=writer._df)
+        sorts.append(explained.first().plan.count("Sort [year_id"))
+        insert(writer, name, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", watched)
+    table.append(raw(spark, *series([1] * 600)))
+    table.upsert(raw(spark, *series([2] * 500)))
+    assert sorts == [0, 1]
+    assert values(table.read(), "value") == [1] * 100 + [2] * 500
+
+
 def test_files_do_not_pile_up_over_ten_loads(spark, warehouse):
     table = Warehouse(spark, warehouse.root, warehouse.prefix, dataset_buckets=1).raw_cells()
     table.append(raw(spark, *(stored(0, dataset_id=dataset) for dataset in range(12))))
