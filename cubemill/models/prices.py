@@ -11,6 +11,7 @@ from cubemill.operators.series import (
     index_cells,
     index_rows,
     months_earlier,
+    per_season,
     period_column,
 )
 from cubemill.schemas import DIMENSIONS, SERIES
@@ -99,26 +100,19 @@ def adjust_seasonally(raw: DataFrame) -> DataFrame:
     """
     thirteen, eleven = along_series().rangeBetween(-6, 6), along_series().rangeBetween(-5, 5)
     centred_mean = (F.sum("value").over(thirteen) + F.sum("value").over(eleven)) / 24
-    whole_series = Window.partitionBy(*SERIES)
-    season = Window.partitionBy(*SERIES, "season")
-    # Each season speaks once, through its first cell, when the twelve are counted and averaged.
-    once = F.when(F.col("month") == F.col("first_month"), F.col("ratio"))
-    factor = F.col("ratio") / F.avg(once).over(whole_series)
+    # Null unless all twelve months have a ratio.
+    mean_ratio = sum(F.col("ratios")[season] for season in range(12)) / 12
     cells = (
         index_cells(raw)
         .where(F.col("value") > 0)
-        .withColumns({"value": F.col("value").cast("double"), "season": F.col("month") % 12})
+        .withColumn("value", F.col("value").cast("double"))
         .withColumn("trend", F.when(F.count("*").over(thirteen) == 13, centred_mean))
-        .withColumns(
-            {
-                "ratio": F.avg(F.col("value") / F.col("trend")).over(season),
-                "first_month": F.min("month").over(season),
-            }
-        )
-        .withColumns({"seasons": F.count(once).over(whole_series), "seasonal_factor": factor})
+        .withColumn("ratio", F.col("value") / F.col("trend"))
+        .withColumn("ratios", per_season(F.avg, F.col("ratio")))
+        .withColumn("seasonal_factor", F.col("ratios")[F.col("month") % 12] / mean_ratio)
     )
     adjusted = (F.col("value") / F.col("seasonal_factor")).alias("adjusted_value")
-    return cells.where(F.col("seasons") == 12).select(
+    return cells.where(mean_ratio.isNotNull()).select(
         *SERIES, period_column(), "trend", "seasonal_factor", adjusted
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cubemill import cluster
 from cubemill.learning.breaks import structural_breaks
 from cubemill.models.baskets import inflation_breadth
+from cubemill.models.prices import adjust_seasonally
 from cubemill.operators.joins import BROADCAST_LIMIT, fits_broadcast, join_lookup
 from cubemill.operators.medians import distributed_median
 from cubemill.operators.revisions import revision_alerts
@@ -80,6 +81,13 @@ def test_frozen_stretches_take_one_sort_and_no_groups(spark, plan_of):
     assert found == [(1, 5, 3, 5), (6, 6, 1, 6), (7, 8, 2, 5)]
 
 
+def test_the_season_is_taken_out_in_one_sort_of_the_cells(spark, plan_of):
+    too_short = series([90, 110] * 11, dataset_id=2)
+    adjusted = adjust_seasonally(raw(spark, *series([90, 110] * 12), *too_short))
+    assert plan_of(adjusted).count(") Sort\n") == 1
+    assert values(adjusted, "adjusted_value") == pytest.approx([100] * 24)
+
+
 def test_reading_some_partitions_prunes_the_others(spark, warehouse, plan_of):
     table = warehouse.raw_cells()
     table.append(raw(spark, *series(range(25))))
