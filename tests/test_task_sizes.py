@@ -8,6 +8,9 @@ import pytest
 from cubemill.cluster import TASK_BYTES, size_tasks
 from cubemill.queries import all_queries
 from cubemill.schemas import INPUT_TABLES
+from cubemill.streaming.runner import catch_up, read_landing
+from cubemill.warehouse import Warehouse
+from cubemill.warehouse.folders import Folder
 from tests.builders import cell, delivery, frame, run, series
 
 SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -52,6 +55,25 @@ def test_smaller_tasks_are_kept_and_sizing_can_be_turned_off(spark):
         assert found == ["2MB", shuffle_bytes, None]
 
 
+def test_a_local_stream_holds_only_its_state_to_the_number_of_cores(spark, tmp_path):
+    session, cores, tasks = spark.newSession(), spark.sparkContext.defaultParallelism, []
+    session.conf.unset("spark.sql.shuffle.partitions")
+    session.conf.set(SHUFFLE_BYTES, "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    warehouse, landing = Warehouse.scratch(session), str(tmp_path / "landing")
+    session.range(100_000, numPartitions=1).write.parquet(landing)
+    stream = read_landing(session, landing, "id bigint")
+
+    def count_tasks(batch):
+        tasks.append(batch.distinct().rdd.getNumPartitions())
+
+    catch_up(stream, warehouse, "stateless", count_tasks)
+    assert tasks == [200]
+    catch_up(stream.groupBy("id").count(), warehouse, "stateful", lambda batch: batch.count())
+    states = Folder(session, warehouse.root).names("progress/stateful/state/0")
+    assert len(states) == cores
+
+
 @pytest.fixture(scope="module")
 def small_cube(spark, tmp_path_factory):
     """Made-up input tables, each one file of many row groups."""
