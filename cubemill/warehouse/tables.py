@@ -28,6 +28,8 @@ _SPARE_FILES, _FILE_BYTES = 2, 1024 * 1024
 
 # With a file open for each of its partitions, a task need not hold all its rows to sort them.
 _UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+# Spark's default is a binary form, which is converted and hashed for every row.
+_PLAIN_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 @dataclass(frozen=True)
@@ -55,8 +57,8 @@ class KeyedTable:
         """Register the table with the partitions at its location. Only folders are listed."""
         self._folder.create_if_absent()
         self._refuse_other_layouts()
-        options = {**self.layout.options, "partitionOverwriteMode": "dynamic"}
-        settings = ", ".join(f"{name} {sql_literal(value)}" for name, value in options.items())
+        options = {**self._statistics(), **self.layout.options, "partitionOverwriteMode": "dynamic"}
+        settings = ", ".join(f"`{name}` {sql_literal(value)}" for name, value in options.items())
         partition_columns = ", ".join(f"{column} int" for column in self._partitioning)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({column_definitions(self._schema)}) "
@@ -228,6 +230,12 @@ class KeyedTable:
             named = ", ".join(self._steps(partition))
             self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({named}) {nothing}")
 
+    def _statistics(self) -> dict[str, str]:
+        """Options that keep Parquet statistics to the key, since no other column is in order."""
+        others = (name for name in self._schema.names if name not in self.layout.key)
+        unused = (f"parquet.column.statistics.enabled#{name}" for name in others)
+        return dict.fromkeys(["parquet.size.statistics.enabled", *unused], "false")
+
     def _stored(self) -> DataFrame:
         return self.spark.table(self.name)
 
@@ -279,7 +287,7 @@ class KeyedTable:
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         in_order = rows.selectExpr(*self._schema.names, *self._partitioning)
-        with default_settings(rows.sparkSession, _UNSORTED_WRITES):
+        with default_settings(rows.sparkSession, _UNSORTED_WRITES | _PLAIN_TIMESTAMPS):
             in_order.write.insertInto(self.name, overwrite=overwrite)
         # A micro-batch writes through a session of its own, whose refresh does not reach ours.
         self.spark.catalog.refreshTable(self.name)

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -165,6 +166,22 @@ def test_rows_are_sorted_only_to_be_merged(spark, table, monkeypatch):
     assert values(table.read(), "value") == [1] * 100 + [2] * 500
 
 
+def test_files_have_plain_timestamps_and_statistics_for_the_key_alone(spark):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.parquet.outputTimestampType")
+    table = Warehouse.scratch(session).raw_cells()
+    table.append(raw(session, *series([1, None], unit="%")))
+    table.upsert(raw(session, *series([..., ..., 3], unit="%")))
+    for path in table.read().inputFiles():
+        columns = pq.read_metadata(path).row_group(0).to_dict()["columns"]
+        assert all(column["physical_type"] != "INT96" for column in columns)
+        described = [column["path_in_schema"] for column in columns if column["is_stats_set"]]
+        assert described == list(table.layout.key)
+    for condition, wanted in [("value > 2", [3]), ("value IS NULL", [None])]:
+        assert values(table.read().where(condition), "value") == wanted
+    assert values(table.read(), "loaded_at") == [APRIL] * 3
+
+
 def test_files_do_not_pile_up_over_ten_loads(spark, warehouse):
     table = Warehouse(spark, warehouse.root, warehouse.prefix, dataset_buckets=1).raw_cells()
     table.append(raw(spark, *(stored(0, dataset_id=dataset) for dataset in range(12))))
