@@ -1,7 +1,12 @@
 """Looking at single folders through the file systems that Spark itself is set up with."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from cubemill.cluster import new_shared_folder
+
 
 class Folder:
     """A folder on any store that Spark can read. One that does not exist counts as empty."""
@@ -12,6 +17,18 @@ class Folder:
         self._path = self._jvm.org.apache.hadoop.fs.Path(location)
         self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator[str]:
+        """Make a new shared folder, give its location, and remove it at the end of the block."""
+        location = new_shared_folder(spark, "temporary")
+        folder = cls(spark, location)
+        folder.create_if_absent()
+        try:
+            yield location
+        finally:
+            folder._system.delete(folder._path, True)
+
     def create_if_absent(self) -> None:
         """Make the folder and those above it."""
         self._system.mkdirs(self._path)

@@ -131,7 +131,8 @@ class KeyedTable:
         like an empty one, writes nothing. Only the partitions that the batch has rows in are read
         and written, and in a table with buckets only the batch's own datasets are shuffled.
         """
-        with cached(self._conform(batch)) as incoming:
+        with Folder.temporary(self.spark) as scratch:
+            incoming = self._stage(self._conform(batch), f"{scratch}/batch")
             profile = self._profile(incoming, self._schema.names, is_grouped)
             if occupied := profile.partitions & set(self.partitions()):
                 contested, bystanders = self._split_stored(incoming, occupied)
@@ -167,6 +168,13 @@ class KeyedTable:
                 self._overwrite(wanted.where(self._is_in(changed)), emptied=changed - new.keys())
         return sorted(changed)
 
+    def _stage(self, rows: DataFrame, location: str) -> DataFrame:
+        """Compute ``rows`` once into Parquet, which is cheaper than a cache and takes no memory."""
+        spark = rows.sparkSession
+        with default_settings(spark, _PLAIN_TIMESTAMPS):
+            rows.write.options(**self._statistics()).parquet(location)
+        return spark.read.schema(rows.schema).parquet(location)
+
     def _profile(
         self, conformed: DataFrame, also_count: Sequence[str], is_grouped: bool
     ) -> BatchProfile:

@@ -182,6 +182,23 @@ def test_files_have_plain_timestamps_and_statistics_for_the_key_alone(spark):
     assert values(table.read(), "loaded_at") == [APRIL] * 3
 
 
+def test_a_batch_waits_in_files_that_go_even_if_it_is_refused(spark, table, monkeypatch):
+    profile, staged = KeyedTable._profile, []
+
+    def watched(table, batch, *arguments):
+        assert not batch.is_cached
+        staged.append(batch.inputFiles())
+        return profile(table, batch, *arguments)
+
+    monkeypatch.setattr(KeyedTable, "_profile", watched)
+    table.upsert(raw(spark, stored(1)))
+    with pytest.raises(CheckFailed, match="a repeated key"):
+        table.upsert(raw(spark, stored(2), stored(3)))
+    assert values(table.read(), "value") == [1]
+    assert len(staged) == 2 and all(staged)
+    assert all(Folder(spark, path).usage() == (0, 0) for paths in staged for path in paths)
+
+
 def test_files_do_not_pile_up_over_ten_loads(spark, warehouse):
     table = Warehouse(spark, warehouse.root, warehouse.prefix, dataset_buckets=1).raw_cells()
     table.append(raw(spark, *(stored(0, dataset_id=dataset) for dataset in range(12))))
