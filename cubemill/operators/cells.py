@@ -5,16 +5,18 @@ from datetime import datetime
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cubemill.functions.literals import one_of
 from cubemill.functions.numbers import lenient_number
-from cubemill.schemas import CELL_KEY, CODES
+from cubemill.schemas import CELL_KEY, CODES, SERIES
 from cubemill.scope import TEST_MEASURE
 
 FEED_ORDER = ("run_at", "feed_id")
 _DATASET_SLOTS = 8192
+# Series are counted in so many slots. One that is so many rows above the mean is crowded.
+_SERIES_SLOTS, _CROWD_ROWS = 8192, 250_000
 
 
 def has_codes() -> Column:
@@ -48,12 +50,26 @@ def within_extent(cells: DataFrame) -> Column:
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that comes last in ``order`` for each key.
 
-    This is an aggregate rather than a window, so a key with a flood of copies shrinks to one row
-    per task before the shuffle.
+    The other columns break ties. Spark applies the limit on the rank before the shuffle too, so a
+    key with a flood of copies shrinks to one row per task.
     """
     others = [name for name in rows.columns if name not in (*key, *order)]
-    last = rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("last"))
-    return last.select(*key, "last.*")
+    last_first = Window.partitionBy(*key).orderBy(*map(F.desc, (*order, *others)))
+    ranked = rows.withColumn("rank_in_key", F.row_number().over(last_first))
+    return ranked.where(F.col("rank_in_key") == 1).select(*key, *order, *others)
+
+
+def gather_series(feed: DataFrame) -> DataFrame:
+    """The deliveries that have a key, placed so that choosing among those of a key is cheap.
+
+    A series' cells arrive side by side. Kept together they compress well and stay nearly sorted,
+    and work by key then needs no further shuffle and only one sort. But no copies fold on the way,
+    so the codes are read once beforehand, and a feed with a crowded series is left where it is.
+    """
+    keyed, series = feed.where(has_codes()), (*SERIES, "tab_code")
+    slots = keyed.groupBy(F.pmod(F.hash(*series), F.lit(_SERIES_SLOTS))).count()
+    excess = slots.agg(F.max("count") - F.sum("count") / _SERIES_SLOTS).first()[0]
+    return keyed if (excess or 0) > _CROWD_ROWS else keyed.repartition(*series)
 
 
 def newest_cells(feed: DataFrame, columns: Sequence[str] = ("value_raw", "unit")) -> DataFrame:

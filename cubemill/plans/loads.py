@@ -11,7 +11,7 @@ from cubemill.cluster import cached
 from cubemill.functions.numbers import finite
 from cubemill.functions.timecodes import is_monthly, monthly_code, staged_period, utc_date
 from cubemill.models.views import LABOUR
-from cubemill.operators.cells import as_raw_rows, has_codes, newest_cells
+from cubemill.operators.cells import as_raw_rows, gather_series, has_codes, newest_cells
 from cubemill.operators.feed_audits import count_cells, rejected_cells, with_fault
 from cubemill.operators.joins import join_lookup
 from cubemill.schemas import CODE_COLUMNS, CODES, KEY_IN_RUN, RUN, VALUE_TYPE
@@ -56,7 +56,8 @@ def load_cells(warehouse: Warehouse, feed: DataFrame, load_time: datetime | None
     Every row written, changed or not, is stamped with ``load_time``, or else with its run's time.
     """
     table = warehouse.raw_cells()
-    written = table.upsert(as_raw_rows(newest_cells(feed), load_time), is_grouped=True)
+    newest = newest_cells(gather_series(feed))
+    written = table.upsert(as_raw_rows(newest, load_time), is_grouped=True)
     log.info("wrote %d rows to %s", written.rows, table.name)
     return written.rows
 

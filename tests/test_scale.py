@@ -11,14 +11,17 @@ from cubemill import cluster
 from cubemill.learning.breaks import structural_breaks
 from cubemill.models.baskets import inflation_breadth
 from cubemill.models.prices import adjust_seasonally
+from cubemill.operators.cells import last_per_key
 from cubemill.operators.joins import BROADCAST_LIMIT, fits_broadcast, join_lookup
 from cubemill.operators.medians import distributed_median
 from cubemill.operators.revisions import revision_alerts
 from cubemill.operators.table_audits import frozen_stretches
+from cubemill.plans.loads import load_cells
 from cubemill.queries import all_queries
 from cubemill.queries.plain_sql import plain_sql
 from cubemill.sources.inputs import read_input
-from tests.builders import delivery, frame, raw, series, stored, values
+from cubemill.warehouse import KeyedTable
+from tests.builders import MARCH, delivery, feed, frame, raw, series, stored, values
 from tests.compare import assert_matches_sql
 
 QUERIES = all_queries()
@@ -145,6 +148,45 @@ def test_only_wanted_bodies_are_sorted_or_shuffled(spark, data_dir):
     assert moves and all(any("LeftSemi" in step for step in below) for below in moves)
 
 
+@pytest.fixture
+def batch_steps(monkeypatch):
+    """The sorts, shuffles and folds that make the batch of an upsert, first to last."""
+    upsert, steps = KeyedTable.upsert, []
+
+    def watched(table, batch, **options):
+        names = (line.split()[0] for line, _ in reversed(plan_nodes(batch)))
+        steps.extend(name for name in names if name in ("Sort", "Exchange", "WindowGroupLimit"))
+        return upsert(table, batch, **options)
+
+    monkeypatch.setattr(KeyedTable, "upsert", watched)
+    return steps
+
+
+def test_a_load_chooses_among_deliveries_in_one_sort(spark, warehouse, batch_steps):
+    older, keyless = delivery(3, "3", run_at=MARCH), delivery(4, "4", area_code=None)
+    deliveries = feed(spark, delivery(1, "1"), delivery(2, "2"), delivery(2, "2"), older, keyless)
+    assert load_cells(warehouse, deliveries) == 1
+    assert values(warehouse.raw_cells().read(), "value") == [2]
+    assert batch_steps == ["Exchange", "Sort", "WindowGroupLimit"]
+
+
+def test_a_load_folds_a_flood_of_deliveries_before_the_shuffle(spark, warehouse, batch_steps):
+    same_cell = {name: F.lit(field) for name, field in delivery(0, "", unit="%").items()}
+    numbered = {"feed_id": F.col("id"), "value_raw": F.col("id").cast("string")}
+    flood = spark.range(300_000, numPartitions=8).withColumns(same_cell | numbered)
+    assert load_cells(warehouse, cluster.cut_lineage(flood)) == 1
+    assert values(warehouse.raw_cells().read(), "value") == [299_999]
+    assert batch_steps[:3] == ["Sort", "WindowGroupLimit", "Exchange"]
+
+
+def test_the_last_row_of_a_key_is_the_same_however_rows_are_placed(spark):
+    rows = [("z", 1, None), ("a", 1, 2), ("b", 1, 2), (None, 1, 2), *[(None, None, None)] * 2]
+    for tasks in (1, 5):
+        placed = frame(spark, "text string, key int, version int", rows).repartition(tasks)
+        last = last_per_key(placed, ["key"], ["version"])
+        assert values(last, *last.columns) == [(None, None, None), (1, 2, "b")]
+
+
 def test_a_lookup_is_measured_by_its_content(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT, "1000")
